@@ -83,14 +83,19 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a job. If there is an output folder, the job's result is stored there as ``result``."""
+    result = JOBS[arguments.job](spark, arguments.data_dir, **job_options(arguments))
+    if arguments.output_dir is None:
+        return result
+    return (Location(spark, arguments.output_dir) / "result").write_table(result)
+
+
+def job_options(arguments: argparse.Namespace) -> dict[str, Any]:
+    """The keyword arguments for the job that the command line names."""
     job, values = JOBS[arguments.job], vars(arguments)
     options = {each.name: _value(each.name, each.default, values) for each in _options(job)}
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = arguments.output_dir
-    result = job(spark, arguments.data_dir, **options)
-    if arguments.output_dir is None:
-        return result
-    return (Location(spark, arguments.output_dir) / "result").write_table(result)
+    return options
 
 
 def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:

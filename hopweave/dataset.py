@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from hopweave.model import Layout, Model, Widths
 from hopweave.operators.gradients import initial_weights, weight_matrix
 from hopweave.operators.graph import Graph
-from hopweave.operators.vertices import GraphTables, valid_features, valid_labels
+from hopweave.operators.vertices import (
+    assemble,
+    split_graph,
+    split_graphs,
+    valid_features,
+    valid_labels,
+)
 from hopweave.sources.delivery import Delivery
 from hopweave.sources.models import load_model, read_weights
 from hopweave.sources.tables import read_table, stream_table, table_location
@@ -54,11 +60,11 @@ class Dataset:
 
     def graph(self, split: str) -> Graph:
         """The graph of one split: ``train``, ``val``, ``test``, or a SQL condition on the nodes."""
-        return self._graph_tables().graph(split)
+        return split_graph(self._whole_graph(), split)
 
     def split_graphs(self, *splits: str) -> Graph:
         """The graphs of the given splits, or of the three standard ones, keyed by ``split``."""
-        return self._graph_tables().split_graphs(*splits)
+        return split_graphs(self._whole_graph(), *splits)
 
     def collection(self) -> Graph:
         """The collection of separate graphs."""
@@ -82,9 +88,8 @@ class Dataset:
         cells = initial_weights(self.spark, self.widths, layout, DEFAULT_SEED)
         return Model(weight_matrix(cells, layout.shape(self.widths)), layout)
 
-    def _graph_tables(self) -> GraphTables:
-        nodes = self.table("graph_nodes")
-        return GraphTables(nodes, self.links(), self.features(), self.labels(), self.widths)
+    def _whole_graph(self) -> Graph:
+        return self.graph_of(assemble(self.table("graph_nodes"), self.features(), self.labels()))
 
 
 def collection_graph(nodes: DataFrame, edges: DataFrame, widths: Widths) -> Graph:

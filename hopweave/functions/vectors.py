@@ -1,6 +1,7 @@
 """Expressions over fixed-width vectors held in array columns.
 
-None of them uses a lambda over the elements, so all stay inside generated code.
+Spark interprets lambdas over array elements. The checks, which run in every scan, and the
+aggregates, which run once per edge, avoid them and stay inside generated code.
 """
 
 import math
@@ -51,26 +52,28 @@ def with_bias(vector: Column | str) -> Column:
     return F.concat(vector, F.array(F.lit(1.0)))
 
 
-def vector_sum(column: str, width: int) -> Column:
-    """Aggregate: element-wise sum. It combines before the shuffle, in constant memory per group."""
-    return _per_element(f"sum(`{column}`[{{}}])", width)
+def divided(vector: Column | str, divisor: Column) -> Column:
+    """Every element divided by one number."""
+    return F.transform(vector, lambda value: value / divisor)
 
 
-def vector_mean(column: str, width: int, weight: str | None = None) -> Column:
-    """Aggregate: element-wise mean, plain or weighted by another column."""
-    if weight is None:
-        return _per_element(f"sum(`{column}`[{{}}]) / count(1)", width)
-    return _per_element(f"sum(`{column}`[{{}}] * `{weight}`) / sum(`{weight}`)", width)
+def vector_sum(column: str, width: int, weight: str | None = None) -> Column:
+    """Aggregate: element-wise sum, plain or weighted by another column.
 
+    It combines rows before the shuffle, in constant memory per group.
+    """
+    factor = f" * `{weight}`" if weight else ""
+    return _per_element(f"sum(`{column}`[{{}}]{factor})", width)
 
-def pack_bits(column: str, width: int) -> Column:
+
+def pack_bits(vector: Column | str, width: int) -> Column:
     """A 0/1 vector as words; element ``k`` is bit ``k % BITS_PER_WORD`` of its word."""
-    words = (
-        F.reverse(F.slice(F.col(column).cast("array<tinyint>"), first + 1, BITS_PER_WORD))
-        for first in range(0, width, BITS_PER_WORD)
-    )
-    digits = (F.array_join(word.cast("array<string>"), "") for word in words)
-    return F.array(*(F.conv(word, 2, 10).cast("bigint") for word in digits))
+
+    def word(first: int) -> Column:
+        bits = F.reverse(F.slice(vector, first + 1, BITS_PER_WORD))
+        return F.reduce(bits, F.lit(0).cast("bigint"), lambda high, bit: 2 * high + bit.cast("int"))
+
+    return F.array(*map(word, range(0, width, BITS_PER_WORD)))
 
 
 def bit_counts(column: str) -> Column:

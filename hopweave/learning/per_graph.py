@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.learning.blocks import Block, Blocks, Totals, pack
-from hopweave.learning.progress import Epoch, OpenEpoch, Position, Progress
+from hopweave.learning.progress import Epoch, OpenEpoch, Position, Progress, Trainer
 from hopweave.session import shuffle_partitions
 from hopweave.storage import scratch_folder
 
@@ -55,7 +55,7 @@ class Collection:
 
 
 @dataclass(frozen=True)
-class PerGraphTrainer:
+class PerGraphTrainer(Trainer):
     """An epoch's loss and accuracy are plain means over its graphs.
 
     ``task_vertices`` is a task's worth of vertices. It affects speed only, not the result.

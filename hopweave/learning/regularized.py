@@ -45,7 +45,8 @@ class RegularizedFit:
             candidates = self._minimize(training, layout.bias_index(graph.widths))
             losses = [loss for loss, _ in evaluate(validation, candidates)]
         best = int(np.argmin(losses)) if losses else len(self.penalties) // 2
-        settings = {"trainer": "regularized", **asdict(self), "penalty": self.penalties[best]}
+        choice = {"validation_losses": losses, "penalty": self.penalties[best]}
+        settings = {"trainer": "regularized", **asdict(self), **choice}
         return Model(candidates[best], layout, settings=settings)
 
     def _minimize(self, blocks: Blocks, bias_index: int) -> np.ndarray:

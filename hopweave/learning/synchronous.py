@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.learning.blocks import Block, Totals, cached_blocks, pack
-from hopweave.learning.progress import Epoch, Position, Progress
+from hopweave.learning.progress import Epoch, Position, Progress, Trainer
 from hopweave.operators.batching import Batching, assign_batches, attach_batches, with_batch_size
 
 
 @dataclass(frozen=True)
-class SynchronousTrainer:
+class SynchronousTrainer(Trainer):
     """An epoch's loss and accuracy are means of batch means, taken before its update.
 
     Vertices are never moved to their batches. The mean gradient is the overall sum divided by the

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hopweave.functions.hashing import fast_uniform
-from hopweave.functions.vectors import vector_mean
 from hopweave.model import Model
 from hopweave.operators.edges import ENDS
 from hopweave.operators.graph import Graph, describe_ends
-from hopweave.operators.neighbors import fill_isolated, gather, inputs_for
+from hopweave.operators.neighbors import gather, inputs_for, sum_to_mean
 from hopweave.operators.scoring import vertex_metrics
 from hopweave.operators.skew import never_broadcast
 from hopweave.session import small_table
@@ -80,23 +79,24 @@ def sampled_neighbor_mean(graph: Graph, sample_size: int, seed: int) -> DataFram
     The sample is drawn on bare ids, with a limit that applies before the shuffle. Only the chosen
     neighbors' vectors are moved.
     """
-    ids = graph.vertices.select(graph.vertex_key)
-    arriving = materialize(graph.attach(graph.candidate_edges(), "src", ids))
-    degrees = arriving.groupBy(*graph.keys, F.col("dst").alias("id")).agg(
-        F.count("*").alias("in_degree")
-    )
-    lots = Window.partitionBy(*graph.keys, "dst").orderBy(F.xxhash64(F.lit(seed), *ENDS), "src")
-    drawn = arriving.withColumn("_lot", F.row_number().over(lots))
-    sample = replace(graph, links=drawn.where(F.col("_lot") <= sample_size), merge_repeats=False)
-    sample_ids = sample.links.groupBy(*graph.keys, F.col("dst").alias("id")).agg(
-        F.sort_array(F.collect_list("src")).alias("sample_ids")
+    key, ids = graph.vertex_key, graph.vertices.select(graph.vertex_key)
+    arriving = graph.attach(graph.candidate_edges(), "src", ids).withColumnRenamed("dst", "id")
+    arriving = materialize(arriving)
+    degrees = arriving.groupBy(key).agg(F.count("*").alias("degree"))
+    lots = Window.partitionBy(*key).orderBy(F.xxhash64(F.lit(seed), "src", "id"), "src")
+    drawn = arriving.withColumn("lot", F.row_number().over(lots)).where(F.col("lot") <= sample_size)
+    lists = drawn.groupBy(key).agg(F.sort_array(F.collect_list("src")).alias("sample_ids"))
+    samples = materialize(ids.join(degrees, key, "left").join(lists, key, "left"))
+
+    edges = samples.select(*graph.keys, F.explode("sample_ids").alias("src"), F.expr("id AS dst"))
+    sums = gather(replace(graph, links=edges, merge_repeats=False))
+    means = sum_to_mean(samples.join(never_broadcast(sums), key, "left"), graph.widths.features)
+    return means.select(
+        *key,
+        F.coalesce("degree", F.lit(0)).alias("in_degree"),
+        F.coalesce("sample_ids", F.array()).alias("sample_ids"),
+        "nbr_mean",
     )
-    means = gather(sample, vector_mean("features", graph.widths.features).alias("nbr_mean"))
-
-    for table in degrees, sample_ids, means.drop("in_degree"):
-        ids = ids.join(never_broadcast(table), graph.vertex_key, "left")
-    filled = ids.withColumn("sample_ids", F.coalesce("sample_ids", F.array()))
-    return fill_isolated(filled, graph.widths.features)
 
 
 def sampled_split_metrics(

@@ -11,23 +11,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopweave.errors import EmptyGraphError
 from hopweave.functions.arrow import in_blocks, to_column, to_matrix
 from hopweave.functions.cells import Cells
 from hopweave.functions.hashing import portable_uniform
 from hopweave.model import Layout, Widths
 
 
-def infer_widths(features: DataFrame, labels: DataFrame) -> Widths:
-    """The most frequent lengths of the feature and label vectors; ties take the larger."""
+def infer_widths(features: DataFrame, labels: DataFrame) -> Widths | None:
+    """The most frequent vector lengths, ties taking the larger. None if a table has no vector."""
     lengths = features.select(F.array_size("features").alias("features")).unionByName(
         labels.select(F.array_size("labels").alias("labels")), allowMissingColumns=True
     )
     commonest = (-F.mode(-F.col(name), deterministic=True) for name in lengths.columns)
-    found = lengths.agg(*commonest).first()
-    if None in tuple(found):
-        raise EmptyGraphError("cannot size a model without any feature or label vector")
-    return Widths(*found)
+    found = tuple(lengths.agg(*commonest).first())
+    return None if None in found else Widths(*found)
 
 
 def initial_weights(spark: SparkSession, widths: Widths, layout: Layout, seed: int) -> DataFrame:

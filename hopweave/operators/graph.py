@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hopweave.model import Widths
 from hopweave.operators.edges import ENDS, both_ways, complete_links
-from hopweave.operators.skew import HotKeys, find_hot_keys, lookup_join, never_broadcast
+from hopweave.operators.skew import HotKeys, find_hot_keys, lookup_join, narrow_to, never_broadcast
 from hopweave.storage import materialize
 
 
@@ -67,8 +67,8 @@ class Graph:
 
     def leading_to(self, targets: DataFrame) -> "Graph":
         """The graph with only the links that end in the given vertices."""
-        links = self.attach(self._bare_links(), "dst", targets.select(self.vertex_key))
-        return replace(self, links=links)
+        links = narrow_to(self._bare_links(), targets.select(F.col("id").alias("dst")))
+        return replace(self, links=self.attach(links, "dst", targets.select(self.vertex_key)))
 
     def candidate_edges(self) -> DataFrame:
         """The links, without repeats where those merge. Their ends are not yet checked."""
@@ -96,6 +96,11 @@ class Graph:
         return [key for key in self.keys if key in rows.columns]
 
 
+def narrow_to_ends(vertices: DataFrame, links: DataFrame) -> DataFrame:
+    """Ahead of joins with a small set of links, drop the vertices that none of them touches."""
+    return narrow_to(vertices, links.select(F.explode(F.array(*ENDS)).alias("id")))
+
+
 def links_touching(graph: Graph, end: str) -> DataFrame:
     """The links whose given ``end`` is a vertex, repeats included; the other end is not checked."""
     return graph.attach(graph.links, end, graph.vertices.select(graph.vertex_key), "left_semi")

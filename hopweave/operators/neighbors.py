@@ -10,54 +10,47 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.functions.vectors import vector_mean, vector_sum, with_bias, zeros
+from hopweave.functions.vectors import divided, vector_sum, with_bias, zeros
 from hopweave.model import Layout, Model
 from hopweave.operators.graph import Graph
 from hopweave.operators.skew import never_broadcast
 from hopweave.storage import materialize
 
 
-def gather(graph: Graph, *aggregates: Column) -> DataFrame:
-    """Per target ``id``: its ``in_degree``, and aggregates over ``src`` and its ``features``."""
+def gather(graph: Graph) -> DataFrame:
+    """``in_degree`` and ``nbr_sum`` of every ``id`` that a vertex links to, be it a vertex or not."""
     senders = never_broadcast(graph.vertices.select(*graph.vertex_key, "features"))
     messages = graph.attach(graph.candidate_edges(), "src", senders)
-    by_target = messages.groupBy(*graph.keys, F.col("dst").alias("id"))
-    return by_target.agg(F.count("*").alias("in_degree"), *aggregates)
-
-
-def gather_at_vertices(graph: Graph, *aggregates: Column) -> DataFrame:
-    """As ``gather``, for those targets that are vertices."""
-    ids = graph.vertices.select(graph.vertex_key)
-    return gather(graph, *aggregates).join(never_broadcast(ids), graph.vertex_key)
+    return messages.groupBy(*graph.keys, F.col("dst").alias("id")).agg(
+        F.count("*").alias("in_degree"),
+        vector_sum("features", graph.widths.features).alias("nbr_sum"),
+    )
 
 
 def neighbor_sum(graph: Graph) -> DataFrame:
     """``in_degree`` and ``nbr_sum`` of every vertex that has an incoming edge."""
-    return gather_at_vertices(graph, vector_sum("features", graph.widths.features).alias("nbr_sum"))
+    ids = graph.vertices.select(graph.vertex_key)
+    return gather(graph).join(never_broadcast(ids), graph.vertex_key)
 
 
 def neighbor_mean(graph: Graph, targets: DataFrame | None = None) -> DataFrame:
     """The vertices with their ``in_degree`` and ``nbr_mean``, which is zeros without neighbors.
 
-    With ``targets``, some rows of the vertices, only the vectors that reach those are moved.
+    With ``targets``, a stored selection of the vertices, only the vectors that reach those move.
     """
     if targets is None:
         targets = graph.vertices
     else:
         graph = graph.leading_to(targets)
-    means = gather(graph, vector_mean("features", graph.widths.features).alias("nbr_mean"))
-    joined = targets.join(never_broadcast(means), graph.vertex_key, "left")
-    return fill_isolated(joined, graph.widths.features)
-
-
-def fill_isolated(rows: DataFrame, width: int) -> DataFrame:
-    """Give degree 0 and a zero mean to the rows for which an outer join found no neighbors."""
-    return rows.withColumns(
-        {
-            "in_degree": F.coalesce("in_degree", F.lit(0)),
-            "nbr_mean": F.coalesce("nbr_mean", zeros(width)),
-        }
-    )
+    joined = targets.join(never_broadcast(gather(graph)), graph.vertex_key, "left")
+    return sum_to_mean(joined, graph.widths.features)
+
+
+def sum_to_mean(rows: DataFrame, width: int) -> DataFrame:
+    """Replace ``nbr_sum`` by ``nbr_mean``. A row that found no neighbors gets degree 0 and zeros."""
+    mean = F.coalesce(divided("nbr_sum", F.col("in_degree")), zeros(width))
+    columns = {"in_degree": F.coalesce("in_degree", F.lit(0)), "nbr_mean": mean}
+    return rows.withColumns(columns).drop("nbr_sum")
 
 
 def biased_mean() -> Column:

@@ -4,6 +4,7 @@ Aggregations need no help, because they combine rows before the shuffle. A join
 send all rows of a hub to a single task; the operators here split such keys, and only those.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -15,9 +16,13 @@ from hopweave.session import shuffle_partitions
 from hopweave.storage import materialize
 
 SAMPLE_FRACTION = 0.01
-ROWS_PER_SLICE = 10_000
-MIN_TRACKED_KEYS = 1024
+MIN_SAMPLED_ROWS = 20
+
+# A hot key is cut into about this many slices for each partition that its rows would fill.
+SLICES_PER_PARTITION = 16
+
 MAX_WINDOW_ROWS = 100_000
+MAX_BROADCAST_KEYS = 250_000
 
 
 @dataclass(frozen=True)
@@ -40,26 +45,23 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
     """Find the hot values of each of the given keys, in one pass over a sample of the rows.
 
-    The sample only decides how rows are spread, never which rows a join returns. The list is no
-    longer than the cluster is wide; a key beyond it holds at most one partition's share of rows.
+    A value is hot if it would fill half a shuffle partition, so there are at most twice as many as
+    there are partitions. The sample only decides how rows are spread, never what a join returns.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    heaviest = (
-        rows.select(F.array(*(F.xxhash64(*key) for key in keys)).alias("hashes"))
-        .sample(SAMPLE_FRACTION, seed=0)
-        .select(F.posexplode("hashes"))
-        .groupBy("pos", "col")
-        .agg((F.count("*") / SAMPLE_FRACTION).alias("size"))
-        .where(F.col("size") > ROWS_PER_SLICE)
-        .orderBy(F.desc("size"))
-        .take(len(keys) * max(partitions, MIN_TRACKED_KEYS))
+    sample = rows.select(F.array(*(F.xxhash64(*key) for key in keys)).alias("hashes")).sample(
+        fraction=SAMPLE_FRACTION, seed=1
     )
+    counted = sample.select(F.posexplode("hashes")).rollup("pos", "col").count().dropna(subset="pos")
+    heaviest = counted.orderBy(F.desc("count")).take(len(keys) * (2 * partitions + 1))
+
     found = [defaultdict(list) for _ in keys]
-    for position, key_hash, size in heaviest:
-        slices = 4
-        while slices < min(size / ROWS_PER_SLICE, 4 * partitions):
-            slices *= 4
-        found[position][slices].append(key_hash)
+    sample_size = heaviest[0]["count"] if heaviest else 0
+    for position, key_hash, count in heaviest:
+        filled_partitions = partitions * count / sample_size
+        if key_hash is not None and count >= MIN_SAMPLED_ROWS and filled_partitions > 0.5:
+            slices = SLICES_PER_PARTITION * 2 ** math.ceil(math.log2(filled_partitions))
+            found[position][slices].append(key_hash)
     return [HotKeys(tuple(key), dict(hot)) for key, hot in zip(keys, found, strict=True)]
 
 
@@ -100,6 +102,17 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join with ``keys``, drop the rows of a large table that cannot match.
+
+    That is done only if a count shows the keys to be few enough to broadcast. Otherwise the table
+    is returned whole, and the join does the work.
+    """
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return table
+    return table.join(F.broadcast(keys), keys.columns, "left_semi").select(table.columns)
+
+
 def with_position(rows: DataFrame, groups: Sequence[str], order: str, crowded: bool) -> DataFrame:
     """Add each row's zero-based ``position`` within its group, ordered by a unique column.
 

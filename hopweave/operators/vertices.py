@@ -4,7 +4,9 @@ A node is an id with ``test`` and ``val`` flags. A vertex is a node that has usa
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,45 +16,35 @@ from hopweave.model import Widths
 from hopweave.operators.graph import Graph
 from hopweave.operators.skew import never_broadcast
 
+FLAGS = ("test", "val")
+
 # The standard splits, as conditions on a node. A null flag is neither true nor false.
 SPLITS = {"train": "NOT test AND NOT val", "val": "val", "test": "test"}
 
 
-@dataclass(frozen=True)
-class GraphTables:
-    """What a graph is cut from: the links, and one row per id of nodes and of valid vectors.
+def select_splits(nodes: DataFrame, splits: Mapping[str, str | Column] = SPLITS) -> DataFrame:
+    """Each node once for every ``split`` whose condition it meets, in place of its flags.
 
-    A split is ``train``, ``val``, ``test``, or else a SQL condition on the nodes.
+    A condition is any SQL text or Column over the node's columns. All take one scan together.
     """
+    conditions = [F.expr(each) if isinstance(each, str) else each for each in splits.values()]
+    names = F.array(*map(F.when, conditions, splits))
+    chosen = nodes.where(reduce(or_, conditions)).select(F.explode(names).alias("split"), "*")
+    return chosen.where("split IS NOT NULL").drop(*FLAGS)
 
-    nodes: DataFrame
-    links: DataFrame
-    features: DataFrame
-    labels: DataFrame
-    widths: Widths
 
-    def graph(self, split: str) -> Graph:
-        """The graph of one split."""
-        nodes = self.nodes.where(SPLITS.get(split, split)).select("id")
-        return Graph(assemble(nodes, self.features, self.labels), self.links, self.widths)
-
-    def split_graphs(self, *splits: str) -> Graph:
-        """The graphs of the given splits, or of the three standard ones, keyed by ``split``."""
-        conditions = {split: SPLITS.get(split, split) for split in splits or SPLITS}
-        vertices = assemble(select_splits(self.nodes, conditions), self.features, self.labels)
-        return Graph(vertices, self.links, self.widths, keys=("split",))
+def split_graph(whole: Graph, split: str) -> Graph:
+    """Cut one split out of a graph whose vertices have flags.
 
+    A split is ``train``, ``val``, ``test``, or else a SQL condition on the nodes.
+    """
+    return whole.with_vertices(whole.vertices.where(SPLITS.get(split, split)).drop(*FLAGS))
 
-def select_splits(nodes: DataFrame, splits: Mapping[str, str | Column] = SPLITS) -> DataFrame:
-    """One ``split`` and ``id`` for each condition that a node meets, from one scan.
 
-    A condition is any SQL text or Column over the node's columns.
-    """
-    names = (
-        F.when(F.expr(condition) if isinstance(condition, str) else condition, name)
-        for name, condition in splits.items()
-    )
-    return nodes.select(F.explode(F.array(*names)).alias("split"), "id").dropna(subset="split")
+def split_graphs(whole: Graph, *splits: str) -> Graph:
+    """Cut out the given splits, or the three standard ones, as graphs keyed by ``split``."""
+    conditions = {split: SPLITS.get(split, split) for split in splits or SPLITS}
+    return replace(whole, vertices=select_splits(whole.vertices, conditions), keys=("split",))
 
 
 def valid_features(rows: DataFrame, widths: Widths) -> DataFrame:

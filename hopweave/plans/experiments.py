@@ -118,11 +118,11 @@ def learn_node_classifier(
 ) -> DataFrame:
     """Fit the classifier to good quality, and predict the test graph with the saved ``model``.
 
-    The validation graph chooses the penalty; the test graph is not seen before scoring.
+    The validation graph chooses the penalty, without those of its vertices that are also for testing.
     """
     data, saved = Dataset(spark, data_dir), output_folder(spark, output_dir) / "model"
-    graphs = data.split_graphs("train", "val")
-    save_model(fit.fit(graphs, Layout.TWO_BIAS, F.col("split") == "val"), saved)
+    graphs = data.split_graphs("train", "val AND test IS NOT TRUE")
+    save_model(fit.fit(graphs, Layout.TWO_BIAS, is_validation=F.col("split") != "train"), saved)
     return score_graph(data.graph("test"), load_model(saved))
 
 

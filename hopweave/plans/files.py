@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hopweave.dataset import Dataset
 from hopweave.functions.vectors import feature_problem
 from hopweave.operators.graph import with_degrees
-from hopweave.operators.vertices import labels_as_doubles
+from hopweave.operators.vertices import labels_as_doubles, split_graphs
 from hopweave.sources.checked import Checked, write_quarantine
 from hopweave.sources.delivered_graph import convert_matrices, load_delivery, read_feature_folder
 from hopweave.sources.feature_lookup import audit_lookup
@@ -110,8 +110,8 @@ def prepare_split_graphs(
     vertices with their degrees.
     """
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    tables = load_delivery(data.delivery, data.widths, output / "quarantine")
-    graphs, store = tables.split_graphs().stored(), GraphStore.of_splits(output)
+    whole = load_delivery(data.delivery, data.widths, output / "quarantine")
+    graphs, store = split_graphs(whole).stored(), GraphStore.of_splits(output)
     store.write(labels_as_doubles(graphs.vertices), graphs.edges())
     vertices = with_degrees(*store.read(), graphs.keys)
     return vertices.select("split", "id", "features", "labels", "in_degree", "out_degree")
@@ -129,7 +129,7 @@ def summarize_quarantine(
     text, quarantines = output / "feature_text", ("conversion_quarantine", "quarantine")
     convert_matrices(data.delivery, data.widths, text, output / "conversion_quarantine")
     load_delivery(data.delivery, data.widths, output / "quarantine", text)
-    rejected = spark.read.parquet(*((output / name).path for name in quarantines))
+    rejected = spark.read.parquet(*((output / name).pattern for name in quarantines))
     return rejected.groupBy("source", "reason").agg(
         F.count("*").alias("rejected_count"), F.count_distinct("shard_id").alias("shard_count")
     )

@@ -10,6 +10,7 @@ from hopweave.model import Layout, Model
 from hopweave.operators import gradients
 from hopweave.operators.batching import Batching, assign_batches, attach_batches, count_batches
 from hopweave.operators.neighbors import inputs_for
+from hopweave.session import small_table
 from hopweave.sources.models import save_model
 from hopweave.storage import output_folder
 
@@ -18,6 +19,8 @@ def init_weights(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED
     """Draw repeatable starting weights for both model layouts, sized from the data."""
     data = Dataset(spark, data_dir)
     widths = gradients.infer_widths(data.table("node_features"), data.table("node_labels"))
+    if widths is None:
+        return small_table(spark, [], "layout string, i int, k int, w double")
     two_bias, one_bias = (
         gradients.initial_weights(spark, widths, layout, seed).select(
             F.lit(layout.value).alias("layout"), "*"

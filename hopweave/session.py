@@ -8,8 +8,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SETTINGS = {
+    # Let Spark drop a checkpoint once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The vector aggregate is a large generated class. Reuse it across hops, micro-batches and jobs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A megabyte of compressed vectors is work enough for a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

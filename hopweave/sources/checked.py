@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.storage import Location, materialize
+from hopweave.storage import Location, materialize, materialize_all
 
 QUARANTINE = "source string, shard_id bigint, entry string, reason string"
 
@@ -59,17 +59,10 @@ def file_problem(content: Column, parsed: Column) -> Column:
     return F.when(content.isNull(), "file_missing").when(parsed.isNull(), "file_invalid")
 
 
-def resolve_repeats(source: str, entries: DataFrame, values: list[str]) -> Checked:
-    """One row per ``id``: equal repeats count once, and an id whose values differ is rejected.
-
-    All of an id's entries are equal exactly if the least equals the greatest, which partial
-    aggregation finds out however often the id is repeated.
-    """
-    value = F.struct(*values)
-    extremes = entries.groupBy("id").agg(F.min(value).alias("least"), F.max(value).alias("most"))
-    conflict = F.when(F.col("least") != F.col("most"), "conflicting_entries")
-    rows = extremes.select("*", "least.*")
-    return Checked.judge(source, rows, ["id", *values], conflict, F.col("id").cast("string"))
+def store_together(*inputs: Checked) -> list[Checked]:
+    """Store several inputs at the same time, so that one's largest file holds up no other."""
+    stored = materialize_all(*(each.rows for each in inputs))
+    return [replace(each, rows=rows) for each, rows in zip(inputs, stored, strict=True)]
 
 
 def write_quarantine(location: Location, *inputs: Checked) -> DataFrame:

@@ -1,10 +1,12 @@
 """From a delivery of raw files to checked feature text, and to one pooled graph."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hopweave.model import Widths
-from hopweave.operators.vertices import GraphTables, labels_as_bytes
-from hopweave.sources.checked import resolve_repeats, write_quarantine
+from hopweave.operators.graph import Graph
+from hopweave.operators.vertices import FLAGS, labels_as_bytes
+from hopweave.sources.checked import Checked, store_together, write_quarantine
 from hopweave.sources.delivery import Delivery
 from hopweave.sources.feature_lookup import look_up_features
 from hopweave.sources.feature_text import parse_feature_lines, write_feature_lines
@@ -15,36 +17,52 @@ from hopweave.storage import Location
 
 def load_delivery(
     delivery: Delivery, widths: Widths, quarantine: Location, converted: Location | None = None
-) -> GraphTables:
-    """Parse and pool the shards, storing whatever is invalid or conflicting in ``quarantine``.
+) -> Graph:
+    """Parse the shards and pool them into one graph, whose vertices still have their flags.
 
-    ``converted`` names a folder of further feature text, as ``convert_matrices`` writes it.
+    Whatever is invalid or conflicting is stored in ``quarantine``. ``converted`` names a folder of
+    further feature text, as ``convert_matrices`` writes it.
     """
     documents, lines = delivery.documents(), delivery.feature_lines()
     if converted is not None:
         lines = lines.unionByName(Delivery(converted).feature_lines())
-    node_entries = parse_nodes(documents).stored()
-    links = parse_links(documents).stored()
-    feature_entries = parse_feature_lines(lines, widths.features).stored()
-    label_entries = parse_class_maps(delivery.class_maps(), widths.labels).stored()
-
-    nodes = resolve_repeats("graph_nodes", node_entries.accepted, ["test", "val"]).stored()
-    features = resolve_repeats("feature_text", feature_entries.accepted, ["features"]).stored()
-    labels = resolve_repeats("class_map", labels_as_bytes(label_entries.accepted), ["labels"])
-    labels = labels.stored()
-
-    entries = node_entries, links, feature_entries, label_entries
-    write_quarantine(quarantine, *entries, nodes, features, labels)
-    return GraphTables(
-        nodes.accepted, links.accepted.drop("shard_id"), features.accepted, labels.accepted, widths
+    nodes, links, features, labels = store_together(
+        parse_nodes(documents),
+        parse_links(documents),
+        parse_feature_lines(lines, widths.features),
+        parse_class_maps(delivery.class_maps(), widths.labels),
     )
+    pooled = pool_entries(nodes.accepted, features.accepted, labels.accepted).stored()
+    write_quarantine(quarantine, nodes, links, features, labels, pooled)
+    vertices = pooled.accepted.where("listed AND features IS NOT NULL AND labels IS NOT NULL")
+    return Graph(vertices.drop("listed"), links.accepted.drop("shard_id"), widths)
+
+
+def pool_entries(nodes: DataFrame, features: DataFrame, labels: DataFrame) -> Checked:
+    """Per ``id``: whether it is ``listed`` as a node, its flags and its vectors, from one shuffle.
+
+    Equal repeats count once, and an id whose entries of one kind differ is rejected. They are all
+    equal exactly if the least equals the greatest, which partial aggregation finds out however
+    often an id is repeated.
+    """
+    kinds = ["flags", "features", "labels"]
+    entries = nodes.select("id", F.struct(*FLAGS).alias("flags"))
+    for vectors in features.select("id", "features"), labels_as_bytes(labels.select("id", "labels")):
+        entries = entries.unionByName(vectors, allowMissingColumns=True)
+    conflicts = (F.when(F.min(kind) != F.max(kind), f"{kind}_conflict") for kind in kinds)
+    by_id = entries.groupBy("id").agg(
+        *(F.min(kind).alias(kind) for kind in kinds), F.coalesce(*conflicts).alias("conflict")
+    )
+    rows = by_id.select("*", "flags.*", F.isnotnull("flags").alias("listed"))
+    columns = ["id", "listed", *FLAGS, "features", "labels"]
+    return Checked.judge("pooled_ids", rows, columns, F.col("conflict"), F.col("id").cast("string"))
 
 
 def convert_matrices(
     delivery: Delivery, widths: Widths, text: Location, quarantine: Location
 ) -> None:
     """Write a line of feature ``text`` for each id-map entry that names a usable matrix row."""
-    id_maps, matrices = parse_id_maps(delivery.id_maps()).stored(), delivery.matrices().stored()
+    id_maps, matrices = store_together(parse_id_maps(delivery.id_maps()), delivery.matrices())
     features = look_up_features(id_maps, matrices, widths.features).stored()
     write_quarantine(quarantine, id_maps, matrices, features)
     write_feature_lines(features.accepted, text)

@@ -46,7 +46,7 @@ class Delivery:
         if self._has_table("graph_files"):
             return stream_table(self.folder, "graph_files")
         reader = self.folder.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
-        files = reader.text(self.folder.path, wholetext=True, pathGlobFilter=DOCUMENTS)
+        files = reader.text(self.folder.pattern, wholetext=True, pathGlobFilter=DOCUMENTS)
         return files.select(_shard_of_file(), F.col("value").alias("body"))
 
     def class_maps(self) -> DataFrame:
@@ -78,7 +78,7 @@ class Delivery:
         """``shard_id`` and ``line`` of the feature text."""
         if self._has_table("feature_lines"):
             return _spread(read_table(self.folder, "feature_lines"))
-        lines = self.folder.spark.read.text(self.folder.path, pathGlobFilter=FEATURE_TEXT)
+        lines = self.folder.spark.read.text(self.folder.pattern, pathGlobFilter=FEATURE_TEXT)
         return lines.select(_shard_of_file(), F.col("value").alias("line"))
 
     def _has_table(self, name: str) -> bool:
@@ -96,7 +96,7 @@ class Delivery:
         return _including(texts, self._shards(pattern)).fillna("", "body")
 
     def _loose(self, pattern: str) -> DataFrame:
-        return self.folder.spark.read.load(self.folder.path, "binaryFile", pathGlobFilter=pattern)
+        return self.folder.spark.read.load(self.folder.pattern, "binaryFile", pathGlobFilter=pattern)
 
     def _shards(self, pattern: str) -> DataFrame:
         """The shards that have such a file, going by the folder's listing."""

@@ -37,10 +37,11 @@ class FeatureStore:
 
     def upsert(self, updates: DataFrame) -> None:
         """Merge valid updates. Nothing is written if the store already has them, or newer ones."""
-        updated = self.table.read_unmerged().where("update_id IS NOT NULL")
+        number = self.table.load_count()
+        updated = self.table.read_unmerged(number).where("update_id IS NOT NULL")
         news = materialize(newer_than(latest_versions(updates), updated))
         if not news.isEmpty():
-            self.table.commit(self.table.load_count(), news)
+            self.table.commit(number, news)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -52,9 +52,9 @@ class MergedTable:
         rows = self._read_parts(parts)
         return rows if len(parts) <= 1 else self.merge(rows).select(rows.columns)
 
-    def read_unmerged(self) -> DataFrame:
-        """The rows of the live parts as they are stored, a few per key."""
-        return self._read_parts(_live_parts(self.load_count()))
+    def read_unmerged(self, load_count: int) -> DataFrame:
+        """The rows of the first ``load_count`` loads as they are stored, a few per key."""
+        return self._read_parts(_live_parts(load_count))
 
     def superseded_parts(self) -> list[str]:
         """Paths of the parts that later ones have absorbed, for a retention job to expire."""
@@ -69,7 +69,7 @@ class MergedTable:
         spark = self.folder.spark
         if not numbers:
             return small_table(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*(self._part(n).path for n in numbers))
+        return spark.read.schema(self.schema).parquet(*(self._part(n).pattern for n in numbers))
 
 
 def _span(number: int) -> int:

@@ -1,7 +1,5 @@
 """The Parquet tables of a data folder, each named ``<table>.parquet``, with declared schemas."""
 
-import re
-
 from pyspark.sql import DataFrame
 
 from hopweave.storage import Location
@@ -37,7 +35,6 @@ def read_table(folder: Location, name: str) -> DataFrame:
 
 def stream_table(folder: Location, name: str) -> DataFrame:
     """The table as a stream of its present files, and of those that are added later."""
-    # Spark refuses to stream a single file by its name, but accepts a pattern that matches it.
-    literal_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder.path.rstrip("/"))
     reader = folder.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
-    return reader.schema(SCHEMAS[name]).parquet(f"{literal_folder}/{name}.parque[t]")
+    # Spark refuses to stream a single file by its name, but accepts a pattern that matches it.
+    return reader.schema(SCHEMAS[name]).parquet(f"{folder.pattern}/{name}.parque[t]")

@@ -1,14 +1,17 @@
 """Folders on the cluster's file system: job outputs, and the shared place for checkpoints."""
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,6 +31,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def pattern(self) -> str:
+        """The path as Spark's readers need it, which would take some characters for wildcards."""
+        return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.path.rstrip("/"))
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -39,7 +47,7 @@ class Location:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def read_table(self, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(schema).parquet(self.pattern)
 
     def write_table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as Parquet in place of any earlier table, and return the stored copy."""
@@ -91,6 +99,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """As ``materialize``, for independent tables whose jobs may run at the same time."""
+    spark = tables[0].sparkSession
+    shared_folder(spark)
+    with ThreadPoolExecutor(len(tables)) as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(rows.checkpoint)) for rows in tables]
+        return [job.result() for job in jobs]
+
+
 def output_folder(spark: SparkSession, path: str | None) -> Location:
     """Where a job writes: the given folder, or else a new one inside the shared folder."""
     if path is not None:

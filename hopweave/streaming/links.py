@@ -7,11 +7,11 @@ minimum, a maximum or a weighted mean, so neither lateness nor the cut of the st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.functions.vectors import vector_mean
+from hopweave.functions.vectors import divided, vector_sum
 from hopweave.model import Widths
 from hopweave.operators.edges import ENDS, complete_links
-from hopweave.operators.graph import Graph, describe_ends
-from hopweave.operators.neighbors import gather_at_vertices
+from hopweave.operators.graph import Graph, describe_ends, narrow_to_ends
+from hopweave.operators.neighbors import neighbor_sum, sum_to_mean
 from hopweave.operators.profiles import daily_link_kinds
 from hopweave.sources.checked import QUARANTINE
 from hopweave.sources.merged_table import MergedTable
@@ -65,7 +65,8 @@ def follow_split_edges(links: DataFrame, vertices: DataFrame, runner: StreamRunn
     def handle(batch: DataFrame, number: int) -> None:
         times = {"first_seen": F.col("seen_at"), "last_seen": F.col("seen_at")}
         edges = _seen_between(complete_links(batch).withColumns(times), *ENDS)
-        table.commit(number, describe_ends(Graph(members, batch, keys=("split",)), edges, []))
+        graphs = Graph(narrow_to_ends(members, batch), batch, keys=("split",))
+        table.commit(number, describe_ends(graphs, edges, []))
 
     runner.run(links, handle)
     return table.read()
@@ -75,8 +76,9 @@ def neighbor_mean_table(folder: Location, widths: Widths) -> MergedTable:
     """The in-degree and the neighbor mean of each vertex that has an incoming edge."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        mean = vector_mean("nbr_mean", widths.features, weight="in_degree")
-        return rows.groupBy("id").agg(F.sum("in_degree").alias("in_degree"), mean.alias("nbr_mean"))
+        in_degree = F.sum("in_degree")
+        mean = divided(vector_sum("nbr_mean", widths.features, weight="in_degree"), in_degree)
+        return rows.groupBy("id").agg(in_degree.alias("in_degree"), mean.alias("nbr_mean"))
 
     schema = "id bigint, in_degree bigint, nbr_mean array<double>"
     return MergedTable(folder / "neighbor_means", schema, merge)
@@ -87,13 +89,12 @@ def follow_neighbor_means(
 ) -> DataFrame:
     """Fold each edge into its target's mean, the first time that a link reports it."""
     table = neighbor_mean_table(runner.folder, widths)
-    mean = vector_mean("features", widths.features).alias("nbr_mean")
 
     def handle(new_edges: DataFrame, number: int) -> None:
-        graph = Graph(vertices, new_edges, widths, merge_repeats=False)
-        table.commit(number, gather_at_vertices(graph, mean))
+        graph = Graph(narrow_to_ends(vertices, new_edges), new_edges, widths, merge_repeats=False)
+        table.commit(number, sum_to_mean(neighbor_sum(graph), widths.features))
 
-    runner.run(complete_links(links).select(*ENDS), handle, once_per=ENDS)
+    runner.run_once_per(ENDS, complete_links(links).select(*ENDS), handle)
     return table.read()
 
 
@@ -109,7 +110,11 @@ def daily_link_table(folder: Location) -> MergedTable:
 def follow_daily_links(links: DataFrame, nodes: DataFrame, runner: StreamRunner) -> DataFrame:
     """Count arriving links on the day when they were seen, by what the split does to them."""
     table = daily_link_table(runner.folder)
-    runner.run(links, lambda batch, number: table.commit(number, daily_link_kinds(nodes, batch)))
+
+    def handle(batch: DataFrame, number: int) -> None:
+        table.commit(number, daily_link_kinds(narrow_to_ends(nodes, batch), batch))
+
+    runner.run(links, handle)
     return table.read()
 
 

@@ -4,17 +4,17 @@ Spark replays an unfinished micro-batch under the same number and with the same
 keys what it writes by that number, so the replay lands on top of the first attempt.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from hopweave.operators.skew import narrow_to
 from hopweave.session import small_table
+from hopweave.sources.merged_table import MergedTable
 from hopweave.storage import Location, materialize
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BatchHandler = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -27,32 +27,36 @@ class StreamRunner:
     folder: Location
     interval: str | None = None
 
-    def run(
-        self,
-        stream: DataFrame,
-        handle: Callable[[DataFrame, int], None],
-        once_per: Sequence[str] = (),
-    ) -> None:
-        """Call ``handle`` with each micro-batch and its number.
-
-        With ``once_per``, a row is passed on only the first time that those columns' values occur.
-        There is no watermark, because a repeat may come at any later time.
-        """
-
-        def handle_batch(batch: DataFrame, number: int) -> None:
-            # Storing the batch advances the state exactly once, however often it is then read.
-            handle(materialize(batch) if once_per else batch, number)
-
-        rows = stream.dropDuplicates(list(once_per)) if once_per else stream
+    def run(self, stream: DataFrame, handle: BatchHandler) -> None:
+        """Call ``handle`` with each micro-batch and its number."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(handle_batch).trigger(**trigger)
-        with _state_on_disk(stream.sparkSession):
-            query = writer.start(checkpointLocation=(self.folder / "checkpoint").path)
+        writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+        query = writer.start(checkpointLocation=(self.folder / "checkpoint").path)
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def run_once_per(self, key: Sequence[str], stream: DataFrame, handle: BatchHandler) -> None:
+        """As ``run``, passing on one row per non-null ``key``, the first time that the key occurs.
+
+        A repeat may come at any later time, so no watermark could ever expire a key. The keys are
+        therefore kept in the table ``seen`` rather than in streaming state. That also lets copies
+        be merged before the shuffle, which a streaming ``dropDuplicates`` does not do.
+        """
+        key = list(key)
+        seen = MergedTable(self.folder / "seen", stream.select(key).schema.toDDL(), lambda rows: rows)
+
+        def handle_unseen(batch: DataFrame, number: int) -> None:
+            rows = materialize(batch.dropDuplicates(key))
+            if number > 0:
+                earlier = narrow_to(seen.read_unmerged(number), rows.select(key))
+                rows = materialize(rows.join(earlier, key, "left_anti"))
+            handle(rows, number)
+            seen.commit(number, rows.select(key))
+
+        self.run(stream, handle_unseen)
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -68,16 +72,3 @@ class BatchLog:
         if not self.folder.exists():
             return small_table(self.folder.spark, [], self.schema)
         return self.folder.read_table(self.schema).drop("batch")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that never expires must not live on the heap. A store that the session names stays."""
-    if spark.conf.get(STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ON_DISK_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)

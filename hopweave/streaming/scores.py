@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from hopweave.functions.vectors import vector_mean
 from hopweave.model import Model
 from hopweave.operators.graph import Graph
-from hopweave.operators.neighbors import as_seen_by, fill_isolated, gather, with_input
+from hopweave.operators.neighbors import as_seen_by, gather, sum_to_mean, with_input
 from hopweave.operators.scoring import probabilities
-from hopweave.operators.skew import lookup_join, never_broadcast
+from hopweave.operators.skew import lookup_join, narrow_to, never_broadcast
 from hopweave.sources.checked import QUARANTINE
 from hopweave.sources.feature_store import check_updates
 from hopweave.storage import Location, materialize
@@ -24,21 +23,21 @@ def follow_updates(
 ) -> DataFrame:
     """Score each valid update once, from its own vector and its neighbors' stored ones.
 
-    The graph stands still meanwhile, so its neighbor means are computed once, for every id that a
+    The graph stands still meanwhile, so its neighbor sums are computed once, for every id that a
     link points to. A micro-batch then only has to look them up.
     """
     width = graph.widths.features
-    mean = vector_mean("features", width).alias("nbr_mean")
-    means = materialize(gather(as_seen_by(model, graph), mean))
+    sums = materialize(gather(as_seen_by(model, graph)))
     scores = score_table(runner.folder)
     quarantine = BatchLog(runner.folder / "quarantine", QUARANTINE)
 
     def handle(batch: DataFrame, number: int) -> None:
         checked = check_updates(batch, width)
         quarantine.append(number, checked.rejected)
-        joined = lookup_join(checked.accepted, never_broadcast(means), ["id"], "left")
-        inputs = with_input(fill_isolated(joined, width), model.layout)
+        neighborhoods = never_broadcast(narrow_to(sums, batch.select("id")))
+        joined = lookup_join(checked.accepted, neighborhoods, ["id"], "left")
+        inputs = with_input(sum_to_mean(joined, width), model.layout)
         scores.append(number, probabilities(inputs.select("update_id", "id", "h"), model.weights))
 
-    runner.run(updates, handle, once_per=["update_id"])
+    runner.run_once_per(["update_id"], updates, handle)
     return scores.read()

@@ -57,7 +57,7 @@ def follow_graphs(
         continued = replace(model, weights=weights, settings=settings)
         save_model(continued, _version(runner.folder, number))
 
-    runner.run(completed.select("graph_id"), handle, once_per=["graph_id"])
+    runner.run_once_per(["graph_id"], completed.select("graph_id"), handle)
     return log.read()
 
 

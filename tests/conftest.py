@@ -8,7 +8,7 @@ import pytest
 
 from hopweave.session import build_session
 from hopweave.storage import Location
-from tests.support.tables import odd_tables, write_tables
+from tests.support.tables import odd_tables, read_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(home / "checkpoints"),
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -36,6 +36,11 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sample(sample_dir):
+    return read_tables(sample_dir)
+
+
 @pytest.fixture(scope="session")
 def odd():
     """Small tables full of nulls, repeats and damaged values."""
@@ -47,6 +52,33 @@ def odd_dir(odd, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(odd, tmp_path_factory) -> str:
+    """Tables without rows, beside the stored models."""
+    tables = {name: rows if name == "model_weights" else [] for name, rows in odd.items()}
+    return write_tables(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture(params=["odd", "sample"])
+def data(request):
+    """The folder and the rows of each data set in turn."""
+    return request.getfixturevalue(f"{request.param}_dir"), request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def setting(spark):
+    """A function that changes a session setting for the rest of the test."""
+    before = {}
+
+    def change(name: str, value: str | int) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def output(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path / "output"))

@@ -91,10 +91,14 @@ SQL_BY_JOB = {
 TOLERANCES = {scores.cell_loss: 1e-7}
 
 
-@pytest.mark.parametrize("data", ["odd_dir", "sample_dir"])
 @pytest.mark.parametrize("job", SQL_BY_JOB, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, request, job, data):
-    data_dir = request.getfixturevalue(data)
+def test_job_matches_its_sql(spark, job, data):
+    data_dir, _ = data
     expected = run_sql(SQL_BY_JOB[job], data_dir)
     assert expected.num_rows > 0
     assert_tables(job(spark, data_dir).toArrow(), expected, TOLERANCES.get(job, 1e-9))
+
+
+@pytest.mark.parametrize("job", SQL_BY_JOB, ids=lambda job: job.__name__)
+def test_job_matches_its_sql_on_empty_tables(spark, job, empty_dir):
+    assert_tables(job(spark, empty_dir).toArrow(), run_sql(SQL_BY_JOB[job], empty_dir))
