@@ -7,7 +7,7 @@ minimum, a maximum or a weighted mean, so neither lateness nor the cut of the st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.functions.vectors import divided, vector_sum
+from hopweave.functions.vectors import vector_sum
 from hopweave.model import Widths
 from hopweave.operators.edges import ENDS, complete_links
 from hopweave.operators.graph import Graph, describe_ends, narrow_to_ends
@@ -76,9 +76,9 @@ def neighbor_mean_table(folder: Location, widths: Widths) -> MergedTable:
     """The in-degree and the neighbor mean of each vertex that has an incoming edge."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        in_degree = F.sum("in_degree")
-        mean = divided(vector_sum("nbr_mean", widths.features, weight="in_degree"), in_degree)
-        return rows.groupBy("id").agg(in_degree.alias("in_degree"), mean.alias("nbr_mean"))
+        total = vector_sum("nbr_mean", widths.features, weight="in_degree").alias("nbr_sum")
+        sums = rows.groupBy("id").agg(F.sum("in_degree").alias("in_degree"), total)
+        return sum_to_mean(sums, widths.features)
 
     schema = "id bigint, in_degree bigint, nbr_mean array<double>"
     return MergedTable(folder / "neighbor_means", schema, merge)
