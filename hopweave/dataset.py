@@ -3,8 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hopweave.model import Layout, Model, Widths
+from hopweave.model import Layout, Model
 from hopweave.operators.gradients import initial_weights, weight_matrix
 from hopweave.operators.graph import Graph
 from hopweave.operators.vertices import (
@@ -16,7 +17,7 @@ from hopweave.operators.vertices import (
 )
 from hopweave.sources.delivery import Delivery
 from hopweave.sources.models import load_model, read_weights
-from hopweave.sources.tables import read_table, stream_table, table_location
+from hopweave.sources.tables import read_table, read_widths, stream_table, table_location
 from hopweave.storage import Location
 
 DEFAULT_SEED = 42
@@ -33,7 +34,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Location(spark, path)
-        self.widths = Widths(**((self.folder / "widths.json").read_json() or {}))
+        self.widths = read_widths(self.folder)
         self.delivery = Delivery(self.folder)
 
     def table(self, name: str) -> DataFrame:
@@ -66,10 +67,17 @@ class Dataset:
         """The graphs of the given splits, or of the three standard ones, keyed by ``split``."""
         return split_graphs(self._whole_graph(), *splits)
 
-    def collection(self) -> Graph:
-        """The collection of separate graphs."""
-        nodes, edges = self.table("collection_nodes"), self.table("collection_edges")
-        return collection_graph(nodes, edges, self.widths)
+    def collection(self, split: str = "train") -> Graph:
+        """The separate graphs, whose ids are local and whose repeated edges count each time.
+
+        ``split`` matters only if the folder holds a collection for each split.
+        """
+        nodes, edges = (
+            rows.where(F.col("split") == split).drop("split") if "split" in rows.columns else rows
+            for rows in map(self.table, ["collection_nodes", "collection_edges"])
+        )
+        vertices = valid_labels(valid_features(nodes, self.widths), self.widths)
+        return Graph(vertices, edges, self.widths, keys=("graph_id",), multigraph=True)
 
     def model(self, name: str, layout: Layout = Layout.TWO_BIAS) -> Model:
         """A model of the weight table, which must fit ``layout``, or the one saved at a path."""
@@ -90,9 +98,3 @@ class Dataset:
 
     def _whole_graph(self) -> Graph:
         return self.graph_of(assemble(self.table("graph_nodes"), self.features(), self.labels()))
-
-
-def collection_graph(nodes: DataFrame, edges: DataFrame, widths: Widths) -> Graph:
-    """Graphs keyed by ``graph_id``. Their ids are local, and a repeated edge counts each time."""
-    vertices = valid_labels(valid_features(nodes, widths), widths)
-    return Graph(vertices, edges, widths, keys=("graph_id",), merge_repeats=False)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 # Rows per matrix product: few enough for the intermediate matrices to stay in the CPU cache.
-BLOCK_ROWS = 512
+BLOCK_ROWS = 256
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from hopweave.functions.arrow import BLOCK_ROWS, to_matrix
 from hopweave.functions.cells import Cells
+from hopweave.session import session_setting
 from hopweave.storage import materialize
 
 PACKED = "part bigint, inputs binary, labels binary, shares binary"
@@ -28,6 +29,9 @@ PARTIAL = "name string, value binary"
 # No task, and not the application either, adds up more partial results than about this many.
 FAN_IN = 128
 
+# Blocks reach Python in small batches, so that the transfer overlaps with the arithmetic.
+ARROW_BATCH_BYTES = 4 * 2**20
+
 Totals = Mapping[str, ArrayLike]
 
 
@@ -65,7 +69,7 @@ class Blocks:
             tasks = math.ceil(tasks / FAN_IN)
             gathered = partials.withColumn("task", F.spark_partition_id()).repartition(tasks, "task")
             partials = gathered.drop("task").mapInArrow(sum_partials, PARTIAL)
-        return _add_up(_decode(partials.collect()))
+        return _add_up(_fetch(partials))
 
     def in_one_task(self, work: Callable[[list[Block]], Totals]) -> dict[str, np.ndarray]:
         """Run ``work`` on all the blocks together. The caller must know that they are few."""
@@ -73,7 +77,7 @@ class Blocks:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _encode(work(list(_unpack(batches))))
 
-        return dict(_decode(self.packed.coalesce(1).mapInArrow(run, PARTIAL).collect()))
+        return dict(_fetch(self.packed.coalesce(1).mapInArrow(run, PARTIAL)))
 
     @cached_property
     def _tasks(self) -> int:
@@ -134,6 +138,12 @@ def evaluate(blocks: Blocks, candidates: Sequence[np.ndarray]) -> list[tuple[flo
     return pooled_quality(blocks.total(lambda block: measure_quality(block, candidates)))
 
 
+def _fetch(partials: DataFrame) -> Iterator[tuple[str, np.ndarray]]:
+    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with session_setting(partials.sparkSession, batch_bytes, ARROW_BATCH_BYTES):
+        return _decode(partials.collect())
+
+
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for part, inputs, labels, shares in zip(*batch.select(Block._fields).columns):

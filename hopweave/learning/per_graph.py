@@ -5,13 +5,14 @@ the cluster and has a turn, one Spark job, to itself. A job would be wasted on a
 consecutive graphs that together are no more than one task's worth share a turn in one task.
 """
 
+import heapq
 import math
 import time
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby, islice
+from itertools import accumulate, groupby, islice
 from operator import attrgetter
 from typing import Any, NamedTuple
 
@@ -24,6 +25,12 @@ from hopweave.learning.progress import Epoch, OpenEpoch, Position, Progress, Tra
 from hopweave.session import shuffle_partitions
 from hopweave.storage import scratch_folder
 
+# Blocks are large values: a dictionary cannot help, and a reader holds a whole row group of them.
+BLOCK_FILE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": 16 * 2**20}
+
+# Every cached table slows the planning of every job, so only the largest turns are cached.
+MAX_CACHED_TURNS = 64
+
 
 class Turn(NamedTuple):
     """The graphs with ids from ``first_graph`` to ``last_graph``."""
@@ -95,24 +102,14 @@ class PerGraphTrainer(Trainer):
     @contextmanager
     def arrange(self, vertices: DataFrame, inputs: DataFrame) -> Iterator[Collection]:
         """Pack the inputs into a table partitioned by turn, so that a step reads only its own."""
-        spark = inputs.sparkSession
         sizes = vertices.groupBy("graph_id").count().orderBy("graph_id")
         turns = _plan_turns(sizes.toLocalIterator(), self.task_vertices)
-        firsts = [turn.first_graph for turn in turns]
-        tasks = [math.ceil(turn.vertex_count / self.task_vertices) for turn in turns]
-        first_task = _by_range("graph_id", firsts, np.cumsum([0, *tasks]).tolist())
-        task = F.expr(f"{first_task} + pmod(xxhash64(id), {_by_range('graph_id', firsts, tasks)})")
-        partitions = shuffle_partitions(spark)
-        dealt = inputs.repartitionById(partitions, (task % partitions).cast("int"))
-        packed = pack(dealt, part=F.col("graph_id"))
-        packed = packed.withColumn("turn", F.expr(_by_range("part", firsts, range(len(turns)))))
-
-        with ExitStack() as cleanup:
-            stored = cleanup.enter_context(scratch_folder(spark)).write_table(packed, ["turn"])
-            blocks = {}
-            for number, turn in enumerate(turns):
-                blocks[turn] = Blocks(stored.where(F.col("turn") == number).persist())
-                cleanup.callback(blocks[turn].packed.unpersist)
+        packed = _pack_turns(inputs, turns, self.task_vertices)
+        with scratch_folder(inputs.sparkSession) as scratch, ExitStack() as cleanup:
+            stored = scratch.write_table(packed, ["turn"], **BLOCK_FILE_OPTIONS)
+            blocks = {turn: Blocks(stored.where(f"turn = {n}")) for n, turn in enumerate(turns)}
+            for turn in heapq.nlargest(MAX_CACHED_TURNS, turns, key=attrgetter("vertex_count")):
+                cleanup.callback(blocks[turn].packed.persist().unpersist)
             yield Collection(blocks, Blocks(stored))
 
     def take_turn(
@@ -146,6 +143,18 @@ def _plan_turns(sizes: Iterable[tuple[int, int]], task_vertices: int) -> list[Tu
     return turns
 
 
+def _pack_turns(inputs: DataFrame, turns: list[Turn], task_vertices: int) -> DataFrame:
+    """Deal each turn's vertices to as many tasks as they fill, and pack them with their ``turn``."""
+    firsts = [turn.first_graph for turn in turns]
+    task_counts = [math.ceil(turn.vertex_count / task_vertices) for turn in turns]
+    first_task = _by_range("graph_id", firsts, list(accumulate(task_counts, initial=0)))
+    task_count = _by_range("graph_id", firsts, task_counts)
+    task = F.expr(f"int({first_task} + pmod(xxhash64(id), {task_count}))")
+    partitions = min(sum(task_counts) or 1, shuffle_partitions(inputs.sparkSession))
+    packed = pack(inputs.repartitionById(partitions, task), part=F.col("graph_id"))
+    return packed.withColumn("turn", F.expr(_by_range("part", firsts, range(len(turns)))))
+
+
 def _by_range(column: str, firsts: Sequence[int], values: Sequence[int]) -> str:
     """SQL that bisects ranges beginning at ``firsts``, giving the value of the column's range."""
     if len(firsts) <= 1:

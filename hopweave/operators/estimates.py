@@ -89,7 +89,7 @@ def sampled_neighbor_mean(graph: Graph, sample_size: int, seed: int) -> DataFram
     samples = materialize(ids.join(degrees, key, "left").join(lists, key, "left"))
 
     edges = samples.select(*graph.keys, F.explode("sample_ids").alias("src"), F.expr("id AS dst"))
-    sums = gather(replace(graph, links=edges, merge_repeats=False))
+    sums = gather(replace(graph, links=edges, distinct_links=True))
     means = sum_to_mean(samples.join(never_broadcast(sums), key, "left"), graph.widths.features)
     return means.select(
         *key,

@@ -30,9 +30,8 @@ def infer_widths(features: DataFrame, labels: DataFrame) -> Widths | None:
 def initial_weights(spark: SparkSession, widths: Widths, layout: Layout, seed: int) -> DataFrame:
     """``i``, ``k`` and ``w``: uniform within half of ``1 / sqrt(inputs)``, the last row zero."""
     inputs, labels = layout.shape(widths)
-    cells = spark.range(inputs).select(
-        F.col("id").cast("int").alias("i"),
-        F.explode(F.sequence(F.lit(0), F.lit(labels - 1))).alias("k"),
+    cells = spark.range(inputs * labels).selectExpr(
+        f"int(id div {labels}) AS i", f"int(id % {labels}) AS k"
     )
     drawn = (portable_uniform(seed, "i", "k") - 0.5) / math.sqrt(inputs)
     return cells.withColumn("w", F.when(F.col("i") == inputs - 1, 0.0).otherwise(drawn))

@@ -23,14 +23,16 @@ class Graph:
         widths: The lengths of the vertices' ``features`` and ``labels``.
         keys: The vertex columns that tell the graphs apart, such as ``split`` or ``graph_id``.
             Links that lack such a column belong to every graph that holds both their ends.
-        merge_repeats: Whether a link that is reported several times makes just one edge.
+        multigraph: Whether a link that is reported several times makes several edges.
+        distinct_links: Whether the links are known to have no repeats, which saves a shuffle.
     """
 
     vertices: DataFrame
     links: DataFrame
     widths: Widths = Widths()
     keys: tuple[str, ...] = ()
-    merge_repeats: bool = True
+    multigraph: bool = False
+    distinct_links: bool = False
     _hubs: dict[str, HotKeys] = field(default_factory=dict, repr=False)
 
     @property
@@ -41,7 +43,7 @@ class Graph:
         return replace(self, vertices=vertices)
 
     def with_links(self, links: DataFrame) -> "Graph":
-        return replace(self, links=links, _hubs={})
+        return replace(self, links=links, distinct_links=False, _hubs={})
 
     def only(self, condition: Column) -> "Graph":
         """The graphs whose keys, which the links must have too, meet the condition."""
@@ -63,17 +65,19 @@ class Graph:
 
     def settled(self) -> "Graph":
         """The graph with its edges computed once, for operators that go over them repeatedly."""
-        return replace(self, links=materialize(self.edges()), merge_repeats=False)
+        return replace(self, links=materialize(self.edges()), distinct_links=not self.multigraph)
 
     def leading_to(self, targets: DataFrame) -> "Graph":
-        """The graph with only the links that end in the given vertices."""
+        """The links that end in the given stored ``targets``, and at least their sources."""
         links = narrow_to(self._bare_links(), targets.select(F.col("id").alias("dst")))
-        return replace(self, links=self.attach(links, "dst", targets.select(self.vertex_key)))
+        links = materialize(self.attach(links, "dst", targets.select(self.vertex_key)))
+        sources = narrow_to(self.vertices, links.select(F.col("src").alias("id")))
+        return replace(self, vertices=sources, links=links)
 
     def candidate_edges(self) -> DataFrame:
         """The links, without repeats where those merge. Their ends are not yet checked."""
         links = self._bare_links()
-        return links.distinct() if self.merge_repeats else links
+        return links if self.multigraph or self.distinct_links else links.distinct()
 
     def edges(self) -> DataFrame:
         """The induced edges, as ``keys``, ``src`` and ``dst``. No edge leaves its graph."""

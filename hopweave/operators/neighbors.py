@@ -36,7 +36,8 @@ def neighbor_sum(graph: Graph) -> DataFrame:
 def neighbor_mean(graph: Graph, targets: DataFrame | None = None) -> DataFrame:
     """The vertices with their ``in_degree`` and ``nbr_mean``, which is zeros without neighbors.
 
-    With ``targets``, a stored selection of the vertices, only the vectors that reach those move.
+    ``targets``, a stored table with one row per id, takes the place of the vertices in the result.
+    Only the vectors that reach a target are then moved.
     """
     if targets is None:
         targets = graph.vertices

@@ -49,17 +49,23 @@ def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
     there are partitions. The sample only decides how rows are spread, never what a join returns.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    sample = rows.select(F.array(*(F.xxhash64(*key) for key in keys)).alias("hashes")).sample(
-        fraction=SAMPLE_FRACTION, seed=1
+    hashes = rows.select(F.array(*(F.xxhash64(*key) for key in keys)).alias("hashes"))
+    heaviest = (
+        hashes.sample(fraction=SAMPLE_FRACTION, seed=1)
+        .select(F.posexplode("hashes").alias("key", "hash"))
+        .rollup("key", "hash")
+        .count()
+        .where(F.isnotnull("key") & (F.col("count") >= MIN_SAMPLED_ROWS))
+        .orderBy(F.desc("count"))
+        .take(len(keys) * (2 * partitions + 1))
     )
-    counted = sample.select(F.posexplode("hashes")).rollup("pos", "col").count().dropna(subset="pos")
-    heaviest = counted.orderBy(F.desc("count")).take(len(keys) * (2 * partitions + 1))
 
     found = [defaultdict(list) for _ in keys]
+    # The rollup's subtotals, which have no hash, count the whole sample and so come first.
     sample_size = heaviest[0]["count"] if heaviest else 0
     for position, key_hash, count in heaviest:
         filled_partitions = partitions * count / sample_size
-        if key_hash is not None and count >= MIN_SAMPLED_ROWS and filled_partitions > 0.5:
+        if key_hash is not None and filled_partitions > 0.5:
             slices = SLICES_PER_PARTITION * 2 ** math.ceil(math.log2(filled_partitions))
             found[position][slices].append(key_hash)
     return [HotKeys(tuple(key), dict(hot)) for key, hot in zip(keys, found, strict=True)]
@@ -102,17 +108,26 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a stored table of keys for broadcast, if a count shows it to be small enough."""
+    return F.broadcast(keys) if _are_few(keys) else keys
+
+
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Ahead of a join with ``keys``, drop the rows of a large table that cannot match.
 
-    That is done only if a count shows the keys to be few enough to broadcast. Otherwise the table
-    is returned whole, and the join does the work.
+    That is done only if the keys are few enough to broadcast, so that a small batch of work costs
+    a scan of the table but no shuffle. Otherwise the table is returned whole, for the join to sift.
     """
-    if keys.count() > MAX_BROADCAST_KEYS:
+    if not _are_few(keys):
         return table
     return table.join(F.broadcast(keys), keys.columns, "left_semi").select(table.columns)
 
 
+def _are_few(keys: DataFrame) -> bool:
+    return keys.count() <= MAX_BROADCAST_KEYS
+
+
 def with_position(rows: DataFrame, groups: Sequence[str], order: str, crowded: bool) -> DataFrame:
     """Add each row's zero-based ``position`` within its group, ordered by a unique column.
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.operators.graph import Graph, links_touching
-from hopweave.operators.skew import never_broadcast
+from hopweave.operators.graph import Graph
+from hopweave.operators.skew import broadcast_if_few, narrow_to, never_broadcast
+from hopweave.storage import materialize
 
 # Of two vectors for one id, the newer is the one that is greater in these columns, in this order.
 VERSION = ("updated_at", "update_id")
@@ -26,18 +27,24 @@ def newer_than(updates: DataFrame, stored_versions: DataFrame) -> DataFrame:
     return updates.join(stored, superseded, "left_anti")
 
 
-def apply_updates(features: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each ``id`` with its ``features`` after the updates, and whether its values ``changed``."""
-    winners = latest_versions(updates).select("id", F.col("features").alias("new"))
-    changed = F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("features"))
-    merged = features.join(never_broadcast(winners), "id", "full")
-    return merged.select(
-        "id", F.coalesce("new", "features").alias("features"), changed.alias("changed")
-    )
+def changed_vectors(features: DataFrame, updates: DataFrame) -> DataFrame:
+    """``id`` and ``features`` of each newest update that differs from the stored vector, if any."""
+    winners = materialize(latest_versions(updates).select("id", "features"))
+    stored = narrow_to(features, winners.select("id")).withColumnRenamed("features", "stored")
+    compared = winners.join(never_broadcast(stored), "id", "left")
+    return materialize(compared.where("features IS DISTINCT FROM stored").drop("stored"))
 
 
-def affected_vertices(graph: Graph) -> DataFrame:
-    """The vertices that are marked as ``changed``, or have an in-neighbor that is."""
-    changed = graph.vertices.where("changed").select("id")
-    reached = links_touching(graph.with_vertices(changed), "src").select(F.col("dst").alias("id"))
-    return graph.vertices.join(changed.unionByName(reached).distinct(), "id", "left_semi")
+def apply_changes(graph: Graph, changes: DataFrame) -> tuple[Graph, DataFrame]:
+    """The graph after the ``changed_vectors``, and those of its vertices whose input they alter.
+
+    Such a vertex is marked as ``changed``, or has an in-neighbor that is.
+    """
+    changed_ids = broadcast_if_few(changes.select("id"))
+    kept = graph.vertices.join(changed_ids, "id", "left_anti").withColumn("changed", F.lit(False))
+    vertices = kept.unionByName(changes.withColumn("changed", F.lit(True)))
+
+    reached = graph.attach(graph.links, "src", changed_ids, "left_semi").selectExpr("dst AS id")
+    affected_ids = materialize(changes.select("id").unionByName(reached).distinct())
+    affected = vertices.join(broadcast_if_few(affected_ids), "id", "left_semi")
+    return graph.with_vertices(vertices), materialize(affected)

@@ -40,11 +40,15 @@ def evaluate_splits(
 
 
 def graph_metrics(
-    spark: SparkSession, data_dir: str, *, model: str = "collection_current"
+    spark: SparkSession, data_dir: str, *, model: str = "collection_current", split: str = "test"
 ) -> DataFrame:
-    """Evaluate a model on each graph of the collection, and on average over the graphs."""
+    """Evaluate a model on each graph of the collection, and on average over the graphs.
+
+    ``split`` matters only if the folder holds a collection for each split.
+    """
     data = Dataset(spark, data_dir)
-    scored = _vertex_metrics(data.collection(), data.model(model, Layout.ONE_BIAS), guarded=False)
+    classifier = data.model(model, Layout.ONE_BIAS)
+    scored = _vertex_metrics(data.collection(split), classifier, guarded=False)
     return metrics.with_overall_means(metrics.group_metrics(scored, ["graph_id"]))
 
 

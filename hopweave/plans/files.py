@@ -5,16 +5,22 @@ from pyspark.sql import functions as F
 
 from hopweave.dataset import Dataset
 from hopweave.functions.vectors import feature_problem
-from hopweave.operators.graph import with_degrees
+from hopweave.operators.graph import Graph, with_degrees
 from hopweave.operators.vertices import labels_as_doubles, split_graphs
 from hopweave.sources.checked import Checked, write_quarantine
-from hopweave.sources.delivered_graph import convert_matrices, load_delivery, read_feature_folder
+from hopweave.sources.delivered_graph import (
+    convert_matrices,
+    load_delivery,
+    pool_delivery,
+    read_feature_folder,
+)
 from hopweave.sources.feature_lookup import audit_lookup
 from hopweave.sources.feature_text import parse_feature_lines, write_feature_lines
 from hopweave.sources.graph_store import GraphStore
 from hopweave.sources.json_maps import parse_class_maps, parse_id_maps
 from hopweave.sources.node_link import describe_documents, parse_links, parse_nodes
-from hopweave.storage import output_folder
+from hopweave.sources.tables import table_location, write_widths
+from hopweave.storage import Location, output_folder
 
 
 def read_graph_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,11 +118,35 @@ def prepare_split_graphs(
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir)
     whole = load_delivery(data.delivery, data.widths, output / "quarantine")
     graphs, store = split_graphs(whole).stored(), GraphStore.of_splits(output)
-    store.write(labels_as_doubles(graphs.vertices), graphs.edges())
+    store.write(labels_as_doubles(graphs.vertices), graphs.edges(), data.widths)
     vertices = with_degrees(*store.read(), graphs.keys)
     return vertices.select("split", "id", "features", "labels", "in_degree", "out_degree")
 
 
+def import_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn delivered files, matrices included, into a data folder for all the large-graph jobs.
+
+    Writes the node, link, feature and label tables, beside the converted text and the quarantines.
+    Returns each imported node with its flags and whether it has features and labels.
+    """
+    data, output = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    graph = _convert_and_pool(data, output)
+    tables = {
+        "graph_nodes": graph.vertices.select("id", "test", "val"),
+        "graph_links": graph.links.withColumn("seen_at", F.lit(None).cast("timestamp")),
+        "node_features": graph.vertices.select("id", "features").dropna(),
+        "node_labels": labels_as_doubles(graph.vertices.select("id", "labels").dropna()),
+    }
+    nodes, _, features, labels = (
+        table_location(output, name).write_table(rows) for name, rows in tables.items()
+    )
+    write_widths(output, data.widths)
+    for flag, vectors in ("has_features", features), ("has_labels", labels):
+        present = vectors.select("id", F.lit(True).alias(flag))
+        nodes = nodes.join(present, "id", "left").fillna(False, flag)
+    return nodes
+
+
 def summarize_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -126,15 +156,20 @@ def summarize_quarantine(
     entries themselves in ``conversion_quarantine`` and ``quarantine``.
     """
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    text, quarantines = output / "feature_text", ("conversion_quarantine", "quarantine")
-    convert_matrices(data.delivery, data.widths, text, output / "conversion_quarantine")
-    load_delivery(data.delivery, data.widths, output / "quarantine", text)
-    rejected = spark.read.parquet(*((output / name).pattern for name in quarantines))
+    _convert_and_pool(data, output)
+    quarantines = (output / name for name in ("conversion_quarantine", "quarantine"))
+    rejected = spark.read.parquet(*(quarantine.pattern for quarantine in quarantines))
     return rejected.groupBy("source", "reason").agg(
         F.count("*").alias("rejected_count"), F.count_distinct("shard_id").alias("shard_count")
     )
 
 
+def _convert_and_pool(data: Dataset, output: Location) -> Graph:
+    text = output / "feature_text"
+    convert_matrices(data.delivery, data.widths, text, output / "conversion_quarantine")
+    return pool_delivery(data.delivery, data.widths, output / "quarantine", text)
+
+
 def _accept(checked: Checked, output_dir: str | None) -> DataFrame:
     checked = checked.stored()
     write_quarantine(output_folder(checked.rows.sparkSession, output_dir) / "quarantine", checked)

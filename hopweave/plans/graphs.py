@@ -91,10 +91,11 @@ def store_graph_collection(
 ) -> DataFrame:
     """Store the collection so that each graph can be loaded alone, and list what it holds.
 
-    Writes ``vertices`` and ``edges``, partitioned by graph.
+    The output folder holds both tables, partitioned by graph, and is a data folder itself.
     """
-    data, store = Dataset(spark, data_dir), GraphStore.of_collection(output_folder(spark, output_dir))
-    store.write(data.table("collection_nodes"), data.table("collection_edges"))
+    data = Dataset(spark, data_dir)
+    store = GraphStore.of_collection(output_folder(spark, output_dir))
+    store.write(data.table("collection_nodes"), data.table("collection_edges"), data.widths)
     return describe_collection(*store.read())
 
 
@@ -103,7 +104,8 @@ def split_into_graphs(
 ) -> DataFrame:
     """Break each split's graph into its connected pieces, and store those as a collection.
 
-    Writes ``vertices`` and ``edges`` with their ``graph_id``, partitioned by split.
+    The output folder holds the collection's tables, partitioned by split, and can be given as the
+    data folder to the jobs that train on or score a collection.
     """
     graphs = Dataset(spark, data_dir).split_graphs().stored().settled()
     key = graphs.vertex_key
@@ -112,5 +114,6 @@ def split_into_graphs(
     GraphStore.of_pieces(output_folder(spark, output_dir)).write(
         vertices.labels_as_doubles(graphs.vertices.join(graph_ids, key)),
         graphs.attach(graphs.links, "src", graph_ids),
+        graphs.widths,
     )
     return pieces.select(*key, "graph_id", "graph_size")

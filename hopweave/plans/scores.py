@@ -25,11 +25,14 @@ def score_nodes(spark: SparkSession, data_dir: str, *, model: str = "current") -
 
 
 def score_collection_nodes(
-    spark: SparkSession, data_dir: str, *, model: str = "collection_current"
+    spark: SparkSession, data_dir: str, *, model: str = "collection_current", split: str = "test"
 ) -> DataFrame:
-    """Give each vertex of every graph in the collection a probability per label."""
+    """Give each vertex of every graph in the collection a probability per label.
+
+    ``split`` matters only if the folder holds a collection for each split.
+    """
     data = Dataset(spark, data_dir)
-    return scoring.score_graph(data.collection(), data.model(model, Layout.ONE_BIAS))
+    return scoring.score_graph(data.collection(split), data.model(model, Layout.ONE_BIAS))
 
 
 def predict_labels(

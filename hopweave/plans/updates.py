@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.dataset import Dataset
-from hopweave.operators.neighbors import as_seen_by, inputs_for
+from hopweave.operators.neighbors import as_seen_by, layer_inputs
 from hopweave.operators.scoring import probabilities
-from hopweave.operators.updates import affected_vertices, apply_updates
+from hopweave.operators.updates import apply_changes, changed_vectors
 from hopweave.operators.vertices import valid_features
 from hopweave.sources.checked import write_quarantine
 from hopweave.sources.feature_store import FeatureStore, check_updates
-from hopweave.storage import materialize, output_folder
+from hopweave.storage import output_folder
 
 
 def upsert_node_features(
@@ -37,8 +37,8 @@ def rescore_changed_nodes(
     data = Dataset(spark, data_dir)
     classifier = data.model(model)
     updates = valid_features(data.table("feature_updates"), data.widths)
-    graph = data.graph_of(apply_updates(data.features(), updates)).stored()
-    affected = materialize(affected_vertices(as_seen_by(classifier, graph)))
-    inputs = inputs_for(classifier, graph, affected)
+    graph = as_seen_by(classifier, data.graph_of(data.features()))
+    graph, affected = apply_changes(graph, changed_vectors(graph.vertices, updates))
+    inputs = layer_inputs(graph, classifier.layout, affected)
     rows = inputs.select("id", F.col("changed").alias("self_changed"), "h")
     return probabilities(rows, classifier.weights)

@@ -1,6 +1,7 @@
 """Session set-up for the command line, and small helpers around a session."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting for the actions inside the block, and put it back afterwards."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of partitions that a shuffle starts out with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -18,7 +18,15 @@ from hopweave.storage import Location
 def load_delivery(
     delivery: Delivery, widths: Widths, quarantine: Location, converted: Location | None = None
 ) -> Graph:
-    """Parse the shards and pool them into one graph, whose vertices still have their flags.
+    """As ``pool_delivery``, keeping as vertices the nodes that have both features and labels."""
+    graph = pool_delivery(delivery, widths, quarantine, converted)
+    return graph.with_vertices(graph.vertices.where("features IS NOT NULL AND labels IS NOT NULL"))
+
+
+def pool_delivery(
+    delivery: Delivery, widths: Widths, quarantine: Location, converted: Location | None = None
+) -> Graph:
+    """Parse the shards into one graph of all nodes, with their flags and any vectors they have.
 
     Whatever is invalid or conflicting is stored in ``quarantine``. ``converted`` names a folder of
     further feature text, as ``convert_matrices`` writes it.
@@ -34,8 +42,8 @@ def load_delivery(
     )
     pooled = pool_entries(nodes.accepted, features.accepted, labels.accepted).stored()
     write_quarantine(quarantine, nodes, links, features, labels, pooled)
-    vertices = pooled.accepted.where("listed AND features IS NOT NULL AND labels IS NOT NULL")
-    return Graph(vertices.drop("listed"), links.accepted.drop("shard_id"), widths)
+    listed = pooled.accepted.where("listed").drop("listed")
+    return Graph(listed, links.accepted.drop("shard_id"), widths)
 
 
 def pool_entries(nodes: DataFrame, features: DataFrame, labels: DataFrame) -> Checked:

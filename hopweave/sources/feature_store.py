@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.vectors import feature_problem
+from hopweave.operators.skew import narrow_to
 from hopweave.operators.updates import latest_versions, newer_than
 from hopweave.sources.checked import Checked
 from hopweave.sources.merged_table import MergedTable
@@ -38,8 +39,9 @@ class FeatureStore:
     def upsert(self, updates: DataFrame) -> None:
         """Merge valid updates. Nothing is written if the store already has them, or newer ones."""
         number = self.table.load_count()
+        winners = materialize(latest_versions(updates))
         updated = self.table.read_unmerged(number).where("update_id IS NOT NULL")
-        news = materialize(newer_than(latest_versions(updates), updated))
+        news = materialize(newer_than(winners, narrow_to(updated, winners.select("id"))))
         if not news.isEmpty():
             self.table.commit(number, news)
 

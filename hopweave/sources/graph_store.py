@@ -1,48 +1,57 @@
-"""Graphs stored as a ``vertices`` and an ``edges`` table, with one sub-folder per graph."""
+"""Graphs stored as a vertex and an edge table, with one sub-folder per graph or split."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.sources.tables import SCHEMAS
+from hopweave.model import Widths
+from hopweave.sources.tables import SCHEMAS, table_location, write_widths
 from hopweave.storage import Location
 
+COLLECTION_TABLES = ("collection_nodes", "collection_edges")
+
 
 @dataclass(frozen=True)
 class GraphStore:
-    """A pair of tables partitioned by ``key``, so that one graph loads without the others."""
+    """A pair of tables partitioned by ``key``, so that one part loads without the others.
+
+    ``tables`` holds the location and the schema of the vertices, and then of the edges.
+    """
 
     folder: Location
     key: str
-    vertex_schema: str
-    edge_schema: str
+    tables: list[tuple[Location, str]]
 
     @classmethod
     def of_splits(cls, folder: Location) -> "GraphStore":
         """The train, validation and test graphs."""
-        vertices = "split string, id bigint, features array<double>, labels array<double>"
-        return cls(folder, "split", vertices, "split string, src bigint, dst bigint")
+        schemas = {
+            "vertices": "split string, id bigint, features array<double>, labels array<double>",
+            "edges": "split string, src bigint, dst bigint",
+        }
+        return cls(folder, "split", [(folder / name, schema) for name, schema in schemas.items()])
 
     @classmethod
     def of_collection(cls, folder: Location) -> "GraphStore":
-        """A collection of separate graphs."""
-        return cls(folder, "graph_id", SCHEMAS["collection_nodes"], SCHEMAS["collection_edges"])
+        """A collection of separate graphs. The folder then serves as a data folder."""
+        tables = [(table_location(folder, name), SCHEMAS[name]) for name in COLLECTION_TABLES]
+        return cls(folder, "graph_id", tables)
 
     @classmethod
     def of_pieces(cls, folder: Location) -> "GraphStore":
         """One collection per split. Its graphs can be too many and too small for a folder each."""
-        schemas = (SCHEMAS["collection_nodes"], SCHEMAS["collection_edges"])
-        return cls(folder, "split", *(f"split string, {schema}" for schema in schemas))
+        tables = cls.of_collection(folder).tables
+        return cls(folder, "split", [(place, f"split string, {rest}") for place, rest in tables])
 
-    def write(self, vertices: DataFrame, edges: DataFrame) -> None:
+    def write(self, vertices: DataFrame, edges: DataFrame, widths: Widths) -> None:
         """Store both tables, in place of all graphs stored here before."""
-        (self.folder / "vertices").write_table(vertices, [self.key])
-        (self.folder / "edges").write_table(edges, [self.key])
+        for (location, _), rows in zip(self.tables, (vertices, edges), strict=True):
+            location.write_table(rows, [self.key])
+        write_widths(self.folder, widths)
 
     def read(self, *only: str | int) -> tuple[DataFrame, DataFrame]:
-        """The vertices and edges of all graphs, or ``only`` of those with the given key values."""
-        vertices = (self.folder / "vertices").read_table(self.vertex_schema)
-        edges = (self.folder / "edges").read_table(self.edge_schema)
+        """The vertices and edges of all parts, or ``only`` of those with the given key values."""
         wanted = F.col(self.key).isin(*only) if only else F.lit(True)
+        vertices, edges = (location.read_table(schema) for location, schema in self.tables)
         return vertices.where(wanted), edges.where(wanted)

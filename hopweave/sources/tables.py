@@ -1,7 +1,10 @@
 """The Parquet tables of a data folder, each named ``<table>.parquet``, with declared schemas."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 
+from hopweave.model import Widths
 from hopweave.storage import Location
 
 SCHEMAS = {
@@ -38,3 +41,13 @@ def stream_table(folder: Location, name: str) -> DataFrame:
     reader = folder.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
     # Spark refuses to stream a single file by its name, but accepts a pattern that matches it.
     return reader.schema(SCHEMAS[name]).parquet(f"{folder.pattern}/{name}.parque[t]")
+
+
+def read_widths(folder: Location) -> Widths:
+    """The vector widths that the folder's ``widths.json`` states, or else the usual ones."""
+    return Widths(**((folder / "widths.json").read_json() or {}))
+
+
+def write_widths(folder: Location, widths: Widths) -> None:
+    """Record the vector widths of the tables in a folder."""
+    (folder / "widths.json").write_json(asdict(widths))

@@ -49,10 +49,12 @@ class Location:
     def read_table(self, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.pattern)
 
-    def write_table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write_table(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), **options: str | int
+    ) -> DataFrame:
         """Store ``rows`` as Parquet in place of any earlier table, and return the stored copy."""
-        writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-        writer.parquet(self.path, mode="overwrite")
+        writer = rows.write.options(partitionOverwriteMode="static", **options)
+        writer.parquet(self.path, mode="overwrite", partitionBy=list(partition_by))
         return self.read_table(rows.schema).select(rows.columns)
 
     def read_json(self) -> Any:

@@ -91,7 +91,7 @@ def follow_neighbor_means(
     table = neighbor_mean_table(runner.folder, widths)
 
     def handle(new_edges: DataFrame, number: int) -> None:
-        graph = Graph(narrow_to_ends(vertices, new_edges), new_edges, widths, merge_repeats=False)
+        graph = Graph(narrow_to_ends(vertices, new_edges), new_edges, widths, distinct_links=True)
         table.commit(number, sum_to_mean(neighbor_sum(graph), widths.features))
 
     runner.run_once_per(ENDS, complete_links(links).select(*ENDS), handle)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from hopweave.model import Model
 from hopweave.operators.graph import Graph
-from hopweave.operators.neighbors import as_seen_by, gather, sum_to_mean, with_input
+from hopweave.operators.neighbors import as_seen_by, neighbor_mean, with_input
 from hopweave.operators.scoring import probabilities
-from hopweave.operators.skew import lookup_join, narrow_to, never_broadcast
+from hopweave.operators.skew import lookup_join, never_broadcast
 from hopweave.sources.checked import QUARANTINE
 from hopweave.sources.feature_store import check_updates
 from hopweave.storage import Location, materialize
@@ -23,20 +23,19 @@ def follow_updates(
 ) -> DataFrame:
     """Score each valid update once, from its own vector and its neighbors' stored ones.
 
-    The graph stands still meanwhile, so its neighbor sums are computed once, for every id that a
-    link points to. A micro-batch then only has to look them up.
+    A micro-batch aggregates the neighborhood of each of its ids once, however many updates that id
+    has in it, and no other neighborhood.
     """
-    width = graph.widths.features
-    sums = materialize(gather(as_seen_by(model, graph)))
+    graph = as_seen_by(model, graph)
     scores = score_table(runner.folder)
     quarantine = BatchLog(runner.folder / "quarantine", QUARANTINE)
 
     def handle(batch: DataFrame, number: int) -> None:
-        checked = check_updates(batch, width)
+        checked = check_updates(batch, graph.widths.features)
         quarantine.append(number, checked.rejected)
-        neighborhoods = never_broadcast(narrow_to(sums, batch.select("id")))
-        joined = lookup_join(checked.accepted, neighborhoods, ["id"], "left")
-        inputs = with_input(sum_to_mean(joined, width), model.layout)
+        means = neighbor_mean(graph, targets=materialize(batch.select("id").distinct()))
+        joined = lookup_join(checked.accepted, never_broadcast(means), ["id"])
+        inputs = with_input(joined, model.layout)
         scores.append(number, probabilities(inputs.select("update_id", "id", "h"), model.weights))
 
     runner.run_once_per(["update_id"], updates, handle)

@@ -1,12 +1,12 @@
 """Fixtures: one Spark session, and the data folders that the jobs run on."""
 
 import os
-from contextlib import chdir
+from contextlib import ExitStack, chdir
 from pathlib import Path
 
 import pytest
 
-from hopweave.session import build_session
+from hopweave.session import build_session, session_setting
 from hopweave.storage import Location
 from tests.support.tables import odd_tables, read_tables, write_tables
 
@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
+        # Tests run much freshly generated code for a moment each; optimizing it does not pay.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(home / "checkpoints"),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
@@ -68,15 +70,8 @@ def data(request):
 @pytest.fixture
 def setting(spark):
     """A function that changes a session setting for the rest of the test."""
-    before = {}
-
-    def change(name: str, value: str | int) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(session_setting(spark, name, value))
 
 
 @pytest.fixture

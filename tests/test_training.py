@@ -10,15 +10,17 @@ from hopweave.dataset import Dataset
 from hopweave.errors import ConfigurationError, EmptyGraphError, ResumeError
 from hopweave.learning import blocks, runs
 from hopweave.learning.per_graph import PerGraphTrainer
-from hopweave.learning.progress import Position
+from hopweave.learning.progress import Position, Progress
 from hopweave.learning.runs import TrainingRun
 from hopweave.learning.synchronous import SynchronousTrainer
 from hopweave.operators.batching import Batching
-from hopweave.plans import scores, training
+from hopweave.operators.neighbors import layer_inputs
+from hopweave.plans import graphs, scores, training
 from hopweave.sources.models import load_model
 from tests.support import brute_force
 from tests.support.brute_force import per_graph_epochs, split_graph, synchronous_epochs, weights_of
 from tests.support.compare import assert_rows, rows_of
+from tests.support.tables import write_rows
 
 
 def assert_run(output, epochs) -> None:
@@ -109,6 +111,29 @@ def test_train_per_graph(spark, data, output):
     assert_run(output, epochs)
 
 
+def test_connected_pieces_can_be_trained_on_as_a_collection(spark, sample_dir, sample, output):
+    graph = split_graph(sample, "train")
+    graph_ids = [graph_id for _, graph_id, _ in sorted(brute_force.pieces(graph))]
+    pieces = {
+        "collection_nodes": list(zip(graph_ids, graph.ids, *(a.tolist() for a in graph[1:3]))),
+        "collection_edges": [(graph_ids[a], graph.ids[a], graph.ids[b]) for a, b in graph.edges],
+    }
+    graphs.split_into_graphs(spark, sample_dir, output.path)
+    write_rows(Path(output.path), "model_weights", sample["model_weights"])
+    history = training.train_per_graph(spark, output.path, trainer=PerGraphTrainer(epochs=1))
+    assert len(set(graph_ids)) > 20
+    assert_rows(history, history_rows(collection_epochs(sample | pieces, 1)))
+
+
+def test_epochs_go_on_when_the_cached_blocks_are_lost(spark, odd_dir, odd):
+    data = Dataset(spark, odd_dir)
+    graph, start = data.graph("train"), Progress(data.model("start").weights)
+    for progress in SynchronousTrainer().advance(start, graph.vertices, layer_inputs(graph), Position(3)):
+        spark.catalog.clearCache()
+    *_, (expected, _, _) = synchronous_epochs(split_graph(odd, "train"), start.weights, 3)
+    np.testing.assert_allclose(progress.weights, expected, atol=1e-10)
+
+
 def test_a_resumed_synchronous_run_equals_an_unbroken_one(spark, odd_dir, odd, output):
     epochs = list(synchronous_epochs(split_graph(odd, "train"), weights_of(odd, "start")))
     expected = brute_force.weight_cells(epochs[-1][0])
