@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.model import Layout, Model
-from hopweave.operators.gradients import initial_weights, weight_matrix
+from hopweave.operators.gradients import initial_model
 from hopweave.operators.graph import Graph
 from hopweave.operators.vertices import (
     assemble,
@@ -20,8 +20,6 @@ from hopweave.sources.models import load_model, read_weights
 from hopweave.sources.tables import read_table, read_widths, stream_table, table_location
 from hopweave.storage import Location
 
-DEFAULT_SEED = 42
-
 log = logging.getLogger(__name__)
 
 
@@ -92,9 +90,8 @@ class Dataset:
         """The named model; seeded random weights if there is no name or no table to look it up."""
         if "/" in name or (name and table_location(self.folder, "model_weights").exists()):
             return self.model(name, layout)
-        log.info("starting from weights drawn with seed %d", DEFAULT_SEED)
-        cells = initial_weights(self.spark, self.widths, layout, DEFAULT_SEED)
-        return Model(weight_matrix(cells, layout.shape(self.widths)), layout)
+        log.info("starting from seeded random weights")
+        return initial_model(self.spark, self.widths, layout)
 
     def _whole_graph(self) -> Graph:
         return self.graph_of(assemble(self.table("graph_nodes"), self.features(), self.labels()))

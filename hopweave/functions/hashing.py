@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DEFAULT_SEED = 42
+
 # The multiplier of the bucket rule, a prime.
 BUCKET_MULTIPLIER = 1125899906842597
 

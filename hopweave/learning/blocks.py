@@ -26,7 +26,7 @@ from hopweave.storage import materialize
 PACKED = "part bigint, inputs binary, labels binary, shares binary"
 PARTIAL = "name string, value binary"
 
-# No task, and not the application either, adds up more partial results than about this many.
+# No task, and not the application either, adds up more partial results than this.
 FAN_IN = 128
 
 # Blocks reach Python in small batches, so that the transfer overlaps with the arithmetic.
@@ -67,8 +67,9 @@ class Blocks:
         partials, tasks = self.packed.mapInArrow(sum_blocks, PARTIAL), self._tasks
         while tasks > FAN_IN:
             tasks = math.ceil(tasks / FAN_IN)
-            gathered = partials.withColumn("task", F.spark_partition_id()).repartition(tasks, "task")
-            partials = gathered.drop("task").mapInArrow(sum_partials, PARTIAL)
+            numbered = partials.withColumn("task", F.spark_partition_id())
+            gathered = numbered.repartitionById(tasks, "task").drop("task")
+            partials = gathered.mapInArrow(sum_partials, PARTIAL)
         return _add_up(_fetch(partials))
 
     def in_one_task(self, work: Callable[[list[Block]], Totals]) -> dict[str, np.ndarray]:

@@ -108,8 +108,8 @@ def compare_update_rules(
     graphs = graphs.stored()
     epochs: dict[str, list[tuple[np.ndarray, float]]] = {"synchronous": [], "per_graph": []}
     with per_graph.arrange(graphs.vertices, inputs_for(start, graphs)) as collection:
-        steps = per_graph.advance_on(collection, Progress(start.weights), Position(per_graph.epochs))
-        for progress in steps:
+        end = Position(per_graph.epochs)
+        for progress in per_graph.advance_on(collection, Progress(start.weights), end):
             if not progress.open_epoch.steps:
                 epochs["per_graph"].append((progress.weights, progress.history[-1].seconds))
 

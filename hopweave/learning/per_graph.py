@@ -144,7 +144,7 @@ def _plan_turns(sizes: Iterable[tuple[int, int]], task_vertices: int) -> list[Tu
 
 
 def _pack_turns(inputs: DataFrame, turns: list[Turn], task_vertices: int) -> DataFrame:
-    """Deal each turn's vertices to as many tasks as they fill, and pack them with their ``turn``."""
+    """Deal each turn's vertices to as many tasks as they fill, and pack them by ``turn``."""
     firsts = [turn.first_graph for turn in turns]
     task_counts = [math.ceil(turn.vertex_count / task_vertices) for turn in turns]
     first_task = _by_range("graph_id", firsts, list(accumulate(task_counts, initial=0)))

@@ -56,7 +56,7 @@ def count_directions(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def reciprocal(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The edges whose reversal is an edge too: ``intersect`` with the reversal, at half the cost."""
+    """The edges whose reversal is an edge too. This shuffles half of what ``intersect`` would."""
     mutual = count_directions(links, keys).where("src = dst OR (forward > 0 AND backward > 0)")
     return both_ways(mutual.select(*keys, *ENDS))
 

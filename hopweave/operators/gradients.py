@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from hopweave.functions.arrow import in_blocks, to_column, to_matrix
 from hopweave.functions.cells import Cells
-from hopweave.functions.hashing import portable_uniform
-from hopweave.model import Layout, Widths
+from hopweave.functions.hashing import DEFAULT_SEED, portable_uniform
+from hopweave.model import Layout, Model, Widths
 
 
 def infer_widths(features: DataFrame, labels: DataFrame) -> Widths | None:
@@ -37,6 +37,14 @@ def initial_weights(spark: SparkSession, widths: Widths, layout: Layout, seed: i
     return cells.withColumn("w", F.when(F.col("i") == inputs - 1, 0.0).otherwise(drawn))
 
 
+def initial_model(
+    spark: SparkSession, widths: Widths, layout: Layout = Layout.TWO_BIAS, seed: int = DEFAULT_SEED
+) -> Model:
+    """An untrained model with the ``initial_weights``."""
+    cells = initial_weights(spark, widths, layout, seed)
+    return Model(weight_matrix(cells, layout.shape(widths)), layout)
+
+
 def matrix_rows(matrix: np.ndarray, name: str) -> pa.Table:
     """A weight-shaped matrix as one row per input: ``i``, and its values as a list."""
     return pa.table({"i": np.arange(len(matrix), dtype=np.int32), name: to_column(matrix)})

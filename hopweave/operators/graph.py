@@ -113,7 +113,7 @@ def links_touching(graph: Graph, end: str) -> DataFrame:
 def describe_ends(
     graph: Graph, rows: DataFrame, columns: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Add ``src_<column>`` and ``dst_<column>`` from the vertices to rows derived from the links."""
+    """Add ``src_<column>`` and ``dst_<column>`` of the vertices to rows derived from the links."""
     carries_vectors = any(
         kind.startswith("array") for _, kind in graph.vertices.select(*columns).dtypes
     )

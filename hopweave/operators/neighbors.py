@@ -18,7 +18,7 @@ from hopweave.storage import materialize
 
 
 def gather(graph: Graph) -> DataFrame:
-    """``in_degree`` and ``nbr_sum`` of every ``id`` that a vertex links to, be it a vertex or not."""
+    """``in_degree`` and ``nbr_sum`` of every ``id`` that a vertex links to, vertex or not."""
     senders = never_broadcast(graph.vertices.select(*graph.vertex_key, "features"))
     messages = graph.attach(graph.candidate_edges(), "src", senders)
     return messages.groupBy(*graph.keys, F.col("dst").alias("id")).agg(
@@ -48,7 +48,7 @@ def neighbor_mean(graph: Graph, targets: DataFrame | None = None) -> DataFrame:
 
 
 def sum_to_mean(rows: DataFrame, width: int) -> DataFrame:
-    """Replace ``nbr_sum`` by ``nbr_mean``. A row that found no neighbors gets degree 0 and zeros."""
+    """Replace ``nbr_sum`` by ``nbr_mean``. A row without neighbors gets degree 0 and zeros."""
     mean = F.coalesce(divided("nbr_sum", F.col("in_degree")), zeros(width))
     columns = {"in_degree": F.coalesce("in_degree", F.lit(0)), "nbr_mean": mean}
     return rows.withColumns(columns).drop("nbr_sum")

@@ -59,7 +59,7 @@ def cross_split_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def daily_link_kinds(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``link_count`` per UTC ``day`` and ``kind``: whether a link survives the split, or why not."""
+    """``link_count`` per UTC ``day`` and ``kind``: whether a link survives the split."""
     micros = F.unix_micros("seen_at")
     midnight = micros - F.pmod(micros, F.lit(MICROSECONDS_PER_DAY))
     day = F.date_from_unix_date((midnight / MICROSECONDS_PER_DAY).cast("int"))
@@ -79,7 +79,7 @@ def daily_link_kinds(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def describe_collection(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per ``graph_id`` in either table: its nodes, edges, self-loops, finite nodes and set labels."""
+    """Count the nodes, edges, self-loops, finite nodes and set labels of each ``graph_id``."""
     ones = F.array_size("labels") - F.array_size(F.array_remove("labels", 1.0))
     node_counts = nodes.groupBy("graph_id").agg(
         F.count("*").alias("node_count"),

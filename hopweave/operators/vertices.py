@@ -79,7 +79,7 @@ def find_problems(
 ) -> DataFrame:
     """One ``id`` and ``problem`` for each reason why training would lose or misuse an id.
 
-    Vectors are judged where they are read, so only ids and verdicts are shuffled.
+    Vectors are checked where they are read, so only ids and verdicts are shuffled.
     """
     flagged = F.col("test") | F.col("val")
     split_problem = F.when(flagged.isNull(), "no_split").when(F.expr("test AND val"), "two_splits")

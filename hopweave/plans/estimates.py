@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopweave.dataset import DEFAULT_SEED, Dataset
+from hopweave.dataset import Dataset
+from hopweave.functions.hashing import DEFAULT_SEED
 from hopweave.operators import estimates
 from hopweave.operators.vertices import select_splits
 
@@ -35,7 +36,7 @@ def approx_hub_nodes(spark: SparkSession, data_dir: str, *, min_share: float = 0
 def approx_neighbor_mean(
     spark: SparkSession, data_dir: str, *, sample_size: int = 25, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Approximate each neighbor mean from a sample, so that hubs cost no more than other vertices."""
+    """Approximate each neighbor mean from a sample, so that hubs cost no more than others."""
     data = Dataset(spark, data_dir)
     return estimates.sampled_neighbor_mean(data.graph_of(data.features()), sample_size, seed)
 

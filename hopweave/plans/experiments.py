@@ -7,9 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopweave.dataset import DEFAULT_SEED, Dataset
+from hopweave.dataset import Dataset
 from hopweave.errors import EmptyGraphError
-from hopweave.functions.hashing import fast_uniform
+from hopweave.functions.hashing import DEFAULT_SEED, fast_uniform
 from hopweave.learning import experiments
 from hopweave.learning.experiments import Trial
 from hopweave.learning.per_graph import PerGraphTrainer
@@ -118,7 +118,7 @@ def learn_node_classifier(
 ) -> DataFrame:
     """Fit the classifier to good quality, and predict the test graph with the saved ``model``.
 
-    The validation graph chooses the penalty, without those of its vertices that are also for testing.
+    The validation graph, less any vertices that are also for testing, chooses the penalty.
     """
     data, saved = Dataset(spark, data_dir), output_folder(spark, output_dir) / "model"
     graphs = data.split_graphs("train", "val AND test IS NOT TRUE")
@@ -153,7 +153,8 @@ def learn_unseen_graph_labels(
 
 def _best(trials: Sequence[Trial]) -> int:
     """The first trial with the lowest validation loss. One that diverged to NaN comes last."""
-    return min(range(len(trials)), key=lambda n: (math.isnan(trials[n].val_loss), trials[n].val_loss))
+    losses = [math.inf if math.isnan(trial.val_loss) else trial.val_loss for trial in trials]
+    return losses.index(min(losses))
 
 
 def _trained(start: Model, trial: Trial, trainer: SynchronousTrainer) -> Model:

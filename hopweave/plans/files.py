@@ -101,7 +101,7 @@ def write_feature_text(
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir)
     table = data.table("node_features")
     problem = feature_problem(F.col("features"), data.widths.features)
-    rows = Checked.judge("node_features", table, table.columns, problem, F.col("id").cast("string"))
+    rows = Checked.of("node_features", table, table.columns, problem, F.col("id").cast("string"))
     write_feature_lines(rows.accepted, output / "feature_text")
     write_quarantine(output / "quarantine", rows)
     return read_feature_folder(output / "feature_text", data.widths)

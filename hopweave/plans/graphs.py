@@ -56,7 +56,7 @@ def induced_subgraphs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_held_out_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the edges in both the validation and the test graph, by which tuning leaks into tests."""
+    """Find the edges in both the validation and the test graph, where tuning leaks into tests."""
     held_out = materialize(Dataset(spark, data_dir).split_graphs("val", "test").outline().edges())
     return edges.intersect(held_out.where("split = 'val'"), held_out.where("split = 'test'"))
 

@@ -7,7 +7,7 @@ from hopweave.operators import profiles
 
 
 def link_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether the links form an undirected graph or a multigraph, and how many are unusable."""
+    """Tell if the links form an undirected graph or a multigraph, and how many are unusable."""
     data = Dataset(spark, data_dir)
     return profiles.link_profile(data.table("graph_nodes"), data.links())
 
@@ -24,5 +24,5 @@ def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_edge_agreement(spark: SparkSession, data_dir: str, *, split: str = "train") -> DataFrame:
-    """Measure per label whether linked vertices agree more than by chance, a sign that links help."""
+    """Measure per label if linked vertices agree more than by chance, a sign that links help."""
     return profiles.label_edge_agreement(Dataset(spark, data_dir).graph(split))

@@ -1,7 +1,7 @@
 """Common table expressions that the ``_sql`` modules build on, in DuckDB's dialect.
 
-A graph expression defines ``vertices(part, id, features, ...)`` and ``edges(part, src, dst)``, where
-``part`` is a split or a graph id. The later expressions work on any such graph.
+A graph expression defines ``vertices(part, id, features, ...)`` and ``edges(part, src, dst)``,
+where ``part`` is a split or a graph id. The later expressions work on any such graph.
 """
 
 VALID_FEATURES = "len(features) = 50 AND len(list_filter(features, lambda x: isfinite(x))) = 50"

@@ -5,7 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopweave.dataset import DEFAULT_SEED, Dataset
+from hopweave.dataset import Dataset
+from hopweave.functions.hashing import DEFAULT_SEED
 from hopweave.model import Layout, Model
 from hopweave.operators import gradients
 from hopweave.operators.batching import Batching, assign_batches, attach_batches, count_batches

@@ -38,8 +38,10 @@ def stream_induced_edges(
     interval: str | None = None,
 ) -> DataFrame:
     """Route arriving links into the train, validation and test ``edges``, keeping each once."""
-    data, runner = Dataset(spark, data_dir), StreamRunner(output_folder(spark, output_dir), interval)
-    return links.follow_split_edges(data.stream("graph_links"), data.split_graphs().vertices, runner)
+    data = Dataset(spark, data_dir)
+    runner = StreamRunner(output_folder(spark, output_dir), interval)
+    vertices = data.split_graphs().vertices
+    return links.follow_split_edges(data.stream("graph_links"), vertices, runner)
 
 
 def stream_neighbor_mean(
@@ -50,7 +52,8 @@ def stream_neighbor_mean(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep a table of in-degrees and ``neighbor_means`` current as links arrive."""
-    data, runner = Dataset(spark, data_dir), StreamRunner(output_folder(spark, output_dir), interval)
+    data = Dataset(spark, data_dir)
+    runner = StreamRunner(output_folder(spark, output_dir), interval)
     feed = data.stream("graph_links")
     return links.follow_neighbor_means(feed, data.features(), data.widths, runner)
 
@@ -62,8 +65,9 @@ def stream_daily_links(
     *,
     interval: str | None = None,
 ) -> DataFrame:
-    """Watch the link feed for volume and for links that preparation would lose, in ``daily_links``."""
-    data, runner = Dataset(spark, data_dir), StreamRunner(output_folder(spark, output_dir), interval)
+    """Keep count in ``daily_links`` of arriving links, and of those that the split would lose."""
+    data = Dataset(spark, data_dir)
+    runner = StreamRunner(output_folder(spark, output_dir), interval)
     return links.follow_daily_links(data.stream("graph_links"), data.table("graph_nodes"), runner)
 
 
@@ -75,8 +79,9 @@ def stream_score_updates(
     model: str = "current",
     interval: str | None = None,
 ) -> DataFrame:
-    """Score each newly measured feature vector as it arrives. Writes ``scores`` and ``quarantine``."""
-    data, runner = Dataset(spark, data_dir), StreamRunner(output_folder(spark, output_dir), interval)
+    """Score each new feature vector as it arrives. Writes ``scores`` and ``quarantine``."""
+    data = Dataset(spark, data_dir)
+    runner = StreamRunner(output_folder(spark, output_dir), interval)
     graph = data.graph_of(data.features())
     return scores.follow_updates(data.stream("feature_updates"), graph, data.model(model), runner)
 
@@ -95,7 +100,8 @@ def stream_online_training(
     A graph counts as complete when its nodes appear, so deliver its edges first and then its nodes
     all at once. Writes the log of ``steps``, and a new version in ``models`` per micro-batch.
     """
-    data, runner = Dataset(spark, data_dir), StreamRunner(output_folder(spark, output_dir), interval)
+    data = Dataset(spark, data_dir)
+    runner = StreamRunner(output_folder(spark, output_dir), interval)
     model, trainer = data.starting_model(start, Layout.ONE_BIAS), PerGraphTrainer(1, learning_rate)
 
     def load_graphs(graph_ids: Sequence[int]) -> Graph:

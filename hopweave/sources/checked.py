@@ -25,7 +25,7 @@ class Checked:
     rows: DataFrame
 
     @classmethod
-    def judge(
+    def of(
         cls, source: str, rows: DataFrame, columns: list[str], reason: Column, entry: Column
     ) -> "Checked":
         """Keep ``columns`` and the verdict. The entry's text is built only for rejected rows."""

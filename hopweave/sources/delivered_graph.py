@@ -54,16 +54,18 @@ def pool_entries(nodes: DataFrame, features: DataFrame, labels: DataFrame) -> Ch
     often an id is repeated.
     """
     kinds = ["flags", "features", "labels"]
-    entries = nodes.select("id", F.struct(*FLAGS).alias("flags"))
-    for vectors in features.select("id", "features"), labels_as_bytes(labels.select("id", "labels")):
-        entries = entries.unionByName(vectors, allowMissingColumns=True)
+    entries = (
+        nodes.select("id", F.struct(*FLAGS).alias("flags"))
+        .unionByName(features.select("id", "features"), allowMissingColumns=True)
+        .unionByName(labels_as_bytes(labels.select("id", "labels")), allowMissingColumns=True)
+    )
     conflicts = (F.when(F.min(kind) != F.max(kind), f"{kind}_conflict") for kind in kinds)
     by_id = entries.groupBy("id").agg(
         *(F.min(kind).alias(kind) for kind in kinds), F.coalesce(*conflicts).alias("conflict")
     )
     rows = by_id.select("*", "flags.*", F.isnotnull("flags").alias("listed"))
     columns = ["id", "listed", *FLAGS, "features", "labels"]
-    return Checked.judge("pooled_ids", rows, columns, F.col("conflict"), F.col("id").cast("string"))
+    return Checked.of("pooled_ids", rows, columns, F.col("conflict"), F.col("id").cast("string"))
 
 
 def convert_matrices(

@@ -96,7 +96,8 @@ class Delivery:
         return _including(texts, self._shards(pattern)).fillna("", "body")
 
     def _loose(self, pattern: str) -> DataFrame:
-        return self.folder.spark.read.load(self.folder.pattern, "binaryFile", pathGlobFilter=pattern)
+        reader = self.folder.spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+        return reader.load(self.folder.pattern)
 
     def _shards(self, pattern: str) -> DataFrame:
         """The shards that have such a file, going by the folder's listing."""

@@ -18,7 +18,7 @@ def look_up_features(id_maps: Checked, matrices: Checked, width: int) -> Checked
         feature_problem(F.col("features"), width)
     )
     entry = F.concat_ws(": ", "id", "row_idx")
-    return Checked.judge("feature_lookup", joined, ["shard_id", "id", "features"], reason, entry)
+    return Checked.of("feature_lookup", joined, ["shard_id", "id", "features"], reason, entry)
 
 
 def audit_lookup(shards: DataFrame, id_maps: Checked, matrices: Checked, width: int) -> DataFrame:

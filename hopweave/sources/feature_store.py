@@ -15,7 +15,7 @@ def check_updates(updates: DataFrame, width: int) -> Checked:
     """Reject the updates whose vector does not have ``width`` finite values."""
     problem = feature_problem(F.col("features"), width)
     entry = F.to_json(F.struct(*updates.columns))
-    return Checked.judge("feature_updates", updates, updates.columns, problem, entry)
+    return Checked.of("feature_updates", updates, updates.columns, problem, entry)
 
 
 class FeatureStore:

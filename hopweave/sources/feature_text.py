@@ -29,7 +29,7 @@ def parse_feature_lines(lines: DataFrame, width: int) -> Checked:
         .when(F.isnull("id"), "id_invalid")
         .otherwise(feature_problem(F.col("features"), width))
     )
-    return Checked.judge("feature_text", rows, ["shard_id", "id", "features"], reason, line)
+    return Checked.of("feature_text", rows, ["shard_id", "id", "features"], reason, line)
 
 
 def write_feature_lines(features: DataFrame, location: Location) -> None:

@@ -16,7 +16,7 @@ def parse_class_maps(files: DataFrame, width: int) -> Checked:
     """``shard_id``, ``id`` and ``labels`` of each entry that lists ``width`` zeros and ones."""
     labels = computed_once(parse_vector(F.col("value")))
     entries = _entries(files, "string").withColumn("labels", labels)
-    return _judge("class_map", entries, "labels", label_problem(F.col("labels"), width))
+    return _check("class_map", entries, "labels", label_problem(F.col("labels"), width))
 
 
 def parse_id_maps(files: DataFrame) -> Checked:
@@ -25,7 +25,7 @@ def parse_id_maps(files: DataFrame) -> Checked:
     row_idx = F.when(is_integer, F.col("value").try_cast("bigint"))
     entries = _entries(files, "variant").withColumn("row_idx", row_idx)
     problem = F.when(F.isnull("row_idx") | (F.col("row_idx") < 0), "index_invalid")
-    return _judge("id_map", entries, "row_idx", problem)
+    return _check("id_map", entries, "row_idx", problem)
 
 
 def _entries(files: DataFrame, value_type: str) -> DataFrame:
@@ -40,7 +40,7 @@ def _entries(files: DataFrame, value_type: str) -> DataFrame:
     )
 
 
-def _judge(source: str, entries: DataFrame, column: str, value_problem: Column) -> Checked:
+def _check(source: str, entries: DataFrame, column: str, value_problem: Column) -> Checked:
     reason = F.coalesce("problem", F.when(F.isnull("id"), "id_invalid"), value_problem)
     entry = F.concat("key", F.lit(": "), F.coalesce(F.col("value").cast("string"), F.lit("null")))
-    return Checked.judge(source, entries, ["shard_id", "id", column], reason, entry)
+    return Checked.of(source, entries, ["shard_id", "id", column], reason, entry)

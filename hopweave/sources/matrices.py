@@ -74,7 +74,7 @@ def check_matrices(decoded: DataFrame) -> Checked:
     not_finite = F.when(~all_finite(F.col("features")), "features_value")
     entry = F.concat(F.lit("row "), F.col("row_idx").cast("string"))
     columns = ["shard_id", "row_idx", "features"]
-    return Checked.judge("matrix", decoded, columns, F.coalesce("problem", not_finite), entry)
+    return Checked.of("matrix", decoded, columns, F.coalesce("problem", not_finite), entry)
 
 
 def _decode(

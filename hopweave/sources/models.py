@@ -33,7 +33,7 @@ def all_weights(table: DataFrame, shape: tuple[int, int]) -> Iterator[tuple[str,
 def _matrix(name: str, rows: Sequence[Row], shape: tuple[int, int]) -> np.ndarray:
     inputs, labels = shape
     if [(row.i, len(row.w or ())) for row in rows] != [(i, labels) for i in range(inputs)]:
-        raise ModelError(f"model {name!r} lacks the shape that the inputs need, {inputs} x {labels}")
+        raise ModelError(f"model {name!r} does not have the shape {shape} that the inputs need")
     weights = np.array([row.w for row in rows], dtype=np.float64)
     if not np.isfinite(weights).all():
         raise ModelError(f"model {name!r} has weights that are not finite")

@@ -63,4 +63,4 @@ def _unnest(files: DataFrame, array: str, columns: dict[str, Column], problem: C
     )
     entry = F.when(F.isnull("problem"), F.coalesce(F.to_json("element"), F.lit("null")))
     reason = F.coalesce("problem", problem)
-    return Checked.judge(f"graph_{array}", rows, ["shard_id", *columns], reason, entry)
+    return Checked.of(f"graph_{array}", rows, ["shard_id", *columns], reason, entry)

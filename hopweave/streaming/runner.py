@@ -45,7 +45,8 @@ class StreamRunner:
         be merged before the shuffle, which a streaming ``dropDuplicates`` does not do.
         """
         key = list(key)
-        seen = MergedTable(self.folder / "seen", stream.select(key).schema.toDDL(), lambda rows: rows)
+        schema = stream.select(key).schema.toDDL()
+        seen = MergedTable(self.folder / "seen", schema, merge=lambda distinct_keys: distinct_keys)
 
         def handle_unseen(batch: DataFrame, number: int) -> None:
             rows = materialize(batch.dropDuplicates(key))

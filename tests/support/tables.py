@@ -117,7 +117,9 @@ def _large_graph(random: np.random.Generator) -> Tables:
     ends = [node[0] for node in nodes if node[0] != 6] + [4000, 5000, None]
     pairs = [(ends[a], ends[b]) for a, b in random.integers(0, len(ends), (900, 2))]
     pairs += [(node, 0) for node in ends] + [(3, 3), (21, 45), (45, 21), (None, None)] * 2
-    links = [(*pair, moment(random.uniform(0, 96)) if n % 9 else None) for n, pair in enumerate(pairs)]
+    links = [
+        (*pair, moment(random.uniform(0, 96)) if n % 9 else None) for n, pair in enumerate(pairs)
+    ]
     links += [*links[:40], (0, 3, moment(24)), (0, 3, moment(24 - 1e-9)), (0, 3, moment(-500_000))]
 
     updates = [(n, ids[n % 7 + 10], _features(random), moment(n * 5 % 11)) for n in range(30)]

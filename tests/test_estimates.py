@@ -38,7 +38,8 @@ def test_edge_counts(spark, data):
     result = rows_of(estimates.approx_edge_counts(spark, data_dir))
     assert [row[0] for row in result] == ["test", "train", "val"]
     for split, link_count, *estimated in result:
-        ids = {node for node, *flags in tables["graph_nodes"] if brute_force.IN_SPLIT[split](*flags)}
+        in_split = brute_force.IN_SPLIT[split]
+        ids = {node for node, *flags in tables["graph_nodes"] if in_split(*flags)}
         links = [(src, dst) for src, dst, _ in tables["graph_links"] if {src, dst} <= ids]
         assert link_count == len(links)
         exact = [len(set(values)) for values in (links, *zip(*links))]

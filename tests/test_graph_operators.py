@@ -41,7 +41,8 @@ def test_split_into_graphs(spark, data, output):
         graph = brute_force.split_graph(tables, split)
         pieces = sorted(brute_force.pieces(graph))
         expected_vertices += [(split, *vertex) for vertex in pieces]
-        expected_edges += [(split, pieces[a][1], graph.ids[a], graph.ids[b]) for a, b in graph.edges]
+        for source, target in graph.edges:
+            expected_edges.append((split, pieces[source][1], graph.ids[source], graph.ids[target]))
     assert_rows(graphs.split_into_graphs(spark, data_dir, output.path), expected_vertices)
 
     stored_vertices, stored_edges = GraphStore.of_pieces(output).read()

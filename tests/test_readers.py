@@ -38,7 +38,8 @@ def test_only_one_complete_object_is_a_readable_document(shards):
 
 
 def test_nodes_are_read_by_exact_field_name(shards):
-    nodes = [{"alias": "a", "val": True, "id": LARGEST_ID}, {"id": 2, "Test": True}, {"ID": 3}, None]
+    nodes = [{"alias": "a", "val": True, "id": LARGEST_ID}, {"id": 2, "Test": True}]
+    nodes += [{"ID": 3}, None]
     parsed = parse_nodes(shards("body string", json.dumps({"nodes": nodes}), None, "{", "{}"))
     assert rows_of(parsed.accepted) == [(0, 2, None, None), (0, LARGEST_ID, None, True)]
     assert rows_of(parsed.rejected, "shard_id", "entry", "reason") == [

@@ -52,7 +52,8 @@ def test_updates_may_come_in_any_loads_and_again(spark, odd, odd_dir, output, tm
     newest_first = sorted(odd["feature_updates"], key=lambda row: (row[3], row[0]), reverse=True)
     for name, load in {"new": newest_first[:25], "late": newest_first[25:]}.items():
         tables = {"node_features": odd["node_features"], "feature_updates": load}
-        merged = updates.upsert_node_features(spark, write_tables(tmp_path / name, tables), output.path)
+        data_dir = write_tables(tmp_path / name, tables)
+        merged = updates.upsert_node_features(spark, data_dir, output.path)
     expected = run_sql(updates_sql.MERGED_FEATURES, odd_dir)
     assert_tables(merged.toArrow(), expected, tolerance=0)
 
@@ -119,7 +120,8 @@ def test_scoring_refuses_a_model_that_does_not_fit(spark, odd_dir, output):
 
 def test_a_single_step_is_saved_as_a_new_model(spark, odd_dir, output):
     stepped = steps.update_weights(spark, odd_dir, output.path, new_name="tomorrow")
-    assert_rows(stepped, brute_force.weight_cells(load_model(output / "model").weights), tolerance=0)
+    saved = load_model(output / "model")
+    assert_rows(stepped, brute_force.weight_cells(saved.weights), tolerance=0)
     stored = spark.read.parquet((output / "model/weights").path)
     assert set(rows_of(stored, "model_name")) == {("tomorrow",)}
 

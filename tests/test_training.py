@@ -52,7 +52,9 @@ def test_train_synchronous(spark, data, output):
     assert load_model(output / "model").settings["learning_rate"] == 0.001
 
 
-def test_saturated_cells_uneven_batches_and_a_tree_of_sums(spark, odd_dir, odd, output, monkeypatch, setting):
+def test_saturated_cells_uneven_batches_and_a_tree_of_sums(
+    spark, odd_dir, odd, output, monkeypatch, setting
+):
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     setting("spark.sql.shuffle.partitions", 7)
@@ -90,7 +92,7 @@ def test_train_from_files(spark, data, output):
     assert not spark.read.parquet((output / "quarantine").path).isEmpty()
 
 
-def test_convert_and_train_restarts_without_converting_again(spark, odd_dir, odd, output, monkeypatch):
+def test_training_restarts_without_converting_again(spark, odd_dir, odd, output, monkeypatch):
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
         broken.setattr(training, "load_delivery", lambda *_: 1 / 0)
         training.convert_and_train(spark, odd_dir, output.path)
@@ -128,7 +130,8 @@ def test_connected_pieces_can_be_trained_on_as_a_collection(spark, sample_dir, s
 def test_epochs_go_on_when_the_cached_blocks_are_lost(spark, odd_dir, odd):
     data = Dataset(spark, odd_dir)
     graph, start = data.graph("train"), Progress(data.model("start").weights)
-    for progress in SynchronousTrainer().advance(start, graph.vertices, layer_inputs(graph), Position(3)):
+    epochs = SynchronousTrainer().advance(start, graph.vertices, layer_inputs(graph), Position(3))
+    for progress in epochs:
         spark.catalog.clearCache()
     *_, (expected, _, _) = synchronous_epochs(split_graph(odd, "train"), start.weights, 3)
     np.testing.assert_allclose(progress.weights, expected, atol=1e-10)
@@ -155,7 +158,8 @@ def test_a_per_graph_run_resumes_in_the_middle_of_an_epoch(spark, odd_dir, odd,
 
 
 def test_large_and_small_graphs_take_turns_across_a_crash(spark, odd_dir, odd, output, monkeypatch):
-    trainer, turns, take_turn = PerGraphTrainer(2, task_vertices=12), count(), PerGraphTrainer.take_turn
+    trainer = PerGraphTrainer(epochs=2, task_vertices=12)
+    turns, take_turn = count(), PerGraphTrainer.take_turn
 
     def crash_in_the_second_epoch(*arguments):
         if next(turns) == 7:
