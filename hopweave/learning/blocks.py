@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hopweave.functions.arrow import BLOCK_ROWS, to_matrix
 from hopweave.functions.cells import Cells
 from hopweave.session import session_setting
-from hopweave.storage import materialize
+from hopweave.storage import Scratch
 
 PACKED = "part bigint, inputs binary, labels binary, shares binary"
 PARTIAL = "name string, value binary"
@@ -32,6 +32,9 @@ FAN_IN = 128
 # Blocks reach Python in small batches, so that the transfer overlaps with the arithmetic.
 ARROW_BATCH_BYTES = 4 * 2**20
 
+# Blocks are large values: a dictionary cannot help, and a reader holds a whole row group of them.
+FILE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": 16 * 2**20}
+
 Totals = Mapping[str, ArrayLike]
 
 
@@ -53,16 +56,24 @@ class Blocks:
     def __init__(self, packed: DataFrame):
         self.packed = packed
 
+    @contextmanager
+    def cached(self) -> Iterator["Blocks"]:
+        """Keep the stored rows on the executors. One that is lost costs only a re-read."""
+        self.packed.persist()
+        try:
+            yield self
+        finally:
+            self.packed.unpersist()
+
     def total(self, measure: Callable[[Block], Totals]) -> dict[str, np.ndarray]:
         """Sum ``measure`` over all blocks: within each task, then up a tree of tasks."""
 
         def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            measures = (measure(block).items() for block in _unpack(batches))
-            yield _encode(_add_up(item for items in measures for item in items))
+            yield _encode(add_up(map(measure, _unpack(batches))))
 
         def sum_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-            yield _encode(_add_up(_decode(rows)))
+            yield _encode(add_up(_decode(rows)))
 
         partials, tasks = self.packed.mapInArrow(sum_blocks, PARTIAL), self._tasks
         while tasks > FAN_IN:
@@ -70,7 +81,7 @@ class Blocks:
             numbered = partials.withColumn("task", F.spark_partition_id())
             gathered = numbered.repartitionById(tasks, "task").drop("task")
             partials = gathered.mapInArrow(sum_partials, PARTIAL)
-        return _add_up(_fetch(partials))
+        return add_up(_fetch(partials))
 
     def in_one_task(self, work: Callable[[list[Block]], Totals]) -> dict[str, np.ndarray]:
         """Run ``work`` on all the blocks together. The caller must know that they are few."""
@@ -78,7 +89,7 @@ class Blocks:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _encode(work(list(_unpack(batches))))
 
-        return dict(_fetch(self.packed.coalesce(1).mapInArrow(run, PARTIAL)))
+        return add_up(_fetch(self.packed.coalesce(1).mapInArrow(run, PARTIAL)))
 
     @cached_property
     def _tasks(self) -> int:
@@ -111,13 +122,20 @@ def pack(inputs: DataFrame, part: Column | int = 0, share: Column | float = 1.0)
 
 
 @contextmanager
-def cached_blocks(packed: DataFrame) -> Iterator[Blocks]:
-    """Keep packed rows on the executors, backed by a checkpoint in case one of those is lost."""
-    stored = materialize(packed).persist()
-    try:
-        yield Blocks(stored)
-    finally:
-        stored.unpersist()
+def temporary_blocks(packed: DataFrame) -> Iterator[Blocks]:
+    """Store and cache packed rows for the passes inside the context."""
+    with Scratch(packed.sparkSession) as folder:
+        with Blocks(folder.write_table(packed, **FILE_OPTIONS)).cached() as blocks:
+            yield blocks
+
+
+def add_up(terms: Iterable[Totals]) -> dict[str, np.ndarray]:
+    """Sum the arrays of equal name."""
+    totals = {}
+    for term in terms:
+        for name, value in term.items():
+            totals[name] = np.add(totals.get(name, 0), value)
+    return totals
 
 
 def measure_quality(block: Block, candidates: Sequence[np.ndarray]) -> Totals:
@@ -139,7 +157,7 @@ def evaluate(blocks: Blocks, candidates: Sequence[np.ndarray]) -> list[tuple[flo
     return pooled_quality(blocks.total(lambda block: measure_quality(block, candidates)))
 
 
-def _fetch(partials: DataFrame) -> Iterator[tuple[str, np.ndarray]]:
+def _fetch(partials: DataFrame) -> Iterator[Totals]:
     batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
     with session_setting(partials.sparkSession, batch_bytes, ARROW_BATCH_BYTES):
         return _decode(partials.collect())
@@ -157,13 +175,6 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             )
 
 
-def _add_up(items: Iterable[tuple[str, ArrayLike]]) -> dict[str, np.ndarray]:
-    totals = {}
-    for name, value in items:
-        totals[name] = np.add(totals.get(name, 0), value)
-    return totals
-
-
 def _encode(totals: Totals) -> pa.RecordBatch:
     values = []
     for value in totals.values():
@@ -174,5 +185,5 @@ def _encode(totals: Totals) -> pa.RecordBatch:
     return pa.record_batch(columns, ["name", "value"])
 
 
-def _decode(rows: Iterable[tuple[str, bytes]]) -> Iterator[tuple[str, np.ndarray]]:
-    return ((name, np.load(io.BytesIO(value))) for name, value in rows)
+def _decode(rows: Iterable[tuple[str, bytes]]) -> Iterator[Totals]:
+    return ({name: np.load(io.BytesIO(value))} for name, value in rows)

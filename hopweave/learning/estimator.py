@@ -1,5 +1,6 @@
 """The classifier as a ``pyspark.ml`` estimator, for use with Spark's model-selection tools."""
 
+from collections import deque
 from dataclasses import replace
 
 from pyspark import ml
@@ -13,6 +14,7 @@ from hopweave.operators.graph import Graph
 from hopweave.operators.neighbors import inputs_for
 from hopweave.operators.scoring import probabilities
 from hopweave.operators.skew import never_broadcast
+from hopweave.storage import Scratch
 
 
 class NodeClassificationModel(ml.Model):
@@ -46,9 +48,9 @@ class NodeClassifier(ml.Estimator, HasMaxIter, HasStepSize):
 
     def _fit(self, dataset: DataFrame) -> NodeClassificationModel:
         trainer = replace(self.trainer, epochs=self.getMaxIter(), learning_rate=self.getStepSize())
-        graph = self.graph.with_vertices(dataset).stored()
-        inputs, last = inputs_for(self.start, graph), Progress(self.start.weights)
-        for progress in trainer.advance(last, graph.vertices, inputs, Position(trainer.epochs)):
-            last = progress
+        with Scratch(dataset.sparkSession) as training_set:
+            trainer.prepare(self.graph.with_vertices(dataset), self.start, training_set)
+            first, end = Progress(self.start.weights), Position(trainer.epochs)
+            (last,) = deque(trainer.advance(first, training_set, end), maxlen=1)
         trained = replace(self.start, weights=last.weights, settings=trainer.settings())
         return NodeClassificationModel(self.graph, trained, last.history)

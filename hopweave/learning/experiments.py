@@ -16,11 +16,11 @@ from hopweave.errors import EmptyGraphError
 from hopweave.learning.blocks import (
     Block,
     Totals,
-    cached_blocks,
     evaluate,
     measure_quality,
     pack,
     pooled_quality,
+    temporary_blocks,
 )
 from hopweave.learning.per_graph import PerGraphTrainer
 from hopweave.learning.progress import Epoch, Position, Progress
@@ -105,9 +105,8 @@ def compare_update_rules(
     Both rules descend on the exact loss of the same collection. As ids are local to a graph, the
     synchronous rule counts as many batches as the vertices would fill.
     """
-    graphs = graphs.stored()
     epochs: dict[str, list[tuple[np.ndarray, float]]] = {"synchronous": [], "per_graph": []}
-    with per_graph.arrange(graphs.vertices, inputs_for(start, graphs)) as collection:
+    with per_graph.arrange(graphs, start) as collection:
         end = Position(per_graph.epochs)
         for progress in per_graph.advance_on(collection, Progress(start.weights), end):
             if not progress.open_epoch.steps:
@@ -165,7 +164,7 @@ def _descend(
     if batch_count == 0:
         raise EmptyGraphError("there is no training vertex with valid features and labels")
     part = F.when(F.col("split") == "train", TRAIN).otherwise(VALIDATION)
-    with cached_blocks(pack(inputs, part)) as blocks:
+    with temporary_blocks(pack(inputs, part)) as blocks:
         candidates = np.stack(starts)
         totals = blocks.total(partial(gradients_or_quality, candidates=candidates))
         if not pooled_quality(totals):

@@ -20,13 +20,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.learning.blocks import Block, Blocks, Totals, pack
+from hopweave.errors import ResumeError
+from hopweave.learning.blocks import FILE_OPTIONS, PACKED, Block, Blocks, Totals, add_up, pack
 from hopweave.learning.progress import Epoch, OpenEpoch, Position, Progress, Trainer
+from hopweave.model import Model
+from hopweave.operators.graph import Graph
+from hopweave.operators.neighbors import inputs_for
 from hopweave.session import shuffle_partitions
-from hopweave.storage import scratch_folder
-
-# Blocks are large values: a dictionary cannot help, and a reader holds a whole row group of them.
-BLOCK_FILE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": 16 * 2**20}
+from hopweave.storage import Location, Scratch
 
 # Every cached table slows the planning of every job, so only the largest turns are cached.
 MAX_CACHED_TURNS = 64
@@ -75,16 +76,32 @@ class PerGraphTrainer(Trainer):
     def settings(self) -> dict[str, Any]:
         return {"trainer": "per_graph", "epochs": self.epochs, "learning_rate": self.learning_rate}
 
+    def prepare(self, graph: Graph, model: Model, training_set: Location) -> None:
+        graph = graph.stored()
+        sizes = graph.vertices.groupBy("graph_id").count().orderBy("graph_id")
+        turns = _plan_turns(sizes.toLocalIterator(), self.task_vertices)
+        packed = _pack_turns(inputs_for(model, graph), turns, self.task_vertices)
+        (training_set / "blocks").write_table(packed, ["turn"], **FILE_OPTIONS)
+        (training_set / "turns.json").write_json(turns)
+
+    @contextmanager
+    def arrange(self, graph: Graph, model: Model) -> Iterator[Collection]:
+        """Prepare and open a collection that is needed only inside the context."""
+        with Scratch(graph.vertices.sparkSession) as folder:
+            self.prepare(graph, model, folder)
+            with _open_collection(folder) as collection:
+                yield collection
+
     def advance(
-        self, progress: Progress, vertices: DataFrame, inputs: DataFrame, until: Position
+        self, progress: Progress, training_set: Location, until: Position
     ) -> Iterator[Progress]:
-        with self.arrange(vertices, inputs) as collection:
+        with _open_collection(training_set) as collection:
             yield from self.advance_on(collection, progress, until)
 
     def advance_on(
         self, collection: Collection, progress: Progress, until: Position
     ) -> Iterator[Progress]:
-        """As ``advance``, on a collection that is already arranged."""
+        """As ``advance``, on a collection that is already open."""
         progress = progress.on_vertices(collection.vertex_count)
         final_graph = max(collection.turns).last_graph
         while progress.position < until:
@@ -99,19 +116,6 @@ class PerGraphTrainer(Trainer):
                 progress = _record(progress, weights, taken, seconds, final_graph)
                 yield progress
 
-    @contextmanager
-    def arrange(self, vertices: DataFrame, inputs: DataFrame) -> Iterator[Collection]:
-        """Pack the inputs into a table partitioned by turn, so that a step reads only its own."""
-        sizes = vertices.groupBy("graph_id").count().orderBy("graph_id")
-        turns = _plan_turns(sizes.toLocalIterator(), self.task_vertices)
-        packed = _pack_turns(inputs, turns, self.task_vertices)
-        with scratch_folder(inputs.sparkSession) as scratch, ExitStack() as cleanup:
-            stored = scratch.write_table(packed, ["turn"], **BLOCK_FILE_OPTIONS)
-            blocks = {turn: Blocks(stored.where(f"turn = {n}")) for n, turn in enumerate(turns)}
-            for turn in heapq.nlargest(MAX_CACHED_TURNS, turns, key=attrgetter("vertex_count")):
-                cleanup.callback(blocks[turn].packed.persist().unpersist)
-            yield Collection(blocks, Blocks(stored))
-
     def take_turn(
         self,
         turn: Turn,
@@ -121,18 +125,37 @@ class PerGraphTrainer(Trainer):
         limit: int | None = None,
     ) -> tuple[np.ndarray, list[Step]]:
         """Step on the turn's graphs: those beyond the id ``after``, at most ``limit`` of them."""
-        if turn.vertex_count > self.task_vertices:
+        if turn.first_graph == turn.last_graph:
             totals = blocks.total(partial(_measure, weights=weights))
-            weights, metrics = _descend(weights, totals, turn.vertex_count, self.learning_rate)
+            _require_whole(turn, totals.get("vertices", 0))
+            weights, metrics = _descend(weights, totals, self.learning_rate)
             return weights, [Step(turn.first_graph, turn.vertex_count, *metrics)]
 
         result = blocks.in_one_task(
             partial(_step_each, weights=weights, rate=self.learning_rate, after=after, limit=limit)
         )
+        _require_whole(turn, result["vertices"])
         taken = zip(result["graphs"].tolist(), result["metrics"].tolist(), strict=True)
         return result["weights"], [Step(*graph, *metrics) for graph, metrics in taken]
 
 
+@contextmanager
+def _open_collection(training_set: Location) -> Iterator[Collection]:
+    """The blocks are partitioned by turn, so that a step reads only its own."""
+    turns = [Turn(*turn) for turn in (training_set / "turns.json").read_json() or []]
+    stored = (training_set / "blocks").read_table(f"{PACKED}, turn int")
+    blocks = {turn: Blocks(stored.where(f"turn = {number}")) for number, turn in enumerate(turns)}
+    with ExitStack() as caches:
+        for turn in heapq.nlargest(MAX_CACHED_TURNS, turns, key=attrgetter("vertex_count")):
+            caches.enter_context(blocks[turn].cached())
+        yield Collection(blocks, Blocks(stored))
+
+
+def _require_whole(turn: Turn, vertices_read: int) -> None:
+    if vertices_read != turn.vertex_count:
+        raise ResumeError(f"the training set has lost vertices of {turn}; start the run anew")
+
+
 def _plan_turns(sizes: Iterable[tuple[int, int]], task_vertices: int) -> list[Turn]:
     turns = []
     for graph_id, size in sizes:
@@ -169,15 +192,14 @@ def _measure(block: Block, weights: np.ndarray) -> Totals:
     cells = block.cells(weights)
     return {
         "gradient": cells.gradient(guarded=False),
-        "metrics": np.array([cells.loss(guarded=False).sum(), np.count_nonzero(cells.correct)]),
+        "metrics": [cells.loss(guarded=False).sum(), np.count_nonzero(cells.correct)],
+        "vertices": len(block.inputs),
     }
 
 
-def _descend(
-    weights: np.ndarray, totals: Totals, vertex_count: int, rate: float
-) -> tuple[np.ndarray, list[float]]:
+def _descend(weights: np.ndarray, totals: Totals, rate: float) -> tuple[np.ndarray, list[float]]:
     """The weights after a graph's step, and its loss and accuracy before."""
-    cell_count = vertex_count * weights.shape[1]
+    cell_count = totals["vertices"] * weights.shape[1]
     metrics = (totals["metrics"] / cell_count).tolist()
     return weights - rate * totals["gradient"] / cell_count, metrics
 
@@ -185,18 +207,21 @@ def _descend(
 def _step_each(
     blocks: list[Block], weights: np.ndarray, rate: float, after: int | None, limit: int | None
 ) -> Totals:
+    """The steps of small graphs that share a turn, taken one after the other inside a task."""
     graph_of = attrgetter("part")
     waiting = sorted((b for b in blocks if after is None or b.part > after), key=graph_of)
     graphs, metrics = [], []
     for graph_id, members in islice(groupby(waiting, graph_of), limit):
-        members = list(members)
-        measures = [_measure(block, weights) for block in members]
-        totals = {name: sum(each[name] for each in measures) for name in measures[0]}
-        vertex_count = sum(len(block.inputs) for block in members)
-        weights, before = _descend(weights, totals, vertex_count, rate)
-        graphs.append((graph_id, vertex_count))
+        totals = add_up(_measure(block, weights) for block in members)
+        weights, before = _descend(weights, totals, rate)
+        graphs.append((graph_id, totals["vertices"]))
         metrics.append(before)
-    return {"weights": weights, "graphs": np.array(graphs, np.int64), "metrics": metrics}
+    return {
+        "weights": weights,
+        "graphs": np.array(graphs, np.int64),
+        "metrics": metrics,
+        "vertices": sum(len(block.inputs) for block in blocks),
+    }
 
 
 def _record(

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hopweave.errors import EmptyGraphError
-from hopweave.learning.blocks import Block, Blocks, Totals, cached_blocks, evaluate, pack
+from hopweave.learning.blocks import Block, Blocks, Totals, evaluate, pack, temporary_blocks
 from hopweave.learning.experiments import TRAIN, VALIDATION, gradients_or_quality
 from hopweave.model import Layout, Model
 from hopweave.operators.graph import Graph
@@ -38,7 +38,7 @@ class RegularizedFit:
         Without such vertices, the middle penalty is taken.
         """
         part = F.when(is_validation, VALIDATION).otherwise(TRAIN)
-        with cached_blocks(pack(layer_inputs(graph, layout), part)) as blocks:
+        with temporary_blocks(pack(layer_inputs(graph, layout), part)) as blocks:
             training, validation = (
                 Blocks(blocks.packed.where(F.col("part") == each)) for each in (TRAIN, VALIDATION)
             )

@@ -7,12 +7,16 @@ from functools import partial
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.learning.blocks import Block, Totals, cached_blocks, pack
+from hopweave.errors import ConfigurationError
+from hopweave.learning.blocks import FILE_OPTIONS, PACKED, Block, Blocks, Totals, pack
 from hopweave.learning.progress import Epoch, Position, Progress, Trainer
+from hopweave.model import Model
 from hopweave.operators.batching import Batching, assign_batches, attach_batches, with_batch_size
+from hopweave.operators.graph import Graph
+from hopweave.operators.neighbors import inputs_for
+from hopweave.storage import Location
 
 
 @dataclass(frozen=True)
@@ -30,12 +34,18 @@ class SynchronousTrainer(Trainer):
     def settings(self) -> dict[str, Any]:
         return {"trainer": "synchronous", **asdict(self)}
 
+    def prepare(self, graph: Graph, model: Model, training_set: Location) -> None:
+        if graph.keys:
+            raise ConfigurationError("batches go by id, so synchronous training needs one graph")
+        graph = graph.stored()
+        assignment = with_batch_size(assign_batches(graph.vertices.select("id"), self.batching))
+        batched = attach_batches(inputs_for(model, graph), assignment)
+        training_set.write_table(pack(batched, share=1 / F.col("batch_size")), **FILE_OPTIONS)
+
     def advance(
-        self, progress: Progress, vertices: DataFrame, inputs: DataFrame, until: Position
+        self, progress: Progress, training_set: Location, until: Position
     ) -> Iterator[Progress]:
-        assignment = with_batch_size(assign_batches(vertices.select("id"), self.batching))
-        packed = pack(attach_batches(inputs, assignment), share=1 / F.col("batch_size"))
-        with cached_blocks(packed) as blocks:
+        with Blocks(training_set.read_table(PACKED)).cached() as blocks:
             while progress.position < until:
                 started = time.perf_counter()
                 totals = blocks.total(partial(_measure, weights=progress.weights))

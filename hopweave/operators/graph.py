@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.model import Widths
-from hopweave.operators.edges import ENDS, both_ways, complete_links
+from hopweave.operators.edges import ENDS, both_ways, complete_links, low_to_high
 from hopweave.operators.skew import HotKeys, find_hot_keys, lookup_join, narrow_to, never_broadcast
 from hopweave.storage import materialize
 
@@ -110,6 +110,11 @@ def links_touching(graph: Graph, end: str) -> DataFrame:
     return graph.attach(graph.links, end, graph.vertices.select(graph.vertex_key), "left_semi")
 
 
+def symmetric_edges(graph: Graph) -> DataFrame:
+    """The induced edges and their reversals. Each linked pair goes through the joins only once."""
+    return both_ways(graph.with_links(low_to_high(graph.links)).edges())
+
+
 def describe_ends(
     graph: Graph, rows: DataFrame, columns: Sequence[str], how: str = "inner"
 ) -> DataFrame:

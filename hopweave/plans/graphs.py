@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hopweave.dataset import Dataset
 from hopweave.operators import edges, vertices
 from hopweave.operators.components import connected_pieces
-from hopweave.operators.graph import links_touching, triplets
+from hopweave.operators.graph import links_touching, symmetric_edges, triplets
 from hopweave.operators.profiles import describe_collection
 from hopweave.sources.graph_store import GraphStore
 from hopweave.storage import materialize, output_folder
@@ -73,7 +73,7 @@ def reverse_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symmetrize_edges(spark: SparkSession, data_dir: str, *, split: str = "train") -> DataFrame:
     """Make a split's graph undirected, with exactly one edge each way between linked vertices."""
-    return edges.symmetrize(Dataset(spark, data_dir).graph(split).outline().edges())
+    return symmetric_edges(Dataset(spark, data_dir).graph(split).outline())
 
 
 def reciprocal_edges(spark: SparkSession, data_dir: str) -> DataFrame:

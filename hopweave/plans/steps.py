@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.dataset import Dataset
+from hopweave.errors import ModelError
 from hopweave.functions.hashing import DEFAULT_SEED
 from hopweave.model import Layout, Model
 from hopweave.operators import gradients
 from hopweave.operators.batching import Batching, assign_batches, attach_batches, count_batches
 from hopweave.operators.neighbors import inputs_for
 from hopweave.session import small_table
-from hopweave.sources.models import save_model
+from hopweave.sources.models import has_model, save_model
 from hopweave.storage import output_folder
 
 
@@ -60,8 +61,13 @@ def update_weights(
     learning_rate: float = 0.001,
     batches: Batching = Batching(),
 ) -> DataFrame:
-    """Continue a stored model by one gradient step. Writes the new version to ``model``."""
-    data = Dataset(spark, data_dir)
+    """Continue a stored model by one gradient step.
+
+    Writes the new version to ``models``, under a name that must not be taken there.
+    """
+    data, target = Dataset(spark, data_dir), output_folder(spark, output_dir) / "models" / new_name
+    if has_model(target):
+        raise ModelError(f"there already is a model in {target.path}")
     before = data.model(model)
     gradient = _mean_gradient(data, before, batches)
     cells = gradients.weight_cells(spark, before.weights)
@@ -70,7 +76,7 @@ def update_weights(
     )
     settings = {"continues": model, "learning_rate": learning_rate}
     after = replace(before, weights=weights, settings=settings)
-    save_model(after, output_folder(spark, output_dir) / "model", new_name)
+    save_model(after, target, new_name)
     return gradients.weight_cells(spark, weights)
 
 

@@ -15,7 +15,7 @@ from hopweave.functions.parsing import parse_id
 from hopweave.session import small_table
 from hopweave.sources.checked import Checked
 from hopweave.sources.matrices import check_matrices, decode_large_matrices, decode_matrices
-from hopweave.sources.tables import BYTES_PER_MICRO_BATCH, read_table, stream_table, table_location
+from hopweave.sources.tables import file_stream, read_table, stream_table, table_location
 from hopweave.storage import Location
 
 DOCUMENTS = "*-G.json"
@@ -45,7 +45,7 @@ class Delivery:
         """The node-link documents, as they arrive."""
         if self._has_table("graph_files"):
             return stream_table(self.folder, "graph_files")
-        reader = self.folder.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
+        reader = file_stream(self.folder.spark)
         files = reader.text(self.folder.pattern, wholetext=True, pathGlobFilter=DOCUMENTS)
         return files.select(_shard_of_file(), F.col("value").alias("body"))
 

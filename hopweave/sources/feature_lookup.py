@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.vectors import feature_problem
-from hopweave.operators.skew import never_broadcast
+from hopweave.operators.skew import lookup_join, never_broadcast
 from hopweave.sources.checked import Checked, rejects_file
 
 ROW = ["shard_id", "row_idx"]
@@ -13,7 +13,7 @@ ROW = ["shard_id", "row_idx"]
 def look_up_features(id_maps: Checked, matrices: Checked, width: int) -> Checked:
     """``shard_id``, ``id`` and ``features`` of each entry that names a row of finite values."""
     rows = matrices.rows.select(*ROW, "features")
-    joined = id_maps.accepted.join(never_broadcast(rows), ROW, "left")
+    joined = lookup_join(id_maps.accepted, never_broadcast(rows), ROW, "left")
     reason = F.when(F.isnull("features"), "row_missing").otherwise(
         feature_problem(F.col("features"), width)
     )

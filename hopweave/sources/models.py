@@ -59,6 +59,11 @@ def save_model(model: Model, folder: Location, name: str = "trained") -> None:
     )
 
 
+def has_model(folder: Location) -> bool:
+    """Whether a save to the folder has been completed."""
+    return (folder / "model.json").read_json() is not None
+
+
 def load_model(folder: Location) -> Model:
     """The model that ``save_model`` wrote to the folder."""
     about = (folder / "model.json").read_json()

@@ -2,7 +2,8 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from hopweave.model import Widths
 from hopweave.storage import Location
@@ -38,9 +39,14 @@ def read_table(folder: Location, name: str) -> DataFrame:
 
 def stream_table(folder: Location, name: str) -> DataFrame:
     """The table as a stream of its present files, and of those that are added later."""
-    reader = folder.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
+    reader = file_stream(folder.spark).schema(SCHEMAS[name])
     # Spark refuses to stream a single file by its name, but accepts a pattern that matches it.
-    return reader.schema(SCHEMAS[name]).parquet(f"{folder.pattern}/{name}.parque[t]")
+    return reader.parquet(f"{folder.pattern}/{name}.parque[t]")
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that, unlike Spark's default, skips none for its age."""
+    return spark.readStream.options(maxBytesPerTrigger=BYTES_PER_MICRO_BATCH, maxFileAge="36500d")
 
 
 def read_widths(folder: Location) -> Widths:

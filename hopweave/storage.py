@@ -4,9 +4,9 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing, contextmanager
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
 
@@ -117,13 +117,19 @@ def output_folder(spark: SparkSession, path: str | None) -> Location:
     return shared_folder(spark) / f"hopweave-output-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[Location]:
-    """Make a new folder inside the shared one, and remove that folder again afterwards."""
-    folder = shared_folder(spark) / f"hopweave-scratch-{uuid.uuid4().hex}"
-    system, path = folder._resolve()
-    system.mkdirs(path)
-    try:
-        yield folder
-    finally:
-        system.delete(path, True)
+class Scratch:
+    """A newly made ``folder`` inside the shared one. As a context, it is removed afterwards."""
+
+    def __init__(self, spark: SparkSession):
+        self.folder = shared_folder(spark) / f"hopweave-scratch-{uuid.uuid4().hex}"
+        self._system, self._path = self.folder._resolve()
+        self._system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+    def __enter__(self) -> Location:
+        return self.folder
+
+    def __exit__(self, *_error: object) -> None:
+        self.remove()

@@ -10,9 +10,8 @@ from hopweave.errors import ModelError
 from hopweave.learning.per_graph import PerGraphTrainer
 from hopweave.model import Model
 from hopweave.operators.graph import Graph
-from hopweave.operators.neighbors import inputs_for
 from hopweave.session import small_table
-from hopweave.sources.models import load_model, save_model
+from hopweave.sources.models import has_model, load_model, save_model
 from hopweave.storage import Location
 from hopweave.streaming.runner import BatchLog, StreamRunner
 
@@ -41,8 +40,7 @@ def follow_graphs(
         weights, steps = model.weights, []
         announced = (row.graph_id for row in batch.orderBy("graph_id").toLocalIterator())
         for graph_ids in batched(announced, GRAPHS_PER_LOAD):
-            graphs = load_graphs(graph_ids).stored()
-            with trainer.arrange(graphs.vertices, inputs_for(model, graphs)) as collection:
+            with trainer.arrange(load_graphs(graph_ids), model) as collection:
                 for turn, blocks in collection.turns.items():
                     weights, taken = trainer.take_turn(turn, blocks, weights)
                     steps += taken
@@ -64,10 +62,8 @@ def follow_graphs(
 def latest_model(folder: Location) -> Model:
     """The newest complete model that ``follow_graphs`` has saved in its folder."""
     for number in sorted(map(int, (folder / "models").names()), reverse=True):
-        try:
+        if has_model(_version(folder, number)):
             return load_model(_version(folder, number))
-        except ModelError:
-            continue
     raise ModelError(f"there is no complete model in {folder.path}")
 
 

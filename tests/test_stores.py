@@ -14,7 +14,7 @@ from hopweave.sources.graph_store import GraphStore
 from hopweave.sources.merged_table import MergedTable
 from hopweave.sources.models import load_model, read_weights, save_model
 from hopweave.sources.tables import SCHEMAS
-from hopweave.storage import output_folder, scratch_folder, shared_folder
+from hopweave.storage import Scratch, output_folder, shared_folder
 from tests.support import brute_force
 from tests.support.compare import assert_rows, assert_tables, rows_of, run_sql
 from tests.support.tables import write_tables
@@ -120,17 +120,19 @@ def test_scoring_refuses_a_model_that_does_not_fit(spark, odd_dir, output):
 
 def test_a_single_step_is_saved_as_a_new_model(spark, odd_dir, output):
     stepped = steps.update_weights(spark, odd_dir, output.path, new_name="tomorrow")
-    saved = load_model(output / "model")
+    saved = load_model(output / "models/tomorrow")
     assert_rows(stepped, brute_force.weight_cells(saved.weights), tolerance=0)
-    stored = spark.read.parquet((output / "model/weights").path)
+    stored = spark.read.parquet((output / "models/tomorrow/weights").path)
     assert set(rows_of(stored, "model_name")) == {("tomorrow",)}
+    with pytest.raises(ModelError, match="already"):
+        steps.update_weights(spark, odd_dir, output.path, new_name="tomorrow")
 
 
 def test_default_outputs_and_scratch_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert output_folder(spark, None).path.startswith(shared)
     assert output_folder(spark, None) != output_folder(spark, None)
-    with scratch_folder(spark) as scratch:
+    with Scratch(spark) as scratch:
         assert scratch.path.startswith(shared) and scratch.exists()
     assert not scratch.exists()
 

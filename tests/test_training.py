@@ -14,7 +14,6 @@ from hopweave.learning.progress import Position, Progress
 from hopweave.learning.runs import TrainingRun
 from hopweave.learning.synchronous import SynchronousTrainer
 from hopweave.operators.batching import Batching
-from hopweave.operators.neighbors import layer_inputs
 from hopweave.plans import graphs, scores, training
 from hopweave.sources.models import load_model
 from tests.support import brute_force
@@ -127,11 +126,11 @@ def test_connected_pieces_can_be_trained_on_as_a_collection(spark, sample_dir, s
     assert_rows(history, history_rows(collection_epochs(sample | pieces, 1)))
 
 
-def test_epochs_go_on_when_the_cached_blocks_are_lost(spark, odd_dir, odd):
-    data = Dataset(spark, odd_dir)
-    graph, start = data.graph("train"), Progress(data.model("start").weights)
-    epochs = SynchronousTrainer().advance(start, graph.vertices, layer_inputs(graph), Position(3))
-    for progress in epochs:
+def test_epochs_go_on_when_the_cached_blocks_are_lost(spark, odd_dir, odd, output):
+    data, trainer = Dataset(spark, odd_dir), SynchronousTrainer()
+    start = data.model("start")
+    trainer.prepare(data.graph("train"), start, output)
+    for progress in trainer.advance(Progress(start.weights), output, Position(3)):
         spark.catalog.clearCache()
     *_, (expected, _, _) = synchronous_epochs(split_graph(odd, "train"), start.weights, 3)
     np.testing.assert_allclose(progress.weights, expected, atol=1e-10)
@@ -153,7 +152,8 @@ def test_a_per_graph_run_resumes_in_the_middle_of_an_epoch(spark, odd_dir, odd,
     weights = training.resume_per_graph_training(spark, odd_dir, output.path)
     assert_rows(weights, brute_force.weight_cells(epochs[-1][0]))
     assert_run(output, epochs)
-    saves = [(output / "state" / name).read_json() for name in (output / "state").names()]
+    state = output / "state"
+    saves = [(state / name).read_json()["progress"] for name in state.names()]
     assert (4, 0) in {(save["epoch"], save["open_epoch"]["last_graph"]) for save in saves}
 
 
@@ -179,19 +179,36 @@ def test_large_and_small_graphs_take_turns_across_a_crash(spark, odd_dir, odd, o
     assert next(turns) == turns_of_two_epochs + crashed + repeated_for_the_lost_save
 
 
-def test_resuming_with_other_settings_or_data_is_refused(spark, odd_dir, output):
+def test_resuming_with_other_settings_is_refused(spark, odd_dir, output):
     data, trainer = Dataset(spark, odd_dir), SynchronousTrainer()
     graph, start = data.graph("train"), data.model("start")
     TrainingRun(output, trainer, start).train(graph, stop_at=Position(1))
     assert not (output / "model").exists()
-    for run, resumed_on in [
-        (TrainingRun(output, SynchronousTrainer(learning_rate=0.002), start), graph),
-        (TrainingRun(output, SynchronousTrainer(batching=Batching(64)), start), graph),
-        (TrainingRun(output, trainer, data.model("previous")), graph),
-        (TrainingRun(output, trainer, start), data.graph("val")),
-    ]:
-        with pytest.raises(ResumeError):
-            run.train(resumed_on, resume=True)
+    for changed, run in {
+        "learning_rate": TrainingRun(output, SynchronousTrainer(learning_rate=0.002), start),
+        "batching": TrainingRun(output, SynchronousTrainer(batching=Batching(64)), start),
+        "start_weights": TrainingRun(output, trainer, data.model("previous")),
+        "trainer": TrainingRun(output, PerGraphTrainer(), start),
+    }.items():
+        with pytest.raises(ResumeError, match=changed):
+            run.train(graph, resume=True)
+
+
+def test_a_restart_keeps_to_the_data_that_the_run_began_on(spark, odd_dir, odd, output):
+    data, trainer = Dataset(spark, odd_dir), SynchronousTrainer(epochs=3)
+    original, changed, start = data.graph("train"), data.graph("val"), data.model("start")
+
+    def restart(graph, epochs: int) -> None:
+        TrainingRun(output, trainer, start).train(graph, resume=True, stop_at=Position(epochs))
+
+    restart(original, 1)
+    restart(changed, 2)
+    last_save = output / "state" / (output / "state").names()[-1]
+    last_save.write_json(last_save.read_json() | {"training_set": (output / "expired").path})
+    with pytest.raises(ResumeError, match="vertices"):
+        restart(changed, 3)
+    restart(original, 3)
+    assert_run(output, list(synchronous_epochs(split_graph(odd, "train"), start.weights, 3)))
 
 
 @pytest.mark.parametrize(
