@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopweave.errors import MissingInputError
 from hopweave.model import Layout, Model
 from hopweave.operators.gradients import initial_model
 from hopweave.operators.graph import Graph
@@ -17,7 +18,7 @@ from hopweave.operators.vertices import (
 )
 from hopweave.sources.delivery import Delivery
 from hopweave.sources.models import load_model, read_weights
-from hopweave.sources.tables import read_table, read_widths, stream_table, table_location
+from hopweave.sources.tables import has_table, read_table, read_widths, stream_table
 from hopweave.storage import Location
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,8 @@ class Dataset:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Location(spark, path)
+        if not self.folder.exists():
+            raise MissingInputError(f"there is no data folder {path}")
         self.widths = read_widths(self.folder)
         self.delivery = Delivery(self.folder)
 
@@ -88,7 +91,7 @@ class Dataset:
 
     def starting_model(self, name: str, layout: Layout = Layout.TWO_BIAS) -> Model:
         """The named model; seeded random weights if there is no name or no table to look it up."""
-        if "/" in name or (name and table_location(self.folder, "model_weights").exists()):
+        if "/" in name or (name and has_table(self.folder, "model_weights")):
             return self.model(name, layout)
         log.info("starting from seeded random weights")
         return initial_model(self.spark, self.widths, layout)

@@ -9,6 +9,10 @@ class ConfigurationError(HopweaveError):
     """A setting is missing or out of range."""
 
 
+class MissingInputError(HopweaveError):
+    """A data folder, or a table that a job needs from it, does not exist."""
+
+
 class EmptyGraphError(HopweaveError):
     """There is no vertex to train or validate on."""
 

@@ -15,7 +15,7 @@ from hopweave.functions.parsing import parse_id
 from hopweave.session import small_table
 from hopweave.sources.checked import Checked
 from hopweave.sources.matrices import check_matrices, decode_large_matrices, decode_matrices
-from hopweave.sources.tables import file_stream, read_table, stream_table, table_location
+from hopweave.sources.tables import file_stream, has_table, read_table, stream_table
 from hopweave.storage import Location
 
 DOCUMENTS = "*-G.json"
@@ -43,7 +43,7 @@ class Delivery:
 
     def document_stream(self) -> DataFrame:
         """The node-link documents, as they arrive."""
-        if self._has_table("graph_files"):
+        if has_table(self.folder, "graph_files"):
             return stream_table(self.folder, "graph_files")
         reader = file_stream(self.folder.spark)
         files = reader.text(self.folder.pattern, wholetext=True, pathGlobFilter=DOCUMENTS)
@@ -55,14 +55,14 @@ class Delivery:
 
     def id_maps(self) -> DataFrame:
         """``shard_id`` and ``body`` of the id maps; the body is null if a matrix lacks its map."""
-        if self._has_table("matrix_files"):
+        if has_table(self.folder, "matrix_files"):
             files = read_table(self.folder, "matrix_files")
             return _spread(files.select("shard_id", F.col("id_map").alias("body")))
         return _spread(_including(self._loose_texts(ID_MAPS), self._shards(MATRICES)))
 
     def matrices(self) -> Checked:
         """The rows of the feature matrices."""
-        if self._has_table("matrix_files"):
+        if has_table(self.folder, "matrix_files"):
             files = read_table(self.folder, "matrix_files").select("shard_id", "matrix")
             return check_matrices(decode_matrices(_spread(files)))
         files = self._loose(MATRICES).select(_shard_of_file(), "path", "length", "content")
@@ -76,16 +76,13 @@ class Delivery:
 
     def feature_lines(self) -> DataFrame:
         """``shard_id`` and ``line`` of the feature text."""
-        if self._has_table("feature_lines"):
+        if has_table(self.folder, "feature_lines"):
             return _spread(read_table(self.folder, "feature_lines"))
         lines = self.folder.spark.read.text(self.folder.pattern, pathGlobFilter=FEATURE_TEXT)
         return lines.select(_shard_of_file(), F.col("value").alias("line"))
 
-    def _has_table(self, name: str) -> bool:
-        return table_location(self.folder, name).exists()
-
     def _texts(self, table: str, pattern: str) -> DataFrame:
-        if self._has_table(table):
+        if has_table(self.folder, table):
             return read_table(self.folder, table)
         return self._loose_texts(pattern)
 

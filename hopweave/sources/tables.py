@@ -5,6 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from hopweave.errors import MissingInputError
 from hopweave.model import Widths
 from hopweave.storage import Location
 
@@ -32,8 +33,15 @@ def table_location(folder: Location, name: str) -> Location:
     return folder / f"{name}.parquet"
 
 
+def has_table(folder: Location, name: str) -> bool:
+    """Whether the folder holds the table."""
+    return table_location(folder, name).exists()
+
+
 def read_table(folder: Location, name: str) -> DataFrame:
     """The table as it is now."""
+    if not has_table(folder, name):
+        raise MissingInputError(f"there is no table {table_location(folder, name).path}")
     return table_location(folder, name).read_table(SCHEMAS[name])
 
 

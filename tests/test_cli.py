@@ -55,3 +55,9 @@ def test_the_result_is_stored_in_the_output_folder(spark, odd_dir, output):
 def test_a_known_failure_is_one_line_and_a_status(spark, odd_dir, capsys):
     assert cli.main(["score_nodes", odd_dir, "--model", "absent"]) == 1
     assert capsys.readouterr().err == "hopweave: there is no stored model 'absent'\n"
+
+
+@pytest.mark.parametrize(("folder", "missing"), [(".", "table"), ("typo", "data folder")])
+def test_a_missing_input_is_named(spark, tmp_path, capsys, folder, missing):
+    assert cli.main(["link_profile", str(tmp_path / folder)]) == 1
+    assert capsys.readouterr().err.startswith(f"hopweave: there is no {missing} {tmp_path}")

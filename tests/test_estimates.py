@@ -71,9 +71,10 @@ def test_hubs_stand_out_among_more_targets_than_the_sketch_holds(spark, tmp_path
 def test_among_few_links_every_frequent_target_is_a_hub(spark, data):
     data_dir, tables = data
     counts = Counter(dst for _, dst, _ in tables["graph_links"] if dst is not None)
+    total = counts.total()
     found = dict(rows_of(estimates.approx_hub_nodes(spark, data_dir), "id", "link_estimate"))
-    assert {node for node, n in counts.items() if n >= 0.001 * counts.total()} <= set(found)
-    assert all(n == counts[node] >= 0.0005 * counts.total() for node, n in found.items())
+    assert {node for node, n in counts.items() if n >= 0.001 * total} <= set(found)
+    assert all(n == counts[node] >= 0.0005 * total for node, n in found.items())
 
 
 def test_sampled_neighbor_means(spark, data):
