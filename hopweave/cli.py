@@ -28,7 +28,7 @@ from hopweave.plans import (
     updates,
 )
 from hopweave.session import build_session
-from hopweave.storage import Location
+from hopweave.storage import output_folder
 
 JOB_MODULES = (
     files,
@@ -84,10 +84,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a job. If there is an output folder, the job's result is stored there as ``result``."""
+    output = output_folder(spark, arguments.output_dir) if arguments.output_dir else None
     result = JOBS[arguments.job](spark, arguments.data_dir, **job_options(arguments))
-    if arguments.output_dir is None:
-        return result
-    return (Location(spark, arguments.output_dir) / "result").write_table(result)
+    return (output / "result").write_table(result) if output else result
 
 
 def job_options(arguments: argparse.Namespace) -> dict[str, Any]:

@@ -49,7 +49,8 @@ def with_overall_means(groups: DataFrame) -> DataFrame:
 def worst_vertices(vertex_metrics: DataFrame, by: Sequence[str], count: int) -> DataFrame:
     """The ``count`` vertices with the highest loss in each group, numbered by ``place``.
 
-    Spark applies the limit within every task before the shuffle, so no task sees a whole group.
+    Spark applies a limit of up to 1000 within every task before the shuffle, so that no task sees
+    a whole group.
     """
     worst_first = Window.partitionBy(*by).orderBy(F.round("loss", RANKING_DECIMALS).desc(), "id")
     ranked = vertex_metrics.withColumn("place", F.row_number().over(worst_first))

@@ -13,6 +13,7 @@ from hopweave.dataset import Dataset
 from hopweave.learning.per_graph import PerGraphTrainer
 from hopweave.model import Layout
 from hopweave.operators.graph import Graph
+from hopweave.sources.tables import has_table
 from hopweave.storage import output_folder
 from hopweave.streaming import links, scores, training
 from hopweave.streaming.runner import StreamRunner
@@ -97,8 +98,9 @@ def stream_online_training(
 ) -> DataFrame:
     """Keep training as graphs join the collection, with one step on each new graph.
 
-    A graph counts as complete when its nodes appear, so deliver its edges first and then its nodes
-    all at once. Writes the log of ``steps``, and a new version in ``models`` per micro-batch.
+    A graph is complete when the table ``completed_graphs`` lists it. Without that table it is taken
+    to be complete when its first node appears, so deliver its edges first and its nodes at once.
+    Writes the log of ``steps``, and a new version in ``models`` per micro-batch.
     """
     data = Dataset(spark, data_dir)
     runner = StreamRunner(output_folder(spark, output_dir), interval)
@@ -107,5 +109,5 @@ def stream_online_training(
     def load_graphs(graph_ids: Sequence[int]) -> Graph:
         return data.collection().only(F.col("graph_id").isin(*graph_ids))
 
-    nodes = data.stream("collection_nodes")
-    return training.follow_graphs(nodes, load_graphs, model, trainer, runner)
+    feed = "completed_graphs" if has_table(data.folder, "completed_graphs") else "collection_nodes"
+    return training.follow_graphs(data.stream(feed), load_graphs, model, trainer, runner)

@@ -20,6 +20,8 @@ from hopweave.errors import ConfigurationError
 # What reading a file that was cut off in mid-write can raise.
 CUT_OFF_ERRORS = ("ChecksumException", "EOFException")
 
+OUTPUT_MARKER = "_hopweave_output"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -111,10 +113,19 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 
 def output_folder(spark: SparkSession, path: str | None) -> Location:
-    """Where a job writes: the given folder, or else a new one inside the shared folder."""
-    if path is not None:
-        return Location(spark, path)
-    return shared_folder(spark) / f"hopweave-output-{uuid.uuid4().hex}"
+    """Where a job writes: the given folder, or else a new one inside the shared folder.
+
+    A given folder must be new, empty, or marked as the output of an earlier job, so that a mistyped
+    path cannot make a job write over other data.
+    """
+    if path is None:
+        return shared_folder(spark) / f"hopweave-output-{uuid.uuid4().hex}"
+    folder = Location(spark, path)
+    if not (folder / OUTPUT_MARKER).exists():
+        if folder.names():
+            raise ConfigurationError(f"{path} holds other data; choose a new output folder")
+        (folder / OUTPUT_MARKER).write_json({})
+    return folder
 
 
 class Scratch:

@@ -55,7 +55,7 @@ def follow_graphs(
         continued = replace(model, weights=weights, settings=settings)
         save_model(continued, _version(runner.folder, number))
 
-    runner.run_once_per(["graph_id"], completed.select("graph_id"), handle)
+    runner.run_once_per(["graph_id"], completed.select("graph_id").dropna(), handle)
     return log.read()
 
 

@@ -53,10 +53,8 @@ def write_tables(folder: Path, tables: Tables, widths: tuple[int, int] | None =
 
 def read_tables(folder: str) -> Tables:
     """All tables of a data folder, as tuples."""
-    return {
-        table: list(zip(*pq.read_table(f"{folder}/{table}.parquet").to_pydict().values()))
-        for table in SCHEMAS
-    }
+    tables = (path for path in Path(folder).glob("*.parquet") if path.stem in SCHEMAS)
+    return {path.stem: list(zip(*pq.read_table(path).to_pydict().values())) for path in tables}
 
 
 def npy(matrix: np.ndarray, version: tuple[int, int] = (1, 0)) -> bytes:

@@ -137,6 +137,13 @@ def test_default_outputs_and_scratch_lie_in_the_shared_folder(spark):
     assert not scratch.exists()
 
 
+def test_a_folder_with_other_data_is_never_written_to(spark, odd_dir):
+    before = sorted(Path(odd_dir).rglob("*"))
+    with pytest.raises(ConfigurationError, match="holds other data"):
+        graphs.split_into_graphs(spark, odd_dir, output_dir=odd_dir)
+    assert sorted(Path(odd_dir).rglob("*")) == before
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
