@@ -2,54 +2,47 @@
 
 In each pass every vertex merges into the member of its neighborhood that drew the lowest lot. That
 removes a constant share of the vertices whatever the graph's shape, so even a long chain needs only
-logarithmically many passes. Neighborhoods are reduced by partial aggregation, never collected.
+logarithmically many passes. A hub wins every draw, and so takes in all its neighbors at once.
+Neighborhoods are reduced by partial aggregation, never collected.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.operators.edges import ENDS, both_ways, low_to_high
+from hopweave.functions.hashing import fast_uniform
+from hopweave.operators.edges import ENDS, low_to_high
 from hopweave.operators.graph import Graph, describe_ends
 from hopweave.operators.skew import lookup_join
 from hopweave.storage import materialize
 
-# Once contraction has left at most this many edges, a few megabytes, one task finishes them.
-REMAINDER_EDGES = 250_000
+# Once contraction has left at most this many edges, two megabytes, one task finishes them.
+REMAINDER_EDGES = 100_000
 
 
-def connected_pieces(
-    ids: DataFrame,
-    edges: DataFrame,
-    keys: Sequence[str] = (),
-    remainder_edges: int = REMAINDER_EDGES,
-) -> DataFrame:
+def connected_pieces(graph: Graph, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
     """Give each vertex the smallest id in its piece as ``graph_id``, and the ``graph_size``.
 
-    ``edges`` must run between the vertices in ``ids``; their direction is ignored. They are read
-    several times, so pass a stored table.
+    The graph must be ``settled``. The direction of its edges is ignored.
     """
-    roots = _find_roots(edges, keys, remainder_edges).withColumnRenamed("parent", "root")
-    rooted = materialize(
-        ids.join(roots, [*keys, "id"], "left").withColumn("root", F.coalesce("root", "id"))
-    )
-    pieces = rooted.groupBy(*keys, "root").agg(
+    key, piece = graph.vertex_key, [*graph.keys, "parent"]
+    rooted = graph.vertices.select(key).join(_find_roots(graph, remainder_edges), key, "left")
+    rooted = materialize(rooted.withColumn("parent", F.coalesce("parent", "id")))
+    pieces = rooted.groupBy(piece).agg(
         F.min("id").alias("graph_id"), F.count("*").alias("graph_size")
     )
-    return lookup_join(rooted, pieces, [*keys, "root"]).drop("root")
+    return lookup_join(rooted, pieces, piece).drop("parent")
 
 
-def _find_roots(edges: DataFrame, keys: Sequence[str], remainder_edges: int) -> DataFrame:
+def _find_roots(graph: Graph, remainder_edges: int) -> DataFrame:
     """For each linked ``id``, a ``parent`` within its piece that the whole piece shares."""
-    merges = []
-    while not merges or edges.count() > remainder_edges:
-        merges.append(materialize(_choose_parents(edges, keys, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1], keys))
+    keys, merges = graph.keys, []
+    while not merges or graph.links.count() > remainder_edges:
+        merges.append(materialize(_choose_parents(graph, seed=len(merges))))
+        graph = graph.with_links(materialize(_merge_ends(graph.with_vertices(merges[-1]))))
 
-    roots = edges.groupBy(*keys).applyInArrow(_join_remainder, merges[0].schema)
+    roots = graph.links.groupBy(*keys).applyInArrow(_join_remainder, merges[0].schema)
     for parents in reversed(merges):
         above = roots.select(*keys, F.col("parent").alias("root"), F.col("id").alias("parent"))
         followed = lookup_join(parents, above, [*keys, "parent"], "left")
@@ -59,22 +52,21 @@ def _find_roots(edges: DataFrame, keys: Sequence[str], remainder_edges: int) ->
     return roots
 
 
-def _choose_parents(edges: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
+def _choose_parents(graph: Graph, seed: int) -> DataFrame:
     """Each linked vertex's ``parent``: itself or the neighbor with the lowest lot."""
-
-    def lot(column: str):
-        return F.xxhash64(F.lit(seed), column)
-
-    lower = F.when(lot("src") < lot("dst"), F.col("src")).otherwise(F.col("dst"))
-    offers = both_ways(edges.withColumn("parent", lower))
-    by_vertex = offers.groupBy(*keys, F.col("src").alias("id"))
-    return by_vertex.agg(F.min_by("parent", lot("parent")).alias("parent"))
+    source_lot, target_lot = (
+        F.when(graph.hubs(end).slices() > 1, -1).otherwise(fast_uniform(seed, end)) for end in ENDS
+    )
+    winner = F.when(source_lot < target_lot, F.col("src")).otherwise(F.col("dst"))
+    offers = graph.links.withColumns({"parent": winner, "lot": F.least(source_lot, target_lot)})
+    by_vertex = offers.withColumn("id", F.explode(F.array(*ENDS))).groupBy(graph.vertex_key)
+    return by_vertex.agg(F.min_by("parent", "lot").alias("parent"))
 
 
-def _contract(edges: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct edges that remain between different parents."""
-    described = describe_ends(Graph(parents, edges, keys=tuple(keys)), edges, ["parent"])
-    moved = described.select(*keys, *(F.col(f"{end}_parent").alias(end) for end in ENDS))
+def _merge_ends(graph: Graph) -> DataFrame:
+    """The distinct edges that remain once every vertex is replaced by its ``parent``."""
+    described = describe_ends(graph, graph.links, ["parent"])
+    moved = described.select(*graph.keys, *(F.col(f"{end}_parent").alias(end) for end in ENDS))
     return low_to_high(moved.where("src != dst")).distinct()
 
 

@@ -87,11 +87,15 @@ class Graph:
 
     def attach(self, rows: DataFrame, end: str, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table of vertices to one ``end`` of some of the links, spreading out the hubs."""
+        on = [*self._keys_of(rows), end]
+        return lookup_join(rows, lookup.withColumnRenamed("id", end), on, how, self.hubs(end))
+
+    def hubs(self, end: str) -> HotKeys:
+        """The hubs at one end of the links. Graphs derived from the same links share one search."""
         if not self._hubs:
             ends = ([*self._keys_of(self.links), name] for name in ENDS)
             self._hubs.update(zip(ENDS, find_hot_keys(self.links, *ends), strict=True))
-        on = [*self._keys_of(rows), end]
-        return lookup_join(rows, lookup.withColumnRenamed("id", end), on, how, self._hubs[end])
+        return self._hubs[end]
 
     def _bare_links(self) -> DataFrame:
         return complete_links(self.links).select(*self._keys_of(self.links), *ENDS)

@@ -39,7 +39,7 @@ class HotKeys:
             f"WHEN {key_hash} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {slices}"
             for slices, hashes in self.hashes_by_slices.items()
         )
-        return F.expr(f"CASE {cases} ELSE 1 END")
+        return F.expr(f"CASE {cases} ELSE 1 END") if cases else F.lit(1)
 
 
 def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:

@@ -109,7 +109,7 @@ def split_into_graphs(
     """
     graphs = Dataset(spark, data_dir).split_graphs().stored().settled()
     key = graphs.vertex_key
-    pieces = materialize(connected_pieces(graphs.vertices.select(key), graphs.links, graphs.keys))
+    pieces = materialize(connected_pieces(graphs))
     graph_ids = pieces.select(*key, "graph_id")
     GraphStore.of_pieces(output_folder(spark, output_dir)).write(
         vertices.labels_as_doubles(graphs.vertices.join(graph_ids, key)),

@@ -14,8 +14,9 @@ SETTINGS = {
     # The vector aggregate is a large generated class. Reuse it across hops, micro-batches and jobs.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
-    # A megabyte of compressed vectors is work enough for a task of its own.
-    "spark.sql.files.openCostInBytes": "1m",
+    # Vectors and links compress so well that a few hundred kilobytes are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from hopweave.operators import edges
 from hopweave.operators.components import connected_pieces
+from hopweave.operators.graph import Graph
 from hopweave.plans import graphs
 from hopweave.session import small_table
 from hopweave.sources.graph_store import GraphStore
@@ -57,7 +58,6 @@ def test_long_chains_stars_and_loops_are_whole_pieces(spark, remainder_edges):
     links = [(ids[n], ids[n + 1]) for n in range(1000) if n != 600]
     links += [(ids[n], ids[1001]) for n in range(1002, 1150)] + [(ids[1150], ids[1150])]
     graph = brute_force.graph_of(dict.fromkeys(ids, ([], [])), links)
-    found = connected_pieces(
-        spark.range(1200), small_table(spark, links, EDGES), remainder_edges=remainder_edges
-    )
+    linked = Graph(spark.range(1200), small_table(spark, links, EDGES))
+    found = connected_pieces(linked, remainder_edges)
     assert_rows(found, brute_force.pieces(graph))
