@@ -15,7 +15,7 @@ from hopweave.functions.hashing import fast_uniform
 from hopweave.operators.edges import ENDS, low_to_high
 from hopweave.operators.graph import Graph, describe_ends
 from hopweave.operators.skew import lookup_join
-from hopweave.storage import materialize
+from hopweave.storage import Location, Scratch, materialize
 
 # Once contraction has left at most this many edges, two megabytes, one task finishes them.
 REMAINDER_EDGES = 100_000
@@ -27,20 +27,27 @@ def connected_pieces(graph: Graph, remainder_edges: int = REMAINDER_EDGES) -> Da
     The graph must be ``settled``. The direction of its edges is ignored.
     """
     key, piece = graph.vertex_key, [*graph.keys, "parent"]
-    rooted = graph.vertices.select(key).join(_find_roots(graph, remainder_edges), key, "left")
-    rooted = materialize(rooted.withColumn("parent", F.coalesce("parent", "id")))
+    with Scratch(graph.links.sparkSession) as scratch:
+        roots = _find_roots(graph, remainder_edges, scratch)
+        rooted = graph.vertices.select(key).join(roots, key, "left")
+        rooted = materialize(rooted.withColumn("parent", F.coalesce("parent", "id")))
     pieces = rooted.groupBy(piece).agg(
         F.min("id").alias("graph_id"), F.count("*").alias("graph_size")
     )
     return lookup_join(rooted, pieces, piece).drop("parent")
 
 
-def _find_roots(graph: Graph, remainder_edges: int) -> DataFrame:
-    """For each linked ``id``, a ``parent`` within its piece that the whole piece shares."""
+def _find_roots(graph: Graph, remainder_edges: int, scratch: Location) -> DataFrame:
+    """For each linked ``id``, a ``parent`` within its piece that the whole piece shares.
+
+    Each pass writes its edges as a table. A checkpoint would keep Spark's estimate of their size,
+    which every join multiplies, and after some fifteen passes that number would stall the planner.
+    """
     keys, merges = graph.keys, []
     while not merges or graph.links.count() > remainder_edges:
         merges.append(materialize(_choose_parents(graph, seed=len(merges))))
-        graph = graph.with_links(materialize(_merge_ends(graph.with_vertices(merges[-1]))))
+        remaining = _merge_ends(graph.with_vertices(merges[-1]))
+        graph = graph.with_links((scratch / f"edges-{len(merges)}").write_table(remaining))
 
     roots = graph.links.groupBy(*keys).applyInArrow(_join_remainder, merges[0].schema)
     for parents in reversed(merges):

@@ -40,9 +40,11 @@ def neighbor_mean(graph: Graph, targets: DataFrame | None = None) -> DataFrame:
     Only the vectors that reach a target are then moved.
     """
     if targets is None:
-        targets = graph.vertices
-    else:
-        graph = graph.leading_to(targets)
+        return _means_at(graph.vertices, graph)
+    return _means_at(targets, graph.leading_to(targets))
+
+
+def _means_at(targets: DataFrame, graph: Graph) -> DataFrame:
     joined = targets.join(never_broadcast(gather(graph)), graph.vertex_key, "left")
     return sum_to_mean(joined, graph.widths.features)
 
@@ -89,9 +91,9 @@ def inputs_for(model: Model, graph: Graph, targets: DataFrame | None = None) ->
 def multi_hop_mean(graph: Graph, hops: int) -> DataFrame:
     """Each vertex's ``state`` after every ``hop``: the neighbor mean of the states before."""
     graph = graph.outline("features").settled()
-    states = []
+    ids, states = graph.vertices.select(graph.vertex_key), []
     for hop in range(1, hops + 1):
-        means = neighbor_mean(graph).select(*graph.vertex_key, F.col("nbr_mean").alias("features"))
+        means = _means_at(ids, graph).drop("in_degree").withColumnRenamed("nbr_mean", "features")
         graph = graph.with_vertices(means if hop == hops else materialize(means))
         columns = F.lit(hop).alias("hop"), F.col("features").alias("state")
         states.append(graph.vertices.select(*graph.vertex_key, *columns))

@@ -52,7 +52,7 @@ def test_split_into_graphs(spark, data, output):
     assert rows_of(stored_edges, "split", "graph_id", "src", "dst") == sorted(expected_edges)
 
 
-@pytest.mark.parametrize("remainder_edges", [150, 10_000])
+@pytest.mark.parametrize("remainder_edges", [0, 10_000])
 def test_long_chains_stars_and_loops_are_whole_pieces(spark, remainder_edges):
     ids = np.random.default_rng(5).permutation(1200).tolist()
     links = [(ids[n], ids[n + 1]) for n in range(1000) if n != 600]
