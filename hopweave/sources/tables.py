@@ -5,7 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from hopweave.errors import MissingInputError
+from hopweave.errors import ConfigurationError, MissingInputError
 from hopweave.model import Widths
 from hopweave.storage import Location
 
@@ -60,7 +60,11 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 def read_widths(folder: Location) -> Widths:
     """The vector widths that the folder's ``widths.json`` states, or else the usual ones."""
-    return Widths(**((folder / "widths.json").read_json() or {}))
+    file = folder / "widths.json"
+    try:
+        return Widths(**file.read_json()) if file.exists() else Widths()
+    except TypeError as error:
+        raise ConfigurationError(f"{file.path} must state features and labels as JSON") from error
 
 
 def write_widths(folder: Location, widths: Widths) -> None:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from hopweave.errors import ConfigurationError, ModelError
 from hopweave.model import Layout, Model
-from hopweave.plans import graphs, scores, steps, updates, updates_sql
+from hopweave.operators.graph import Graph
+from hopweave.operators.neighbors import layer_inputs
+from hopweave.plans import files, graphs, scores, steps, updates, updates_sql
 from hopweave.session import small_table
 from hopweave.sources.graph_store import GraphStore
 from hopweave.sources.merged_table import MergedTable
 from hopweave.sources.models import load_model, read_weights, save_model
-from hopweave.sources.tables import SCHEMAS
+from hopweave.sources.tables import SCHEMAS, read_widths
 from hopweave.storage import Scratch, output_folder, shared_folder
 from tests.support import brute_force
 from tests.support.compare import assert_rows, assert_tables, rows_of, run_sql
@@ -74,6 +76,19 @@ def test_a_stored_graph_loads_alone_and_a_rerun_replaces_all(spark, sample_dir,
     assert {edge.graph_id for edge in edges.collect()} == {10}
 
 
+def test_a_prepared_split_opens_as_a_graph(spark, odd, odd_dir, output):
+    files.prepare_split_graphs(spark, odd_dir, output.path)
+    inputs = layer_inputs(Graph(*GraphStore.of_splits(output).read("train")))
+    expected = brute_force.split_graph(brute_force.delivered_tables(odd), "train")
+    assert_rows(inputs.select("id", "h"), zip(expected.ids, expected.two_bias_inputs().tolist()))
+
+
+def test_unreadable_widths_are_not_taken_for_the_usual_ones(output):
+    (output / "widths.json").write_json({"feature": 3})
+    with pytest.raises(ConfigurationError, match="widths.json"):
+        read_widths(output)
+
+
 def test_a_model_survives_saving_exactly(output):
     weights = np.random.default_rng(3).normal(size=(5, 3))
     save_model(Model(weights, Layout.ONE_BIAS, undirected=True, settings={"epochs": 2}), output)
