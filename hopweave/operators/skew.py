@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from hopweave.session import shuffle_partitions
 from hopweave.storage import materialize
 
+# Hot keys are found in this share of the rows. Fewer sampled rows than the minimum may be chance.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 
 # A hot key is cut into about this many slices for each partition that its rows would fill.
 SLICES_PER_PARTITION = 16
 
+# The most rows of one group that a task ranks, and the most keys that are ever broadcast.
 MAX_WINDOW_ROWS = 100_000
 MAX_BROADCAST_KEYS = 250_000
 
@@ -99,6 +101,12 @@ def lookup_join(
     return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def use_all_cores(files: DataFrame) -> DataFrame:
+    """Deal rows out if their scan alone would leave cores idle, ahead of costly parsing."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join side that carries vectors.
 

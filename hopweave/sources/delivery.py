@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.parsing import parse_id
+from hopweave.operators.skew import use_all_cores
 from hopweave.session import small_table
 from hopweave.sources.checked import Checked
 from hopweave.sources.matrices import check_matrices, decode_large_matrices, decode_matrices
@@ -39,7 +40,7 @@ class Delivery:
 
     def documents(self) -> DataFrame:
         """``shard_id`` and ``body`` of the node-link documents."""
-        return _spread(self._texts("graph_files", DOCUMENTS))
+        return use_all_cores(self._texts("graph_files", DOCUMENTS))
 
     def document_stream(self) -> DataFrame:
         """The node-link documents, as they arrive."""
@@ -51,20 +52,20 @@ class Delivery:
 
     def class_maps(self) -> DataFrame:
         """``shard_id`` and ``body`` of the class maps."""
-        return _spread(self._texts("class_map_files", CLASS_MAPS))
+        return use_all_cores(self._texts("class_map_files", CLASS_MAPS))
 
     def id_maps(self) -> DataFrame:
         """``shard_id`` and ``body`` of the id maps; the body is null if a matrix lacks its map."""
         if has_table(self.folder, "matrix_files"):
             files = read_table(self.folder, "matrix_files")
-            return _spread(files.select("shard_id", F.col("id_map").alias("body")))
-        return _spread(_including(self._loose_texts(ID_MAPS), self._shards(MATRICES)))
+            return use_all_cores(files.select("shard_id", F.col("id_map").alias("body")))
+        return use_all_cores(_including(self._loose_texts(ID_MAPS), self._shards(MATRICES)))
 
     def matrices(self) -> Checked:
         """The rows of the feature matrices."""
         if has_table(self.folder, "matrix_files"):
             files = read_table(self.folder, "matrix_files").select("shard_id", "matrix")
-            return check_matrices(decode_matrices(_spread(files)))
+            return check_matrices(decode_matrices(use_all_cores(files)))
         files = self._loose(MATRICES).select(_shard_of_file(), "path", "length", "content")
         is_large = F.col("length") > self.matrix_range_bytes
         expected = self._shards(ID_MAPS).unionByName(self._shards(MATRICES))
@@ -77,7 +78,7 @@ class Delivery:
     def feature_lines(self) -> DataFrame:
         """``shard_id`` and ``line`` of the feature text."""
         if has_table(self.folder, "feature_lines"):
-            return _spread(read_table(self.folder, "feature_lines"))
+            return use_all_cores(read_table(self.folder, "feature_lines"))
         lines = self.folder.spark.read.text(self.folder.pattern, pathGlobFilter=FEATURE_TEXT)
         return lines.select(_shard_of_file(), F.col("value").alias("line"))
 
@@ -117,9 +118,3 @@ def _including(files: DataFrame, shards: DataFrame) -> DataFrame:
     """The files, and a row without content for each of the shards that has none."""
     absent = shards.subtract(files.select("shard_id"))
     return files.unionByName(absent, allowMissingColumns=True)
-
-
-def _spread(files: DataFrame) -> DataFrame:
-    """Deal the rows out if the scan alone would leave cores idle: parsing costs far more."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files

@@ -13,6 +13,7 @@ from hopweave.operators.edges import ENDS, complete_links
 from hopweave.operators.graph import Graph, describe_ends, narrow_to_ends
 from hopweave.operators.neighbors import neighbor_sum, sum_to_mean
 from hopweave.operators.profiles import daily_link_kinds
+from hopweave.operators.skew import use_all_cores
 from hopweave.sources.checked import QUARANTINE
 from hopweave.sources.merged_table import MergedTable
 from hopweave.sources.node_link import parse_links
@@ -38,7 +39,7 @@ def follow_documents(documents: DataFrame, runner: StreamRunner) -> DataFrame:
     quarantine = BatchLog(runner.folder / "quarantine", QUARANTINE)
 
     def handle(batch: DataFrame, number: int) -> None:
-        links = parse_links(batch).stored()
+        links = parse_links(use_all_cores(batch)).stored()
         quarantine.append(number, links.rejected)
         counts = links.accepted.selectExpr(*ENDS, "1 AS link_count", "shard_id AS first_shard_id")
         table.commit(number, table.merge(counts))
