@@ -40,7 +40,7 @@ class Delivery:
 
     def documents(self) -> DataFrame:
         """``shard_id`` and ``body`` of the node-link documents."""
-        return use_all_cores(self._texts("graph_files", DOCUMENTS))
+        return self._texts("graph_files", DOCUMENTS)
 
     def document_stream(self) -> DataFrame:
         """The node-link documents, as they arrive."""
@@ -52,14 +52,14 @@ class Delivery:
 
     def class_maps(self) -> DataFrame:
         """``shard_id`` and ``body`` of the class maps."""
-        return use_all_cores(self._texts("class_map_files", CLASS_MAPS))
+        return self._texts("class_map_files", CLASS_MAPS)
 
     def id_maps(self) -> DataFrame:
         """``shard_id`` and ``body`` of the id maps; the body is null if a matrix lacks its map."""
         if has_table(self.folder, "matrix_files"):
             files = read_table(self.folder, "matrix_files")
             return use_all_cores(files.select("shard_id", F.col("id_map").alias("body")))
-        return use_all_cores(_including(self._loose_texts(ID_MAPS), self._shards(MATRICES)))
+        return _including(self._loose_texts(ID_MAPS), self._shards(MATRICES))
 
     def matrices(self) -> Checked:
         """The rows of the feature matrices."""
@@ -84,7 +84,7 @@ class Delivery:
 
     def _texts(self, table: str, pattern: str) -> DataFrame:
         if has_table(self.folder, table):
-            return read_table(self.folder, table)
+            return use_all_cores(read_table(self.folder, table))
         return self._loose_texts(pattern)
 
     def _loose_texts(self, pattern: str) -> DataFrame:
