@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.errors import ConfigurationError
 from hopweave.functions.vectors import divided, vector_sum, with_bias, zeros
 from hopweave.model import Layout, Model
 from hopweave.operators.graph import Graph
@@ -90,6 +91,8 @@ def inputs_for(model: Model, graph: Graph, targets: DataFrame | None = None) ->
 
 def multi_hop_mean(graph: Graph, hops: int) -> DataFrame:
     """Each vertex's ``state`` after every ``hop``: the neighbor mean of the states before."""
+    if hops < 1:
+        raise ConfigurationError(f"the number of hops must be positive, not {hops}")
     graph = graph.outline("features").settled()
     ids, states = graph.vertices.select(graph.vertex_key), []
     for hop in range(1, hops + 1):
