@@ -6,8 +6,6 @@ logarithmically many passes. A hub wins every draw, and so takes in all its neig
 Neighborhoods are reduced by partial aggregation, never collected.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,18 +15,15 @@ from hopweave.operators.graph import Graph, describe_ends
 from hopweave.operators.skew import lookup_join
 from hopweave.storage import Location, Scratch, materialize
 
-# Once contraction has left at most this many edges, two megabytes, one task finishes them.
-REMAINDER_EDGES = 100_000
 
-
-def connected_pieces(graph: Graph, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_pieces(graph: Graph) -> DataFrame:
     """Give each vertex the smallest id in its piece as ``graph_id``, and the ``graph_size``.
 
     The graph must be ``settled``. The direction of its edges is ignored.
     """
     key, piece = graph.vertex_key, [*graph.keys, "parent"]
     with Scratch(graph.links.sparkSession) as scratch:
-        roots = _find_roots(graph, remainder_edges, scratch)
+        roots = _find_roots(graph, scratch)
         rooted = graph.vertices.select(key).join(roots, key, "left")
         rooted = materialize(rooted.withColumn("parent", F.coalesce("parent", "id")))
     pieces = rooted.groupBy(piece).agg(
@@ -37,19 +32,19 @@ def connected_pieces(graph: Graph, remainder_edges: int = REMAINDER_EDGES) -> Da
     return lookup_join(rooted, pieces, piece).drop("parent")
 
 
-def _find_roots(graph: Graph, remainder_edges: int, scratch: Location) -> DataFrame:
+def _find_roots(graph: Graph, scratch: Location) -> DataFrame:
     """For each linked ``id``, a ``parent`` within its piece that the whole piece shares.
 
     Each pass writes its edges as a table. A checkpoint would keep Spark's estimate of their size,
     which every join multiplies, and after some fifteen passes that number would stall the planner.
     """
     keys, merges = graph.keys, []
-    while not merges or graph.links.count() > remainder_edges:
+    while not merges or not graph.links.isEmpty():
         merges.append(materialize(_choose_parents(graph, seed=len(merges))))
         remaining = _merge_ends(graph.with_vertices(merges[-1]))
         graph = graph.with_links((scratch / f"edges-{len(merges)}").write_table(remaining))
 
-    roots = graph.links.groupBy(*keys).applyInArrow(_join_remainder, merges[0].schema)
+    roots = merges.pop()
     for parents in reversed(merges):
         above = roots.select(*keys, F.col("parent").alias("root"), F.col("id").alias("parent"))
         followed = lookup_join(parents, above, [*keys, "parent"], "left")
@@ -75,17 +70,3 @@ def _merge_ends(graph: Graph) -> DataFrame:
     described = describe_ends(graph, graph.links, ["parent"])
     moved = described.select(*graph.keys, *(F.col(f"{end}_parent").alias(end) for end in ENDS))
     return low_to_high(moved.where("src != dst")).distinct()
-
-
-def _join_remainder(edges: pa.Table) -> pa.Table:
-    """Union-find over the last edges: hook each root under a smaller one, then shorten paths."""
-    ids, ends = np.unique([edges[end].to_numpy() for end in ENDS], return_inverse=True)
-    ends, parent = ends.reshape(2, -1), np.arange(len(ids))
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-        while (parent != parent[parent]).any():
-            parent = parent[parent]
-        ends = parent[ends]
-    keys = edges.drop_columns(list(ENDS))
-    group = {name: pa.repeat(keys[name][0], len(ids)) for name in keys.column_names}
-    return pa.table({**group, "id": ids, "parent": ids[parent]})

@@ -3,7 +3,6 @@
 from collections import Counter
 
 import numpy as np
-import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
@@ -52,12 +51,11 @@ def test_split_into_graphs(spark, data, output):
     assert rows_of(stored_edges, "split", "graph_id", "src", "dst") == sorted(expected_edges)
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 10_000])
-def test_long_chains_stars_and_loops_are_whole_pieces(spark, remainder_edges):
+def test_long_chains_stars_and_loops_are_whole_pieces(spark):
     ids = np.random.default_rng(5).permutation(1200).tolist()
     links = [(ids[n], ids[n + 1]) for n in range(1000) if n != 600]
     links += [(ids[n], ids[1001]) for n in range(1002, 1150)] + [(ids[1150], ids[1150])]
     graph = brute_force.graph_of(dict.fromkeys(ids, ([], [])), links)
     linked = Graph(spark.range(1200), small_table(spark, links, EDGES))
-    found = connected_pieces(linked, remainder_edges)
+    found = connected_pieces(linked)
     assert_rows(found, brute_force.pieces(graph))
