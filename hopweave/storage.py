@@ -2,7 +2,6 @@
 
 import json
 import re
-import tempfile
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -48,6 +47,16 @@ class Location:
         entries = system.listStatus(path) if system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def make_folder(self) -> "Location":
+        system, path = self._resolve()
+        system.mkdirs(path)
+        return self
+
+    def direct_uri(self) -> str:
+        """The address of an existing path for clients other than Spark, with mounts resolved."""
+        system, path = self._resolve()
+        return re.sub("^s3[an]:", "s3:", system.resolvePath(path).toUri().toASCIIString())
+
     def read_table(self, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.pattern)
 
@@ -85,18 +94,28 @@ class Location:
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without one."""
+    """The folder that ``spark.checkpoint.dir`` names, or else one inside the session's warehouse."""
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if path is None:
-        if not context.master.startswith("local"):
-            raise ConfigurationError("set spark.checkpoint.dir to a folder that executors share")
-        path = tempfile.mkdtemp(prefix="hopweave-")
+    path = path or _folder_in_warehouse(spark).path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(path)
     return Location(spark, path)
 
 
+def _folder_in_warehouse(spark: SparkSession) -> Location:
+    """A new folder, which is removed when the application ends."""
+    warehouse = Location(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    folder = warehouse / f"_hopweave-{uuid.uuid4().hex}"
+    system, path = folder._resolve()
+    on_one_machine = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+    if system.getUri().getScheme() == "file" and not on_one_machine:
+        raise ConfigurationError("set spark.checkpoint.dir to a folder that executors share")
+    folder.make_folder()
+    system.deleteOnExit(path)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where a lost executor cannot take them."""
     shared_folder(rows.sparkSession)
