@@ -17,14 +17,31 @@ def parse_vector(text: Column) -> Column:
 
 
 def parse_json_object(text: Column, data_type: str) -> Column:
-    """The text as a struct or map, provided that it is exactly one complete JSON object.
+    """The text as ``content``, provided that it is exactly one complete JSON object.
+
+    ``partial`` tells that a field was left null because it has another type. ``data_type`` is a map
+    of variants, or a struct with a variant field ``seal``.
 
     On its own ``from_json`` may keep what stands before a cut, and it overlooks trailing text. So
-    the object is put in an envelope whose last field is reached only after one whole value.
+    the object is put in an array, whose second element must be a seal. That holds the text's hash,
+    which the text itself cannot contain.
     """
-    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(envelope, f"content {data_type}, closed boolean", STRICT_JSON)
-    return F.get(F.filter(F.array(parsed), lambda read: read["closed"]), 0)["content"]
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"pair":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": "misread"}
+    parsed = F.from_json(envelope, f"pair array<{data_type}>, misread string", options)
+
+    def unseal(read: Column) -> Column:
+        is_sealed = F.get(read["pair"], 1)["seal"].try_cast("string") == seal
+        content = F.when(is_sealed, F.get(read["pair"], 0))
+        return F.struct(content.alias("content"), read["misread"].isNotNull().alias("partial"))
+
+    return F.transform(F.array(parsed), unseal)[0]
+
+
+def exactly(variant: Column, data_type: str) -> Column:
+    """A JSON value that is of the given type. A cast alone would take 1.5, "1" and true for 1."""
+    return F.when(F.schema_of_variant(variant) == data_type.upper(), variant.try_cast(data_type))
 
 
 def computed_once(value: Column) -> Column:

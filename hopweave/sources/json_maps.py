@@ -7,30 +7,34 @@ only after the object is taken apart, so that one bad entry does not spoil its f
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.functions.parsing import computed_once, parse_id, parse_json_object, parse_vector
+from hopweave.functions.parsing import (
+    computed_once,
+    exactly,
+    parse_id,
+    parse_json_object,
+    parse_vector,
+)
 from hopweave.functions.vectors import label_problem
 from hopweave.sources.checked import Checked, file_problem
 
 
 def parse_class_maps(files: DataFrame, width: int) -> Checked:
     """``shard_id``, ``id`` and ``labels`` of each entry that lists ``width`` zeros and ones."""
-    labels = computed_once(parse_vector(F.col("value")))
-    entries = _entries(files, "string").withColumn("labels", labels)
+    labels = computed_once(parse_vector(F.to_json("value")))
+    entries = _entries(files).withColumn("labels", labels)
     return _check("class_map", entries, "labels", label_problem(F.col("labels"), width))
 
 
 def parse_id_maps(files: DataFrame) -> Checked:
     """``shard_id``, ``id`` and ``row_idx`` of each entry that names a row by a natural number."""
-    is_integer = F.schema_of_variant("value") == "BIGINT"
-    row_idx = F.when(is_integer, F.col("value").try_cast("bigint"))
-    entries = _entries(files, "variant").withColumn("row_idx", row_idx)
+    entries = _entries(files).withColumn("row_idx", exactly(F.col("value"), "bigint"))
     problem = F.when(F.isnull("row_idx") | (F.col("row_idx") < 0), "index_invalid")
     return _check("id_map", entries, "row_idx", problem)
 
 
-def _entries(files: DataFrame, value_type: str) -> DataFrame:
+def _entries(files: DataFrame) -> DataFrame:
     """One row per entry, and one with a ``problem`` per unreadable file."""
-    entries = computed_once(parse_json_object(F.col("body"), f"map<string, {value_type}>"))
+    entries = computed_once(parse_json_object(F.col("body"), "map<string, variant>")["content"])
     return (
         files.withColumn("entries", entries)
         .withColumn("problem", file_problem(F.col("body"), F.col("entries")))

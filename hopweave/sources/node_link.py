@@ -1,30 +1,35 @@
 """Node-link JSON: ``{"nodes": [{"id", "test", "val"}], "links": [{"source", "target"}]}``.
 
 Every function takes one row per document, with its ``shard_id`` and its text as ``body``. Fields
-are matched by exact name and others are ignored, so links are never mirrored.
+are matched by exact name and others are ignored, so links are never mirrored. Elements are typed
+only after their array is taken apart, so that a bad one does not spoil the others.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.functions.parsing import computed_once, parse_json_object
+from hopweave.functions.parsing import computed_once, exactly, parse_json_object
 from hopweave.sources.checked import Checked, file_problem
 
-ELEMENTS = {
-    "nodes": "struct<id: bigint, test: boolean, val: boolean>",
-    "links": "struct<source: bigint, target: bigint>",
+# Per array, the columns that its elements give: their name, field and type.
+COLUMNS = {
+    "nodes": [("id", "id", "bigint"), ("test", "test", "boolean"), ("val", "val", "boolean")],
+    "links": [("src", "source", "bigint"), ("dst", "target", "bigint")],
 }
 
+# Per array, the reason for which an element is rejected, and the columns that it must have.
+REQUIRED = {"nodes": ("id_missing", ["id"]), "links": ("end_missing", ["src", "dst"])}
+
 
 def describe_documents(files: DataFrame) -> DataFrame:
     """Each document's ``status`` and, if that is ok, its ``node_count`` and ``link_count``."""
 
     def length(array: str) -> Column:
-        size = F.coalesce(F.array_size(f"document.{array}"), F.lit(0))
+        size = F.coalesce(F.array_size(array), F.lit(0))
         return F.when(F.isnull("problem"), size.cast("bigint"))
 
     status = F.coalesce(F.substring_index("problem", "_", -1), F.lit("ok"))
-    return _parse(files, *ELEMENTS).select(
+    return _parse(files, *COLUMNS).select(
         "shard_id",
         status.alias("status"),
         length("nodes").alias("node_count"),
@@ -34,33 +39,47 @@ def describe_documents(files: DataFrame) -> DataFrame:
 
 def parse_nodes(files: DataFrame) -> Checked:
     """``shard_id``, ``id``, ``test`` and ``val`` of each node that has an id, repeats included."""
-    columns = {name: F.col("element")[name] for name in ("id", "test", "val")}
-    return _unnest(files, "nodes", columns, F.when(F.isnull("id"), "id_missing"))
+    return _unnest("graph_nodes", files, "nodes")
 
 
 def parse_links(files: DataFrame) -> Checked:
     """``shard_id``, ``src`` and ``dst`` of each link that has both ends, repeats included."""
-    columns = {"src": F.col("element.source"), "dst": F.col("element.target")}
-    incomplete = F.isnull("src") | F.isnull("dst")
-    return _unnest(files, "links", columns, F.when(incomplete, "end_missing"))
+    return _unnest("graph_links", files, "links")
+
+
+def parse_documents(files: DataFrame) -> Checked:
+    """Nodes and links from one pass. An accepted row has either an ``id``, or a ``src``."""
+    return _unnest("graph", files, *COLUMNS)
 
 
 def _parse(files: DataFrame, *arrays: str) -> DataFrame:
-    fields = ", ".join(f"{array}: array<{ELEMENTS[array]}>" for array in arrays)
-    document = computed_once(parse_json_object(F.col("body"), f"struct<{fields}>"))
-    problem = file_problem(F.col("body"), F.col("document"))
-    parsed = files.withColumn("document", document)
-    return parsed.select("shard_id", "document", problem.alias("problem"))
+    fields = ", ".join(f"{array}: array<variant>" for array in arrays)
+    parsed = parse_json_object(F.col("body"), f"struct<{fields}, seal: variant>")
+    problem = file_problem(F.col("body"), F.col("parsed.content"))
+    return files.withColumn("parsed", computed_once(parsed)).select(
+        "shard_id", "parsed.content.*", "parsed.partial", problem.alias("problem")
+    )
 
 
-def _unnest(files: DataFrame, array: str, columns: dict[str, Column], problem: Column) -> Checked:
-    elements = F.col("document")[array]
+def _unnest(source: str, files: DataFrame, *arrays: str) -> Checked:
+    """One row per element, and one with a ``problem`` per file that could not be read in full."""
+    unread = F.coalesce("problem", F.when(F.col("partial"), "array_invalid"))
+    whole_file = F.when(unread.isNotNull(), F.array(F.lit(None).cast("variant")))
+    parts = F.map_from_arrays(F.lit([*arrays, "file"]), F.array(*arrays, whole_file))
     rows = (
-        _parse(files, array)
-        .where(F.isnotnull("problem") | (F.array_size(elements) > 0))
-        .select("shard_id", "problem", F.explode_outer(elements).alias("element"))
-        .withColumns(columns)
+        _parse(files, *arrays)
+        .select("shard_id", unread.alias("problem"), F.explode(parts).alias("part", "all"))
+        .select("shard_id", "problem", "part", F.explode("all").alias("element"))
     )
-    entry = F.when(F.isnull("problem"), F.coalesce(F.to_json("element"), F.lit("null")))
-    reason = F.coalesce("problem", problem)
-    return Checked.of(f"graph_{array}", rows, ["shard_id", *columns], reason, entry)
+
+    part, columns = F.col("part"), {}
+    reason = F.when(part == "file", F.col("problem"))
+    for array in arrays:
+        for name, field, kind in COLUMNS[array]:
+            value = F.try_variant_get("element", f"$.{field}", "variant")
+            columns[name] = F.when(part == array, exactly(value, kind))
+        problem, required = REQUIRED[array]
+        for name in required:
+            reason = reason.when((part == array) & F.isnull(name), problem)
+    rows = rows.withColumns(columns)
+    return Checked.of(source, rows, ["shard_id", *columns], reason, F.to_json("element"))

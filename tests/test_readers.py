@@ -15,7 +15,7 @@ from hopweave.sources.delivered_graph import pool_entries, read_feature_folder
 from hopweave.sources.feature_text import parse_feature_lines, write_feature_lines
 from hopweave.sources.json_maps import parse_class_maps, parse_id_maps
 from hopweave.sources.matrices import check_matrices, decode_matrices
-from hopweave.sources.node_link import describe_documents, parse_links, parse_nodes
+from hopweave.sources.node_link import describe_documents, parse_documents, parse_links, parse_nodes
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import LARGEST_ID, npy
 
@@ -32,6 +32,7 @@ def test_only_one_complete_object_is_a_readable_document(shards):
     whole = '{"nodes": [{"id": 1}, null], "links": null}'
     invalid = [whole[:length] for length in range(len(whole))]
     invalid += [f"{whole} x", f"{whole}}}", whole * 2, f"[{whole}]", "null", "{'nodes': []}"]
+    invalid += [whole + tail for tail in (',"x":2', ",{}", ',{"seal":"1"}]}', '],"x":[2', "]}")]
     described = rows_of(describe_documents(shards("body string", f"\n{whole} ", None, *invalid)))
     assert described[:2] == [(0, "ok", 2, 0), (1, "missing", None, None)]
     assert {row[1:] for row in described[2:]} == {("invalid", None, None)}
@@ -44,7 +45,7 @@ def test_nodes_are_read_by_exact_field_name(shards):
     assert rows_of(parsed.accepted) == [(0, 2, None, None), (0, LARGEST_ID, None, True)]
     assert rows_of(parsed.rejected, "shard_id", "entry", "reason") == [
         (0, "null", "id_missing"),
-        (0, "{}", "id_missing"),
+        (0, '{"ID":3}', "id_missing"),
         (1, None, "file_missing"),
         (2, None, "file_invalid"),
     ]
@@ -57,8 +58,41 @@ def test_links_are_neither_mirrored_nor_merged(shards):
     assert rows_of(parsed.rejected) == [("graph_links", 0, '{"source":3}', "end_missing")]
 
 
+def test_a_bad_element_does_not_spoil_its_array(shards):
+    nodes = [{"id": 1}, 7, {"id": 3, "val": 1}, '{"id":4}', {"id": "5"}, {"id": 6.5}]
+    links = [{"source": 1, "target": 3}, [1, 3], {"source": 3, "target": 1}]
+    files = shards("body string", json.dumps({"nodes": nodes, "links": links}))
+    assert rows_of(describe_documents(files)) == [(0, "ok", 6, 3)]
+    assert rows_of(parse_nodes(files).accepted) == [(0, 1, None, None), (0, 3, None, None)]
+    assert rows_of(parse_links(files).accepted) == [(0, 1, 3), (0, 3, 1)]
+    rejected = rows_of(parse_documents(files).rejected, "entry", "reason")
+    assert [(json.loads(entry), reason) for entry, reason in rejected] == [
+        ('{"id":4}', "id_missing"),
+        (7, "id_missing"),
+        ([1, 3], "end_missing"),
+        ({"id": "5"}, "id_missing"),
+        ({"id": 6.5}, "id_missing"),
+    ]
+
+
+def test_something_else_in_place_of_an_array_is_reported(shards):
+    document = {"nodes": {"1": {"id": 1}}, "links": [{"source": 1, "target": 3}]}
+    parsed = parse_documents(shards("body string", json.dumps(document)))
+    assert rows_of(parsed.accepted, "id", "src", "dst") == [(None, 1, 3)]
+    assert rows_of(parsed.rejected) == [("graph", 0, None, "array_invalid")]
+
+
+def test_text_after_a_map_makes_its_file_unreadable(shards):
+    for parsed in (
+        parse_id_maps(shards("body string", '{"1":1},"x":2')),
+        parse_class_maps(shards("body string", '{"1":[1]},"x":2'), width=1),
+    ):
+        assert rows_of(parsed.rows, "id", "reason") == [(None, "file_invalid")]
+
+
 def test_a_bad_class_map_entry_does_not_spoil_its_file(shards):
     reasons = {
+        "0": ("[1,0]", "labels_missing"),
         "1": ({"a": [1]}, "labels_missing"),
         "2": ([True, False], "labels_missing"),
         "3": (["1", "0"], "labels_missing"),
