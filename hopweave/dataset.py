@@ -17,10 +17,15 @@ from hopweave.operators.vertices import (
     valid_labels,
 )
 from hopweave.sources.delivery import Delivery
+from hopweave.sources.graph_store import COLLECTION_TABLES
+from hopweave.sources.hubs import read_hubs
 from hopweave.sources.models import load_model, read_weights
 from hopweave.sources.tables import has_table, read_table, read_widths, stream_table
 from hopweave.storage import Location
 
+# The models of the weight table that training starts from, unless another is named.
+STARTING_MODELS = {Layout.TWO_BIAS: "start", Layout.ONE_BIAS: "collection_start"}
+
 log = logging.getLogger(__name__)
 
 
@@ -58,7 +63,7 @@ class Dataset:
 
     def graph_of(self, vertices: DataFrame, keys: tuple[str, ...] = ()) -> Graph:
         """The large graph's links between the given vertices."""
-        return Graph(vertices, self.links(), self.widths, keys)
+        return Graph(vertices, self.links(), self.widths, keys, known_hubs=read_hubs(self.folder))
 
     def graph(self, split: str) -> Graph:
         """The graph of one split: ``train``, ``val``, ``test``, or a SQL condition on the nodes."""
@@ -73,10 +78,17 @@ class Dataset:
 
         ``split`` matters only if the folder holds a collection for each split.
         """
-        nodes, edges = (
+        return self.collection_of(*self.collection_tables(split))
+
+    def collection_tables(self, split: str = "train") -> list[DataFrame]:
+        """The nodes and the edges of the collection, as delivered."""
+        return [
             rows.where(F.col("split") == split).drop("split") if "split" in rows.columns else rows
-            for rows in map(self.table, ["collection_nodes", "collection_edges"])
-        )
+            for rows in map(self.table, COLLECTION_TABLES)
+        ]
+
+    def collection_of(self, nodes: DataFrame, edges: DataFrame) -> Graph:
+        """The graphs that some rows of the collection's tables make up."""
         vertices = valid_labels(valid_features(nodes, self.widths), self.widths)
         return Graph(vertices, edges, self.widths, keys=("graph_id",), multigraph=True)
 
@@ -89,9 +101,14 @@ class Dataset:
         weights = read_weights(self.table("model_weights"), name, layout.shape(self.widths))
         return Model(weights, layout)
 
-    def starting_model(self, name: str, layout: Layout = Layout.TWO_BIAS) -> Model:
-        """The named model; seeded random weights if there is no name or no table to look it up."""
-        if "/" in name or (name and has_table(self.folder, "model_weights")):
+    def starting_model(self, name: str | None, layout: Layout = Layout.TWO_BIAS) -> Model:
+        """The named model, which must exist. An empty name asks for seeded random weights.
+
+        Without a name it is one of ``STARTING_MODELS``, or random if there is no weight table.
+        """
+        if name is None and has_table(self.folder, "model_weights"):
+            name = STARTING_MODELS[layout]
+        if name:
             return self.model(name, layout)
         log.info("starting from seeded random weights")
         return initial_model(self.spark, self.widths, layout)

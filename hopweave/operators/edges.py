@@ -42,11 +42,6 @@ def merge_parallel(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return complete_links(links).groupBy(*keys, *ENDS).agg(F.count("*").alias("link_count"))
 
 
-def symmetrize(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Exactly one edge each way between linked nodes. Only one row per pair is shuffled."""
-    return both_ways(low_to_high(links.select(*keys, *ENDS)).distinct())
-
-
 def count_directions(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per linked pair, ``src <= dst``, counting the links ``forward`` and ``backward``."""
     pairs = low_to_high(links.withColumn("_turned", F.col("src") > F.col("dst")))

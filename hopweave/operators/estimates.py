@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hopweave.functions.hashing import fast_uniform
@@ -13,7 +13,7 @@ from hopweave.operators.edges import ENDS
 from hopweave.operators.graph import Graph, describe_ends
 from hopweave.operators.neighbors import gather, inputs_for, sum_to_mean
 from hopweave.operators.scoring import vertex_metrics
-from hopweave.operators.skew import never_broadcast
+from hopweave.operators.skew import first_per_group, never_broadcast
 from hopweave.session import small_table
 from hopweave.storage import materialize
 
@@ -46,7 +46,7 @@ def edge_counts(graph: Graph) -> DataFrame:
 def degree_quantiles(graph: Graph, per_milles: Sequence[int]) -> DataFrame:
     """The estimated ``in_degree`` at each ``per_mille`` of the vertices, and the ``node_count``."""
     ids = graph.vertices.select(graph.vertex_key)
-    arriving = graph.attach(graph.candidate_edges(), "src", ids)
+    arriving = graph.from_sources(ids)
     counted = arriving.groupBy(*graph.keys, F.col("dst").alias("id")).count()
     degrees = ids.join(counted, graph.vertex_key, "left").fillna(0, "count")
     shares = [per_mille / 1000 for per_mille in per_milles]
@@ -80,11 +80,10 @@ def sampled_neighbor_mean(graph: Graph, sample_size: int, seed: int) -> DataFram
     neighbors' vectors are moved.
     """
     key, ids = graph.vertex_key, graph.vertices.select(graph.vertex_key)
-    arriving = graph.attach(graph.candidate_edges(), "src", ids).withColumnRenamed("dst", "id")
-    arriving = materialize(arriving)
+    arriving = materialize(graph.from_sources(ids).withColumnRenamed("dst", "id"))
     degrees = arriving.groupBy(key).agg(F.count("*").alias("degree"))
-    lots = Window.partitionBy(*key).orderBy(F.xxhash64(F.lit(seed), "src", "id"), "src")
-    drawn = arriving.withColumn("lot", F.row_number().over(lots)).where(F.col("lot") <= sample_size)
+    by_lot = F.xxhash64(F.lit(seed), "src", "id"), "src"
+    drawn = first_per_group(arriving, key, by_lot, sample_size)
     lists = drawn.groupBy(key).agg(F.sort_array(F.collect_list("src")).alias("sample_ids"))
     samples = materialize(ids.join(degrees, key, "left").join(lists, key, "left"))
 

@@ -11,6 +11,9 @@ from hopweave.operators.edges import ENDS, both_ways, complete_links, low_to_hig
 from hopweave.operators.skew import HotKeys, find_hot_keys, lookup_join, narrow_to, never_broadcast
 from hopweave.storage import materialize
 
+# What can crowd a task: the links of one source, those of one target, and the copies of one link.
+HOT_KEYS = {"src": ("src",), "dst": ("dst",), "link": ENDS}
+
 
 @dataclass(frozen=True, eq=False)
 class Graph:
@@ -24,7 +27,9 @@ class Graph:
         keys: The vertex columns that tell the graphs apart, such as ``split`` or ``graph_id``.
             Links that lack such a column belong to every graph that holds both their ends.
         multigraph: Whether a link that is reported several times makes several edges.
-        distinct_links: Whether the links are known to have no repeats, which saves a shuffle.
+        distinct_links: Whether the links are known to have no repeats, which saves merging them.
+        stored_vertices: Whether the vertices are cheap to read again, and need no checkpoint.
+        known_hubs: The hot values of the links by the names of ``HOT_KEYS``, once they are known.
     """
 
     vertices: DataFrame
@@ -33,17 +38,18 @@ class Graph:
     keys: tuple[str, ...] = ()
     multigraph: bool = False
     distinct_links: bool = False
-    _hubs: dict[str, HotKeys] = field(default_factory=dict, repr=False)
+    stored_vertices: bool = False
+    known_hubs: dict[str, HotKeys] = field(default_factory=dict, repr=False)
 
     @property
     def vertex_key(self) -> list[str]:
         return [*self.keys, "id"]
 
     def with_vertices(self, vertices: DataFrame) -> "Graph":
-        return replace(self, vertices=vertices)
+        return replace(self, vertices=vertices, stored_vertices=False)
 
     def with_links(self, links: DataFrame) -> "Graph":
-        return replace(self, links=links, distinct_links=False, _hubs={})
+        return replace(self, links=links, distinct_links=False, known_hubs={})
 
     def only(self, condition: Column) -> "Graph":
         """The graphs whose keys, which the links must have too, meet the condition."""
@@ -57,7 +63,9 @@ class Graph:
 
     def stored(self) -> "Graph":
         """The graph with its vertices computed once, for operators that read them repeatedly."""
-        return self.with_vertices(materialize(self.vertices))
+        if self.stored_vertices:
+            return self
+        return replace(self, vertices=materialize(self.vertices), stored_vertices=True)
 
     def outline(self, *columns: str) -> "Graph":
         """As ``stored``, keeping only the identity of the vertices and the given columns."""
@@ -72,30 +80,40 @@ class Graph:
         links = narrow_to(self._bare_links(), targets.select(F.col("id").alias("dst")))
         links = materialize(self.attach(links, "dst", targets.select(self.vertex_key)))
         sources = narrow_to(self.vertices, links.select(F.col("src").alias("id")))
-        return replace(self, vertices=sources, links=links)
+        return replace(self.with_vertices(sources), links=links)
+
+    def from_sources(self, lookup: DataFrame) -> DataFrame:
+        """The links joined to a table of vertices at ``src``, without repeats where those merge.
 
-    def candidate_edges(self) -> DataFrame:
-        """The links, without repeats where those merge. Their ends are not yet checked."""
+        Repeats are merged in the partitioning of the join, so the links are shuffled once. Only the
+        copies of a link that would crowd a task are merged before. Targets are not yet checked.
+        """
         links = self._bare_links()
-        return links if self.multigraph or self.distinct_links else links.distinct()
+        if self.multigraph or self.distinct_links:
+            return self.attach(links, "src", lookup)
+        if self.hubs("link").hashes_by_slices:
+            is_hot = self.hubs("link").slices() > 1
+            links = links.where(~is_hot).union(links.where(is_hot).distinct())
+        on, sources = [*self._keys_of(links), "src"], lookup.withColumnRenamed("id", "src")
+        return lookup_join(links, sources, on, hot=self.hubs("src"), distinct=True)
 
     def edges(self) -> DataFrame:
         """The induced edges, as ``keys``, ``src`` and ``dst``. No edge leaves its graph."""
         ids = self.vertices.select(self.vertex_key)
-        from_vertices = self.attach(self.candidate_edges(), "src", ids)
-        return self.attach(from_vertices, "dst", ids, "left_semi").select(*self.keys, *ENDS)
+        induced = self.attach(self.from_sources(ids), "dst", ids, "left_semi")
+        return induced.select(*self.keys, *ENDS)
 
     def attach(self, rows: DataFrame, end: str, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table of vertices to one ``end`` of some of the links, spreading out the hubs."""
         on = [*self._keys_of(rows), end]
         return lookup_join(rows, lookup.withColumnRenamed("id", end), on, how, self.hubs(end))
 
-    def hubs(self, end: str) -> HotKeys:
-        """The hubs at one end of the links. Graphs derived from the same links share one search."""
-        if not self._hubs:
-            ends = ([*self._keys_of(self.links), name] for name in ENDS)
-            self._hubs.update(zip(ENDS, find_hot_keys(self.links, *ends), strict=True))
-        return self._hubs[end]
+    def hubs(self, name: str) -> HotKeys:
+        """The hot values of one of ``HOT_KEYS``. Graphs with the same links share one search."""
+        if not self.known_hubs:
+            keys = ([*self._keys_of(self.links), *columns] for columns in HOT_KEYS.values())
+            self.known_hubs.update(zip(HOT_KEYS, find_hot_keys(self.links, *keys), strict=True))
+        return self.known_hubs[name]
 
     def _bare_links(self) -> DataFrame:
         return complete_links(self.links).select(*self._keys_of(self.links), *ENDS)
@@ -123,21 +141,24 @@ def describe_ends(
     graph: Graph, rows: DataFrame, columns: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Add ``src_<column>`` and ``dst_<column>`` of the vertices to rows derived from the links."""
-    carries_vectors = any(
-        kind.startswith("array") for _, kind in graph.vertices.select(*columns).dtypes
-    )
     for end in ENDS:
-        renamed = (F.col(name).alias(f"{end}_{name}") for name in columns)
-        lookup = graph.vertices.select(*graph.vertex_key, *renamed)
-        rows = graph.attach(rows, end, never_broadcast(lookup) if carries_vectors else lookup, how)
+        rows = graph.attach(rows, end, _as_end(graph, end, columns), how)
     return rows
 
 
 def triplets(graph: Graph, columns: Sequence[str] = ("features",)) -> DataFrame:
     """Each edge with the given vertex columns of both its ends."""
-    described = (f"{end}_{name}" for end in ENDS for name in columns)
-    edges = describe_ends(graph, graph.candidate_edges(), columns)
-    return edges.select(*graph.keys, *ENDS, *described)
+    sources, targets = (_as_end(graph, end, columns) for end in ENDS)
+    edges = graph.attach(graph.from_sources(sources), "dst", targets)
+    return edges.select(*graph.keys, *ENDS, *(f"{end}_{name}" for end in ENDS for name in columns))
+
+
+def _as_end(graph: Graph, end: str, columns: Sequence[str]) -> DataFrame:
+    """The vertices with the given columns, named as they are at one end of an edge."""
+    renamed = (F.col(name).alias(f"{end}_{name}") for name in columns)
+    lookup = graph.vertices.select(*graph.vertex_key, *renamed)
+    carries_vectors = any(kind.startswith("array") for _, kind in lookup.dtypes)
+    return never_broadcast(lookup) if carries_vectors else lookup
 
 
 def with_degrees(vertices: DataFrame, edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

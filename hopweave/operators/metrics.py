@@ -4,11 +4,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.arrow import in_blocks, to_matrix
 from hopweave.functions.cells import Cells
+from hopweave.operators.skew import first_per_group
 from hopweave.storage import materialize
 
 # Losses that agree to this many decimals rank as ties, so summation order cannot reorder them.
@@ -47,14 +48,9 @@ def with_overall_means(groups: DataFrame) -> DataFrame:
 
 
 def worst_vertices(vertex_metrics: DataFrame, by: Sequence[str], count: int) -> DataFrame:
-    """The ``count`` vertices with the highest loss in each group, numbered by ``place``.
-
-    Spark applies a limit of up to 1000 within every task before the shuffle, so that no task sees
-    a whole group.
-    """
-    worst_first = Window.partitionBy(*by).orderBy(F.round("loss", RANKING_DECIMALS).desc(), "id")
-    ranked = vertex_metrics.withColumn("place", F.row_number().over(worst_first))
-    return ranked.where(F.col("place") <= count)
+    """The ``count`` vertices with the highest loss in each group, numbered by ``place``."""
+    worst_first = F.round("loss", RANKING_DECIMALS).desc(), "id"
+    return first_per_group(vertex_metrics, by, worst_first, count)
 
 
 def label_confusion(inputs: DataFrame, weights: np.ndarray) -> DataFrame:

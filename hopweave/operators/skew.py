@@ -79,26 +79,32 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     hot: HotKeys | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` table that has only a few rows per key.
 
     The rows of a hot key are dealt over several slices, and its lookup rows are copied to each.
     ``how`` is an inner join or any kind of left join. Pass ``hot`` when the hot keys are known, or
-    are cheaper to find from a table that ``rows`` derives from.
+    are cheaper to find from a table that ``rows`` derives from. With ``distinct``, equal rows are
+    merged after the join's own shuffle; no single row may then have a crowd of copies.
     """
     if hot is None:
         (hot,) = find_hot_keys(rows, on)
     if not hot.hashes_by_slices:
+        rows = rows.repartition(*on).distinct() if distinct else rows
         return rows.join(lookup, list(on), how)
 
     slices = hot.slices()
     # The partition id spreads even identical rows, and a retried task arrives at the same salt.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), slices)
+    origin = [] if distinct else [F.spark_partition_id()]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, *origin), slices))
+    if distinct:
+        salted = salted.repartition(*on, "_salt").distinct()
     same_types = {name: F.col(name).try_cast(rows.schema[name].dataType) for name in hot.columns}
     copies = lookup.withColumns(same_types).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
     )
-    return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def use_all_cores(files: DataFrame) -> DataFrame:
@@ -156,6 +162,27 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: str, crowded: b
     return ranked.select(*rows.columns, (F.col("_before") + F.col("position")).alias("position"))
 
 
+def first_per_group(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered by ``place``. The last of ``order`` is unique.
+
+    Spark applies a small limit within every task before the shuffle. For a larger one, groups are
+    dealt into slices, ever fewer, each of which passes on only its own first rows.
+    """
+
+    def first_of(rows: DataFrame, *more: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups, *more).orderBy(*order))
+        return rows.withColumn("place", place).where(F.col("place") <= count)
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        slices = shuffle_partitions(rows.sparkSession)
+        while slices > 1:
+            rows = first_of(rows, F.pmod(F.xxhash64(order[-1]), F.lit(slices)))
+            slices //= SLICES_PER_PARTITION
+    return first_of(rows)
+
+
 def has_crowded_group(rows: DataFrame, groups: Sequence[str]) -> bool:
     """Whether any group has more rows than one task should rank."""
     return not rows.groupBy(*groups).count().where(F.col("count") > MAX_WINDOW_ROWS).isEmpty()

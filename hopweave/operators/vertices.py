@@ -38,7 +38,7 @@ def split_graph(whole: Graph, split: str) -> Graph:
 
     A split is ``train``, ``val``, ``test``, or else a SQL condition on the nodes.
     """
-    return whole.with_vertices(whole.vertices.where(SPLITS.get(split, split)).drop(*FLAGS))
+    return replace(whole, vertices=whole.vertices.where(SPLITS.get(split, split)).drop(*FLAGS))
 
 
 def split_graphs(whole: Graph, *splits: str) -> Graph:

@@ -28,7 +28,8 @@ def test_edge_operators_follow_set_algebra(spark, links, others):
     counts = Counter(link for link in links if None not in link)
     forward, backward = set(counts), {(dst, src) for src, dst in counts}
     assert rows_of(edges.merge_parallel(table)) == sorted((*edge, n) for edge, n in counts.items())
-    assert rows_of(edges.symmetrize(edges.symmetrize(table))) == sorted(forward | backward)
+    symmetric = edges.both_ways(edges.low_to_high(edges.both_ways(table)).distinct())
+    assert rows_of(symmetric) == sorted(forward | backward)
     assert rows_of(edges.reciprocal(table)) == sorted(forward & backward)
     shared = edges.intersect(edges.reverse(table), small_table(spark, others, EDGES)["dst", "src"])
     assert rows_of(shared) == sorted(backward & set(others))

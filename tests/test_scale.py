@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hopweave.operators import skew
 from hopweave.operators.batching import Batching, assign_batches, count_batches
+from hopweave.operators.graph import Graph
 from hopweave.plans import evaluation, graphs, neighborhoods, profiles, scores
 from hopweave.session import small_table
 from tests.support.brute_force import batches_of
@@ -107,3 +108,25 @@ def test_the_split_condition_reaches_the_scan(spark, sample_dir, plan_of):
 
 def test_the_worst_vertices_are_limited_before_the_shuffle(spark, sample_dir, plan_of):
     assert "100, Partial" in plan_of(evaluation.worst_scored_vertices(spark, sample_dir))
+
+
+def test_a_long_ranking_is_limited_in_slices(spark, setting, plan_of):
+    setting("spark.sql.shuffle.partitions", 40)
+    rows = spark.range(60_000).selectExpr("id", "id % 20 = 0 AS rare")
+    first = skew.first_per_group(rows, ["rare"], [F.desc("id"), "id"], 1200)
+    assert len(re.findall(r"^\(\d+\) Window$", plan_of(first), re.MULTILINE)) == 3
+    for rare in False, True:
+        ids = [id for id in reversed(range(60_000)) if (id % 20 == 0) == rare][:1200]
+        assert rows_of(first.where(first.rare == rare), "place", "id") == list(enumerate(ids, 1))
+
+
+def test_scoring_a_split_shuffles_the_links_once(spark, sample_dir, plan_of):
+    plan = plan_of(scores.linear_scores(spark, sample_dir, split="test"))
+    assert len(re.findall(r"Exchange\nInput \[\d+\]: \[src#\d+L, dst#", plan)) == 1
+
+
+def test_copies_of_one_link_are_merged_before_the_shuffle(spark, shuffled_joins, skewed, plan_of):
+    links = skewed.selectExpr("key AS src", "payload % 100 AS dst")
+    edges = Graph(spark.range(5000), links).edges()
+    assert "Union" in plan_of(edges)
+    assert rows_of(edges) == rows_of(links.dropna().distinct())
