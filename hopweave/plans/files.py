@@ -17,6 +17,7 @@ from hopweave.sources.delivered_graph import (
 from hopweave.sources.feature_lookup import audit_lookup
 from hopweave.sources.feature_text import parse_feature_lines, write_feature_lines
 from hopweave.sources.graph_store import GraphStore
+from hopweave.sources.hubs import write_hubs
 from hopweave.sources.json_maps import parse_class_maps, parse_id_maps
 from hopweave.sources.node_link import describe_documents, parse_links, parse_nodes
 from hopweave.sources.tables import table_location, write_widths
@@ -126,8 +127,8 @@ def prepare_split_graphs(
 def import_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn delivered files, matrices included, into a data folder for all the large-graph jobs.
 
-    Writes the node, link, feature and label tables, beside the converted text and the quarantines.
-    Returns each imported node with its flags and whether it has features and labels.
+    Writes the node, link, feature and label tables and a list of the hubs, beside the converted text
+    and the quarantines. Returns each node with its flags and whether it has features and labels.
     """
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir)
     graph = _convert_and_pool(data, output)
@@ -137,10 +138,11 @@ def import_delivery(spark: SparkSession, data_dir: str, output_dir: str | None =
         "node_features": graph.vertices.select("id", "features").dropna(),
         "node_labels": labels_as_doubles(graph.vertices.select("id", "labels").dropna()),
     }
-    nodes, _, features, labels = (
+    nodes, links, features, labels = (
         table_location(output, name).write_table(rows) for name, rows in tables.items()
     )
     write_widths(output, data.widths)
+    write_hubs(output, Graph(nodes, links))
     for flag, vectors in ("has_features", features), ("has_labels", labels):
         present = vectors.select("id", F.lit(True).alias(flag))
         nodes = nodes.join(present, "id", "left").fillna(False, flag)
@@ -153,14 +155,16 @@ def summarize_quarantine(
     """Count what conversion and loading reject in a delivery, by kind of file and reason.
 
     This is a dry run for deciding whether a delivery is fit to train on. It leaves the rejected
-    entries themselves in ``conversion_quarantine`` and ``quarantine``.
+    entries themselves in ``conversion_quarantine`` and ``quarantine``. A conflict belongs to an id
+    rather than to a shard, so it has no ``shard_count``.
     """
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir)
     _convert_and_pool(data, output)
     quarantines = (output / name for name in ("conversion_quarantine", "quarantine"))
     rejected = spark.read.parquet(*(quarantine.pattern for quarantine in quarantines))
     return rejected.groupBy("source", "reason").agg(
-        F.count("*").alias("rejected_count"), F.count_distinct("shard_id").alias("shard_count")
+        F.count("*").alias("rejected_count"),
+        F.nullifzero(F.count_distinct("shard_id")).alias("shard_count"),
     )
 
 

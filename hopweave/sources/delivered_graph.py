@@ -1,5 +1,7 @@
 """From a delivery of raw files to checked feature text, and to one pooled graph."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,11 @@ from hopweave.model import Widths
 from hopweave.operators.graph import Graph
 from hopweave.operators.vertices import FLAGS, labels_as_bytes
 from hopweave.sources.checked import Checked, store_together, write_quarantine
-from hopweave.sources.delivery import Delivery
+from hopweave.sources.delivery import Delivery, loose_feature_lines
 from hopweave.sources.feature_lookup import look_up_features
 from hopweave.sources.feature_text import parse_feature_lines, write_feature_lines
 from hopweave.sources.json_maps import parse_class_maps, parse_id_maps
-from hopweave.sources.node_link import parse_links, parse_nodes
+from hopweave.sources.node_link import parse_documents
 from hopweave.storage import Location
 
 
@@ -20,7 +22,7 @@ def load_delivery(
 ) -> Graph:
     """As ``pool_delivery``, keeping as vertices the nodes that have both features and labels."""
     graph = pool_delivery(delivery, widths, quarantine, converted)
-    return graph.with_vertices(graph.vertices.where("features IS NOT NULL AND labels IS NOT NULL"))
+    return replace(graph, vertices=graph.vertices.dropna(subset=["features", "labels"]))
 
 
 def pool_delivery(
@@ -33,17 +35,17 @@ def pool_delivery(
     """
     documents, lines = delivery.documents(), delivery.feature_lines()
     if converted is not None:
-        lines = lines.unionByName(Delivery(converted).feature_lines())
-    nodes, links, features, labels = store_together(
-        parse_nodes(documents),
-        parse_links(documents),
+        lines = lines.unionByName(loose_feature_lines(converted))
+    elements, features, labels = store_together(
+        parse_documents(documents),
         parse_feature_lines(lines, widths.features),
         parse_class_maps(delivery.class_maps(), widths.labels),
     )
-    pooled = pool_entries(nodes.accepted, features.accepted, labels.accepted).stored()
-    write_quarantine(quarantine, nodes, links, features, labels, pooled)
+    nodes, links = (elements.accepted.where(F.isnotnull(column)) for column in ("id", "src"))
+    pooled = pool_entries(nodes, features.accepted, labels.accepted).stored()
+    write_quarantine(quarantine, elements, features, labels, pooled)
     listed = pooled.accepted.where("listed").drop("listed")
-    return Graph(listed, links.accepted.drop("shard_id"), widths)
+    return Graph(listed, links.select("src", "dst"), widths, stored_vertices=True)
 
 
 def pool_entries(nodes: DataFrame, features: DataFrame, labels: DataFrame) -> Checked:
@@ -51,7 +53,8 @@ def pool_entries(nodes: DataFrame, features: DataFrame, labels: DataFrame) -> Ch
 
     Equal repeats count once, and an id whose entries of one kind differ is rejected. They are all
     equal exactly if the least equals the greatest, which partial aggregation finds out however
-    often an id is repeated.
+    often an id is repeated. Vectors are compared by a hash, to which -0.0 is 0.0, so that only one
+    copy of each is carried.
     """
     kinds = ["flags", "features", "labels"]
     entries = (
@@ -59,7 +62,11 @@ def pool_entries(nodes: DataFrame, features: DataFrame, labels: DataFrame) -> Ch
         .unionByName(features.select("id", "features"), allowMissingColumns=True)
         .unionByName(labels_as_bytes(labels.select("id", "labels")), allowMissingColumns=True)
     )
-    conflicts = (F.when(F.min(kind) != F.max(kind), f"{kind}_conflict") for kind in kinds)
+    digests = [F.col("flags"), *(F.when(F.isnotnull(kind), F.xxhash64(kind)) for kind in kinds[1:])]
+    conflicts = (
+        F.when(F.min(digest) != F.max(digest), f"{kind}_conflict")
+        for kind, digest in zip(kinds, digests, strict=True)
+    )
     by_id = entries.groupBy("id").agg(
         *(F.min(kind).alias(kind) for kind in kinds), F.coalesce(*conflicts).alias("conflict")
     )
@@ -80,5 +87,5 @@ def convert_matrices(
 
 def read_feature_folder(text: Location, widths: Widths) -> DataFrame:
     """``id`` and ``features`` of the good lines in a folder of feature text."""
-    lines = parse_feature_lines(Delivery(text).feature_lines(), widths.features)
+    lines = parse_feature_lines(loose_feature_lines(text), widths.features)
     return lines.accepted.drop("shard_id")

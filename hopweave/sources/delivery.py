@@ -6,16 +6,17 @@ A name made of digits is the shard's id; any other name is hashed to one.
 """
 
 from dataclasses import dataclass
-from urllib.parse import unquote
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.errors import MissingInputError
 from hopweave.functions.parsing import parse_id
 from hopweave.operators.skew import use_all_cores
-from hopweave.session import small_table
 from hopweave.sources.checked import Checked
-from hopweave.sources.matrices import check_matrices, decode_large_matrices, decode_matrices
+from hopweave.sources.direct import DirectFolder
+from hopweave.sources.matrices import check_matrices, decode_matrices, decode_matrix_files
 from hopweave.sources.tables import file_stream, has_table, read_table, stream_table
 from hopweave.storage import Location
 
@@ -24,15 +25,20 @@ CLASS_MAPS = "*-class_map.json"
 ID_MAPS = "*-id_map.json"
 MATRICES = "*.npy"
 FEATURE_TEXT = "*.txt"
+ANY_FILE = f"{{{DOCUMENTS},{CLASS_MAPS},{ID_MAPS},{MATRICES},{FEATURE_TEXT}}}"
+
+TABLES = ("graph_files", "class_map_files", "matrix_files", "feature_lines")
 
 
 @dataclass(frozen=True)
 class Delivery:
     """Reads each kind of file from its table if the folder has one, and else from loose files.
 
+    Any kind may be absent, but a folder that has none at all is refused.
+
     Attributes:
         folder: The folder that holds the tables or files.
-        matrix_range_bytes: A loose matrix file larger than this is split among several tasks.
+        matrix_range_bytes: The most of a loose matrix file that is read as one range.
     """
 
     folder: Location
@@ -56,34 +62,40 @@ class Delivery:
 
     def id_maps(self) -> DataFrame:
         """``shard_id`` and ``body`` of the id maps; the body is null if a matrix lacks its map."""
-        if has_table(self.folder, "matrix_files"):
+        if self._is_packed("matrix_files"):
             files = read_table(self.folder, "matrix_files")
             return use_all_cores(files.select("shard_id", F.col("id_map").alias("body")))
-        return _including(self._loose_texts(ID_MAPS), self._shards(MATRICES))
+        return _including(self._loose_texts(ID_MAPS), self._listing(MATRICES))
 
     def matrices(self) -> Checked:
         """The rows of the feature matrices."""
-        if has_table(self.folder, "matrix_files"):
+        if self._is_packed("matrix_files"):
             files = read_table(self.folder, "matrix_files").select("shard_id", "matrix")
             return check_matrices(decode_matrices(use_all_cores(files)))
-        files = self._loose(MATRICES).select(_shard_of_file(), "path", "length", "content")
-        is_large = F.col("length") > self.matrix_range_bytes
-        expected = self._shards(ID_MAPS).unionByName(self._shards(MATRICES))
-        absent = expected.subtract(files.select("shard_id"))
-        whole = files.where(~is_large).select("shard_id", F.col("content").alias("matrix"))
-        decoded = decode_matrices(whole.unionByName(absent, allowMissingColumns=True))
-        ranges = decode_large_matrices(files.where(is_large), self.matrix_range_bytes)
-        return check_matrices(decoded.unionByName(ranges))
+        name = _file_name(F.col("_metadata.file_name"))
+        lengths = self._loose(MATRICES).select(name.alias("name"), "length")
+        files = self._listing(MATRICES).join(lengths, "name", "left").fillna(0, "length")
+        files, folder = _including(files, self._listing(ID_MAPS)), DirectFolder.of(self.folder)
+        return check_matrices(decode_matrix_files(files, folder, self.matrix_range_bytes))
 
     def feature_lines(self) -> DataFrame:
         """``shard_id`` and ``line`` of the feature text."""
-        if has_table(self.folder, "feature_lines"):
+        if self._is_packed("feature_lines"):
             return use_all_cores(read_table(self.folder, "feature_lines"))
-        lines = self.folder.spark.read.text(self.folder.pattern, pathGlobFilter=FEATURE_TEXT)
-        return lines.select(_shard_of_file(), F.col("value").alias("line"))
+        return loose_feature_lines(self.folder)
+
+    def _is_packed(self, table: str) -> bool:
+        if not self._holds_anything:
+            raise MissingInputError(f"there are no delivered files in {self.folder.path}")
+        return has_table(self.folder, table)
+
+    @cached_property
+    def _holds_anything(self) -> bool:
+        has_tables = any(has_table(self.folder, table) for table in TABLES)
+        return has_tables or not self._listing(ANY_FILE).isEmpty()
 
     def _texts(self, table: str, pattern: str) -> DataFrame:
-        if has_table(self.folder, table):
+        if self._is_packed(table):
             return use_all_cores(read_table(self.folder, table))
         return self._loose_texts(pattern)
 
@@ -91,16 +103,30 @@ class Delivery:
         body = F.col("content").cast("string").alias("body")
         texts = self._loose(pattern).select(_shard_of_file(), body)
         # A scan skips files of zero bytes, which should be reported all the same.
-        return _including(texts, self._shards(pattern)).fillna("", "body")
+        return _including(texts, self._listing(pattern)).fillna("", "body")
 
     def _loose(self, pattern: str) -> DataFrame:
         reader = self.folder.spark.read.format("binaryFile").option("pathGlobFilter", pattern)
         return reader.load(self.folder.pattern)
 
-    def _shards(self, pattern: str) -> DataFrame:
-        """The shards that have such a file, going by the folder's listing."""
-        names = ([unquote(uri.rpartition("/")[2])] for uri in self._loose(pattern).inputFiles())
-        return small_table(self.folder.spark, names, "name string").select(shard_of(F.col("name")))
+    def _listing(self, pattern: str) -> DataFrame:
+        """``shard_id`` and ``name`` of the files, the empty ones included.
+
+        The names go from Spark's own index of the folder to the executors, without leaving the JVM.
+        """
+        spark, listed = self.folder.spark, self._loose(pattern)._jdf.inputFiles()
+        listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listed)
+        strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+        dealt = spark._jsc.sc().parallelize(listed, spark._jsc.defaultParallelism(), strings.clsTag())
+        uris = spark._jsparkSession.createDataset(dealt, strings)
+        name = _file_name(F.substring_index("value", "/", -1))
+        return DataFrame(uris.toDF(), spark).select(shard_of(name), name.alias("name"))
+
+
+def loose_feature_lines(folder: Location) -> DataFrame:
+    """``shard_id`` and ``line`` of the text files in a folder."""
+    lines = folder.spark.read.text(folder.pattern, pathGlobFilter=FEATURE_TEXT)
+    return lines.select(_shard_of_file(), F.col("value").alias("line"))
 
 
 def shard_of(file_name: Column) -> Column:
@@ -110,11 +136,14 @@ def shard_of(file_name: Column) -> Column:
 
 
 def _shard_of_file() -> Column:
-    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return shard_of(F.url_decode(encoded))
+    return shard_of(_file_name(F.col("_metadata.file_name")))
+
+
+def _file_name(encoded: Column) -> Column:
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
 def _including(files: DataFrame, shards: DataFrame) -> DataFrame:
     """The files, and a row without content for each of the shards that has none."""
-    absent = shards.subtract(files.select("shard_id"))
+    absent = shards.select("shard_id").subtract(files.select("shard_id"))
     return files.unionByName(absent, allowMissingColumns=True)

@@ -1,20 +1,18 @@
 """Feature matrices in the ``.npy`` format, read as ``shard_id``, ``row_idx`` and ``features``.
 
 A matrix is usable if it is complete, two-dimensional, row-major and of 32- or 64-bit floats.
-Matrices of moderate size arrive whole in a binary column; a large file is read in byte ranges by
-many tasks at once.
+A table holds each matrix whole in a binary column. Loose files, of any size, are read in byte ranges
+by many tasks at once.
 """
 
 import io
 from collections.abc import Iterator
 from tokenize import TokenError
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib import format as npy
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +20,7 @@ from hopweave.functions.arrow import to_column
 from hopweave.functions.vectors import all_finite
 from hopweave.session import shuffle_partitions
 from hopweave.sources.checked import Checked
+from hopweave.sources.direct import DirectFolder
 
 DECODED = "shard_id bigint, row_idx bigint, features array<double>, problem string"
 HEADER_READERS = {(1, 0): npy.read_array_header_1_0, (2, 0): npy.read_array_header_2_0}
@@ -52,19 +51,21 @@ def decode_matrices(files: DataFrame) -> DataFrame:
     return files.select("shard_id", "matrix").mapInArrow(decode, DECODED)
 
 
-def decode_large_matrices(files: DataFrame, range_bytes: int) -> DataFrame:
-    """As ``decode_matrices``, for files given by ``path`` and ``length``, a range per task."""
+def decode_matrix_files(files: DataFrame, folder: DirectFolder, range_bytes: int) -> DataFrame:
+    """As ``decode_matrices``, for files given by ``name`` and ``length``, a range at a time."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard_id, uri, length, parts, part in zip(*batch.to_pydict().values()):
-                system, path = FileSystem.from_uri(quote(uri.replace("s3a:", "s3:", 1), "/:@"))
-                with system.open_input_file(path) as file:
+            for shard_id, name, length, parts, part in zip(*batch.to_pydict().values()):
+                if name is None:
+                    yield _unusable(shard_id, "file_missing")
+                    continue
+                with folder.open(name) as file:
                     yield from _decode(shard_id, file, length, part, parts)
 
-    parts = F.ceil(F.col("length") / range_bytes)
+    parts = F.greatest(F.ceil(F.col("length") / range_bytes), F.lit(1))
     ranges = files.select(
-        "shard_id", "path", "length", parts, F.explode(F.sequence(F.lit(0), parts - 1))
+        "shard_id", "name", "length", parts, F.explode(F.sequence(F.lit(0), parts - 1))
     )
     return ranges.repartition(shuffle_partitions(files.sparkSession)).mapInArrow(decode, DECODED)
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, ClassVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
@@ -52,10 +52,10 @@ class Location:
         system.mkdirs(path)
         return self
 
-    def direct_uri(self) -> str:
-        """The address of an existing path for clients other than Spark, with mounts resolved."""
+    def resolved_uri(self) -> str:
+        """The address of an existing path on the file system that really holds it."""
         system, path = self._resolve()
-        return re.sub("^s3[an]:", "s3:", system.resolvePath(path).toUri().toASCIIString())
+        return system.resolvePath(path).toUri().toString()
 
     def read_table(self, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.pattern)
@@ -150,16 +150,24 @@ def output_folder(spark: SparkSession, path: str | None) -> Location:
 class Scratch:
     """A newly made ``folder`` inside the shared one. As a context, it is removed afterwards."""
 
-    def __init__(self, spark: SparkSession):
-        self.folder = shared_folder(spark) / f"hopweave-scratch-{uuid.uuid4().hex}"
-        self._system, self._path = self.folder._resolve()
-        self._system.mkdirs(self._path)
+    _made: ClassVar[dict[str, Location]] = {}
 
-    def remove(self) -> None:
-        self._system.delete(self._path, True)
+    def __init__(self, spark: SparkSession):
+        self.folder = (shared_folder(spark) / f"hopweave-scratch-{uuid.uuid4().hex}").make_folder()
+        self._made[self.folder.path] = self.folder
+
+    @classmethod
+    def release(cls, path: str) -> bool:
+        """Remove a scratch folder if this application made it, and tell whether it did."""
+        folder = cls._made.pop(path, None)
+        if folder is None:
+            return False
+        system, made = folder._resolve()
+        system.delete(made, True)
+        return True
 
     def __enter__(self) -> Location:
         return self.folder
 
     def __exit__(self, *_error: object) -> None:
-        self.remove()
+        self.release(self.folder.path)

@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(home / "checkpoints"),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.hadoop.fs.viewfs.mounttable.tests.link./mounted": home.parent.as_uri(),
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -75,3 +75,9 @@ def setting(spark):
 @pytest.fixture
 def output(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def mounted(spark, tmp_path) -> Location:
+    """The test's own folder, under an address that only the session's mount table explains."""
+    return Location(spark, f"viewfs://tests/mounted/{tmp_path.name}")
