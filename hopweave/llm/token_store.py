@@ -8,22 +8,18 @@ A store is a folder of these files:
   and per slot the key's fingerprint and the shard, offset and length of its ids.
 - ``manifest.json``, written last: the type of the ids, and the size of each shard and index part.
 
-Tasks write and seek in these files through PyArrow. A file gets its name only when it is complete,
+Tasks write and seek in these files themselves. A file gets its name only when it is complete,
 and its content does not depend on the attempt, so a lost or repeated task does no harm.
 """
 
 import math
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -35,6 +31,7 @@ from hopweave.llm.characters import text_blocks
 from hopweave.llm.corpus import texts_of
 from hopweave.llm.encoding import Encoder
 from hopweave.llm.perfect_hash import PerfectHash, fingerprint
+from hopweave.sources.direct import DirectFolder
 from hopweave.storage import Location, materialize
 
 MANIFEST = "manifest.json"
@@ -59,7 +56,7 @@ PART_SEED = 42
 class TokenStore:
     """A finished store: where it is, and its manifest."""
 
-    uri: str
+    files: DirectFolder
     id_type: str
     shard_ids: tuple[int, ...]
     part_keys: tuple[int, ...]
@@ -85,7 +82,7 @@ class TokenStore:
             raise ConfigurationError("the end id must fit into 32 bits without a sign")
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         id_type = "<u2" if max(Encoder(definition).id_count, end_id + 1) <= 2**16 else "<u4"
-        uri, texts = folder.make_folder().direct_uri(), texts_of(docs)
+        files, texts = DirectFolder.of(folder.make_folder()), texts_of(docs)
 
         cores = docs.sparkSession.sparkContext.defaultParallelism
         rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
@@ -93,11 +90,11 @@ class TokenStore:
         parts = max(cores, math.ceil(rows / INDEX_PART_KEYS))
 
         ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
-        writer = _ShardWriter(uri, definition, id_type, end_id)
+        writer = _ShardWriter(files, definition, id_type, end_id)
         entries = materialize(ordered.mapInArrow(writer.write, ENTRY_SCHEMA))
         shard_ids = dict(entries.groupBy("shard").sum("n_tokens").collect())
         indexed = entries.withColumn("part", _part_of(parts)).groupBy("part")
-        indexed = indexed.applyInArrow(lambda part: _write_index(part, uri), "part long, keys long")
+        indexed = indexed.applyInArrow(lambda part: _write_index(part, files), "part long, n long")
         part_keys = dict(indexed.collect())
 
         manifest = {
@@ -114,7 +111,7 @@ class TokenStore:
         if manifest is None:
             raise MissingInputError(f"there is no finished token store in {folder.path}")
         sizes = tuple(manifest["shard_ids"]), tuple(manifest["part_keys"])
-        return cls(folder.direct_uri(), manifest["id_type"], *sizes)
+        return cls(DirectFolder.of(folder), manifest["id_type"], *sizes)
 
     def get(self, doc_id: int, copy: int = 0) -> np.ndarray | None:
         """One document's ids, or None. Reads one index part and one range, and needs no Spark."""
@@ -154,7 +151,7 @@ class TokenStore:
         """The entries of those keys that one part of the index knows."""
         slots, is_known = np.zeros(len(keys), SLOT), np.zeros(len(keys), bool)
         if self.part_keys[part]:
-            with _open(self.uri, _index_name(part)) as file:
+            with self.files.open(_index_name(part)) as file:
                 arrays = dict(np.load(pa.BufferReader(file.read())))
             slots = arrays.pop("slots")[PerfectHash(**arrays).slots(keys)]
             is_known = slots["fingerprint"] == fingerprint(keys)
@@ -168,7 +165,7 @@ class TokenStore:
             shard, offset, length = (batch[name].to_numpy() for name in PLACE)
             starts = run_starts(shard, offset - offsets_of(length)[:-1])
             for first, beyond in zip(starts, [*starts[1:], len(batch)]):
-                with _open(self.uri, _shard_name(shard[first])) as file:
+                with self.files.open(_shard_name(shard[first])) as file:
                     for some in slices_within(length[first:beyond], READ_IDS, READ_IDS):
                         some = slice(first + some.start, first + some.stop)
                         bounds = offsets_of(length[some])
@@ -191,7 +188,7 @@ def keys_of(docs: DataFrame) -> DataFrame:
 class _ShardWriter:
     """Writes one partition of ordered texts as one shard."""
 
-    uri: str
+    files: DirectFolder
     definition: str
     id_type: str
     end_id: int
@@ -202,7 +199,7 @@ class _ShardWriter:
             return
         encoder, shard = Encoder(self.definition), TaskContext.get().partitionId()
         written, last_id, last_copy = 0, None, 0
-        with _create(self.uri, _shard_name(shard)) as file:
+        with self.files.create(_shard_name(shard)) as file:
             for block in chain([first], blocks):
                 ids, counts = encoder.encode(block["text"])
                 file.write(np.insert(ids.astype(self.id_type), np.cumsum(counts), self.end_id))
@@ -216,16 +213,16 @@ class _ShardWriter:
                 written, last_id, last_copy = offsets[-1], doc_ids[-1], copies[-1]
 
 
-def _write_index(entries: pa.Table, uri: str) -> pa.Table:
+def _write_index(entries: pa.Table, files: DirectFolder) -> pa.Table:
     keys, part = _key_matrix(entries), entries["part"][0].as_py()
     function = PerfectHash.build(keys)
     numbers, slots = function.slots(keys), np.zeros(len(keys), SLOT)
     slots["fingerprint"][numbers] = fingerprint(keys)
     for name in PLACE:
         slots[name][numbers] = entries[name].to_numpy()
-    with _create(uri, _index_name(part)) as file:
+    with files.create(_index_name(part)) as file:
         np.savez(file, slots=slots, **vars(function))
-    return pa.table({"part": [part], "keys": [len(keys)]})
+    return pa.table({"part": [part], "n": [len(keys)]})
 
 
 def _part_of(parts: int) -> Column:
@@ -248,17 +245,3 @@ def _shard_name(shard: int) -> str:
 
 def _index_name(part: int) -> str:
     return f"index-{part:07d}.npz"
-
-
-def _open(uri: str, name: str) -> pa.NativeFile:
-    system, folder = pa.fs.FileSystem.from_uri(uri)
-    return system.open_input_file(f"{folder}/{name}")
-
-
-@contextmanager
-def _create(uri: str, name: str) -> Iterator[pa.NativeFile]:
-    system, folder = pa.fs.FileSystem.from_uri(uri)
-    attempt = f"{folder}/_{name}.{uuid.uuid4().hex}"
-    with system.open_output_stream(attempt, compression=None) as file:
-        yield file
-    system.move(attempt, f"{folder}/{name}")
