@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from hopweave.functions.arrow import BLOCK_ROWS, to_matrix
 from hopweave.functions.cells import Cells
-from hopweave.session import session_setting
 from hopweave.storage import Scratch
 
 PACKED = "part bigint, inputs binary, labels binary, shares binary"
@@ -29,9 +28,6 @@ PARTIAL = "name string, value binary"
 # No task, and not the application either, adds up more partial results than this.
 FAN_IN = 128
 
-# Blocks reach Python in small batches, so that the transfer overlaps with the arithmetic.
-ARROW_BATCH_BYTES = 4 * 2**20
-
 # Blocks are large values: a dictionary cannot help, and a reader holds a whole row group of them.
 FILE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": 16 * 2**20}
 
@@ -81,15 +77,7 @@ class Blocks:
             numbered = partials.withColumn("task", F.spark_partition_id())
             gathered = numbered.repartitionById(tasks, "task").drop("task")
             partials = gathered.mapInArrow(sum_partials, PARTIAL)
-        return add_up(_fetch(partials))
-
-    def in_one_task(self, work: Callable[[list[Block]], Totals]) -> dict[str, np.ndarray]:
-        """Run ``work`` on all the blocks together. The caller must know that they are few."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _encode(work(list(_unpack(batches))))
-
-        return add_up(_fetch(self.packed.coalesce(1).mapInArrow(run, PARTIAL)))
+        return add_up(_decode(partials.collect()))
 
     @cached_property
     def _tasks(self) -> int:
@@ -157,12 +145,6 @@ def evaluate(blocks: Blocks, candidates: Sequence[np.ndarray]) -> list[tuple[flo
     return pooled_quality(blocks.total(lambda block: measure_quality(block, candidates)))
 
 
-def _fetch(partials: DataFrame) -> Iterator[Totals]:
-    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
-    with session_setting(partials.sparkSession, batch_bytes, ARROW_BATCH_BYTES):
-        return _decode(partials.collect())
-
-
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for part, inputs, labels, shares in zip(*batch.select(Block._fields).columns):

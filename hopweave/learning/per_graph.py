@@ -1,44 +1,37 @@
 """Per-graph training: graphs take turns by ascending id, each stepping on its own mean loss.
 
-The steps depend on each other, so the parallelism lies within a step. A large graph is spread over
-the cluster and has a turn, one Spark job, to itself. A job would be wasted on a small graph, so
-consecutive graphs that together are no more than one task's worth share a turn in one task.
+The steps depend on each other, so the parallelism lies within a step. Each graph's blocks are stored
+in a folder of their own, and its step is one distributed sum over that folder.
 """
 
-import heapq
-import math
 import time
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import accumulate, groupby, islice
-from operator import attrgetter
+from functools import cached_property, partial
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hopweave.errors import ResumeError
-from hopweave.learning.blocks import FILE_OPTIONS, PACKED, Block, Blocks, Totals, add_up, pack
+from hopweave.learning.blocks import FILE_OPTIONS, PACKED, Block, Blocks, Totals, pack
 from hopweave.learning.progress import Epoch, OpenEpoch, Position, Progress, Trainer
 from hopweave.model import Model
 from hopweave.operators.graph import Graph
 from hopweave.operators.neighbors import inputs_for
+from hopweave.operators.skew import find_hot_keys, lookup_join
 from hopweave.session import shuffle_partitions
 from hopweave.storage import Location, Scratch
 
-# Every cached table slows the planning of every job, so only the largest turns are cached.
-MAX_CACHED_TURNS = 64
+SIZES = "graph_id bigint, vertex_count bigint"
 
+# Every cached table slows the planning of every job, so no more graphs than this are cached.
+MAX_CACHED_GRAPHS = 64
 
-class Turn(NamedTuple):
-    """The graphs with ids from ``first_graph`` to ``last_graph``."""
-
-    first_graph: int
-    last_graph: int
-    vertex_count: int
+# The most graph ids that the application holds at a time.
+GRAPHS_PER_PAGE = 10_000
 
 
 class Step(NamedTuple):
@@ -50,52 +43,81 @@ class Step(NamedTuple):
     accuracy: float
 
 
-@dataclass(frozen=True)
-class Collection:
-    """A packed collection of graphs: the blocks of each turn, in order, and all of them."""
-
-    turns: dict[Turn, Blocks]
-    blocks: Blocks
-
-    @property
-    def vertex_count(self) -> int:
-        return sum(turn.vertex_count for turn in self.turns)
+class Collection(ExitStack):
+    """A packed collection of graphs. As a context, it releases what it has cached."""
+
+    def __init__(self, folder: Location):
+        super().__init__()
+        self._folder = folder
+        self._sizes = (folder / "sizes").read_table(SIZES)
+        self._cached: dict[int, Blocks] = {}
+        vertices, self.last_graph = self._sizes.agg(F.sum("vertex_count"), F.max("graph_id")).first()
+        self.vertex_count = vertices or 0
+
+    @cached_property
+    def blocks(self) -> Blocks:
+        """The blocks of all graphs."""
+        return Blocks((self._folder / "blocks").read_table(PACKED))
+
+    def blocks_of(self, graph_id: int) -> Blocks:
+        """The blocks of one graph. No file of any other is listed or opened."""
+        if graph_id in self._cached:
+            return self._cached[graph_id]
+        blocks = Blocks((self._folder / "blocks" / f"part={graph_id}").read_table(PACKED))
+        if len(self._cached) < MAX_CACHED_GRAPHS:
+            self._cached[graph_id] = self.enter_context(blocks.cached())
+        return blocks
+
+    def sizes(self, after: int | None = None) -> Iterator[tuple[int, int]]:
+        """The id and the vertex count of each graph beyond the id ``after``, in order."""
+        while after != self.last_graph:
+            later = self._sizes if after is None else self._sizes.where(F.col("graph_id") > after)
+            page = later.orderBy("graph_id").take(GRAPHS_PER_PAGE)
+            if not page:
+                raise ResumeError(f"the training set has no graph after {after}; start anew")
+            yield from page
+            after = page[-1].graph_id
 
 
 @dataclass(frozen=True)
 class PerGraphTrainer(Trainer):
     """An epoch's loss and accuracy are plain means over its graphs.
 
-    ``task_vertices`` is a task's worth of vertices. It affects speed only, not the result.
+    A graph is stored in one file per ``task_vertices`` vertices, up to one per shuffle partition,
+    and so is shared among that many tasks. This affects speed only, not the result.
     """
 
     epochs: int = 10
     learning_rate: float = 20.0
-    task_vertices: int = 8192
+    task_vertices: int = 1024
 
     def settings(self) -> dict[str, Any]:
         return {"trainer": "per_graph", "epochs": self.epochs, "learning_rate": self.learning_rate}
 
     def prepare(self, graph: Graph, model: Model, training_set: Location) -> None:
         graph = graph.stored()
-        sizes = graph.vertices.groupBy("graph_id").count().orderBy("graph_id")
-        turns = _plan_turns(sizes.toLocalIterator(), self.task_vertices)
-        packed = _pack_turns(inputs_for(model, graph), turns, self.task_vertices)
-        (training_set / "blocks").write_table(packed, ["turn"], **FILE_OPTIONS)
-        (training_set / "turns.json").write_json(turns)
+        sizes = graph.vertices.groupBy("graph_id").agg(F.count("*").alias("vertex_count"))
+        sizes = (training_set / "sizes").write_table(sizes.to(StructType.fromDDL(SIZES)))
+        (hot,) = find_hot_keys(graph.vertices, ["graph_id"])
+        inputs = lookup_join(inputs_for(model, graph), sizes, ["graph_id"], hot=hot)
+        share = F.pmod(F.xxhash64("id"), F.ceil(F.col("vertex_count") / self.task_vertices))
+        dealt = inputs.repartition(shuffle_partitions(training_set.spark), "graph_id", share)
+        packed = pack(dealt.sortWithinPartitions("graph_id"), part=F.col("graph_id"))
+        writer = packed.write.options(**FILE_OPTIONS).partitionBy("part")
+        writer.parquet((training_set / "blocks").path)
 
     @contextmanager
     def arrange(self, graph: Graph, model: Model) -> Iterator[Collection]:
         """Prepare and open a collection that is needed only inside the context."""
         with Scratch(graph.vertices.sparkSession) as folder:
             self.prepare(graph, model, folder)
-            with _open_collection(folder) as collection:
+            with Collection(folder) as collection:
                 yield collection
 
     def advance(
         self, progress: Progress, training_set: Location, until: Position
     ) -> Iterator[Progress]:
-        with _open_collection(training_set) as collection:
+        with Collection(training_set) as collection:
             yield from self.advance_on(collection, progress, until)
 
     def advance_on(
@@ -103,89 +125,26 @@ class PerGraphTrainer(Trainer):
     ) -> Iterator[Progress]:
         """As ``advance``, on a collection that is already open."""
         progress = progress.on_vertices(collection.vertex_count)
-        final_graph = max(collection.turns).last_graph
         while progress.position < until:
-            for turn, blocks in collection.turns.items():
-                done, (epochs, steps) = progress.open_epoch.last_graph, progress.position
-                if progress.position >= until or (done is not None and turn.last_graph <= done):
-                    continue
-                limit = until.steps - steps if epochs == until.epochs else None
+            for graph_id, vertex_count in collection.sizes(progress.open_epoch.last_graph):
                 started = time.perf_counter()
-                weights, taken = self.take_turn(turn, blocks, progress.weights, done, limit)
+                weights, step = self.step(collection, graph_id, vertex_count, progress.weights)
                 seconds = time.perf_counter() - started
-                progress = _record(progress, weights, taken, seconds, final_graph)
+                progress = _record(progress, weights, step, seconds, collection.last_graph)
                 yield progress
+                if progress.position >= until:
+                    return
 
-    def take_turn(
-        self,
-        turn: Turn,
-        blocks: Blocks,
-        weights: np.ndarray,
-        after: int | None = None,
-        limit: int | None = None,
-    ) -> tuple[np.ndarray, list[Step]]:
-        """Step on the turn's graphs: those beyond the id ``after``, at most ``limit`` of them."""
-        if turn.first_graph == turn.last_graph:
-            totals = blocks.total(partial(_measure, weights=weights))
-            _require_whole(turn, totals.get("vertices", 0))
-            weights, metrics = _descend(weights, totals, self.learning_rate)
-            return weights, [Step(turn.first_graph, turn.vertex_count, *metrics)]
-
-        result = blocks.in_one_task(
-            partial(_step_each, weights=weights, rate=self.learning_rate, after=after, limit=limit)
-        )
-        _require_whole(turn, result["vertices"])
-        taken = zip(result["graphs"].tolist(), result["metrics"].tolist(), strict=True)
-        return result["weights"], [Step(*graph, *metrics) for graph, metrics in taken]
-
-
-@contextmanager
-def _open_collection(training_set: Location) -> Iterator[Collection]:
-    """The blocks are partitioned by turn, so that a step reads only its own."""
-    turns = [Turn(*turn) for turn in (training_set / "turns.json").read_json() or []]
-    stored = (training_set / "blocks").read_table(f"{PACKED}, turn int")
-    blocks = {turn: Blocks(stored.where(f"turn = {number}")) for number, turn in enumerate(turns)}
-    with ExitStack() as caches:
-        for turn in heapq.nlargest(MAX_CACHED_TURNS, turns, key=attrgetter("vertex_count")):
-            caches.enter_context(blocks[turn].cached())
-        yield Collection(blocks, Blocks(stored))
-
-
-def _require_whole(turn: Turn, vertices_read: int) -> None:
-    if vertices_read != turn.vertex_count:
-        raise ResumeError(f"the training set has lost vertices of {turn}; start the run anew")
-
-
-def _plan_turns(sizes: Iterable[tuple[int, int]], task_vertices: int) -> list[Turn]:
-    turns = []
-    for graph_id, size in sizes:
-        if turns and turns[-1].vertex_count + size <= task_vertices:
-            turns[-1] = Turn(turns[-1].first_graph, graph_id, turns[-1].vertex_count + size)
-        else:
-            turns.append(Turn(graph_id, graph_id, size))
-    return turns
-
-
-def _pack_turns(inputs: DataFrame, turns: list[Turn], task_vertices: int) -> DataFrame:
-    """Deal each turn's vertices to as many tasks as they fill, and pack them by ``turn``."""
-    firsts = [turn.first_graph for turn in turns]
-    task_counts = [math.ceil(turn.vertex_count / task_vertices) for turn in turns]
-    first_task = _by_range("graph_id", firsts, list(accumulate(task_counts, initial=0)))
-    task_count = _by_range("graph_id", firsts, task_counts)
-    task = F.expr(f"int({first_task} + pmod(xxhash64(id), {task_count}))")
-    partitions = min(sum(task_counts) or 1, shuffle_partitions(inputs.sparkSession))
-    packed = pack(inputs.repartitionById(partitions, task), part=F.col("graph_id"))
-    return packed.withColumn("turn", F.expr(_by_range("part", firsts, range(len(turns)))))
-
-
-def _by_range(column: str, firsts: Sequence[int], values: Sequence[int]) -> str:
-    """SQL that bisects ranges beginning at ``firsts``, giving the value of the column's range."""
-    if len(firsts) <= 1:
-        return str(values[0] if firsts else 0)
-    middle = len(firsts) // 2
-    lower = _by_range(column, firsts[:middle], values[:middle])
-    upper = _by_range(column, firsts[middle:], values[middle:])
-    return f"if({column} < {firsts[middle]}, {lower}, {upper})"
+    def step(
+        self, collection: Collection, graph_id: int, vertex_count: int, weights: np.ndarray
+    ) -> tuple[np.ndarray, Step]:
+        """The weights after one graph's update, and the record of that step."""
+        totals = collection.blocks_of(graph_id).total(partial(_measure, weights=weights))
+        if totals.get("vertices") != vertex_count:
+            raise ResumeError(f"the training set has lost vertices of graph {graph_id}; start anew")
+        cell_count = vertex_count * weights.shape[1]
+        step = Step(graph_id, vertex_count, *(totals["metrics"] / cell_count).tolist())
+        return weights - self.learning_rate * totals["gradient"] / cell_count, step
 
 
 def _measure(block: Block, weights: np.ndarray) -> Totals:
@@ -197,46 +156,19 @@ def _measure(block: Block, weights: np.ndarray) -> Totals:
     }
 
 
-def _descend(weights: np.ndarray, totals: Totals, rate: float) -> tuple[np.ndarray, list[float]]:
-    """The weights after a graph's step, and its loss and accuracy before."""
-    cell_count = totals["vertices"] * weights.shape[1]
-    metrics = (totals["metrics"] / cell_count).tolist()
-    return weights - rate * totals["gradient"] / cell_count, metrics
-
-
-def _step_each(
-    blocks: list[Block], weights: np.ndarray, rate: float, after: int | None, limit: int | None
-) -> Totals:
-    """The steps of small graphs that share a turn, taken one after the other inside a task."""
-    graph_of = attrgetter("part")
-    waiting = sorted((b for b in blocks if after is None or b.part > after), key=graph_of)
-    graphs, metrics = [], []
-    for graph_id, members in islice(groupby(waiting, graph_of), limit):
-        totals = add_up(_measure(block, weights) for block in members)
-        weights, before = _descend(weights, totals, rate)
-        graphs.append((graph_id, totals["vertices"]))
-        metrics.append(before)
-    return {
-        "weights": weights,
-        "graphs": np.array(graphs, np.int64),
-        "metrics": metrics,
-        "vertices": sum(len(block.inputs) for block in blocks),
-    }
-
-
 def _record(
-    progress: Progress, weights: np.ndarray, taken: list[Step], seconds: float, final_graph: int
+    progress: Progress, weights: np.ndarray, step: Step, seconds: float, last_graph: int
 ) -> Progress:
-    """Add a turn to the open epoch, and close the epoch after the final graph."""
+    """Add a step to the open epoch, and close the epoch after the last graph."""
     before = progress.open_epoch
     sums = OpenEpoch(
-        before.steps + len(taken),
-        before.loss + sum(step.loss for step in taken),
-        before.accuracy + sum(step.accuracy for step in taken),
+        before.steps + 1,
+        before.loss + step.loss,
+        before.accuracy + step.accuracy,
         before.seconds + seconds,
-        taken[-1].graph_id,
+        step.graph_id,
     )
-    if sums.last_graph != final_graph:
+    if step.graph_id != last_graph:
         return replace(progress, weights=weights, open_epoch=sums)
     epoch = Epoch(sums.loss / sums.steps, sums.accuracy / sums.steps, sums.seconds)
     return progress.after_epoch(weights, epoch)

@@ -159,9 +159,27 @@ def test_a_folder_with_other_data_is_never_written_to(spark, odd_dir):
     assert sorted(Path(odd_dir).rglob("*")) == before
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
+@pytest.fixture
+def unconfigured(spark, monkeypatch):
+    """The session as if it named no checkpoint folder."""
+    settings = {"spark.sql.warehouse.dir": spark.conf.get("spark.sql.warehouse.dir")}
+    monkeypatch.setattr(spark.conf, "get", settings.get)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", lambda path: None)
+    return spark
+
+
+def test_a_local_session_falls_back_to_its_warehouse(unconfigured):
+    folder = shared_folder(unconfigured)
+    assert folder.exists() and folder.path.startswith(unconfigured.conf.get("spark.sql.warehouse.dir"))
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077"])
+def test_a_cluster_must_name_its_shared_folder(unconfigured, monkeypatch, master):
+    monkeypatch.setattr(unconfigured.sparkContext, "master", master)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
-        shared_folder(spark)
+        shared_folder(unconfigured)
+
+
+def test_only_a_folder_that_the_application_made_is_released(tmp_path):
+    assert not Scratch.release(str(tmp_path)) and tmp_path.exists()

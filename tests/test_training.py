@@ -5,14 +5,16 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from hopweave.dataset import Dataset
 from hopweave.errors import ConfigurationError, EmptyGraphError, ResumeError
-from hopweave.learning import blocks, runs
+from hopweave.learning import blocks, per_graph, runs
 from hopweave.learning.per_graph import PerGraphTrainer
 from hopweave.learning.progress import Position, Progress
 from hopweave.learning.runs import TrainingRun
 from hopweave.learning.synchronous import SynchronousTrainer
+from hopweave.model import Layout
 from hopweave.operators.batching import Batching
 from hopweave.plans import graphs, scores, training
 from hopweave.sources.models import load_model
@@ -141,6 +143,9 @@ def test_a_resumed_synchronous_run_equals_an_unbroken_one(spark, odd_dir, odd, o
     expected = brute_force.weight_cells(epochs[-1][0])
     assert_rows(training.resume_synchronous_training(spark, odd_dir, output.path), expected)
     assert_run(output, epochs)
+    saves = [(output / "state" / name).read_json() for name in (output / "state").names()]
+    (training_set,) = {save["training_set"] for save in saves} - {None}
+    assert not Path(training_set).exists()
 
     finished = snapshot(output)
     assert_rows(training.resume_synchronous_training(spark, odd_dir, output.path), expected)
@@ -157,17 +162,19 @@ def test_a_per_graph_run_resumes_in_the_middle_of_an_epoch(spark, odd_dir, odd,
     assert (4, 0) in {(save["epoch"], save["open_epoch"]["last_graph"]) for save in saves}
 
 
-def test_large_and_small_graphs_take_turns_across_a_crash(spark, odd_dir, odd, output, monkeypatch):
+def test_graphs_take_turns_across_a_crash(spark, odd_dir, odd, output, monkeypatch):
     trainer = PerGraphTrainer(epochs=2, task_vertices=12)
-    turns, take_turn = count(), PerGraphTrainer.take_turn
+    steps, step = count(), PerGraphTrainer.step
 
     def crash_in_the_second_epoch(*arguments):
-        if next(turns) == 7:
+        if next(steps) == 10:
             raise ConnectionError
-        return take_turn(*arguments)
+        return step(*arguments)
 
     monkeypatch.setattr(runs, "SAVE_INTERVAL", 0)
-    monkeypatch.setattr(PerGraphTrainer, "take_turn", crash_in_the_second_epoch)
+    monkeypatch.setattr(per_graph, "GRAPHS_PER_PAGE", 3)
+    monkeypatch.setattr(per_graph, "MAX_CACHED_GRAPHS", 2)
+    monkeypatch.setattr(PerGraphTrainer, "step", crash_in_the_second_epoch)
     with pytest.raises(ConnectionError):
         training.train_per_graph(spark, odd_dir, output.path, trainer=trainer)
     last_save = max(Path(output.path, "state").glob("[0-9]*.json"))
@@ -175,8 +182,20 @@ def test_large_and_small_graphs_take_turns_across_a_crash(spark, odd_dir, odd, o
 
     training.train_per_graph(spark, odd_dir, output.path, trainer=trainer, resume=True)
     assert_run(output, collection_epochs(odd, 2))
-    turns_of_two_epochs, crashed, repeated_for_the_lost_save = 10, 1, 1
-    assert next(turns) == turns_of_two_epochs + crashed + repeated_for_the_lost_save
+    steps_of_two_epochs, crashed, repeated_for_the_lost_save = 14, 1, 1
+    assert next(steps) == steps_of_two_epochs + crashed + repeated_for_the_lost_save
+
+
+def test_a_step_reads_only_its_graph_and_runs_on_several_tasks(spark, sample_dir):
+    data = Dataset(spark, sample_dir.replace("sf0.01", "sf0.1"))
+    start = data.starting_model(None, Layout.ONE_BIAS)
+    with PerGraphTrainer().arrange(data.collection(), start) as collection:
+        graph_id, vertex_count = max(collection.sizes(), key=lambda size: size[1])
+        own = collection.blocks_of(graph_id)
+        by_task = own.total(lambda block: {str(TaskContext.get().partitionId()): len(block.inputs)})
+        assert len(by_task) > 1 and sum(by_task.values()) == vertex_count
+        own.packed.unpersist()
+        assert all(f"/part={graph_id}/" in file for file in own.packed.select("*").inputFiles())
 
 
 def test_resuming_with_other_settings_is_refused(spark, odd_dir, output):
