@@ -31,7 +31,7 @@ def train_until_validation_stalls(
     output_dir: str | None = None,
     *,
     trainer: SynchronousTrainer = SynchronousTrainer(epochs=30),
-    start: str = "start",
+    start: str | None = None,
     min_improvement: float = 0.002,
 ) -> DataFrame:
     """Train until the validation loss stops improving. Writes the best epoch's ``model``."""
@@ -52,7 +52,7 @@ def learning_rate_sweep(
     *,
     learning_rates: Sequence[float] = (0.0003, 0.001, 0.003, 0.01),
     epochs: int = 10,
-    start: str = "start",
+    start: str | None = None,
 ) -> DataFrame:
     """Train with several learning rates. Writes the ``model`` with the lowest validation loss."""
     data, trainer = Dataset(spark, data_dir), SynchronousTrainer(epochs)
@@ -74,7 +74,7 @@ def neighbor_ablation(
     data_dir: str,
     *,
     trainer: SynchronousTrainer = SynchronousTrainer(),
-    start: str = "start",
+    start: str | None = None,
 ) -> DataFrame:
     """Measure what the graph adds, by training with no, directed and undirected edges."""
     data = Dataset(spark, data_dir)
@@ -90,7 +90,7 @@ def compare_trainers(
     output_dir: str | None = None,
     *,
     epochs: int = 10,
-    start: str = "collection_start",
+    start: str | None = None,
 ) -> DataFrame:
     """Compare the synchronous and the per-graph rule on the collection, from the same start.
 

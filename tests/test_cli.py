@@ -61,3 +61,8 @@ def test_a_known_failure_is_one_line_and_a_status(spark, odd_dir, capsys):
 def test_a_missing_input_is_named(spark, tmp_path, capsys, folder, missing):
     assert cli.main(["link_profile", str(tmp_path / folder)]) == 1
     assert capsys.readouterr().err.startswith(f"hopweave: there is no {missing} {tmp_path}")
+
+
+def test_a_named_start_is_never_replaced_by_random_weights(spark, tmp_path, capsys):
+    assert cli.main(["train_from_files", str(tmp_path), "--start", "start"]) == 1
+    assert "model_weights" in capsys.readouterr().err
