@@ -4,19 +4,16 @@ Each job takes in the files that it has not seen yet, as recorded in the ``check
 output folder, and then stops. With an ``interval``, such as ``"5 minutes"``, it keeps running.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hopweave.dataset import Dataset
 from hopweave.learning.per_graph import PerGraphTrainer
 from hopweave.model import Layout
-from hopweave.operators.graph import Graph
 from hopweave.sources.tables import has_table
 from hopweave.storage import output_folder
-from hopweave.streaming import links, scores, training
+from hopweave.streaming import links, scores
 from hopweave.streaming.runner import StreamRunner
+from hopweave.streaming.training import Completion, OnlineTraining
 
 
 def stream_graph_files(
@@ -92,22 +89,23 @@ def stream_online_training(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    start: str = "collection_start",
+    start: str | None = None,
     learning_rate: float = 20.0,
+    completion: Completion | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep training as graphs join the collection, with one step on each new graph.
+    """Keep training as graphs join the collection, with one step on each once it is complete.
 
-    A graph is complete when the table ``completed_graphs`` lists it. Without that table it is taken
-    to be complete when its first node appears, so deliver its edges first and its nodes at once.
-    Writes the log of ``steps``, and a new version in ``models`` per micro-batch.
+    By default a graph is complete when it is ``announced`` in the table ``completed_graphs``. Without
+    that table, a job that keeps running waits until the graph is ``quiet`` for a micro-batch, and one
+    that only catches up takes all graphs that are ``present``. Writes the log of ``steps``, a new
+    version in ``models`` per micro-batch, and a ``quarantine`` of invalid nodes and of rows that came
+    after their graph's step.
     """
     data = Dataset(spark, data_dir)
     runner = StreamRunner(output_folder(spark, output_dir), interval)
     model, trainer = data.starting_model(start, Layout.ONE_BIAS), PerGraphTrainer(1, learning_rate)
-
-    def load_graphs(graph_ids: Sequence[int]) -> Graph:
-        return data.collection().only(F.col("graph_id").isin(*graph_ids))
-
-    feed = "completed_graphs" if has_table(data.folder, "completed_graphs") else "collection_nodes"
-    return training.follow_graphs(data.stream(feed), load_graphs, model, trainer, runner)
+    if completion is None and has_table(data.folder, "completed_graphs"):
+        completion = Completion.ANNOUNCED
+    completion = completion or (Completion.QUIET if interval else Completion.PRESENT)
+    return OnlineTraining(data, model, trainer, Completion(completion), runner).run()

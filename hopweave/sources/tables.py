@@ -21,7 +21,7 @@ SCHEMAS = {
     "feature_updates": "update_id bigint, id bigint, features array<double>, updated_at timestamp",
     "collection_nodes": "graph_id bigint, id bigint, features array<double>, labels array<double>",
     "collection_edges": "graph_id bigint, src bigint, dst bigint",
-    "completed_graphs": "graph_id bigint",
+    "completed_graphs": "graph_id bigint, completed_at timestamp",
     "model_weights": "model_name string, i int, w array<double>",
 }
 

@@ -4,18 +4,23 @@ Spark replays an unfinished micro-batch under the same number and with the same
 keys what it writes by that number, so the replay lands on top of the first attempt.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hopweave.operators.skew import narrow_to
-from hopweave.session import small_table
-from hopweave.sources.merged_table import MergedTable
+from hopweave.session import session_setting, small_table
 from hopweave.storage import Location, materialize
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# State is kept on disk, unless the session chooses a store itself. Spark's default is the heap.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -31,7 +36,9 @@ class StreamRunner:
         """Call ``handle`` with each micro-batch and its number."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
-        query = writer.start(checkpointLocation=(self.folder / "checkpoint").path)
+        spark = stream.sparkSession
+        with session_setting(spark, STATE_STORE, spark.conf.get(STATE_STORE, None) or ROCKS_DB):
+            query = writer.start(checkpointLocation=(self.folder / "checkpoint").path)
         try:
             query.awaitTermination()
         finally:
@@ -40,23 +47,20 @@ class StreamRunner:
     def run_once_per(self, key: Sequence[str], stream: DataFrame, handle: BatchHandler) -> None:
         """As ``run``, passing on one row per non-null ``key``, the first time that the key occurs.
 
-        A repeat may come at any later time, so no watermark could ever expire a key. The keys are
-        therefore kept in the table ``seen`` rather than in streaming state. That also lets copies
-        be merged before the shuffle, which a streaming ``dropDuplicates`` does not do.
+        The keys are kept in streaming state, where a micro-batch looks up only its own. A repeat may
+        come at any later time, so no watermark expires them. Copies are thinned out before the
+        shuffle, which a streaming ``dropDuplicates`` does not do.
         """
         key = list(key)
-        schema = stream.select(key).schema.toDDL()
-        seen = MergedTable(self.folder / "seen", schema, merge=lambda distinct_keys: distinct_keys)
 
-        def handle_unseen(batch: DataFrame, number: int) -> None:
-            rows = materialize(batch.dropDuplicates(key))
-            if number > 0:
-                earlier = narrow_to(seen.read_unmerged(number), rows.select(key))
-                rows = materialize(rows.join(earlier, key, "left_anti"))
-            handle(rows, number)
-            seen.commit(number, rows.select(key))
+        def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                numbered = pa.table([*batch.select(key), np.arange(len(batch))], [*key, "row"])
+                firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+                yield batch.take(firsts["row_min"].combine_chunks())
 
-        self.run(stream, handle_unseen)
+        unseen = stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+        self.run(unseen, lambda batch, number: handle(materialize(batch), number))
 
 
 @dataclass(frozen=True)
@@ -66,10 +70,15 @@ class BatchLog:
     folder: Location
     schema: str
 
-    def append(self, number: int, rows: DataFrame) -> None:
-        (self.folder / f"batch={number}").write_table(rows)
+    def append(self, number: int, rows: DataFrame) -> DataFrame:
+        """Store the rows of one micro-batch, in place of any earlier attempt, and return them."""
+        return (self.folder / f"batch={number}").write_table(rows)
 
-    def read(self) -> DataFrame:
+    def read(self, numbers: range | None = None) -> DataFrame:
+        """The rows of all micro-batches, or of the given ones."""
         if not self.folder.exists():
             return small_table(self.folder.spark, [], self.schema)
-        return self.folder.read_table(self.schema).drop("batch")
+        rows = self.folder.read_table(f"{self.schema}, batch bigint")
+        if numbers is not None:
+            rows = rows.where(F.col("batch").between(numbers.start, numbers.stop - 1))
+        return rows.drop("batch")

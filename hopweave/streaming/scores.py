@@ -1,15 +1,17 @@
 """Scoring feature vectors as they are measured."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 
 from hopweave.model import Model
 from hopweave.operators.graph import Graph
-from hopweave.operators.neighbors import as_seen_by, neighbor_mean, with_input
+from hopweave.operators.neighbors import as_seen_by, gather, sum_to_mean, with_input
 from hopweave.operators.scoring import probabilities
-from hopweave.operators.skew import lookup_join, never_broadcast
+from hopweave.operators.skew import lookup_join, narrow_to, never_broadcast
 from hopweave.sources.checked import QUARANTINE
 from hopweave.sources.feature_store import check_updates
-from hopweave.storage import Location, materialize
+from hopweave.storage import Location
 from hopweave.streaming.runner import BatchLog, StreamRunner
 
 
@@ -23,19 +25,23 @@ def follow_updates(
 ) -> DataFrame:
     """Score each valid update once, from its own vector and its neighbors' stored ones.
 
-    A micro-batch aggregates the neighborhood of each of its ids once, however many updates that id
-    has in it, and no other neighborhood.
+    Updates never change the neighbors' vectors. So those are summed once, when the first update
+    comes, into ``neighbor_sums``, and no micro-batch touches a link.
     """
     graph = as_seen_by(model, graph)
     scores = score_table(runner.folder)
     quarantine = BatchLog(runner.folder / "quarantine", QUARANTINE)
 
+    @cache
+    def neighbor_sums() -> DataFrame:
+        return (runner.folder / "neighbor_sums").write_table(gather(graph))
+
     def handle(batch: DataFrame, number: int) -> None:
         checked = check_updates(batch, graph.widths.features)
         quarantine.append(number, checked.rejected)
-        means = neighbor_mean(graph, targets=materialize(batch.select("id").distinct()))
-        joined = lookup_join(checked.accepted, never_broadcast(means), ["id"])
-        inputs = with_input(joined, model.layout)
+        sums = narrow_to(neighbor_sums(), batch.select("id"))
+        joined = lookup_join(checked.accepted, never_broadcast(sums), ["id"], "left")
+        inputs = with_input(sum_to_mean(joined, graph.widths.features), model.layout)
         scores.append(number, probabilities(inputs.select("update_id", "id", "h"), model.weights))
 
     runner.run_once_per(["update_id"], updates, handle)

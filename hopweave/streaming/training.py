@@ -1,66 +1,162 @@
-"""Online training: one step on each graph of a collection, as soon as that graph is complete."""
+"""Online training: one step on each graph of a collection, as soon as that graph is complete.
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+A step reads all that has been delivered of its graph by then, and notes from which files. A row of
+the graph in any other file came too late, and goes to the quarantine.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from enum import StrEnum
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hopweave.dataset import Dataset
 from hopweave.errors import ModelError
-from hopweave.learning.per_graph import PerGraphTrainer
+from hopweave.functions.vectors import feature_problem, label_problem
+from hopweave.learning.per_graph import PerGraphTrainer, Step
 from hopweave.model import Model
 from hopweave.operators.graph import Graph
+from hopweave.operators.skew import lookup_join, narrow_to
 from hopweave.session import small_table
+from hopweave.sources.graph_store import COLLECTION_TABLES
 from hopweave.sources.models import has_model, load_model, save_model
-from hopweave.storage import Location
+from hopweave.storage import Location, Scratch, materialize
 from hopweave.streaming.runner import BatchLog, StreamRunner
 
+FILE = ["graph_id", "source", "file"]
+FILES = "graph_id bigint, source string, file string"
 STEPS = "step bigint, graph_id bigint, vertex_count bigint, loss double, accuracy double"
+LOGS = {
+    "steps": STEPS,
+    "arrivals": FILES,
+    "trained_files": FILES,
+    "quarantine": f"{FILES}, entry string, reason string",
+}
 GRAPHS_PER_LOAD = 1000
 
 
-def follow_graphs(
-    completed: DataFrame,
-    load_graphs: Callable[[Sequence[int]], Graph],
-    start: Model,
-    trainer: PerGraphTrainer,
-    runner: StreamRunner,
-) -> DataFrame:
-    """Step once on each ``graph_id`` that the stream announces, and return the log of the steps.
+class Completion(StrEnum):
+    """When a graph counts as complete. Until then it is pending.
+
+    ``ANNOUNCED``: once ``completed_graphs`` lists it. ``QUIET``: once a micro-batch brings no more
+    of its rows. ``PRESENT``: at once, which suits a folder that is not being written to.
+    """
+
+    ANNOUNCED = "announced"
+    QUIET = "quiet"
+    PRESENT = "present"
+
+
+@dataclass(frozen=True)
+class OnlineTraining:
+    """Follows the collection of a data folder, keeping the tables of ``LOGS`` and ``models``.
 
     A graph's loss and accuracy are taken before its step, so they tell how the model does on a
-    graph that it has not seen. Graphs that arrive together go by ascending id. Each micro-batch
-    continues the model that its predecessor saved, which is what makes a replay harmless.
+    graph that it has not seen. Graphs that complete in the same micro-batch go by the time of their
+    first notice, and then by id. Each micro-batch continues the model that its predecessor saved
+    and reads only the logs of earlier ones, which is what makes a replay harmless.
     """
-    log = BatchLog(runner.folder / "steps", STEPS)
-
-    def handle(batch: DataFrame, number: int) -> None:
-        model = load_model(_version(runner.folder, number - 1)) if number else start
-        first_step = model.settings["steps"] if number else 0
-        weights, steps = model.weights, []
-        announced = (row.graph_id for row in batch.orderBy("graph_id").toLocalIterator())
-        for graph_ids in batched(announced, GRAPHS_PER_LOAD):
-            with trainer.arrange(load_graphs(graph_ids), model) as collection:
-                for turn, blocks in collection.turns.items():
-                    weights, taken = trainer.take_turn(turn, blocks, weights)
-                    steps += taken
-
-        rows = [(position, *step) for position, step in enumerate(steps, first_step)]
-        log.append(number, small_table(batch.sparkSession, rows, STEPS).coalesce(1))
-        settings = {
-            "trainer": "online",
-            "learning_rate": trainer.learning_rate,
-            "steps": first_step + len(steps),
-        }
-        continued = replace(model, weights=weights, settings=settings)
-        save_model(continued, _version(runner.folder, number))
-
-    runner.run_once_per(["graph_id"], completed.select("graph_id").dropna(), handle)
-    return log.read()
+
+    data: Dataset
+    start: Model
+    trainer: PerGraphTrainer
+    completion: Completion
+    runner: StreamRunner
+
+    def run(self) -> DataFrame:
+        """Run the stream, and return the log of the steps."""
+        events = self._describe(*map(self.data.stream, COLLECTION_TABLES))
+        if self.completion == Completion.ANNOUNCED:
+            notices = self.data.stream("completed_graphs")
+            events = events.unionByName(notices, allowMissingColumns=True)
+        self.runner.run(events.where("graph_id IS NOT NULL"), self._handle)
+        return self._log("steps").read()
+
+    def _handle(self, events: DataFrame, number: int) -> None:
+        events = materialize(events)
+        rows = events.where("file IS NOT NULL")
+        arrived = self._log("arrivals").append(number, rows.select(FILE).distinct())
+        self._train(self._newly_complete(events, arrived, number), number)
+
+        trained = self._trained_files(arrived, before=number + 1)
+        late = arrived.join(trained.select("graph_id").distinct(), "graph_id", "left_semi")
+        late = late.join(trained, FILE, "left_anti").withColumn("late", F.lit("arrived_after_step"))
+        judged = lookup_join(rows, late, FILE, "left").select(
+            *FILE, "entry", F.coalesce("late", "problem").alias("reason")
+        )
+        self._log("quarantine").append(number, judged.where("reason IS NOT NULL"))
+
+    def _newly_complete(self, events: DataFrame, arrived: DataFrame, number: int) -> Iterator[int]:
+        """The ids of the graphs whose step is due in this micro-batch, in order."""
+        if self.completion == Completion.ANNOUNCED:
+            complete = events.where("file IS NULL")
+        else:
+            if self.completion == Completion.QUIET:
+                earlier = self._log("arrivals").read(range(number - 1, number))
+                arrived = earlier.select("graph_id").subtract(arrived.select("graph_id"))
+            complete = arrived.withColumn("completed_at", F.lit(0))
+        complete = materialize(complete.groupBy("graph_id").agg(F.min("completed_at").alias("at")))
+        due = complete.join(self._trained_files(complete, before=number), "graph_id", "left_anti")
+        return (row.graph_id for row in due.orderBy("at", "graph_id").toLocalIterator())
+
+    def _train(self, graph_ids: Iterator[int], number: int) -> None:
+        """Step on the graphs a load at a time, then write the micro-batch's logs and its model."""
+        spark = self.data.spark
+        model = load_model(_version(self.runner.folder, number - 1)) if number else self.start
+        step_count = model.settings["steps"] if number else 0
+        with Scratch(spark) as scratch:
+            steps, files = BatchLog(scratch / "steps", STEPS), BatchLog(scratch / "files", FILES)
+            for load, some in enumerate(batched(graph_ids, GRAPHS_PER_LOAD)):
+                wanted = F.col("graph_id").isin(*some)
+                tables = [table.where(wanted) for table in self.data.collection_tables()]
+                files.append(load, self._describe(*tables).select(FILE).distinct())
+                model, taken = self._step_on(self.data.collection_of(*tables), some, model)
+                rows = [(position, *step) for position, step in enumerate(taken, step_count)]
+                steps.append(load, small_table(spark, rows, STEPS).coalesce(1))
+                step_count += len(taken)
+            self._log("steps").append(number, steps.read())
+            self._log("trained_files").append(number, files.read())
+
+        rate = self.trainer.learning_rate
+        settings = {"trainer": "online", "learning_rate": rate, "steps": step_count}
+        save_model(replace(model, settings=settings), _version(self.runner.folder, number))
+
+    def _step_on(
+        self, graphs: Graph, order: Sequence[int], model: Model
+    ) -> tuple[Model, list[Step]]:
+        """One step on each of the graphs that has a vertex, in the given order."""
+        weights, taken = model.weights, []
+        with self.trainer.arrange(graphs, model) as collection:
+            sizes = dict(collection.sizes())
+            for graph_id in filter(sizes.get, order):
+                weights, step = self.trainer.step(collection, graph_id, sizes[graph_id], weights)
+                taken.append(step)
+        return replace(model, weights=weights), taken
+
+    def _describe(self, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+        """For each node and edge: where it lies, its ``entry`` as text, and any ``problem``."""
+        widths, file = self.data.widths, F.col("_metadata.file_name")
+        problem = F.coalesce(
+            feature_problem(F.col("features"), widths.features),
+            label_problem(F.col("labels"), widths.labels),
+        )
+        node_table, edge_table = map(F.lit, COLLECTION_TABLES)
+        nodes = nodes.select("graph_id", node_table, file, F.col("id").cast("string"), problem)
+        edges = edges.select("graph_id", edge_table, file, F.concat_ws(">", "src", "dst"), F.lit(None))
+        return nodes.union(edges).toDF(*FILE, "entry", "problem")
+
+    def _trained_files(self, graphs: DataFrame, before: int) -> DataFrame:
+        """The files that the micro-batches up to one have trained on, of at least the given graphs."""
+        return narrow_to(self._log("trained_files").read(range(before)), graphs.select("graph_id"))
+
+    def _log(self, name: str) -> BatchLog:
+        return BatchLog(self.runner.folder / name, LOGS[name])
 
 
 def latest_model(folder: Location) -> Model:
-    """The newest complete model that ``follow_graphs`` has saved in its folder."""
+    """The newest complete model that online training has saved in its folder."""
     for number in sorted(map(int, (folder / "models").names()), reverse=True):
         if has_model(_version(folder, number)):
             return load_model(_version(folder, number))
