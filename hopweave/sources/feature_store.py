@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.vectors import feature_problem
-from hopweave.operators.skew import narrow_to
+from hopweave.operators.skew import broadcast_if_few, narrow_to
 from hopweave.operators.updates import latest_versions, newer_than
 from hopweave.sources.checked import Checked
 from hopweave.sources.merged_table import MergedTable
@@ -46,4 +46,8 @@ class FeatureStore:
             self.table.commit(number, news)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """The newest vector of each id. Only updates are grouped; the rest is just scanned."""
+        rows = self.table.read_unmerged(self.table.load_count())
+        updates, initial = rows.where("update_id IS NOT NULL"), rows.where("update_id IS NULL")
+        untouched = initial.join(broadcast_if_few(updates.select("id")), "id", "left_anti")
+        return untouched.unionByName(latest_versions(updates))
