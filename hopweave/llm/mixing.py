@@ -10,6 +10,7 @@ histogram of sizes, which is small even for a source that holds most of the corp
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -174,7 +175,8 @@ def _round_rates(cells: DataFrame) -> DataFrame:
 
     Systematic rounding along the sizes keeps every range of sizes at its rate, and misses the target
     by less than the source's largest document. To close that gap, documents of the size that fits it
-    best are rounded the other way, and then the shortest ones.
+    best are rounded the other way. The shortest ones follow, first until the gap is overshot, because
+    they may all be rounded the wrong way for it, and then back.
     """
     in_source = Window.partitionBy("source_key")
     by_size = in_source.orderBy("size")
@@ -186,13 +188,13 @@ def _round_rates(cells: DataFrame) -> DataFrame:
     supplied = F.sum((docs * F.floor(rate) + up) * size).over(in_source)
     movable = F.when(rate % 1 == 0, 0).when(gap > 0, docs - up).otherwise(up)
 
-    def moves_for(words: Column) -> Column:
-        return F.least(movable, F.greatest(F.round(F.try_divide(words, size)), F.lit(0)))
+    def moves_for(words: Column, to_whole: Callable[[Column], Column] = F.round) -> Column:
+        return F.least(movable, F.greatest(to_whole(F.try_divide(words, size)), F.lit(0)))
 
     fit = F.struct(F.abs(F.abs(gap) - moves_for(F.abs(gap)) * size).alias("left"), size)
     best_fitting = F.when(fit == F.min(fit).over(in_source), moves_for(F.abs(gap))).otherwise(0)
-    shortest = moves_for(F.abs(gap) - F.sum(movable * size).over(by_size) + movable * size)
-    for moves in (best_fitting, shortest):
-        cells = cells.withColumn("gap", F.col("target") - supplied)
+    left_by_shorter = F.abs(gap) - F.sum(movable * size).over(by_size) + movable * size
+    for moves in (best_fitting, moves_for(left_by_shorter, F.ceil), moves_for(left_by_shorter)):
+        cells = cells.withColumn("gap", F.round("target") - supplied)
         cells = cells.withColumn("rounded_up", up + F.signum(gap) * moves)
     return cells.select(*CELL, "source_size", "target", "rate", "rounded_up")
