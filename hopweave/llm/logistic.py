@@ -8,8 +8,8 @@ from hopweave.llm.arrays import offsets_of
 
 # The elastic-net penalty on the summed loss. Its L1 part keeps chance correlations at weight zero,
 # which would otherwise add up in a long text.
-L1_PENALTY = 0.5
-L2_PENALTY = 0.02
+L1_PENALTY = 0.1
+L2_PENALTY = 0.1
 
 # Coordinate descent ends when no weight moves further than this.
 TOLERANCE = 0.005

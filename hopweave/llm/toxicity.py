@@ -27,7 +27,11 @@ from hopweave.llm.logistic import Logistic, SparseRows
 from hopweave.operators.skew import broadcast_if_few
 from hopweave.storage import materialize
 
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = (4, 5, 6, 7, 8)
+
+# Within this range of bytes, a term counts for more the shorter its text is. Beyond it nothing is
+# diluted, so that a toxic passage cannot hide in a long text.
+SHORT_TEXT, LONG_TEXT = 300, 2000
 
 # An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
 TERM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -204,7 +208,7 @@ def _tally_terms(
 def _weigh_terms(
     batches: Iterator[pa.RecordBatch], terms: np.ndarray
 ) -> Iterator[tuple[pa.RecordBatch, SparseRows]]:
-    """Blocks of rows, each with ``log(1 + count)`` of the given terms in its texts."""
+    """Blocks of rows, each with ``log(1 + count)`` of the given terms, short texts counting more."""
     screen = np.zeros(2**SCREEN_BITS, bool)
     screen[terms >> (64 - SCREEN_BITS)] = True
     for block in text_blocks(batches):
@@ -214,7 +218,8 @@ def _weigh_terms(
         columns = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
         cells = (rows << 32 | columns)[terms[columns] == hashes]
         cells, counts = np.unique(cells, return_counts=True)
-        values = np.log1p(counts).astype(np.float32)
+        sizes = np.clip(pc.binary_length(block["text"]).to_numpy(), SHORT_TEXT, LONG_TEXT)
+        values = np.log1p(counts * np.sqrt(LONG_TEXT / sizes)[cells >> 32]).astype(np.float32)
         yield block, SparseRows(cells >> 32, cells & 0xFFFFFFFF, values, (len(block), len(terms)))
 
 
