@@ -1,9 +1,9 @@
 """Benchmark passages in training documents, found within a budget of edits.
 
 If ``m`` characters match with at most ``k`` edits, then at least ``m + 1 - q * (k + 1)`` of their
-q-grams survive, and those lie on ``k + 1`` neighboring diagonals of the comparison matrix. So shared
-q-grams are counted in overlapping bands of diagonals, and only the regions that reach this bound are
-aligned (Rasmussen, Stoye and Myers, 2006). The filter loses no match.
+q-grams survive, and those lie on ``k + 1`` neighboring diagonals of the comparison matrix. So
+shared q-grams are counted in overlapping bands of diagonals, and only the regions that reach this
+bound are aligned (Rasmussen, Stoye and Myers, 2006). The filter loses no match.
 
 The benchmark goes to the documents, in parts of bounded size, so that no text is shuffled.
 """
@@ -59,7 +59,7 @@ class MatchRule:
 
     def __post_init__(self) -> None:
         if not (1 <= self.gram <= self.min_length <= self.window and self.stride >= 1):
-            raise ConfigurationError("need 1 <= gram <= min_length <= window, and a positive stride")
+            raise ConfigurationError("need 1 <= gram <= min_length <= window, and stride >= 1")
         if not 0 <= self.error_rate < 1:
             raise ConfigurationError("the error rate must be at least 0 and below 1")
 
@@ -150,7 +150,7 @@ class GramIndex:
                     )
 
     def filter(self, texts: Characters) -> Iterator[np.ndarray]:
-        """The regions that reach the bound, as rows of text, window and the band's first diagonal."""
+        """The regions that reach the bound, as rows of text, window and first diagonal."""
         (buckets,) = texts.gram_buckets([self.rule.gram], self.bits)
         spots = np.flatnonzero(self.is_used[buckets])
         buckets = buckets[spots]

@@ -47,8 +47,8 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data in each document, as ``kind:start:end`` joined by commas.
 
-    The counts and ``base_sha256`` cover the matches of the fixed formats, which do not depend on the
-    rest of the corpus. ``spans`` also has the inferred ones, as ``likely_<kind>``.
+    The counts and ``base_sha256`` cover the matches of the fixed formats, which do not depend on
+    the rest of the corpus. ``spans`` also has the inferred ones, as ``likely_<kind>``.
     """
     docs = read_corpus(spark, data_dir)
     inferred = F.col("inferred")

@@ -7,8 +7,8 @@ WITH usable AS (
     WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
     SELECT q.vec_id AS query_id, v.vec_id,
-           coalesce(list_sum(list_transform(list_zip(q.vector, v.vector), lambda p: p[1] * p[2])), 0)
-               AS score
+           list_transform(list_zip(q.vector, v.vector), lambda p: p[1] * p[2]) AS products,
+           coalesce(list_sum(products), 0) AS score
     FROM usable q JOIN usable v ON q.vec_id != v.vec_id
     WHERE q.vec_id % 50 = 0
 )
@@ -21,8 +21,8 @@ QUALIFY rank <= 5
 
 URL_VERDICTS = """
 WITH rules(host, path, verdict) AS (
-    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
-           ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'),
+           ('example.org', '/en/1', 'block'), ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
 ), urls AS (
     SELECT page_id,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
@@ -41,7 +41,8 @@ WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
     FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
 ), windows AS (
-    SELECT *, line || chr(10) || lead(line, 1) OVER doc || chr(10) || lead(line, 2) OVER doc AS three
+    SELECT *,
+           line || chr(10) || lead(line, 1) OVER doc || chr(10) || lead(line, 2) OVER doc AS three
     FROM lines
     WINDOW doc AS (PARTITION BY doc_id ORDER BY number)
 ), repeats AS (

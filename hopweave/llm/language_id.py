@@ -1,8 +1,9 @@
 """Language identification with a string kernel and kernel ridge regression.
 
-The kernel is the blended-spectrum presence kernel (Ionescu, Popescu and Cahill, 2014): the number of
-distinct character n-grams, of all lengths up to a limit, that two texts share, normalised so that a
-text has similarity 1 with itself. N-grams are hashed, which bounds the model for any alphabet.
+The kernel is the blended-spectrum presence kernel (Ionescu, Popescu and Cahill, 2014): the number
+of distinct character n-grams, of all lengths up to a limit, that two texts share, normalised so
+that a text has similarity 1 with itself. N-grams are hashed, which bounds the model for any
+alphabet.
 
 By the Nyström method the solution is sought among combinations of a few landmark texts. Tasks sum
 the normal equations, whose size depends on the landmarks alone, and one solve gives a regressor for
@@ -87,8 +88,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
-    Each language contributes about ``examples_per_language`` rows at most, and an equal share of the
-    ``landmarks``. Both are chosen by a hash of the text, so that reruns agree. Copies count once.
+    Each language contributes about ``examples_per_language`` rows at most, and an equal share of
+    the ``landmarks``. Both are chosen by a hash of the text, so that reruns agree. Copies count
+    once.
     """
     if min(landmarks, max_gram, examples_per_language) < 1 or ridge <= 0:
         raise ConfigurationError("landmarks, n-gram length, ridge and examples must be positive")
@@ -133,7 +135,7 @@ def presence(texts: Sequence[str], max_gram: int) -> tuple[np.ndarray, np.ndarra
 def _draw_sample(
     labelled: DataFrame, counts: dict[str, int], per_language: int, max_gram: int
 ) -> DataFrame:
-    """The ``lang``, a random ``lot`` and the n-gram buckets, ``grams``, of distinct sampled texts."""
+    """The ``lang``, a random ``lot`` and the buckets of the ``grams`` of distinct texts."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, max_rows=BLOCK_TEXTS):

@@ -25,8 +25,8 @@ def remove_repeated_windows(docs: DataFrame, window_lines: int = 3) -> DataFrame
     lines is no repeat, and a text with fewer lines than a window stays as it is.
 
     Returns per document its ``doc_id``, the remaining ``text``, ``n_lines`` before the removal,
-    ``n_removed``, and the ``removed`` ranges of lines, from 0 with the end exclusive. Rows that share
-    a ``doc_id`` count once, see ``one_per_id``.
+    ``n_removed``, and the ``removed`` ranges of lines, from 0 with the end exclusive. Rows that
+    share a ``doc_id`` count once, see ``one_per_id``.
     """
     if window_lines < 1:
         raise ConfigurationError("a window needs at least one line")

@@ -2,8 +2,8 @@
 
 Of all ways to give each document a rate such that every source supplies its target of words, this
 takes the one nearest, in relative entropy, to taking every document once. The rates then have the
-form ``min(max_copies, exp(tilt * size))``, with one multiplier ``tilt`` per source. So a source that
-must shrink gives up its long documents first, and one that must grow repeats them first.
+form ``min(max_copies, exp(tilt * size))``, with one multiplier ``tilt`` per source. So a source
+that must shrink gives up its long documents first, and one that must grow repeats them first.
 
 Documents of one source and size share their rate. Solving and rounding therefore work on a
 histogram of sizes, which is small even for a source that holds most of the corpus.
@@ -38,15 +38,16 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how often each document is taken, so that sources supply words by their ``weights``.
 
-    ``weights`` has a ``weight`` per ``source``. Null is a source like any other, and a source without
-    a positive weight supplies nothing. Together the sources supply ``total_share`` of the words of
-    the corpus. None supplies over ``max_copies`` times its own; the excess is reshared by weight.
+    ``weights`` has a ``weight`` per ``source``. Null is a source like any other, and a source
+    without a positive weight supplies nothing. Together the sources supply ``total_share`` of the
+    words of the corpus. None supplies over ``max_copies`` times its own; the excess is reshared by
+    weight.
 
     Returns per document its ``doc_id``, ``source``, ``size`` in words, the ``source_size`` and
-    ``target`` of its source, its ``rate``, its ``copies``, which is the rate rounded down or up, and
-    the words ``taken``. A document without words gets no copy. Among documents of equal source and
-    size, a hash of ``seed`` and id picks those that are rounded up. Rows that share a ``doc_id``
-    count once, see ``one_per_id``.
+    ``target`` of its source, its ``rate``, its ``copies``, which is the rate rounded down or up,
+    and the words ``taken``. A document without words gets no copy. Among documents of equal source
+    and size, a hash of ``seed`` and id picks those that are rounded up. Rows that share a
+    ``doc_id`` count once, see ``one_per_id``.
     """
     if total_share < 0 or max_copies < 1:
         raise ConfigurationError("the share must not be negative, and max_copies at least 1")
@@ -173,10 +174,10 @@ def _newton_step(histogram: DataFrame, state: DataFrame, max_copies: int) -> Dat
 def _round_rates(cells: DataFrame) -> DataFrame:
     """How many documents of each source and size are ``rounded_up``.
 
-    Systematic rounding along the sizes keeps every range of sizes at its rate, and misses the target
-    by less than the source's largest document. To close that gap, documents of the size that fits it
-    best are rounded the other way. The shortest ones follow, first until the gap is overshot, because
-    they may all be rounded the wrong way for it, and then back.
+    Systematic rounding along the sizes keeps every range of sizes at its rate, and misses the
+    target by less than the source's largest document. To close that gap, documents of the size that
+    fits it best are rounded the other way. The shortest ones follow, first until the gap is
+    overshot, because they may all be rounded the wrong way for it, and then back.
     """
     in_source = Window.partitionBy("source_key")
     by_size = in_source.orderBy("size")

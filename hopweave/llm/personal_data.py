@@ -107,7 +107,8 @@ def find_personal_data(
     list further known identifiers as ``kind`` and ``value``, also of kinds that have no format.
 
     A pattern's support counts distinct identifiers, so copies of a document add none. Ties between
-    kinds go to the one that sorts last. Rows that share a ``doc_id`` count once, see ``one_per_id``.
+    kinds go to the one that sorts last. Rows that share a ``doc_id`` count once, see
+    ``one_per_id``.
     """
     if iterations < 1 or not 0 < min_confidence < 1:
         raise ConfigurationError("give at least one iteration and a confidence between 0 and 1")

@@ -29,8 +29,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Each row's ``doc_id`` and the 64-bit ``fingerprint`` of its ``text``.
 
     Words are separated by ASCII white space, with A-Z in lower case. A bit is set if it is set in
-    over half of the XXH64 hashes of the shingles, repeats included, so a tie leaves it clear. A text
-    shorter than a shingle is one shingle, and a text without words has the fingerprint zero.
+    over half of the XXH64 hashes of the shingles, repeats included, so a tie leaves it clear. A
+    text shorter than a shingle is one shingle, and a text without words has the fingerprint zero.
     """
     if shingle_words < 1:
         raise ConfigurationError("a shingle needs at least one word")
@@ -44,10 +44,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per document its ``doc_id``, ``fingerprint`` and ``component_id``.
 
-    Documents are linked if their fingerprints differ in at most ``max_distance`` bits. The component
-    is the smallest id that links reach. Equal fingerprints are merged before the join, so a large
-    group of copies costs no more than one document. Rows that share a ``doc_id`` count once, see
-    ``one_per_id``.
+    Documents are linked if their fingerprints differ in at most ``max_distance`` bits. The
+    component is the smallest id that links reach. Equal fingerprints are merged before the join, so
+    a large group of copies costs no more than one document. Rows that share a ``doc_id`` count
+    once, see ``one_per_id``.
     """
     hashed = materialize(fingerprints(one_per_id(docs.select("doc_id", "text")), shingle_words))
     points = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))

@@ -2,7 +2,7 @@
 
 A store is a folder of these files:
 
-- ``shard-N.bin``: nothing but little-endian ids, of 16 bits if the vocabulary allows and else of 32.
+- ``shard-N.bin``: nothing but little-endian ids, of 16 bits if the vocabulary allows, else of 32.
   In the order of ``N`` the shards hold all documents by ascending ``doc_id``.
 - ``index-N.npz``: for the documents whose id hashes to ``N``, a minimal perfect hash of their keys,
   and per slot the key's fingerprint and the shard, offset and length of its ids.
@@ -127,7 +127,8 @@ class TokenStore:
         """Read the documents that rows of ``doc_id`` and ``copy`` name, each once.
 
         Returns the key, ``start``, which counts the ids of all documents before it, ``n_tokens``,
-        and the ``ids`` as little-endian unsigned 32-bit integers. Unknown and null keys give no row.
+        and the ``ids`` as little-endian unsigned 32-bit integers. Unknown and null keys give no
+        row.
         """
         keys = keys.select(*(F.col(name).cast("bigint") for name in KEY)).dropna().distinct()
         asked = keys.withColumn("part", _part_of(len(self.part_keys)))
@@ -181,7 +182,8 @@ class TokenStore:
 def keys_of(docs: DataFrame) -> DataFrame:
     """The keys under which ``TokenStore.write`` stores the rows of a table."""
     counted = docs.where(F.isnotnull("doc_id")).groupBy("doc_id").count()
-    return counted.select("doc_id", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("copy"))
+    copies = F.sequence(F.lit(0), F.col("count") - 1)
+    return counted.select("doc_id", F.explode(copies).alias("copy"))
 
 
 @dataclass(frozen=True)

@@ -4,8 +4,8 @@ Each link of the chain is a sparse logistic regression on the terms of a text an
 probabilities of the earlier categories. In training, those probabilities come from models that did
 not see the document, so a later link learns how far they can be trusted on new text.
 
-Terms are words, runs of symbols, and the first letters of words, which carry over to inflected forms
-that the labels never show. The chain is fitted on a bounded sample and applied in one scan.
+Terms are words, runs of symbols, and the first letters of words, which carry over to inflected
+forms that the labels never show. The chain is fitted on a bounded sample and applied in one scan.
 """
 
 from collections.abc import Iterator, Sequence
@@ -57,8 +57,8 @@ class ClassifierChain:
         A text without known terms, such as an empty one, gets the chain's base rates.
         """
         scored = texts_of(docs).mapInArrow(self._score_rows, "doc_id bigint, scores array<double>")
-        scores = (F.col("scores")[n].alias(f"{name}_score") for n, name in enumerate(self.categories))
-        return scored.select("doc_id", *scores)
+        scores = {f"{name}_score": F.col("scores")[n] for n, name in enumerate(self.categories)}
+        return scored.withColumns(scores).drop("scores")
 
     def _score_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, inputs in _weigh_terms(batches, self.terms):
@@ -81,10 +81,10 @@ def fit_chain(
 ) -> ClassifierChain:
     """Learn the ``categories``, in that order, from ``labels``: a ``doc_id`` and 0/1 columns.
 
-    The sample is the ``max_examples`` labelled documents whose ids hash lowest. Each category brings
-    the ``terms_per_category`` terms most associated with it. A null label leaves a document out of
-    that category's fit only. Copies of a text count once, and are positive if any of them is. A
-    category without a positive example gets a probability near zero.
+    The sample is the ``max_examples`` labelled documents whose ids hash lowest. Each category
+    brings the ``terms_per_category`` terms most associated with it. A null label leaves a document
+    out of that category's fit only. Copies of a text count once, and are positive if any of them
+    is. A category without a positive example gets a probability near zero.
     """
     if not categories or folds < 2 or min(max_examples, terms_per_category) < 1:
         raise ConfigurationError("give a category, two folds or more, and positive limits")
@@ -106,7 +106,7 @@ def fit_chain(
 
 
 def fit_links(inputs: SparseRows, targets: np.ndarray, folds: int) -> tuple[Logistic, ...]:
-    """One model per column of ``targets``, each also fed the out-of-fold outputs of those before."""
+    """One model per column of ``targets``, also fed the out-of-fold outputs of those before."""
     fold_of = np.arange(len(targets)) % folds
     links = [Logistic.fit(inputs, targets[:, 0])]
     for earlier, target in zip(targets.T, targets.T[1:]):
@@ -128,12 +128,14 @@ def _draw_sample(
     flags = ((F.col(name).cast("double") > 0.5).cast("double") for name in categories)
     labels = labels.select("doc_id", *flags).toDF("doc_id", *names).dropna("all", subset=names)
     pooled = [F.max(name).alias(name) for name in names]
-    labels = labels.groupBy("doc_id").agg(*pooled).join(docs.select("doc_id"), "doc_id", "left_semi")
+    labels = labels.groupBy("doc_id").agg(*pooled)
+    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = materialize(labels.orderBy(F.xxhash64("doc_id")).limit(size))
 
     sample = texts_of(docs).join(broadcast_if_few(chosen), "doc_id").groupBy("text").agg(*pooled)
     known = F.array(*(F.coalesce(name, F.lit(float("nan"))) for name in names))
-    return materialize(sample.select(F.xxhash64("text").alias("lot"), known.alias("labels"), "text"))
+    lot = F.xxhash64("text").alias("lot")
+    return materialize(sample.select(lot, known.alias("labels"), "text"))
 
 
 def _choose_terms(sample: DataFrame, categories: int, limit: int) -> np.ndarray:
@@ -161,10 +163,10 @@ def _choose_terms(sample: DataFrame, categories: int, limit: int) -> np.ndarray:
 def _g_statistic(a: Column, b: Column, c: Column, d: Column) -> Column:
     """The log-likelihood ratio statistic of the two-by-two table with rows ``a b`` and ``c d``."""
 
-    def entropy_terms(*counts: Column) -> Column:
+    def n_log_n(*counts: Column) -> Column:
         return sum(F.when(count > 0, count * F.log(count)).otherwise(0.0) for count in counts)
 
-    return 2 * (entropy_terms(a, b, c, d, a + b + c + d) - entropy_terms(a + b, c + d, a + c, b + d))
+    return 2 * (n_log_n(a, b, c, d, a + b + c + d) - n_log_n(a + b, c + d, a + c, b + d))
 
 
 def _hash_terms(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -208,7 +210,7 @@ def _tally_terms(
 def _weigh_terms(
     batches: Iterator[pa.RecordBatch], terms: np.ndarray
 ) -> Iterator[tuple[pa.RecordBatch, SparseRows]]:
-    """Blocks of rows, each with ``log(1 + count)`` of the given terms, short texts counting more."""
+    """Blocks of rows, with ``log(1 + count)`` of the given terms. Short texts count more."""
     screen = np.zeros(2**SCREEN_BITS, bool)
     screen[terms >> (64 - SCREEN_BITS)] = True
     for block in text_blocks(batches):

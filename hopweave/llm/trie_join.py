@@ -1,12 +1,12 @@
 """Self-join of 64-bit fingerprints by Hamming distance, by walking a binary trie against itself.
 
-The walk visits pairs of nodes of equal depth. It counts the bits in which their prefixes differ, and
-prunes a pair as soon as that exceeds the budget.
+The walk visits pairs of nodes of equal depth. It counts the bits in which their prefixes differ,
+and prunes a pair as soon as that exceeds the budget.
 
 Near the root nothing could be pruned. But fingerprints within distance ``d`` agree in one of any
-``d + 1`` disjoint blocks of bits. So there is one trie for each block, which begins with that block,
-and the walk starts below it, pairing each node with itself. Spark takes a pair further down for as
-long as it holds too many fingerprints for one task; tasks then finish the walk.
+``d + 1`` disjoint blocks of bits. So there is one trie for each block, which begins with that
+block, and the walk starts below it, pairing each node with itself. Spark takes a pair further down
+for as long as it holds too many fingerprints for one task; tasks then finish the walk.
 """
 
 import math
@@ -29,7 +29,7 @@ BITS = 64
 # A pair of nodes: the smaller of the two prefixes, and the bits in which they differ.
 PAIR = ["trie", "node", "flips"]
 
-# The most fingerprints under a pair that one task walks, and the levels that Spark descends at once.
+# The most fingerprints under a pair that one task walks, and the levels of a step in Spark.
 TASK_FINGERPRINTS = 50_000
 STEP_BITS = 4
 
@@ -124,8 +124,8 @@ def _link_bundle(bundle: pa.Table, max_distance: int) -> pa.Table:
 def walk(keys: np.ndarray, pairs: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
     """The positions of near keys under the given pairs of nodes, in arrays of two rows.
 
-    A node is a range of distinct, ascending ``keys``. ``pairs`` has four rows: the start and the end
-    of each left node, and of each right node. The two are either the same or disjoint.
+    A node is a range of distinct, ascending ``keys``. ``pairs`` has four rows: the start and the
+    end of each left node, and of each right node. The two are either the same or disjoint.
     """
     pending = [(BITS, _alive(np.vstack([pairs, np.zeros_like(pairs[0])]), max_distance))]
     while pending:

@@ -23,12 +23,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     ``rules`` has a ``host``, a ``path`` that is empty or starts with a slash, and a ``verdict``,
     allow or block. A rule fits its host and all subdomains, if the URL's path starts with its own.
-    The longest rule wins, and of equally long ones a block. Without a fitting rule, ``rule`` is null
-    and the verdict is the ``default``.
+    The longest rule wins, and of equally long ones a block. Without a fitting rule, ``rule`` is
+    null and the verdict is the ``default``.
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A-Z in lower case. The path
-    runs from there to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. Every row
-    of ``pages`` is judged, also a repeated one or one without an id. A rule without a host is
+    runs from there to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. Every
+    row of ``pages`` is judged, also a repeated one or one without an id. A rule without a host is
     ignored, and one without a path fits every path.
     """
     rules = rules.where("host != ''").select(

@@ -103,7 +103,7 @@ class ApproximationFile:
 
 @dataclass(frozen=True)
 class Page:
-    """Some vectors. Component ``j`` in cell ``c`` lies between ``marks[c, j]`` and the next mark."""
+    """Some vectors. Component ``j`` in cell ``c`` lies between ``marks[c, j]`` and the next."""
 
     ids: np.ndarray
     marks: np.ndarray
@@ -130,7 +130,7 @@ class Page:
         return {name: values.tobytes() for name, values in vars(self).items()}
 
     def score_bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query the least and the most that each vector can score, from the cells alone."""
+        """For each query the least and the most that each vector can score, going by its cells."""
         low, high = (
             np.take_along_axis(marks, self.cells.astype(np.intp), axis=0).astype(np.float64).T
             for marks in (self.marks[:-1], self.marks[1:])

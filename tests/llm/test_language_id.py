@@ -57,7 +57,8 @@ def test_a_text_has_the_same_grams_whatever_its_neighbors():
     grams, present = presence(texts, 4)
     for text, row in zip(texts, present):
         assert grams[row].tolist() == presence([text], 4)[0].tolist()
-    assert present[1].sum() == len({" ab ab "[n : n + k] for k in (1, 2, 3, 4) for n in range(8 - k)})
+    spelled_out = {" ab ab "[n : n + size] for size in (1, 2, 3, 4) for n in range(8 - size)}
+    assert present[1].sum() == len(spelled_out)
 
 
 def test_nothing_to_learn_from(spark):

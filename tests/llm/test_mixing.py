@@ -40,7 +40,8 @@ def assert_balanced(plan, texts, weights):
 
     for source, target in capped_targets(sizes, weights).items():
         rows = by_source[source]
-        assert all(r.source_size == sizes[source] and r.target == pytest.approx(target) for r in rows)
+        assert all(row.source_size == sizes[source] for row in rows)
+        assert all(row.target == pytest.approx(target) for row in rows)
         assert sum(row.rate * row.size for row in rows) == pytest.approx(target, rel=1e-6)
         assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2
         tilts = [math.log(row.rate) / row.size for row in rows if 0.001 < row.rate < 3]

@@ -21,8 +21,9 @@ LEAKED = {300: f"{prose(300, 10)} {ITEM}"}
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     texts = [*(CLEAN | TOXIC | COPIES | LEAKED).items(), (2, CLEAN[2]), (None, "no id")]
+    sources = None, "a", "b"
     tables = {
-        "documents": [(id, text, None, [None, "a", "b"][(id or 0) % 3], None) for id, text in texts],
+        "documents": [(id, text, None, sources[(id or 0) % 3], None) for id, text in texts],
         "labels": [(id, 1, int(id in TOXIC)) for id in CLEAN | TOXIC if id % 4],
         "benchmark": [(1, ITEM)],
     }

@@ -21,7 +21,8 @@ from hopweave.storage import Location
 from tests.llm.support import documents, prose, read_rows
 from tests.support.compare import assert_rows
 
-AWKWARD = [*" \n\t\r\x00\x1f\x7f\x85\xa0\u1680\u2003\u2028\u3000àÀ😀é1.'s", "the", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x00\x1f\x7f\x85\xa0\u1680\u2003\u2028\u3000àÀ😀é1.'s"]
+AWKWARD += ["the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +91,8 @@ def test_odd_rows_read_back_by_key(spark, tmp_path, tokenizer_file, plain_ids, e
         (7, 2): "no copy",
         (2**62, 0): prose(1, 30_000),
     }
-    docs = documents(spark, [(None, "no id"), *((id, t) for (id, _), t in reversed(stored.items()))])
+    rows = [(id, text) for (id, _), text in reversed(stored.items())]
+    docs = documents(spark, [(None, "no id"), *rows])
     folder = Location(spark, str(tmp_path / "token store é"))
     TokenStore.write(docs, folder, tokenizer_file, end_id)
     store, ids = TokenStore.open(folder), {k: [*plain_ids(t), end_id] for k, t in stored.items()}
