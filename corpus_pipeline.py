@@ -2,8 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder, from
 which it reads side tables. All but the last return rows of the documents with their columns
-unchanged. Rows without a ``doc_id`` go, a null text counts as an empty one, and an empty table stays
-empty.
+unchanged. Rows without a ``doc_id`` go, a null text counts as an empty one, and an empty table
+stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
