@@ -1,7 +1,7 @@
 """Per-graph training: graphs take turns by ascending id, each stepping on its own mean loss.
 
-The steps depend on each other, so the parallelism lies within a step. Each graph's blocks are stored
-in a folder of their own, and its step is one distributed sum over that folder.
+The steps depend on each other, so the parallelism lies within a step. Each graph's blocks are
+stored in a folder of their own, and its step is one distributed sum over that folder.
 """
 
 import time
@@ -51,8 +51,8 @@ class Collection(ExitStack):
         self._folder = folder
         self._sizes = (folder / "sizes").read_table(SIZES)
         self._cached: dict[int, Blocks] = {}
-        vertices, self.last_graph = self._sizes.agg(F.sum("vertex_count"), F.max("graph_id")).first()
-        self.vertex_count = vertices or 0
+        total, self.last_graph = self._sizes.agg(F.sum("vertex_count"), F.max("graph_id")).first()
+        self.vertex_count = total or 0
 
     @cached_property
     def blocks(self) -> Blocks:

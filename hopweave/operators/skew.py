@@ -165,10 +165,11 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: str, crowded: b
 def first_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
-    """The first ``count`` rows of each group, numbered by ``place``. The last of ``order`` is unique.
+    """The first ``count`` rows of each group, numbered by ``place``.
 
-    Spark applies a small limit within every task before the shuffle. For a larger one, groups are
-    dealt into slices, ever fewer, each of which passes on only its own first rows.
+    The last column of the ``order`` must be unique in a group. Spark applies a small limit within
+    every task before the shuffle. For a larger one, groups are dealt into slices, ever fewer, each
+    of which passes on only its own first rows.
     """
 
     def first_of(rows: DataFrame, *more: Column) -> DataFrame:

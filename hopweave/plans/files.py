@@ -127,8 +127,9 @@ def prepare_split_graphs(
 def import_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn delivered files, matrices included, into a data folder for all the large-graph jobs.
 
-    Writes the node, link, feature and label tables and a list of the hubs, beside the converted text
-    and the quarantines. Returns each node with its flags and whether it has features and labels.
+    Writes the node, link, feature and label tables and a list of the hubs, beside the converted
+    text and the quarantines. Returns each node with its flags and whether it has features and
+    labels.
     """
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir)
     graph = _convert_and_pool(data, output)

@@ -117,7 +117,8 @@ class Delivery:
         spark, listed = self.folder.spark, self._loose(pattern)._jdf.inputFiles()
         listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listed)
         strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-        dealt = spark._jsc.sc().parallelize(listed, spark._jsc.defaultParallelism(), strings.clsTag())
+        context = spark._jsc.sc()
+        dealt = context.parallelize(listed, context.defaultParallelism(), strings.clsTag())
         uris = spark._jsparkSession.createDataset(dealt, strings)
         name = _file_name(F.substring_index("value", "/", -1))
         return DataFrame(uris.toDF(), spark).select(shard_of(name), name.alias("name"))

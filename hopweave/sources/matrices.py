@@ -1,7 +1,7 @@
 """Feature matrices in the ``.npy`` format, read as ``shard_id``, ``row_idx`` and ``features``.
 
-A matrix is usable if it is complete, two-dimensional, row-major and of 32- or 64-bit floats.
-A table holds each matrix whole in a binary column. Loose files, of any size, are read in byte ranges
+A matrix is usable if it is complete, two-dimensional, row-major and of 32- or 64-bit floats. A
+table holds each matrix whole in a binary column. Loose files, of any size, are read in byte ranges
 by many tasks at once.
 """
 

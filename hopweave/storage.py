@@ -94,7 +94,7 @@ class Location:
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder that ``spark.checkpoint.dir`` names, or else one inside the session's warehouse."""
+    """The folder that ``spark.checkpoint.dir`` names, or else one in the session's warehouse."""
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     path = path or _folder_in_warehouse(spark).path

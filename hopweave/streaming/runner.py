@@ -47,8 +47,8 @@ class StreamRunner:
     def run_once_per(self, key: Sequence[str], stream: DataFrame, handle: BatchHandler) -> None:
         """As ``run``, passing on one row per non-null ``key``, the first time that the key occurs.
 
-        The keys are kept in streaming state, where a micro-batch looks up only its own. A repeat may
-        come at any later time, so no watermark expires them. Copies are thinned out before the
+        The keys are kept in streaming state, where a micro-batch looks up only its own. A repeat
+        may come at any later time, so no watermark expires them. Copies are thinned out before the
         shuffle, which a streaming ``dropDuplicates`` does not do.
         """
         key = list(key)

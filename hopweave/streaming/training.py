@@ -143,12 +143,13 @@ class OnlineTraining:
             label_problem(F.col("labels"), widths.labels),
         )
         node_table, edge_table = map(F.lit, COLLECTION_TABLES)
-        nodes = nodes.select("graph_id", node_table, file, F.col("id").cast("string"), problem)
-        edges = edges.select("graph_id", edge_table, file, F.concat_ws(">", "src", "dst"), F.lit(None))
+        node, edge = F.col("id").cast("string"), F.concat_ws(">", "src", "dst")
+        nodes = nodes.select("graph_id", node_table, file, node, problem)
+        edges = edges.select("graph_id", edge_table, file, edge, F.lit(None))
         return nodes.union(edges).toDF(*FILE, "entry", "problem")
 
     def _trained_files(self, graphs: DataFrame, before: int) -> DataFrame:
-        """The files that the micro-batches up to one have trained on, of at least the given graphs."""
+        """The files trained on ``before`` a micro-batch, of at least the given graphs."""
         return narrow_to(self._log("trained_files").read(range(before)), graphs.select("graph_id"))
 
     def _log(self, name: str) -> BatchLog:

@@ -171,7 +171,8 @@ def unconfigured(spark, monkeypatch):
 
 def test_a_local_session_falls_back_to_its_warehouse(unconfigured):
     folder = shared_folder(unconfigured)
-    assert folder.exists() and folder.path.startswith(unconfigured.conf.get("spark.sql.warehouse.dir"))
+    assert folder.exists()
+    assert folder.path.startswith(unconfigured.conf.get("spark.sql.warehouse.dir"))
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077"])
