@@ -12,7 +12,7 @@ from hopweave.storage import Location, materialize
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
     "benchmark": "item_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<double>",
     "pages": "page_id bigint, url string",

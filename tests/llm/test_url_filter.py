@@ -48,7 +48,7 @@ def test_odd_urls_and_rules(spark):
         ("http://org", "org", "", None, "block"),
         ("http://org?x=/", "org", "", None, "block"),
         ("http://ORG/#/es/", "org", "/", "org/", "allow"),
-        ("http://É.Example.ORG/en/19?://", "É.example.org", "/en/19", "example.org/en/1", "block"),
+        ("ftp://É.Example.ORG/en/19?://", "É.example.org", "/en/19", "example.org/en/1", "block"),
         ("http://badexample.org/es/", "badexample.org", "/es/", "org/", "allow"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
         ("http://example.org:80/es/", "example.org:80", "/es/", None, "block"),
