@@ -14,6 +14,8 @@ from hopweave.sources.delivered_graph import (
     pool_delivery,
     read_feature_folder,
 )
+from hopweave.sources.delivery import Delivery
+from hopweave.sources.export import read_back, sift_for_export, write_delivery
 from hopweave.sources.feature_lookup import audit_lookup
 from hopweave.sources.feature_text import parse_feature_lines, write_feature_lines
 from hopweave.sources.graph_store import GraphStore
@@ -150,6 +152,22 @@ def import_delivery(spark: SparkSession, data_dir: str, output_dir: str | None =
     return nodes
 
 
+def export_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, shard_nodes: int = 20_000
+) -> DataFrame:
+    """Export the large graph as node-link, class-map, id-map and matrix files, without loss.
+
+    Writes the folder ``delivery``, and lists the vectors and links that are invalid or belong to no
+    node in ``left_out``. Returns each node with its vectors and degrees, as read back from the
+    files.
+    """
+    data, output = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    nodes, features, labels = map(data.table, ["graph_nodes", "node_features", "node_labels"])
+    graph = sift_for_export(data.graph_of(nodes), features, labels, output / "left_out")
+    write_delivery(graph, output / "delivery", shard_nodes)
+    return read_back(Delivery(output / "delivery"), data.widths)
+
+
 def summarize_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
