@@ -126,6 +126,16 @@ def add_up(terms: Iterable[Totals]) -> dict[str, np.ndarray]:
     return totals
 
 
+def measure_exactly(block: Block, weights: np.ndarray) -> Totals:
+    """A block's terms of the gradient, the loss and the accuracy, with the loss not guarded."""
+    cells = block.cells(weights)
+    return {
+        "gradient": cells.gradient(guarded=False),
+        "metrics": [cells.loss(guarded=False).sum(), np.count_nonzero(cells.correct)],
+        "vertices": len(block.inputs),
+    }
+
+
 def measure_quality(block: Block, candidates: Sequence[np.ndarray]) -> Totals:
     """A block's terms of the pooled loss and accuracy, under each of several weight matrices."""
     scored = (block.cells(weights) for weights in candidates)

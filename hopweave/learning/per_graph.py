@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hopweave.errors import ResumeError
-from hopweave.learning.blocks import FILE_OPTIONS, PACKED, Block, Blocks, Totals, pack
+from hopweave.learning.blocks import FILE_OPTIONS, PACKED, Blocks, measure_exactly, pack
 from hopweave.learning.progress import Epoch, OpenEpoch, Position, Progress, Trainer
 from hopweave.model import Model
 from hopweave.operators.graph import Graph
@@ -139,7 +139,7 @@ class PerGraphTrainer(Trainer):
         self, collection: Collection, graph_id: int, vertex_count: int, weights: np.ndarray
     ) -> tuple[np.ndarray, Step]:
         """The weights after one graph's update, and the record of that step."""
-        totals = collection.blocks_of(graph_id).total(partial(_measure, weights=weights))
+        totals = collection.blocks_of(graph_id).total(partial(measure_exactly, weights=weights))
         if totals.get("vertices") != vertex_count:
             raise ResumeError(f"the training set has lost vertices of graph {graph_id}; start anew")
         cell_count = vertex_count * weights.shape[1]
@@ -147,15 +147,6 @@ class PerGraphTrainer(Trainer):
         return weights - self.learning_rate * totals["gradient"] / cell_count, step
 
 
-def _measure(block: Block, weights: np.ndarray) -> Totals:
-    cells = block.cells(weights)
-    return {
-        "gradient": cells.gradient(guarded=False),
-        "metrics": [cells.loss(guarded=False).sum(), np.count_nonzero(cells.correct)],
-        "vertices": len(block.inputs),
-    }
-
-
 def _record(
     progress: Progress, weights: np.ndarray, step: Step, seconds: float, last_graph: int
 ) -> Progress:

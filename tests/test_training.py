@@ -14,6 +14,7 @@ from hopweave.learning.per_graph import PerGraphTrainer
 from hopweave.learning.progress import Position, Progress
 from hopweave.learning.runs import TrainingRun
 from hopweave.learning.synchronous import SynchronousTrainer
+from hopweave.learning.two_layer import TwoLayerTrainer
 from hopweave.model import Layout
 from hopweave.operators.batching import Batching
 from hopweave.plans import graphs, scores, training
@@ -107,6 +108,34 @@ def test_training_restarts_without_converting_again(spark, odd_dir, odd, output,
     assert converted and snapshot(output / "feature_text") == converted
 
 
+def test_two_layers_descend_on_the_exact_gradient(spark, odd_dir, odd, output):
+    graph, start = split_graph(odd, "train"), weights_of(odd, "start")
+
+    def scores(hidden, weights):
+        states = np.maximum(graph.two_bias_inputs() @ hidden, 0)
+        return graph._replace(features=states).two_bias_inputs() @ weights
+
+    def loss(*layers):
+        z = scores(*layers)
+        return np.mean(np.logaddexp(0, z) - graph.labels * z)
+
+    def metrics(*layers):
+        return loss(*layers), np.mean((scores(*layers) > 0) == graph.labels)
+
+    before = start[:, :32], start[36:]
+    training.train_two_layer(spark, odd_dir, output.path, trainer=TwoLayerTrainer(epochs=1))
+    after = [load_model(output / "model" / name).weights for name in ("hidden", "output")]
+    random = np.random.default_rng(6)
+    for layer in 0, 0, 0, 1, 1, 1:
+        nudges = [1e-7 * random.normal(size=w.shape) * (n == layer) for n, w in enumerate(before)]
+        change = loss(*map(np.add, before, nudges)) - loss(*map(np.subtract, before, nudges))
+        gradient = (before[layer] - after[layer]) / 20
+        assert 2 * np.sum(gradient * nudges[layer]) == pytest.approx(change, rel=1e-4, abs=1e-15)
+
+    history = training.train_two_layer(spark, odd_dir, trainer=TwoLayerTrainer(epochs=2))
+    assert_rows(history, [(0, *metrics(*before)), (1, *metrics(*after))])
+
+
 def test_train_per_graph(spark, data, output):
     data_dir, tables = data
     epochs = collection_epochs(tables)
@@ -232,7 +261,12 @@ def test_a_restart_keeps_to_the_data_that_the_run_began_on(spark, odd_dir, odd,
 
 @pytest.mark.parametrize(
     "job",
-    [training.train_synchronous, training.train_per_graph, training.convert_and_train],
+    [
+        training.train_synchronous,
+        training.train_per_graph,
+        training.train_two_layer,
+        training.convert_and_train,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_training_without_vertices_fails_clearly(spark, empty_dir, job):
