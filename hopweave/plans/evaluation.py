@@ -3,6 +3,7 @@
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hopweave.dataset import Dataset
 from hopweave.learning.blocks import Blocks, evaluate, pack
@@ -12,9 +13,10 @@ from hopweave.operators.batching import Batching, assign_batches
 from hopweave.operators.graph import Graph
 from hopweave.operators.neighbors import inputs_for, layer_inputs
 from hopweave.operators.scoring import vertex_metrics
+from hopweave.operators.thresholds import tune_thresholds
 from hopweave.session import small_table
 from hopweave.sources.models import all_weights
-from hopweave.storage import materialize
+from hopweave.storage import materialize, output_folder
 
 MODELS_PER_PASS = 32
 
@@ -76,6 +78,20 @@ def label_confusion(
     return metrics.label_confusion(inputs_for(classifier, data.graph(split)), classifier.weights)
 
 
+def tune_label_thresholds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: str = "current"
+) -> DataFrame:
+    """Choose each label's threshold on the validation graph, and test what that gains.
+
+    Writes ``thresholds``, with the name of the model.
+    """
+    data = Dataset(spark, data_dir)
+    classifier, table = data.model(model), output_folder(spark, output_dir) / "thresholds"
+    inputs = inputs_for(classifier, data.split_graphs("val", "test"))
+    tuned = tune_thresholds(inputs, classifier.weights).withColumn("model_name", F.lit(model))
+    return table.write_table(tuned).drop("model_name")
+
+
 def worst_scored_vertices(
     spark: SparkSession, data_dir: str, *, model: str = "current", count: int = 100
 ) -> DataFrame:

@@ -179,3 +179,24 @@ def test_rescore_changed_nodes(spark, odd_dir, odd):
         if changed[n] or n in reached
     ]
     assert_rows(updates.rescore_changed_nodes(spark, odd_dir), expected)
+
+
+def test_tune_label_thresholds(spark, odd_dir, odd, output):
+    val, test = split_graph(odd, "val"), split_graph(odd, "test")
+    val, test = ((probabilities(odd, graph), graph.labels) for graph in (val, test))
+
+    def f1(split, k: int, percent: int) -> float:
+        said, true = split[0][:, k] > percent / 100, split[1][:, k] == 1
+        return 2 * np.sum(said & true) / max(said.sum() + true.sum(), 1)
+
+    expected = []
+    for k in range(121):
+        best = min(range(1, 100), key=lambda percent: (-f1(val, k, percent), abs(percent - 50)))
+        expected.append((k, best, f1(val, k, best), f1(test, k, best), f1(test, k, 50)))
+    assert_rows(evaluation.tune_label_thresholds(spark, odd_dir, output.path), expected)
+    assert spark.read.parquet((output / "thresholds").path).first().model_name == "current"
+
+
+def test_thresholds_stay_at_one_half_without_vertices(spark, empty_dir):
+    expected = [(k, 50, 0.0, 0.0, 0.0) for k in range(121)]
+    assert_rows(evaluation.tune_label_thresholds(spark, empty_dir), expected)
