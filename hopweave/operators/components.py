@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hopweave.functions.hashing import fast_uniform
 from hopweave.operators.edges import ENDS, low_to_high
 from hopweave.operators.graph import Graph, describe_ends
-from hopweave.operators.skew import lookup_join
+from hopweave.operators.skew import compacted, lookup_join
 from hopweave.storage import Location, Scratch, materialize
 
 
@@ -24,12 +24,13 @@ def connected_pieces(graph: Graph) -> DataFrame:
     key, piece = graph.vertex_key, [*graph.keys, "parent"]
     with Scratch(graph.links.sparkSession) as scratch:
         roots = _find_roots(graph, scratch)
-        rooted = graph.vertices.select(key).join(roots, key, "left")
-        rooted = materialize(rooted.withColumn("parent", F.coalesce("parent", "id")))
-    pieces = rooted.groupBy(piece).agg(
-        F.min("id").alias("graph_id"), F.count("*").alias("graph_size")
+    pieces = roots.groupBy(piece).agg(F.min("id").alias("least"), F.count("*").alias("size"))
+    linked = lookup_join(roots, pieces, piece)
+    return graph.vertices.join(linked, key, "left").select(
+        *key,
+        F.coalesce(linked["least"], "id").alias("graph_id"),
+        F.coalesce(linked["size"], F.lit(1)).alias("graph_size"),
     )
-    return lookup_join(rooted, pieces, piece).drop("parent")
 
 
 def _find_roots(graph: Graph, scratch: Location) -> DataFrame:
@@ -38,19 +39,19 @@ def _find_roots(graph: Graph, scratch: Location) -> DataFrame:
     Each pass writes its edges as a table. A checkpoint would keep Spark's estimate of their size,
     which every join multiplies, and after some fifteen passes that number would stall the planner.
     """
-    keys, merges = graph.keys, []
-    while not merges or not graph.links.isEmpty():
-        merges.append(materialize(_choose_parents(graph, seed=len(merges))))
-        remaining = _merge_ends(graph.with_vertices(merges[-1]))
-        graph = graph.with_links((scratch / f"edges-{len(merges)}").write_table(remaining))
+    keys, passes = graph.keys, []
+    while (edge_count := graph.links.count()) or not passes:
+        parents = materialize(compacted(_choose_parents(graph, seed=len(passes)), edge_count))
+        passes.append((parents, edge_count))
+        remaining = compacted(_merge_ends(graph.with_vertices(parents)), edge_count)
+        graph = graph.with_links((scratch / f"edges-{len(passes)}").write_table(remaining))
 
-    roots = merges.pop()
-    for parents in reversed(merges):
+    roots, _ = passes.pop()
+    for parents, edge_count in reversed(passes):
         above = roots.select(*keys, F.col("parent").alias("root"), F.col("id").alias("parent"))
         followed = lookup_join(parents, above, [*keys, "parent"], "left")
         roots = followed.select(*keys, "id", F.coalesce("root", "parent").alias("parent"))
-        if parents is not merges[0]:
-            roots = materialize(roots)
+        roots = materialize(compacted(roots, edge_count))
     return roots
 
 

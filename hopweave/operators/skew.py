@@ -26,6 +26,9 @@ SLICES_PER_PARTITION = 16
 MAX_WINDOW_ROWS = 100_000
 MAX_BROADCAST_KEYS = 250_000
 
+# Narrow rows, such as pairs of ids, that are worth a task of their own.
+TASK_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -113,6 +116,16 @@ def use_all_cores(files: DataFrame) -> DataFrame:
     return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
 
 
+def compacted(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Narrow rows in no more tasks than they, or the cores, can use.
+
+    An iteration would otherwise pay for every shuffle partition in every pass, however little is
+    left, unless the session coalesces partitions adaptively.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, math.ceil(most_rows / TASK_ROWS)))
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join side that carries vectors.
 
