@@ -16,7 +16,7 @@ from hopweave.llm.corpus import one_per_id, texts_of, without
 from hopweave.llm.trie_join import BITS, spanning_links
 from hopweave.operators.components import connected_pieces
 from hopweave.operators.graph import Graph
-from hopweave.operators.skew import lookup_join
+from hopweave.operators.skew import compacted, lookup_join
 from hopweave.storage import materialize
 
 SHINGLE_SEED = 42
@@ -50,8 +50,10 @@ def near_duplicate_groups(
     once, see ``one_per_id``.
     """
     hashed = materialize(fingerprints(one_per_id(docs.select("doc_id", "text")), shingle_words))
-    points = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
-    links = materialize(spanning_links(points, max_distance).distinct())
+    count = hashed.count()
+    points = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+    points = materialize(compacted(points, count))
+    links = materialize(compacted(spanning_links(points, max_distance).distinct(), count))
     pieces = connected_pieces(Graph(points, links, distinct_links=True))
     components = points.join(pieces, "id").select(
         "fingerprint", F.col("graph_id").alias("component_id")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hopweave.errors import ConfigurationError
 from hopweave.llm.arrays import offsets_of, run_starts
-from hopweave.operators.skew import broadcast_if_few
+from hopweave.operators.skew import broadcast_if_few, compacted
 from hopweave.session import shuffle_partitions
 from hopweave.storage import materialize
 
@@ -51,13 +51,13 @@ def spanning_links(
     members, links = _below_blocks(points, max_distance + 1, depth), []
     while True:
         members = materialize(_name_pairs(members, depth))
+        count = members.count()
         sizes = members.groupBy(PAIR).agg(
             F.count("*").alias("size"), (F.min("side") != F.max("side")).alias("two_sided")
         )
-        crowded = materialize(sizes.where(F.col("size") > task_fingerprints))
+        crowded = materialize(compacted(sizes.where(F.col("size") > task_fingerprints), count))
         ready = members.join(broadcast_if_few(crowded), PAIR, "left_anti")
-        tasks = math.ceil(members.count() / task_fingerprints)
-        links.append(_finish_walks(ready, max_distance, tasks))
+        links.append(_finish_walks(ready, max_distance, math.ceil(count / task_fingerprints)))
 
         crowded = crowded.where("two_sided OR flips = 0")
         if crowded.isEmpty():
