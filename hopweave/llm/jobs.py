@@ -17,7 +17,7 @@ from hopweave.llm.token_store import TokenStore, keys_of
 from hopweave.llm.toxicity import fit_chain
 from hopweave.llm.url_filter import judge_urls
 from hopweave.llm.vector_search import ApproximationFile, fixed_point
-from hopweave.operators.skew import with_position
+from hopweave.operators.skew import has_crowded_group, with_position
 from hopweave.session import small_table
 from hopweave.storage import output_folder
 
@@ -143,7 +143,7 @@ def judge_toxicity(docs: DataFrame, data_dir: str) -> DataFrame:
 def rotating_weights(docs: DataFrame) -> DataFrame:
     """A ``weight`` of 1, 2, 3, 1, ... for each ``source``, by code point and with null last."""
     sources = docs.select("source", source_key(), F.lit("all").alias("list")).distinct()
-    ranked = with_position(sources, ["list"], "source_key", crowded=True)
+    ranked = with_position(sources, ["list"], "source_key", has_crowded_group(sources, ["list"]))
     return ranked.select("source", (F.col("position") % 3 + 1).alias("weight"))
 
 

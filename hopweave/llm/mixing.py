@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hopweave.errors import ConfigurationError
 from hopweave.llm.corpus import one_per_id
-from hopweave.operators.skew import broadcast_if_few, lookup_join, with_position
+from hopweave.operators.skew import broadcast_if_few, compacted, lookup_join, with_position
 from hopweave.storage import Scratch, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -54,7 +54,8 @@ def plan_mix(
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
     sized = one_per_id(docs.select("doc_id", "text", "source"))
     sized = materialize(sized.select("doc_id", "source", source_key(), size))
-    histogram = materialize(sized.groupBy(CELL).agg(F.count("*").alias("docs")))
+    count = sized.count()
+    histogram = materialize(compacted(sized.groupBy(CELL).agg(F.count("*").alias("docs")), count))
 
     sources = _share_out(histogram, weights, total_share, max_copies)
     sources = _solve_tilts(histogram, sources, max_copies)
@@ -62,7 +63,7 @@ def plan_mix(
     cells = _round_rates(rated.withColumn("rate", F.round(_rate(max_copies), 9)))
 
     drawn = sized.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id"))
-    ranked = materialize(with_position(drawn, CELL, "lot", crowded=True))
+    ranked = materialize(compacted(with_position(drawn, CELL, "lot", crowded=True), count))
     copies = F.floor("rate") + (F.col("position") < F.col("rounded_up")).cast("int")
     return lookup_join(ranked, cells, CELL).select(
         *("doc_id", "source", "size", "source_size", "target", "rate"),
@@ -99,7 +100,8 @@ def _share_out(
     )
     weight = F.greatest(F.max("weight").cast("double"), F.lit(0.0)).alias("weight")
     weights = weights.groupBy(source_key()).agg(weight)
-    sources = materialize(totals.join(weights, "source_key", "left").fillna(0.0, "weight"))
+    sources = totals.join(weights, "source_key", "left").fillna(0.0, "weight")
+    sources = materialize(compacted(sources, histogram.count()))
 
     cap, level = F.col("source_size") * max_copies, 0.0
     while True:
@@ -133,10 +135,12 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> D
         F.least(*bracket).alias("low"),
         F.greatest(*bracket).alias("high"),
     )
+    cell_count = histogram.count()
     with Scratch(histogram.sparkSession) as scratch:
         for iteration in range(MAX_ITERATIONS):
             progress = Observation()
             stepped = _newton_step(histogram, broadcast_if_few(state), max_copies)
+            stepped = compacted(stepped, cell_count)
             stepped = stepped.observe(progress, F.count_if(~F.col("solved")).alias("unsolved"))
             state = (scratch / f"tilts-{iteration}").write_table(stepped).drop("solved")
             if not progress.get.get("unsolved"):
