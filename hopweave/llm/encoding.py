@@ -15,7 +15,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from hopweave.llm.arrays import expand_ranges, offsets_of
 
 # The memory is emptied when its pieces and ids take more than this.
-MEMORY_BYTES = 96 * 2**20
+MEMORY_BYTES = 48 * 2**20
 
 # New pieces are joined into strings of this many, because each call of the tokenizer has a cost.
 JOINED_PIECES = 256
@@ -56,8 +56,9 @@ class Encoder:
         return self.ids[expand_ranges(starts, counts)], per_text
 
     def _forget(self) -> None:
-        self.pieces = pa.array([], pa.large_string())
-        self.ids, self.offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.pieces = pa.array([], pa.string())
+        self.ids = np.zeros(0, np.min_scalar_type(self.id_count))
+        self.offsets = np.zeros(1, np.int32)
 
     def _remember(self, pieces: pa.Array) -> np.ndarray:
         """The numbers of distinct pieces in the memory, which takes in those that it lacks."""
@@ -74,8 +75,10 @@ class Encoder:
         new = pieces.take(missing)
         ids, offsets = self._encode_pieces(new)
         self.pieces = pa.concat_arrays([self.pieces, new])
-        self.offsets = np.concatenate([self.offsets, offsets[1:] + len(self.ids)])
+        self.offsets = np.concatenate([self.offsets, offsets[1:] + len(self.ids)], dtype=np.int32)
         self.ids = np.concatenate([self.ids, ids])
+        # Arrow would otherwise hold on to the room of each earlier, smaller array of pieces.
+        pa.default_memory_pool().release_unused()
         return numbers
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +87,7 @@ class Encoder:
         is_break = ~_safe_cuts(data)[offsets]
         is_break[::JOINED_PIECES] = True
         joined = (data[a:b].tobytes().decode() for a, b in pairwise(offsets[is_break]))
-        ids = np.fromiter(chain.from_iterable(map(self._ids_of, joined)), np.uint32)
+        ids = np.fromiter(chain.from_iterable(map(self._ids_of, joined)), self.ids.dtype)
         return ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)
 
     def _ids_of(self, text: str) -> list[int]:
@@ -129,5 +132,5 @@ def _bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _strings_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = pa.py_buffer(offsets), pa.py_buffer(data)
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
+    buffers = pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)
+    return pa.StringArray.from_buffers(len(offsets) - 1, *buffers)

@@ -45,7 +45,7 @@ SHARD_TEXT_BYTES = 256 * 2**20
 INDEX_PART_KEYS = 2**16
 
 # Text that a task encodes at once, and ids that it reads at once.
-ENCODED_BYTES = 4 * 2**20
+ENCODED_BYTES = 2 * 2**20
 READ_IDS = 2**21
 
 # The seed of Spark's xxhash64, which deals the keys over the parts of the index.
