@@ -39,9 +39,9 @@ def plan_mix(
     """Decide how often each document is taken, so that sources supply words by their ``weights``.
 
     ``weights`` has a ``weight`` per ``source``. Null is a source like any other, and a source
-    without a positive weight supplies nothing. Together the sources supply ``total_share`` of the
-    words of the corpus. None supplies over ``max_copies`` times its own; the excess is reshared by
-    weight.
+    without a finite, positive weight supplies nothing. Together the sources supply ``total_share``
+    of the words of the corpus. None supplies over ``max_copies`` times its own; the excess is
+    reshared by weight.
 
     Returns per document its ``doc_id``, ``source``, ``size`` in words, the ``source_size`` and
     ``target`` of its source, its ``rate``, its ``copies``, which is the rate rounded down or up,
@@ -98,8 +98,9 @@ def _share_out(
         F.min(F.nullifzero("size")).alias("smallest"),
         F.max(F.nullifzero("size")).alias("largest"),
     )
-    weight = F.greatest(F.max("weight").cast("double"), F.lit(0.0)).alias("weight")
-    weights = weights.groupBy(source_key()).agg(weight)
+    weight = F.col("weight").cast("double")
+    weights = weights.where((weight > 0) & (weight < math.inf))
+    weights = weights.groupBy(source_key()).agg(F.max(weight).alias("weight"))
     sources = totals.join(weights, "source_key", "left").fillna(0.0, "weight")
     sources = materialize(compacted(sources, histogram.count()))
 

@@ -66,7 +66,8 @@ def test_caps_copies_and_odd_rows(spark, setting):
     weights = {"hot": 1.0, None: 2.0, "long": 1.5, "tiny": 3.0, "empty": 1.0}
     rows = [(id, text, "xx", source) for id, (text, source) in texts.items()]
     docs = documents(spark, [*rows, rows[0], rows[-4], (None, "no id", "xx", "hot")])
-    table = small_table(spark, [*weights.items(), ("absent", 9.0), ("unlisted", None)], WEIGHTS)
+    unusable = [("absent", 9.0), ("unlisted", None), ("unlisted", math.nan), ("hot", -1.0)]
+    table = small_table(spark, [*weights.items(), *unusable], WEIGHTS)
 
     plan = materialize(plan_mix(docs, table))
     assert_balanced(plan.collect(), texts, weights | {"unlisted": 0.0})
