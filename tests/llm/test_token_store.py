@@ -119,3 +119,12 @@ def test_an_empty_store_is_a_finished_one(spark, output, tokenizer_file):
     assert store.get(1) is None and store.fetch(keys_of(docs)).isEmpty()
     with pytest.raises(ConfigurationError, match="already holds"):
         TokenStore.write(docs, output, tokenizer_file, 2)
+
+
+def test_what_a_lost_attempt_left_does_no_harm(spark, tmp_path, mounted, tokenizer_file, plain_ids):
+    # Made-up remains of a write that stopped before its manifest.
+    for name in "_attempt-1", "shard-0000000.bin", *(f"index-000000{n}.npz" for n in range(4)):
+        (tmp_path / name).write_bytes(b"stale")
+    store = TokenStore.write(documents(spark, [(1, "a text")]), mounted, tokenizer_file, 2)
+    assert store.get(1).tolist() == [*plain_ids("a text"), 2]
+    assert all(store.get(id) is None for id in range(2, 40))
