@@ -79,7 +79,7 @@ def sampled_neighbor_mean(graph: Graph, sample_size: int, seed: int) -> DataFram
     The sample is drawn on bare ids, with a limit that applies before the shuffle. Only the chosen
     neighbors' vectors are moved.
     """
-    key, ids = graph.vertex_key, graph.vertices.select(graph.vertex_key)
+    key, ids = graph.vertex_key, graph.outline().vertices
     arriving = materialize(graph.from_sources(ids).withColumnRenamed("dst", "id"))
     degrees = arriving.groupBy(key).agg(F.count("*").alias("degree"))
     by_lot = F.xxhash64(F.lit(seed), "src", "id"), "src"
