@@ -11,9 +11,10 @@ from hopweave.functions.hashing import fast_uniform
 from hopweave.model import Model
 from hopweave.operators.edges import ENDS
 from hopweave.operators.graph import Graph, describe_ends
-from hopweave.operators.neighbors import gather, inputs_for, sum_to_mean
+from hopweave.operators.neighbors import as_seen_by, gather, layer_inputs, sum_to_mean
 from hopweave.operators.scoring import vertex_metrics
-from hopweave.operators.skew import first_per_group, never_broadcast
+from hopweave.operators.skew import first_per_group, narrow_to, never_broadcast
+from hopweave.operators.vertices import assemble
 from hopweave.session import small_table
 from hopweave.storage import materialize
 
@@ -100,6 +101,7 @@ def sampled_neighbor_mean(graph: Graph, sample_size: int, seed: int) -> DataFram
 
 def sampled_split_metrics(
     graph: Graph,
+    vectors: Sequence[DataFrame],
     model: Model,
     loss_tolerance: float,
     accuracy_tolerance: float,
@@ -110,13 +112,17 @@ def sampled_split_metrics(
 
     Sampled vertices keep all their neighbors. A split's sample grows until the loss is known to
     within the share ``loss_tolerance`` of itself and the accuracy to within ``accuracy_tolerance``.
+
+    The sample is drawn on bare ids. ``vectors`` are the tables that hold the ``features`` and
+    ``labels`` by ``id``, and only the rows of a sample and its neighbors are taken from them.
     """
-    graph = graph.stored()
+    graph = as_seen_by(model, graph).outline()
     sizes = dict(graph.vertices.groupBy("split").count().collect())
     rates = {split: first_sample / size for split, size in sizes.items()}
     estimates = []
     while rates:
-        samples = {row.split: row for row in _score_sample(graph, model, rates, seed).collect()}
+        scored = _score_sample(graph, vectors, model, rates, seed)
+        samples = {row.split: row for row in scored.collect()}
         for split, rate in list(rates.items()):
             sample = samples.get(split)
             shortfall = _shortfall(sample, loss_tolerance, accuracy_tolerance)
@@ -132,11 +138,14 @@ def sampled_split_metrics(
     return small_table(graph.vertices.sparkSession, estimates, schema)
 
 
-def _score_sample(graph: Graph, model: Model, rates: Mapping[str, float], seed: int) -> DataFrame:
+def _score_sample(
+    graph: Graph, vectors: Sequence[DataFrame], model: Model, rates: Mapping[str, float], seed: int
+) -> DataFrame:
     """Per split: the size of a sample at the given rate, and its metrics' means and spreads."""
     rate = F.create_map(*(F.lit(value) for pair in rates.items() for value in pair))[F.col("split")]
-    sample = materialize(graph.vertices.where(fast_uniform(seed, "id") < rate))
-    scored = vertex_metrics(inputs_for(model, graph, sample), model.weights)
+    is_drawn = fast_uniform(seed, "id") < rate
+    around = surroundings(graph, graph.vertices.where(is_drawn), vectors).stored()
+    scored = vertex_metrics(layer_inputs(around, model.layout).where(is_drawn), model.weights)
     return scored.groupBy("split").agg(
         F.count("*").alias("size"),
         *(F.avg(name).alias(name) for name in ("loss", "accuracy")),
@@ -144,6 +153,15 @@ def _score_sample(graph: Graph, model: Model, rates: Mapping[str, float], seed:
     )
 
 
+def surroundings(outline: Graph, targets: DataFrame, vectors: Sequence[DataFrame]) -> Graph:
+    """Some stored ``targets``, the links into them and their sources, with their ``vectors``."""
+    around = outline.leading_to(targets)
+    sources = around.links.select(F.col("src").alias("id"))
+    ids = materialize(sources.union(targets.select("id")).distinct())
+    members = outline.vertices.join(ids, "id", "left_semi")
+    return around.with_vertices(assemble(members, *(narrow_to(table, ids) for table in vectors)))
+
+
 def _shortfall(sample: Row | None, loss_tolerance: float, accuracy_tolerance: float) -> float:
     """By what factor a sample is too small for the tolerances; at most 1 if it suffices."""
     if sample is None or sample.size < 2 or sample.loss == 0:

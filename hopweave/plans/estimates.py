@@ -52,4 +52,5 @@ def approx_split_metrics(
     """Estimate a model's loss and accuracy on each split without scoring every vertex."""
     data = Dataset(spark, data_dir)
     tolerances = loss_tolerance, accuracy_tolerance
-    return estimates.sampled_split_metrics(data.split_graphs(), data.model(model), *tolerances)
+    graphs, vectors = data.split_graphs(), [data.features(), data.labels()]
+    return estimates.sampled_split_metrics(graphs, vectors, data.model(model), *tolerances)

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from hopweave.dataset import Dataset
-from hopweave.operators.estimates import sampled_split_metrics
+from hopweave.operators.estimates import sampled_split_metrics, surroundings
+from hopweave.operators.graph import Graph
 from hopweave.plans import estimates
 from tests.support import brute_force
 from tests.support.compare import rows_of
@@ -108,12 +109,21 @@ def test_split_metrics(spark, odd_dir, odd):
 
 def test_a_sample_that_is_too_small_grows(spark, sample_dir, sample):
     data = Dataset(spark, sample_dir)
-    estimated = sampled_split_metrics(data.split_graphs(), data.model("current"), 0.03, 0.01, 100)
+    graphs, vectors = data.split_graphs(), [data.features(), data.labels()]
+    estimated = sampled_split_metrics(graphs, vectors, data.model("current"), 0.03, 0.01, 100)
     assert_close_to_exact_metrics(rows_of(estimated), sample)
     train = estimated.where("split = 'train'").first()
     assert 200 < train.scored_count < train.vertex_count
 
 
+def test_only_the_vectors_of_a_sample_and_its_neighbors_are_fetched(spark):
+    chain = Graph(spark.range(1, 100), spark.range(100).selectExpr("id AS src", "id + 1 AS dst"))
+    vectors = [spark.range(100).selectExpr("id", "array(double(id)) AS features")]
+    around = surroundings(chain, chain.vertices.where("id IN (1, 50)"), vectors)
+    assert rows_of(around.vertices) == [(1, [1.0]), (49, [49.0]), (50, [50.0])]
+    assert rows_of(around.edges()) == [(49, 50)]
+
+
 @pytest.mark.parametrize(
     "job",
     [
