@@ -46,7 +46,9 @@ JOB_MODULES = (
     streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Job = Callable[..., DataFrame]
+
+JOBS: dict[str, Job] = {
     name: job
     for module in JOB_MODULES
     for name, job in vars(module).items()
@@ -54,9 +56,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
-    arguments = build_parser().parse_args(argv)
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hopweave").setLevel(logging.INFO)
     try:
@@ -67,13 +69,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("hopweave", description=hopweave.__doc__)
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+def build_parser(
+    jobs: Mapping[str, Job] = JOBS, program: str = "hopweave", purpose: str = hopweave.__doc__
+) -> argparse.ArgumentParser:
+    """A parser with one sub-command for each of the ``jobs``."""
+    parser = argparse.ArgumentParser(program, description=purpose)
+    commands = parser.add_subparsers(metavar="JOB", required=True)
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "'")
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
+        command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder with the input tables or files")
         command.add_argument("output_dir", nargs="?", help="folder for the outputs and the result")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
@@ -85,20 +91,20 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a job. If there is an output folder, the job's result is stored there as ``result``."""
     output = output_folder(spark, arguments.output_dir) if arguments.output_dir else None
-    result = JOBS[arguments.job](spark, arguments.data_dir, **job_options(arguments))
+    result = arguments.job(spark, arguments.data_dir, **job_options(arguments))
     return (output / "result").write_table(result) if output else result
 
 
 def job_options(arguments: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments for the job that the command line names."""
-    job, values = JOBS[arguments.job], vars(arguments)
+    job, values = arguments.job, vars(arguments)
     options = {each.name: _value(each.name, each.default, values) for each in _options(job)}
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = arguments.output_dir
     return options
 
 
-def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+def _options(job: Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [each for each in parameters if each.kind is each.KEYWORD_ONLY]
 
