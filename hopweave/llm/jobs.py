@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hopweave.errors import ConfigurationError
 from hopweave.llm.corpus import read_corpus
-from hopweave.llm.decontamination import find_leaks
+from hopweave.llm.decontamination import MatchRule, find_leaks
 from hopweave.llm.language_id import fit_language_model
 from hopweave.llm.line_dedup import remove_repeated_windows
 from hopweave.llm.mixing import plan_mix, source_key
@@ -34,13 +34,13 @@ URL_RULES = (
 )
 
 
-def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the 5 highest inner products of every 50th embedding among all the others.
+def search_embeddings(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+    """Find the ``k`` highest inner products of every 50th embedding among all the others.
 
     Components are taken in steps of 1/256, so the scores are exact integers.
     """
     vectors = fixed_point(read_corpus(spark, data_dir, "embeddings"), "vec_id", "embedding", 256)
-    found = ApproximationFile.build(vectors).search(vectors.where("id % 50 = 0"), k=5)
+    found = ApproximationFile.build(vectors).search(vectors.where("id % 50 = 0"), k)
     return found.withColumnRenamed("id", "vec_id")
 
 
@@ -70,9 +70,15 @@ def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_token_ids(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
     """Store the documents as token ids, and report each as it reads back through the index."""
-    return store_and_verify(read_corpus(spark, data_dir), output_dir)
+    return store_and_verify(read_corpus(spark, data_dir), output_dir, tokenizer_dir)
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,24 +92,30 @@ def filter_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_corpus(spark, data_dir, "pages"), rules)
 
 
-def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan a mix as large as the corpus, in which the sources weigh 1, 2 and 3 in turn."""
+def mix_sources(
+    spark: SparkSession, data_dir: str, *, total_share: float = 1.0, max_copies: int = 3
+) -> DataFrame:
+    """Plan a mix of ``total_share`` times the corpus, in which sources weigh 1, 2 and 3 in turn."""
     docs = read_corpus(spark, data_dir)
-    return plan_mix(docs, rotating_weights(docs)).select(
+    return plan_mix(docs, rotating_weights(docs), total_share, max_copies).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies"
     )
 
 
-def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_near_duplicates(
+    spark: SparkSession, data_dir: str, *, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """Give each document its SimHash, in hex, and the smallest id in its group of near copies."""
-    groups = near_duplicate_groups(read_corpus(spark, data_dir))
+    groups = near_duplicate_groups(read_corpus(spark, data_dir), shingle_words, max_distance)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def report_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_benchmark_leaks(
+    spark: SparkSession, data_dir: str, *, rule: MatchRule = MatchRule()
+) -> DataFrame:
     """Tell for each document whether it holds benchmark passages, of how many items, and where."""
     docs = read_corpus(spark, data_dir)
-    leaks = find_leaks(docs, read_corpus(spark, data_dir, "benchmark"))
+    leaks = find_leaks(docs, read_corpus(spark, data_dir, "benchmark"), rule)
     leaks = leaks.select("doc_id", F.struct("item_id", "edits", "start", "end").alias("leak"))
     found = _ids(docs).join(leaks, "doc_id", "left")
     return found.groupBy("doc_id").agg(
@@ -113,9 +125,11 @@ def report_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document without the runs of three or more lines that occurred before."""
-    return remove_repeated_windows(read_corpus(spark, data_dir))
+def remove_repeated_lines(
+    spark: SparkSession, data_dir: str, *, window_lines: int = 3
+) -> DataFrame:
+    """Give each document without the runs of ``window_lines`` or more that occurred before."""
+    return remove_repeated_windows(read_corpus(spark, data_dir), window_lines)
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
