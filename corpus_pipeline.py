@@ -6,8 +6,11 @@ unchanged. Rows without a ``doc_id`` go, a null text counts as an empty one, and
 stays empty.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hopweave.cli import build_parser, main
 from hopweave.llm.corpus import read_corpus, without
 from hopweave.llm.decontamination import find_leaks
 from hopweave.llm.jobs import judge_toxicity, rotating_weights, store_and_verify
@@ -62,3 +65,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = (output / name).write_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(parser=build_parser({"run": run}, "corpus_pipeline.py", __doc__)))
