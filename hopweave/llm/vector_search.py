@@ -30,9 +30,12 @@ CELLS = 64
 # About the most components in a shard, and in a block of queries.
 TASK_COMPONENTS = 2**21
 
-# Queries whose bounds are computed at once, and exact vectors read between two checks of the bound.
+# Queries whose bounds are computed at once.
 SCAN_QUERIES = 64
-READ_VECTORS = 16
+
+# Exact vectors in the first read from a page. Each further read takes twice as many, because no
+# bound can tell copies apart, and a page may be full of them.
+FIRST_READ = 16
 
 PAGE_SCHEMA = "ids binary, marks binary, cells binary, vectors binary"
 
@@ -103,7 +106,10 @@ class ApproximationFile:
 
 @dataclass(frozen=True)
 class Page:
-    """Some vectors. Component ``j`` in cell ``c`` lies between ``marks[c, j]`` and the next."""
+    """Some vectors. Component ``j`` in cell ``c`` lies between ``marks[c, j]`` and the next.
+
+    A page travels to every block of queries, so its ``vectors`` have the narrowest type that fits.
+    """
 
     ids: np.ndarray
     marks: np.ndarray
@@ -114,16 +120,18 @@ class Page:
     def quantise(cls, ids: np.ndarray, vectors: np.ndarray) -> "Page":
         marks = np.quantile(vectors, np.linspace(0, 1, CELLS + 1), axis=0, method="nearest")
         cells = [np.searchsorted(inner, x, "right") for inner, x in zip(marks[1:-1].T, vectors.T)]
-        return cls(ids, marks, np.column_stack(cells).astype(np.uint8), vectors)
+        signed_type = np.min_scalar_type(min(vectors.min(), -vectors.max() - 1))
+        return cls(ids, marks, np.column_stack(cells).astype(np.uint8), vectors.astype(signed_type))
 
     @classmethod
     def from_row(cls, row: dict[str, bytes]) -> "Page":
         ids = np.frombuffer(row["ids"], np.int64)
+        component_bytes = len(row["vectors"]) // len(row["cells"])
         return cls(
             ids,
             np.frombuffer(row["marks"], np.int64).reshape(CELLS + 1, -1),
             np.frombuffer(row["cells"], np.uint8).reshape(len(ids), -1),
-            np.frombuffer(row["vectors"], np.int64).reshape(len(ids), -1),
+            np.frombuffer(row["vectors"], f"i{component_bytes}").reshape(len(ids), -1),
         )
 
     def to_row(self) -> dict[str, bytes]:
@@ -160,9 +168,9 @@ class Ranking:
             bar = np.partition(least, -self.k - 1)[-self.k - 1]
         unread = np.flatnonzero(most >= bar)
         unread = unread[page.ids[unread] != self.query_id]
-        unread = unread[np.argsort(-most[unread])]
+        unread, count = unread[np.argsort(-most[unread])], FIRST_READ
         while len(unread) and most[unread[0]] >= self._kth_score():
-            rows, unread = unread[:READ_VECTORS], unread[READ_VECTORS:]
+            rows, unread, count = unread[:count], unread[count:], 2 * count
             ids = np.concatenate([self.ids, page.ids[rows]])
             scores = np.concatenate([self.scores, page.vectors[rows] @ self.query])
             best = np.lexsort((ids, -scores))[: self.k]
