@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
     """A session started away from the source tree, so that tasks cannot import the library."""
     home = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[4]",
+        # Four cores, and a second attempt for a task that fails.
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(home / "checkpoints"),
         "spark.hadoop.fs.viewfs.mounttable.tests.link./mounted": home.parent.as_uri(),
