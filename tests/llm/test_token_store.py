@@ -9,17 +9,18 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from hopweave.errors import ConfigurationError, MissingInputError
-from hopweave.llm import encoding, jobs
+from hopweave.llm import encoding, jobs, token_store
 from hopweave.llm.encoding import Encoder
 from hopweave.llm.perfect_hash import PerfectHash
 from hopweave.llm.token_store import TokenStore, keys_of
 from hopweave.session import small_table
 from hopweave.storage import Location
 from tests.llm.support import documents, prose, read_rows
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 
 AWKWARD = [*" \n\t\r\x00\x1f\x7f\x85\xa0\u1680\u2003\u2028\u3000àÀ😀é1.'s"]
 AWKWARD += ["the", "<|endoftext|>"]
@@ -128,3 +129,19 @@ def test_what_a_lost_attempt_left_does_no_harm(spark, tmp_path, mounted, tokeniz
     store = TokenStore.write(documents(spark, [(1, "a text")]), mounted, tokenizer_file, 2)
     assert store.get(1).tolist() == [*plain_ids("a text"), 2]
     assert all(store.get(id) is None for id in range(2, 40))
+
+
+def test_workers_that_die_in_mid_shard_change_no_id(spark, tmp_path, monkeypatch):
+    docs = documents(spark, [(id, prose(id, 50)) for id in range(200)])
+    expected = rows_of(jobs.store_and_verify(docs, str(tmp_path / "calm")))
+    encode = Encoder.encode
+
+    def die_at_second_block(encoder, texts):
+        if len(encoder.pieces) and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return encode(encoder, texts)
+
+    monkeypatch.setattr(Encoder, "encode", die_at_second_block)
+    monkeypatch.setattr(token_store, "ENCODED_BYTES", 2000)
+    assert rows_of(jobs.store_and_verify(docs, str(tmp_path / "disturbed"))) == expected
+    assert list((tmp_path / "disturbed" / "tokens").glob("_attempt-*"))
