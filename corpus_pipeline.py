@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from hopweave.cli import build_parser, main
 from hopweave.llm.corpus import read_corpus, without
 from hopweave.llm.decontamination import find_leaks
-from hopweave.llm.jobs import judge_toxicity, rotating_weights, store_and_verify
+from hopweave.llm.jobs import rotating_weights, store_and_verify, toxicity_chain
 from hopweave.llm.mixing import apply_mix, plan_mix
 from hopweave.llm.simhash import drop_near_duplicates
 from hopweave.storage import output_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier chain rejects, with all rows of their ``doc_id``."""
-    return without(docs, judge_toxicity(docs, sf_dir).where("toxic"))
+    """Drop the rows that the classifier chain rejects, each judged by its own text."""
+    return toxicity_chain(spark, sf_dir).drop(docs, "toxic")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,9 +27,14 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return table.read_table(SCHEMAS[name])
 
 
+def valid_text() -> Column:
+    """The ``text`` as valid Unicode, and empty where it is null."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+
+
 def texts_of(docs: DataFrame, *more: str) -> DataFrame:
     """``doc_id``, a ``text`` that is valid Unicode and never null, and ``more`` columns."""
-    text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+    text = valid_text().alias("text")
     return docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("bigint"), text, *more)
 
 

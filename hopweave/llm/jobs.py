@@ -14,7 +14,7 @@ from hopweave.llm.mixing import plan_mix, source_key
 from hopweave.llm.personal_data import FORMATS, find_personal_data
 from hopweave.llm.simhash import near_duplicate_groups
 from hopweave.llm.token_store import TokenStore, keys_of
-from hopweave.llm.toxicity import fit_chain
+from hopweave.llm.toxicity import THRESHOLD, ClassifierChain, fit_chain
 from hopweave.llm.url_filter import judge_urls
 from hopweave.llm.vector_search import ApproximationFile, fixed_point
 from hopweave.operators.skew import has_crowded_group, with_position
@@ -83,7 +83,9 @@ def write_token_ids(
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document whether it is toxic, with the probabilities behind that."""
-    return judge_toxicity(read_corpus(spark, data_dir), data_dir)
+    scores = toxicity_chain(spark, data_dir).predict(read_corpus(spark, data_dir))
+    is_toxic = (F.col("toxic_score") > THRESHOLD).alias("toxic")
+    return scores.select("doc_id", is_toxic, "toxic_score", "junk_score")
 
 
 def filter_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,16 +144,13 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def judge_toxicity(docs: DataFrame, data_dir: str) -> DataFrame:
-    """Score ``docs`` with a chain that is fitted on the labelled documents of a data folder.
+def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
+    """A chain that is fitted on the labelled documents of a data folder.
 
     The labels know junk and toxic text, so the chain predicts ``junk`` first and ``toxic`` from it.
     """
-    spark = docs.sparkSession
     labels = read_corpus(spark, data_dir, "labels").withColumn("junk", 1 - F.col("quality"))
-    scores = fit_chain(read_corpus(spark, data_dir), labels, ["junk", "toxic"]).predict(docs)
-    is_toxic = (F.col("toxic_score") > 0.5).alias("toxic")
-    return scores.select("doc_id", is_toxic, "toxic_score", "junk_score")
+    return fit_chain(read_corpus(spark, data_dir), labels, ["junk", "toxic"])
 
 
 def rotating_weights(docs: DataFrame) -> DataFrame:

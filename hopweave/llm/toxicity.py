@@ -22,11 +22,14 @@ from hopweave.errors import ConfigurationError
 from hopweave.functions.arrow import to_column, to_matrix
 from hopweave.llm.arrays import offsets_of, run_starts
 from hopweave.llm.characters import SPACE, Characters, text_blocks
-from hopweave.llm.corpus import texts_of
+from hopweave.llm.corpus import texts_of, valid_text
 from hopweave.llm.logistic import Logistic, SparseRows
 from hopweave.operators.skew import broadcast_if_few
 from hopweave.storage import materialize
 
+# A text belongs to a category if its probability is above this.
+THRESHOLD = 0.5
+
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 
 # Within this range of bytes, a term counts for more the shorter its text is. Beyond it nothing is
@@ -60,15 +63,36 @@ class ClassifierChain:
         scores = {f"{name}_score": F.col("scores")[n] for n, name in enumerate(self.categories)}
         return scored.withColumns(scores).drop("scores")
 
+    def drop(self, docs: DataFrame, category: str, threshold: float = THRESHOLD) -> DataFrame:
+        """The rows that have a ``doc_id`` and score at most ``threshold``, their columns unchanged.
+
+        Each row is judged by its own ``text`` while it is scanned. Nothing is joined or shuffled,
+        however many rows go.
+        """
+        if category not in self.categories:
+            raise ConfigurationError(f"the chain knows {self.categories}, not {category!r}")
+        number = self.categories.index(category)
+
+        @F.arrow_udf("double")
+        def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            batches = (pa.record_batch({"text": some}) for some in texts)
+            for _, inputs in _weigh_terms(batches, self.terms):
+                yield pa.array(self._follow_links(inputs)[:, number])
+
+        return docs.where(F.isnotnull("doc_id")).where(score(valid_text()) <= threshold)
+
     def _score_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, inputs in _weigh_terms(batches, self.terms):
-            scores = []
-            for link in self.links:
-                scores.append(link.predict(inputs))
-                inputs = inputs.with_column(scores[-1])
-            yield pa.record_batch(
-                {"doc_id": block["doc_id"], "scores": to_column(np.column_stack(scores))}
-            )
+            scores = to_column(self._follow_links(inputs))
+            yield pa.record_batch({"doc_id": block["doc_id"], "scores": scores})
+
+    def _follow_links(self, inputs: SparseRows) -> np.ndarray:
+        """The probabilities, with a row per text and a column per category."""
+        scores = []
+        for link in self.links:
+            scores.append(link.predict(inputs))
+            inputs = inputs.with_column(scores[-1])
+        return np.column_stack(scores)
 
 
 def fit_chain(

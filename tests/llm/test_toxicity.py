@@ -1,13 +1,18 @@
 """The chain is right on held-out documents, and its links feed one another."""
 
+import re
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from hopweave.errors import ConfigurationError
+from hopweave.llm import jobs
 from hopweave.llm.corpus import read_corpus
 from hopweave.llm.logistic import L1_PENALTY, L2_PENALTY, Logistic, SparseRows
 from hopweave.llm.toxicity import fit_chain, fit_links
 from hopweave.session import small_table
-from tests.llm.support import documents, prose, read_rows, with_clashing_columns
+from tests.llm.support import documents, plan_of, prose, read_rows, with_clashing_columns
 from tests.support.compare import rows_of
 
 LABELS = "doc_id bigint, insult int, threat int, toxic int"
@@ -44,12 +49,31 @@ def test_categories_unseen_word_forms_and_odd_rows(spark):
 
     long_text = prose(1000, 50_000)
     texts = [None, "", long_text, "ZURVYish, zurvyest!", f"{long_text} wyxtus wyxtued"]
-    scores = chain.predict(documents(spark, [*enumerate(texts), (1, ""), (None, "zurvy")]))
+    docs = documents(spark, [*enumerate(texts), (1, ""), (None, "zurvy")])
+    scores = chain.predict(docs)
     verdicts = [(id, *(score > 0.5 for score in row)) for id, *row in rows_of(scores)]
     clean = (False, False, False)
     assert verdicts[:4] == [(0, *clean), (1, *clean), (1, *clean), (2, *clean)]
     assert verdicts[4:] == [(3, True, False, True), (4, False, True, True)]
 
+    for category, ids in {"insult": [0, 1, 1, 2, 4], "toxic": [0, 1, 1, 2]}.items():
+        kept = chain.drop(docs, category)
+        assert kept.dtypes == docs.dtypes
+        assert rows_of(kept, "doc_id", "text") == [(id, texts[id]) for id in ids]
+    one_id = documents(spark, [(7, texts[3]), (7, "mild"), (None, "mild")])
+    assert rows_of(chain.drop(one_id, "toxic"), "doc_id", "text") == [(7, "mild")]
+    with pytest.raises(ConfigurationError):
+        chain.drop(docs, "spam")
+
+
+def test_dropping_agrees_with_the_scores_in_one_scan_without_a_shuffle(spark, sample_dir):
+    chain, docs = jobs.toxicity_chain(spark, sample_dir), read_corpus(spark, sample_dir)
+    kept = chain.drop(docs, "toxic")
+    assert plan_of(kept).count("FileScan") == 1
+    assert not re.search("Exchange|Join", plan_of(kept))
+    expected = rows_of(chain.predict(docs).where("toxic_score <= 0.5"), "doc_id")
+    assert rows_of(kept, "doc_id") == expected and len(expected) < docs.count()
+
 
 def test_without_labels_nothing_is_rejected(spark):
     chain = fit_chain(documents(spark, []), small_table(spark, [], LABELS), CATEGORIES)
