@@ -5,34 +5,26 @@ blocks of raw bytes. A pass over them then costs little more than its matrix pro
 edge, shuffles no vertex, and does not lengthen any lineage.
 """
 
-import io
-import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.arrow import BLOCK_ROWS, to_matrix
 from hopweave.functions.cells import Cells
+from hopweave.operators.totals import FAN_IN, Totals, sum_over_tasks
 from hopweave.storage import Scratch
 
 PACKED = "part bigint, inputs binary, labels binary, shares binary"
-PARTIAL = "name string, value binary"
-
-# No task, and not the application either, adds up more partial results than this.
-FAN_IN = 128
 
 # Blocks are large values: a dictionary cannot help, and a reader holds a whole row group of them.
 FILE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": 16 * 2**20}
 
-Totals = Mapping[str, ArrayLike]
-
 
 class Block(NamedTuple):
     """Vertices of one ``part``, such as a graph, and the ``shares`` that they have in averages."""
@@ -63,21 +55,9 @@ class Blocks:
 
     def total(self, measure: Callable[[Block], Totals]) -> dict[str, np.ndarray]:
         """Sum ``measure`` over all blocks: within each task, then up a tree of tasks."""
-
-        def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _encode(add_up(map(measure, _unpack(batches))))
-
-        def sum_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-            yield _encode(add_up(_decode(rows)))
-
-        partials, tasks = self.packed.mapInArrow(sum_blocks, PARTIAL), self._tasks
-        while tasks > FAN_IN:
-            tasks = math.ceil(tasks / FAN_IN)
-            numbered = partials.withColumn("task", F.spark_partition_id())
-            gathered = numbered.repartitionById(tasks, "task").drop("task")
-            partials = gathered.mapInArrow(sum_partials, PARTIAL)
-        return add_up(_decode(partials.collect()))
+        return sum_over_tasks(
+            self.packed, lambda batches: map(measure, _unpack(batches)), self._tasks, FAN_IN
+        )
 
     @cached_property
     def _tasks(self) -> int:
@@ -117,15 +97,6 @@ def temporary_blocks(packed: DataFrame) -> Iterator[Blocks]:
             yield blocks
 
 
-def add_up(terms: Iterable[Totals]) -> dict[str, np.ndarray]:
-    """Sum the arrays of equal name."""
-    totals = {}
-    for term in terms:
-        for name, value in term.items():
-            totals[name] = np.add(totals.get(name, 0), value)
-    return totals
-
-
 def measure_exactly(block: Block, weights: np.ndarray) -> Totals:
     """A block's terms of the gradient, the loss and the accuracy, with the loss not guarded."""
     cells = block.cells(weights)
@@ -165,17 +136,3 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
                 np.frombuffer(labels.as_buffer(), bool).reshape(len(shares), -1),
                 shares,
             )
-
-
-def _encode(totals: Totals) -> pa.RecordBatch:
-    values = []
-    for value in totals.values():
-        buffer = io.BytesIO()
-        np.save(buffer, value)
-        values.append(buffer.getvalue())
-    columns = [pa.array(list(totals), pa.string()), pa.array(values, pa.binary())]
-    return pa.record_batch(columns, ["name", "value"])
-
-
-def _decode(rows: Iterable[tuple[str, bytes]]) -> Iterator[Totals]:
-    return ({name: np.load(io.BytesIO(value))} for name, value in rows)

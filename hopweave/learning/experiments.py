@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from hopweave.errors import EmptyGraphError
 from hopweave.learning.blocks import (
     Block,
-    Totals,
     evaluate,
     measure_quality,
     pack,
@@ -30,6 +29,7 @@ from hopweave.operators.batching import Batching, count_batches
 from hopweave.operators.graph import Graph
 from hopweave.operators.neighbors import biased_mean, inputs_for, layer_inputs, neighbor_mean
 from hopweave.operators.skew import never_broadcast
+from hopweave.operators.totals import Totals
 
 # The parts of a training set that also holds validation vertices.
 TRAIN, VALIDATION = 0, 1

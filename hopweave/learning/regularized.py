@@ -14,11 +14,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hopweave.errors import EmptyGraphError
-from hopweave.learning.blocks import Block, Blocks, Totals, evaluate, pack, temporary_blocks
+from hopweave.learning.blocks import Block, Blocks, evaluate, pack, temporary_blocks
 from hopweave.learning.experiments import TRAIN, VALIDATION, gradients_or_quality
 from hopweave.model import Layout, Model
 from hopweave.operators.graph import Graph
 from hopweave.operators.neighbors import layer_inputs
+from hopweave.operators.totals import Totals
 
 
 @dataclass(frozen=True)

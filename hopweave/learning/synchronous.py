@@ -10,12 +10,13 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from hopweave.errors import ConfigurationError
-from hopweave.learning.blocks import FILE_OPTIONS, PACKED, Block, Blocks, Totals, pack
+from hopweave.learning.blocks import FILE_OPTIONS, PACKED, Block, Blocks, pack
 from hopweave.learning.progress import Epoch, Position, Progress, Trainer
 from hopweave.model import Model
 from hopweave.operators.batching import Batching, assign_batches, attach_batches, with_batch_size
 from hopweave.operators.graph import Graph
 from hopweave.operators.neighbors import inputs_for
+from hopweave.operators.totals import Totals
 from hopweave.storage import Location
 
 
