@@ -6,6 +6,7 @@ from hopweave import cli
 from hopweave.llm import jobs
 
 JOBS = (
+    jobs.extract_page_texts,
     jobs.score_toxicity,
     jobs.identify_languages,
     jobs.report_personal_data,
@@ -13,9 +14,11 @@ JOBS = (
     jobs.group_near_duplicates,
     jobs.remove_repeated_lines,
     jobs.report_benchmark_leaks,
+    jobs.audit_source_divergence,
     jobs.mix_sources,
     jobs.write_token_ids,
     jobs.search_embeddings,
+    jobs.whiten_embeddings,
 )
 
 

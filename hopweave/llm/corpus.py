@@ -1,12 +1,12 @@
 """The tables of a corpus, and the rules for odd rows that all operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.errors import MissingInputError
-from hopweave.operators.skew import broadcast_if_few
+from hopweave.operators.skew import MAX_BROADCAST_KEYS, broadcast_if_few, lookup_join
 from hopweave.sources.tables import table_location
 from hopweave.storage import Location, materialize
 
@@ -15,7 +15,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality bigint, toxic bigint",
     "benchmark": "item_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<double>",
-    "pages": "page_id bigint, url string",
+    "pages": "page_id bigint, url string, html string",
 }
 
 
@@ -63,6 +63,13 @@ def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.alias("docs").join(listed, F.col("docs.doc_id") == F.col("listed.doc_id"), how)
 
 
+def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join a stored table with one row per key: by broadcast if it is small, else with salting."""
+    if lookup.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(lookup), list(on))
+    return lookup_join(rows, lookup, on)
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once per row even if ``use`` reads it in a loop."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

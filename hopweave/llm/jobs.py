@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from hopweave.errors import ConfigurationError
 from hopweave.llm.corpus import read_corpus
 from hopweave.llm.decontamination import MatchRule, find_leaks
+from hopweave.llm.divergence import profile_sources
+from hopweave.llm.embeddings import fixed_point, padded, width_of
 from hopweave.llm.language_id import fit_language_model
 from hopweave.llm.line_dedup import remove_repeated_windows
+from hopweave.llm.main_text import BlockRules, main_text
 from hopweave.llm.mixing import plan_mix, source_key
 from hopweave.llm.personal_data import FORMATS, find_personal_data
 from hopweave.llm.simhash import near_duplicate_groups
 from hopweave.llm.token_store import TokenStore, keys_of
 from hopweave.llm.toxicity import THRESHOLD, ClassifierChain, fit_chain
 from hopweave.llm.url_filter import judge_urls
-from hopweave.llm.vector_search import ApproximationFile, fixed_point
+from hopweave.llm.vector_search import ApproximationFile
+from hopweave.llm.whitening import fit_whitening
 from hopweave.operators.skew import has_crowded_group, with_position
 from hopweave.session import small_table
 from hopweave.storage import output_folder
@@ -144,6 +148,61 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_source_divergence(
+    spark: SparkSession, data_dir: str, *, min_documents: int = 30, top_terms: int = 50
+) -> DataFrame:
+    """Show how far the sources of each language are apart, and which terms each one overuses.
+
+    In the ``part`` named ``pair``, an ``item`` is another source and its ``value`` their distance.
+    In ``term``, it is a term and its excess over the language. Values are in billionths.
+    """
+    profiles = profile_sources(read_corpus(spark, data_dir), min_documents)
+    pairs, terms = profiles.distances(), profiles.distinctive_terms(top_terms)
+    pairs = pairs.select("lang", "source", F.lit("pair"), "other", "distance", "rank")
+    terms = terms.select("lang", "source", F.lit("term"), "term", "excess", "rank")
+    return pairs.union(terms).toDF("lang", "source", "part", "item", "value", "rank")
+
+
+def extract_page_texts(
+    spark: SparkSession, data_dir: str, *, rules: BlockRules = BlockRules()
+) -> DataFrame:
+    """Give each page's article as plain ``text``, without menus, adverts, comments and the like."""
+    pages = read_corpus(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", main_text("html", rules).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str, *, components: int = 16) -> DataFrame:
+    """Give each embedding's first whitened ``components``, a row each, with figures to audit them.
+
+    An entry ``c`` is taken as the integer ``x = floor(64 * c) + 1000000``. With ``S`` the sums of
+    the ``n`` distinct vectors, ``deviation`` is the exact sum of ``(n * x - S) ** 2``, or null
+    where that does not fit a long.
+    """
+    vectors = fixed_point(read_corpus(spark, data_dir, "embeddings"), "vec_id", "embedding", 64)
+    shifted = F.transform(padded(width_of(vectors)), lambda x: x + 1_000_000)
+    vectors = vectors.withColumn("vector", shifted)
+    whitening = fit_whitening(vectors, components)
+
+    n = F.lit(whitening.count).cast("bigint")
+    gaps = F.zip_with(
+        "vector", F.lit(whitening.sums), lambda x, total: F.try_subtract(F.try_multiply(n, x), total)
+    )
+    deviation = F.aggregate(
+        gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
+    )
+    rows = whitening.apply(vectors).select("id", deviation.alias("deviation"), "whitened")
+    return rows.select("id", "deviation", F.posexplode("whitened")).select(
+        F.col("id").alias("vec_id"),
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(whitening.explained)[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error).alias("identity_error"),
+    )
+
+
 def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
     """A chain that is fitted on the labelled documents of a data folder.
 

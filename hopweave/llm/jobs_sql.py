@@ -58,3 +58,48 @@ SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT go
 FROM covered
 GROUP BY doc_id
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), vocabulary AS (
+    SELECT lang, term FROM uses GROUP BY lang, term HAVING count(DISTINCT doc) >= 30
+), counts AS (
+    SELECT lang, source, term, count(doc)::HUGEINT AS n
+    FROM (SELECT DISTINCT lang, source FROM docs)
+    JOIN vocabulary USING (lang)
+    LEFT JOIN uses USING (lang, source, term)
+    GROUP BY lang, source, term
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 5) // sum(n + 5) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+), lang_shares AS (
+    SELECT lang, term, 1 + 1000000000 * (n + 5) // sum(n + 5) OVER (PARTITION BY lang) AS q
+    FROM (SELECT lang, term, sum(n) AS n FROM counts GROUP BY lang, term)
+), items AS (
+    SELECT lang, a.source, 'pair' AS part, b.source AS item, sum(abs(a.p - b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term)
+    WHERE a.source != b.source
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, a.source, 'pair', b.source, 0
+    FROM (SELECT DISTINCT lang, source FROM docs) a
+    JOIN (SELECT DISTINCT lang, source FROM docs) b USING (lang)
+    WHERE a.source != b.source AND lang NOT IN (SELECT lang FROM vocabulary)
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q
+    FROM shares JOIN lang_shares USING (lang, term)
+    WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 50
+"""

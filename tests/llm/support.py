@@ -2,15 +2,17 @@
 
 import random
 from collections.abc import Sequence
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopweave.llm.corpus import SCHEMAS
 from hopweave.session import small_table
 
 # Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING = ("count", "size", "key", "kind", "value", "start", "lot", "copies", "docs", "id", "a.b")
+CLASHING = "count size key kind value start lot copies docs id term rate whitened a.b".split()
 
 
 def documents(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
@@ -21,7 +23,8 @@ def documents(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
 
 
 def with_clashing_columns(table: DataFrame) -> DataFrame:
-    return table.select("*", *(F.lit("extra").alias(name) for name in CLASHING))
+    names = (name for name in CLASHING if name not in table.columns)
+    return table.select("*", *(F.lit("extra").alias(name) for name in names))
 
 
 def prose(seed: int, words: int, letters: str = "abcdefghijklmnop") -> str:
@@ -36,3 +39,10 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def corpus_folder(spark: SparkSession, folder: Path, **tables: Sequence[tuple]) -> str:
+    """A data folder with the given rows in the tables of those names."""
+    for name, rows in tables.items():
+        small_table(spark, rows, SCHEMAS[name]).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
