@@ -71,13 +71,14 @@ class Characters:
         """The number of the text that each place lies in."""
         return np.searchsorted(self.offsets, places, "right") - 1
 
-    def gram_buckets(self, lengths: Sequence[int], bits: int) -> Iterator[np.ndarray]:
-        """For each of the ascending ``lengths``, a hash of the n-gram that starts at each place."""
-        hashes = np.ones(len(self.codes) + 1, np.uint32)
-        for length in range(1, lengths[-1] + 1):
-            hashes = (hashes[:-1] + self.codes[length - 1 :]) * GRAM_MULTIPLIER
-            if length in lengths:
-                yield (hashes >> np.uint32(32 - bits)).astype(np.intp)
+
+def gram_buckets(codes: np.ndarray, lengths: Sequence[int], bits: int) -> Iterator[np.ndarray]:
+    """For each of the ascending ``lengths``, a hash of the n-gram that starts at each place."""
+    hashes = np.ones(len(codes) + 1, np.uint32)
+    for length in range(1, lengths[-1] + 1):
+        hashes = (hashes[:-1] + codes[length - 1 :]) * GRAM_MULTIPLIER
+        if length in lengths:
+            yield (hashes >> np.uint32(32 - bits)).astype(np.intp)
 
 
 def _kind(character: str) -> int:

@@ -1,234 +1,216 @@
 """Benchmark passages in training documents, found within a budget of edits.
 
-If ``m`` characters match with at most ``k`` edits, then at least ``m + 1 - q * (k + 1)`` of their
-q-grams survive, and those lie on ``k + 1`` neighboring diagonals of the comparison matrix. So
-shared q-grams are counted in overlapping bands of diagonals, and only the regions that reach this
-bound are aligned (Rasmussen, Stoye and Myers, 2006). The filter loses no match.
+``passages`` reduces the benchmark to its distinct windows, and tasks store those in the shared
+folder, in parts of bounded size. The documents are scanned once and never shuffled. A task takes
+its texts past each part in turn, with the q-gram filter and the alignment of ``gram_filter``.
 
-The benchmark goes to the documents, in parts of bounded size, so that no text is shuffled.
+Only the strongest match at each place of a document is reported. The most repeated passages are
+looked for first, and text that copies one verbatim is settled. So a document that quotes a template
+is neither compared with every item that uses it, nor paired with each in the result.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.errors import ConfigurationError
-from hopweave.llm.arrays import expand_ranges, offsets_of, slices_within
-from hopweave.llm.characters import Characters, text_blocks
-from hopweave.llm.corpus import texts_of
-from hopweave.storage import materialize
+from hopweave.llm.arrays import expand_ranges, run_starts
+from hopweave.llm.characters import SPACE, Characters, text_blocks
+from hopweave.llm.corpus import valid_text
+from hopweave.llm.gram_filter import PLACE_MASK, GramIndex
+from hopweave.llm.passages import MatchRule, distinct_passages
+from hopweave.sources.direct import DirectFolder
+from hopweave.storage import materialize, output_folder
 
-# About the most benchmark text that one pass over the documents looks for.
-PART_CHARACTERS = 2**22
+# About the most benchmark text that a task has indexed at any time.
+PART_CHARACTERS = 2**21
 
-# The most shared q-grams that a task sorts at once, and the most regions that it aligns at once.
-SORTED_HITS = 2**18
-ALIGNED_REGIONS = 4096
+# The text of a block, and the blocks that a task holds while it goes through several parts.
+BLOCK_BYTES = 2**19
+HELD_BLOCKS = 8
 
-MATCH_SCHEMA = "doc_id bigint, item_id bigint, edits bigint, start bigint, end bigint"
+# Passages are looked for in tiers, each repeated this many times less than the one before.
+TIER_RATIO = 16
+
+# Inside tasks, this stands for the id of an item that has none.
+NO_ID = 2**63 - 1
+
+LEAK = ("item_id", "n_items", "edits", "start", "end")
+MATCH = np.dtype([(name, np.int64) for name in (*LEAK, "strength")])
 
 
 @dataclass(frozen=True)
-class MatchRule:
-    """When a document counts as holding a passage of a benchmark item.
-
-    Texts are compared in lower case, with one space for whatever lies between words. With the
-    defaults, any 80 characters copied from an item are found, about thirteen words.
-
-    Attributes:
-        window: An item is cut into windows of this many characters, any of which is enough. A
-            shorter item is one window.
-        stride: The distance between windows. The last one ends with the item.
-        error_rate: The insertions, deletions and substitutions allowed per character of a window.
-            A window gets fewer where that many could leave none of its q-grams whole.
-        gram: The length ``q`` of a q-gram.
-        min_length: Items shorter than this are no evidence of a leak, and match nothing.
-    """
-
-    window: int = 80
-    stride: int = 16
-    error_rate: float = 0.1
-    gram: int = 8
-    min_length: int = 24
-
-    def __post_init__(self) -> None:
-        if not (1 <= self.gram <= self.min_length <= self.window and self.stride >= 1):
-            raise ConfigurationError("need 1 <= gram <= min_length <= window, and stride >= 1")
-        if not 0 <= self.error_rate < 1:
-            raise ConfigurationError("the error rate must be at least 0 and below 1")
-
-    def edit_budget(self, length: np.ndarray) -> np.ndarray:
-        return np.minimum(np.floor(length * self.error_rate).astype(int), length // self.gram - 1)
-
-    def shared_grams(self, length: np.ndarray) -> np.ndarray:
-        """The fewest q-grams that a window shares with a match."""
-        return length + 1 - self.gram * (self.edit_budget(length) + 1)
-
-
-def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    rule: MatchRule = MatchRule(),
-    part_characters: int = PART_CHARACTERS,
-) -> DataFrame:
-    """One row for each ``doc_id`` and each ``item_id`` whose ``text`` has a passage in its own.
-
-    ``edits`` is the least that any window needed. ``start`` and ``end`` enclose all the matching
-    windows, in code points of the document from 0 with the end exclusive. Rows that share an id, in
-    either table, pool their matches. An item without an id is still looked for.
-    """
-    items = benchmark.where(F.isnotnull("text")).select(
-        F.col("item_id").cast("bigint"), F.make_valid_utf8("text").alias("text")
-    )
-    items = materialize(items.distinct())
-    (characters,) = items.agg(F.sum(F.length("text"))).first()
-    parts = max(1, math.ceil((characters or 0) / part_characters))
-
-    matches = []
-    for part in range(parts):
-        some = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(parts)) == part).toArrow()
-        index = GramIndex(some["item_id"].combine_chunks(), some["text"].to_pylist(), rule)
-        matches.append(materialize(_pool(texts_of(docs).mapInArrow(index.search, MATCH_SCHEMA))))
-    return _pool(reduce(DataFrame.union, matches))
-
-
-def _pool(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("doc_id", "item_id").agg(
-        F.min("edits").alias("edits"), F.min("start").alias("start"), F.max("end").alias("end")
-    )
-
-
-class GramIndex:
-    """Some benchmark items laid end to end: their windows, and the places of each q-gram."""
-
-    def __init__(self, item_ids: pa.Array, texts: Sequence[str], rule: MatchRule):
-        items, _ = Characters.of(texts).words_only()
-        self.rule, self.codes = rule, items.codes
-        self.starts, self.ends = _cut_windows(items.offsets, rule)
-        self.item_ids = item_ids.take(items.text_at(self.starts))
-        # Bands start this many diagonals apart and are twice as wide, so one holds any match whole.
-        self.band_step = max(1, int(rule.edit_budget(np.array(rule.window))))
-
-        self.needed = np.zeros(len(self.codes), np.int32)
-        for start, end, needed in zip(
-            self.starts, self.ends, rule.shared_grams(self.ends - self.starts)
-        ):
-            self.needed[start : end - rule.gram + 1] = needed
-        places = np.flatnonzero(self.needed).astype(np.int32)
-
-        # Q-grams that share a bucket only make the filter pass more.
-        self.bits = min(len(places).bit_length() + 4, 22)
-        (buckets,) = items.gram_buckets([rule.gram], self.bits)
-        self.places = places[np.argsort(buckets[places])]
-        sizes = np.bincount(buckets[places], minlength=2**self.bits)
-        self.is_used, self.bucket_offsets = sizes > 0, offsets_of(sizes).astype(np.int32)
-
-    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The verified matches of single windows in rows of ``doc_id`` and ``text``."""
-        for block in text_blocks(batches, max_bytes=2**19):
-            original = Characters.of(block["text"].to_pylist())
-            texts, origins = original.words_only()
-            for regions in self.filter(texts):
-                for first in range(0, regions.shape[1], ALIGNED_REGIONS):
-                    some = regions[:, first : first + ALIGNED_REGIONS]
-                    doc, window, edits, start, end = self.align(texts, *some)
-                    shift = original.offsets[doc] + 1
-                    yield pa.record_batch(
-                        {
-                            "doc_id": block["doc_id"].take(doc),
-                            "item_id": self.item_ids.take(window),
-                            "edits": edits,
-                            "start": origins[start] - shift,
-                            "end": origins[end - 1] + 1 - shift,
-                        }
-                    )
-
-    def filter(self, texts: Characters) -> Iterator[np.ndarray]:
-        """The regions that reach the bound, as rows of text, window and first diagonal."""
-        (buckets,) = texts.gram_buckets([self.rule.gram], self.bits)
-        spots = np.flatnonzero(self.is_used[buckets])
-        buckets = buckets[spots]
-        firsts = self.bucket_offsets[buckets]
-        counts = self.bucket_offsets[buckets + 1] - firsts
-        for piece in slices_within(counts, SORTED_HITS, SORTED_HITS):
-            # Pieces overlap by the length of the longest match.
-            reach = spots[piece.stop - 1] + self.rule.window + self.band_step
-            piece = slice(piece.start, np.searchsorted(spots, reach))
-            in_items = self.places[expand_ranges(firsts[piece], counts[piece])]
-            yield self._count_bands(texts, np.repeat(spots[piece], counts[piece]), in_items)
-
-    def _count_bands(
-        self, texts: Characters, in_texts: np.ndarray, in_items: np.ndarray
-    ) -> np.ndarray:
-        # Each hit lies in two bands. Sorted, those of one band and window are neighbors.
-        keys = ((in_texts - in_items) // self.band_step << 32) | in_items
-        keys = np.sort(np.concatenate([keys, keys - (1 << 32)]))
-        needed = self.needed[keys & 0xFFFFFFFF]
-        ahead = keys.take(np.arange(-1, len(keys) - 1) + needed, mode="clip")
-        dense = keys[ahead - keys <= self.rule.window - self.rule.gram]
-
-        place = dense & 0xFFFFFFFF
-        first = np.searchsorted(self.ends, place + self.rule.gram)
-        count = np.searchsorted(self.starts, place, "right") - first
-        window = expand_ranges(first, count)
-        band, place = np.repeat(dense >> 32, count), np.repeat(place, count)
-        low = np.searchsorted(keys, (band << 32) | self.starts[window])
-        high = np.searchsorted(keys, (band << 32) | (self.ends[window] - self.rule.gram), "right")
-
-        diagonal = band * self.band_step
-        # A band can touch a neighboring text too, so all texts that it touches here are tried.
-        last_place = len(texts.codes) - 1
-        doc = texts.text_at(np.clip(diagonal + place, 0, last_place))
-        beyond = texts.text_at(np.clip(diagonal + place + 2 * self.band_step, 0, last_place)) + 1
-        tries = (beyond - doc) * (high - low >= self.needed[place])
-        regions = [expand_ranges(doc, tries), np.repeat(window, tries), np.repeat(diagonal, tries)]
-        return np.unique(regions, axis=1)
-
-    def align(
-        self, texts: Characters, doc: np.ndarray, window: np.ndarray, diagonal: np.ndarray
-    ) -> np.ndarray:
-        """Rows of text, window, edits, start and end for the regions that are within the budget.
-
-        A whole window is aligned with any part of the text, inside its band. A cell of the matrix
-        holds its edits times the band's width, plus the diagonal on which its path began.
+class BenchmarkIndex:
+    """A benchmark, stored as the ``parts`` of a folder in the order in which they are searched."""
+
+    files: DirectFolder
+    parts: tuple[str, ...]
+    rule: MatchRule
+
+    @classmethod
+    def build(
+        cls,
+        benchmark: DataFrame,
+        rule: MatchRule = MatchRule(),
+        part_characters: int = PART_CHARACTERS,
+    ) -> "BenchmarkIndex":
+        """Index the ``text`` of every row, however short, under its ``item_id``, which may be null.
+
+        Only an item without any letter or digit matches nothing. So an item such as "yes" flags
+        every document with that word; leave it out of the table if that is not wanted.
         """
-        width = 2 * self.band_step
-        lengths = self.ends[window] - self.starts[window]
-        corner = self.starts[window] + diagonal
-        low, high = texts.offsets[doc] + 1, texts.offsets[doc + 1] - 1
-        places = corner + np.arange(lengths.max() + width)[:, None]
-        seen = texts.codes.take(places, mode="clip") * ((low <= places) & (places < high))
-        wanted = self.codes.take(places - diagonal, mode="clip")
-
-        lanes = np.arange(width)[:, None]
-        row = last_row = np.repeat(lanes, len(doc), axis=1)
-        for step in range(lengths.max()):
-            below = row + width * (seen[step : step + width] != wanted[step])
-            below[:-1] = np.minimum(below[:-1], row[1:] + width)
-            row = np.minimum.accumulate(below - width * lanes) + width * lanes
-            last_row = np.where(step < lengths, row, last_row)
-
-        edits, entry = np.divmod(last_row.min(axis=0), width)
-        start = np.maximum(corner + entry, low)
-        end = np.minimum(corner + lengths + last_row.argmin(axis=0), high)
-        found = np.stack([doc, window, edits, start, end])
-        return found[:, edits <= self.rule.edit_budget(lengths)]
-
-
-def _cut_windows(offsets: np.ndarray, rule: MatchRule) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and the ends of the windows of items that lie, between spaces, at ``offsets``."""
-    starts, ends = offsets[:-1] + 1, offsets[1:] - 1
-    long_enough = ends - starts >= rule.min_length
-    starts, ends = starts[long_enough], ends[long_enough]
-    lengths = np.minimum(ends - starts, rule.window)
-    slack = ends - starts - lengths
-    counts = (slack + rule.stride - 1) // rule.stride + 1
-    shifts = expand_ranges(np.zeros_like(counts), counts) * rule.stride
-    starts = np.repeat(starts, counts) + np.minimum(shifts, np.repeat(slack, counts))
-    return starts, starts + np.repeat(lengths, counts)
+        if not 1 <= part_characters <= PLACE_MASK // 4:
+            raise ConfigurationError(f"a part must have 1 to {PLACE_MASK // 4} characters")
+        passages = distinct_passages(benchmark, rule).withColumns(
+            {
+                "tier": -F.floor(F.log(float(TIER_RATIO), "occurrences")),
+                "gram": F.least(F.length("text"), F.lit(rule.gram)),
+                "length": F.least(F.length("text"), F.lit(rule.window)),
+                "space": F.length("text") + rule.edit_budget(rule.window),
+            }
+        )
+        files = DirectFolder.of(output_folder(benchmark.sparkSession, None).make_folder())
+        parts = _deal_parts(materialize(passages), part_characters).groupBy("part")
+        names = parts.applyInArrow(lambda part: _write_part(part, files), "name string").collect()
+        return cls(files, tuple(sorted(row.name for row in names)), rule)
+
+    def leaks(self) -> Column:
+        """The list of the leaks in each row's ``text``, by their start. Null text has none.
+
+        A leak has the ``start`` and the exclusive ``end`` of a span, in code points from 0, and the
+        ``edits`` that each of its windows needed. Those windows are in ``n_items`` items, of which
+        ``item_id`` is the least.
+
+        A match's strength is its window's length less its edits. Matches are taken from the
+        strongest down, leaving out those that overlap a stronger one already taken. Of equally
+        strong ones on the same span, that in most items stays, and then the least id. A match that
+        adds only a few characters to a quoted template may be left out too. But every match
+        overlaps a leak, so a text has a leak exactly if it has a match.
+        """
+
+        @F.arrow_udf(f"array<struct<{', '.join(f'{name}: bigint' for name in LEAK)}>>")
+        def search(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            blocks = text_blocks((pa.record_batch({"text": some}) for some in texts), BLOCK_BYTES)
+            load = lru_cache(maxsize=1)(self._load)
+            for held in batched(map(_Search, blocks), HELD_BLOCKS if len(self.parts) > 1 else 1):
+                for index in (index for part in self.parts for index in load(part)):
+                    for block in held:
+                        block.look_for(index, self.rule.window)
+                yield from (block.leaks() for block in held)
+
+        return search(valid_text())
+
+    def find(self, docs: DataFrame) -> DataFrame:
+        """A row for each leak, with its ``doc_id``. Rows that share an id are each searched."""
+        return docs.where(F.isnotnull("doc_id")).select("doc_id", F.inline(self.leaks()))
+
+    def drop(self, docs: DataFrame) -> DataFrame:
+        """The rows that have a ``doc_id`` and no leak in their own text, their columns unchanged."""
+        return docs.where(F.isnotnull("doc_id")).where(F.size(self.leaks()) == 0)
+
+    def _load(self, part: str) -> list[GramIndex]:
+        with self.files.open(part) as file:
+            passages = pq.ParquetFile(file).read(use_threads=False)
+        tiers, grams = passages["tier"].to_numpy(), passages["gram"].to_numpy()
+        starts = run_starts(tiers, grams)
+        return [
+            GramIndex(passages[start:end], int(grams[start]), self.rule)
+            for start, end in zip(starts, [*starts[1:], len(grams)])
+        ]
+
+
+def _deal_parts(passages: DataFrame, part_characters: int) -> DataFrame:
+    """Lay the tiers end to end, scatter each passage within its tier, and cut that into parts."""
+    tiers = dict(sorted(passages.groupBy("tier").sum("space").collect()))
+    place = F.lit(0)
+    for (tier, space), end in zip(tiers.items(), accumulate(tiers.values())):
+        within = F.pmod(F.xxhash64("text"), F.lit(space))
+        place = F.when(F.col("tier") == tier, end - space + within).otherwise(place)
+    total = sum(tiers.values()) or 1
+    return passages.withColumn("part", F.floor(place / total * math.ceil(total / part_characters)))
+
+
+def _write_part(passages: pa.Table, files: DirectFolder) -> pa.Table:
+    name = f"part-{passages['part'][0].as_py():07d}.parquet"
+    with files.create(name) as file:
+        pq.write_table(passages.sort_by([("tier", "ascending"), ("gram", "ascending")]), file)
+    return pa.table({"name": [name]})
+
+
+class _Search:
+    """A block of normalised texts, and the matches found in it so far."""
+
+    def __init__(self, block: pa.RecordBatch):
+        original = Characters.of(block["text"].to_pylist())
+        self.texts, self.origins = original.words_only()
+        self.original_starts = original.offsets + 1
+        self.matches = np.zeros(0, MATCH)
+
+    def look_for(self, index: GramIndex, window: int) -> None:
+        """Add the matches of some passages. Q-grams inside a whole verbatim window are settled."""
+        settled = _merge(self.matches[self.matches["strength"] == window])
+        sizes = np.maximum(settled["end"] - settled["start"] - index.gram + 1, 0)
+        found = index.search(self.texts, skipped=expand_ranges(settled["start"], sizes))
+        described = (self._describe(index.passages, matches) for matches in found)
+        self.matches = np.concatenate([self.matches, *map(_one_per_span, described)])
+
+    def leaks(self) -> pa.Array:
+        """For each text its leaks, at their places in the original."""
+        spans = np.sort(_merge(_strongest(_one_per_span(self.matches))), order=["start", "end"])
+        offsets = np.searchsorted(spans["start"], self.texts.offsets).astype(np.int32)
+        shifts = np.repeat(self.original_starts[:-1], np.diff(offsets))
+        spans["start"] = self.origins[spans["start"]] - shifts
+        spans["end"] = self.origins[spans["end"] - 1] + 1 - shifts
+        columns = [pa.array(spans[name].copy(), mask=spans[name] == NO_ID) for name in LEAK]
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, LEAK))
+
+    def _describe(self, passages: pa.Table, found: np.ndarray) -> np.ndarray:
+        """Matches with their items, and without a space at either end."""
+        passage, edits, start, end = found
+        passages, matches = passages.take(passage), np.zeros(len(passage), MATCH)
+        matches["item_id"] = passages["item_id"].fill_null(NO_ID).to_numpy()
+        matches["n_items"], matches["edits"] = passages["n_items"].to_numpy(), edits
+        matches["start"] = start + (self.texts.kinds[start] == SPACE)
+        matches["end"] = end - (self.texts.kinds[end - 1] == SPACE)
+        matches["strength"] = passages["length"].to_numpy() - edits
+        return matches
+
+
+def _one_per_span(matches: np.ndarray) -> np.ndarray:
+    keys = matches["item_id"], -matches["n_items"], -matches["strength"], matches["end"]
+    matches = matches[np.lexsort([matches["edits"], *keys, matches["start"]])]
+    return matches[run_starts(matches["start"], matches["end"])]
+
+
+def _strongest(matches: np.ndarray) -> np.ndarray:
+    """Of matches in the order of their starts, those that overlap no stronger one that is kept."""
+    is_kept = np.zeros(len(matches), bool)
+    for strength in np.unique(matches["strength"])[::-1]:
+        level, kept = np.flatnonzero(matches["strength"] == strength), matches[is_kept]
+        reach = np.maximum.accumulate(np.append(0, kept["end"]))
+        starting_before = np.searchsorted(kept["start"], matches["end"][level])
+        is_kept[level] = reach[starting_before] <= matches["start"][level]
+    return matches[is_kept]
+
+
+def _merge(matches: np.ndarray) -> np.ndarray:
+    """One span for all overlapping matches that are otherwise alike."""
+    traits = ["item_id", "n_items", "edits"]
+    matches = matches[np.lexsort([matches[name] for name in ("start", *traits)])]
+    # Each kind of match is moved beyond all before it, so one running maximum serves them all.
+    shifts = np.zeros(len(matches), np.int64)
+    shifts[run_starts(*(matches[name] for name in traits))] = matches["end"].max(initial=0)
+    shifts = np.cumsum(shifts)
+    reach = np.maximum.accumulate(np.append(0, matches["end"] + shifts))
+    is_new = matches["start"] + shifts >= reach[:-1]
+    spans = matches[is_new]
+    spans["end"] = (reach[1:] - shifts)[np.roll(is_new, -1)]
+    return spans

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from hopweave.errors import ConfigurationError
 from hopweave.llm.corpus import read_corpus
-from hopweave.llm.decontamination import MatchRule, find_leaks
+from hopweave.llm.decontamination import BenchmarkIndex
 from hopweave.llm.divergence import profile_sources
 from hopweave.llm.embeddings import fixed_point, padded, width_of
 from hopweave.llm.language_id import fit_language_model
 from hopweave.llm.line_dedup import remove_repeated_windows
 from hopweave.llm.main_text import BlockRules, main_text
 from hopweave.llm.mixing import plan_mix, source_key
+from hopweave.llm.passages import MatchRule
 from hopweave.llm.personal_data import FORMATS, find_personal_data
 from hopweave.llm.simhash import near_duplicate_groups
 from hopweave.llm.token_store import TokenStore, keys_of
@@ -119,16 +120,11 @@ def group_near_duplicates(
 def report_benchmark_leaks(
     spark: SparkSession, data_dir: str, *, rule: MatchRule = MatchRule()
 ) -> DataFrame:
-    """Tell for each document whether it holds benchmark passages, of how many items, and where."""
-    docs = read_corpus(spark, data_dir)
-    leaks = find_leaks(docs, read_corpus(spark, data_dir, "benchmark"), rule)
-    leaks = leaks.select("doc_id", F.struct("item_id", "edits", "start", "end").alias("leak"))
-    found = _ids(docs).join(leaks, "doc_id", "left")
-    return found.groupBy("doc_id").agg(
-        (F.count("leak") > 0).alias("contaminated"),
-        F.count("leak").alias("n_items"),
-        F.sort_array(F.collect_list("leak")).alias("leaks"),
-    )
+    """Tell for each document whether it holds benchmark passages, of which items, and where."""
+    index = BenchmarkIndex.build(read_corpus(spark, data_dir, "benchmark"), rule)
+    docs = read_corpus(spark, data_dir).where(F.isnotnull("doc_id"))
+    found = docs.select("doc_id", index.leaks().alias("leaks"))
+    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
 def remove_repeated_lines(

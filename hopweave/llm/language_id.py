@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopweave.errors import ConfigurationError
-from hopweave.llm.characters import Characters, text_blocks
+from hopweave.llm.characters import Characters, gram_buckets, text_blocks
 from hopweave.llm.corpus import texts_of
 from hopweave.storage import materialize
 
@@ -116,7 +116,7 @@ def presence(texts: Sequence[str], max_gram: int) -> tuple[np.ndarray, np.ndarra
     letters, _ = Characters.of(texts).words_only()
     outside = 2**BUCKET_BITS
     occurs = np.zeros(outside + 1, bool)
-    by_length = list(letters.gram_buckets(range(1, max_gram + 1), BUCKET_BITS))
+    by_length = list(gram_buckets(letters.codes, range(1, max_gram + 1), BUCKET_BITS))
     for overhang, buckets in enumerate(by_length):
         crossing = (letters.offsets[1:-1, None] - np.arange(1, overhang + 1)).ravel()
         buckets[crossing[(crossing >= 0) & (crossing < len(buckets))]] = outside

@@ -1,34 +1,61 @@
-"""Filtering and banded alignment find exactly what a full alignment finds."""
+"""Filtering and banded alignment find exactly what aligning every window in full finds."""
 
 import random
 import re
+import time
+from collections import defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
-
-from hopweave.llm import decontamination, jobs
-from hopweave.llm.decontamination import GramIndex, MatchRule, find_leaks
+from hypothesis import given
+from hypothesis import strategies as st
+
+from hopweave.llm import gram_filter, jobs, passages
+from hopweave.llm.alignment import align_banded
+from hopweave.llm.corpus import read_corpus
+from hopweave.llm.decontamination import BenchmarkIndex
+from hopweave.llm.passages import MatchRule, distinct_passages
 from hopweave.session import small_table
-from tests.llm.support import documents, prose, read_rows, with_clashing_columns
+from tests.llm.support import documents, plan_of, prose, read_rows, with_clashing_columns
 from tests.support.compare import rows_of
 
-ITEMS = "item_id bigint, text string"
+TEMPLATE = prose(-1, 30, "qrstuvwx")
+
+
+def benchmark_of(spark, items):
+    return with_clashing_columns(small_table(spark, items, "item_id bigint, text string"))
+
+
+def leaks_in(spark, texts, items, *settings):
+    index = BenchmarkIndex.build(benchmark_of(spark, list(enumerate(items))), *settings)
+    return rows_of(index.find(documents(spark, list(enumerate(texts)))))
 
 
 def plain(text):
     return " ".join(re.findall(r"[^\W_]+", text.lower()))
 
 
-def least_edits(window, text):
-    """The edit distance between the window and the part of the text that is nearest to it."""
+def windows_of(item, rule):
+    item = f" {item} " if len(item) < rule.exact_below else item
+    size = min(len(item), rule.window)
+    return [item[start : start + size] for start in range(len(item) - size + 1)]
+
+
+def least_edits(windows, text):
+    """The least edit distance between any of some equally long windows and any part of the text."""
     letters, steps = np.array(list(text), "U1"), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for letter in window:
-        below = row + 1
-        below[1:] = np.minimum(below[1:], row[:-1] + (letters != letter))
-        row = np.minimum.accumulate(below - steps) + steps
-    return row.min()
+    rows = np.zeros((len(windows), len(text) + 1), int)
+    for wanted in np.array([list(window) for window in windows]).T:
+        below = rows + 1
+        below[:, 1:] = np.minimum(below[:, 1:], rows[:, :-1] + (letters != wanted[:, None]))
+        rows = np.minimum.accumulate(below - steps, axis=1) + steps
+    return rows.min()
+
+
+def plain_matches(text, items, rule):
+    """The fewest edits of each item that a normalised text matches."""
+    edits = [least_edits(windows_of(item, rule), f" {text} ") for item in items]
+    return {id: edits[id] for id, item in enumerate(items) if edits[id] <= rule.edit_budget(len(item))}
 
 
 def damaged(text, edits, draw):
@@ -39,61 +66,150 @@ def damaged(text, edits, draw):
     return text
 
 
-@pytest.mark.parametrize("seed", range(6))
-def test_the_filter_loses_no_match(seed, monkeypatch):
-    monkeypatch.setattr(decontamination, "SORTED_HITS", 500)
-    draw, rule = random.Random(seed), MatchRule(30, 7, 0.15, gram=3 + seed % 3, min_length=8)
-    items = [prose(100 * seed + n, draw.randint(1, 12), "abcd") for n in range(8)]
+@given(st.text("ab", min_size=1, max_size=12), st.text("ab", max_size=12))
+def test_a_band_that_holds_every_diagonal_gives_the_edit_distance(pattern, text):
+    text = "#" * len(pattern) + text + "#" * len(pattern)
+    columns = (np.array([[ord(letter)] for letter in each]) for each in (pattern, text))
+    (edits,), (start,), (end,) = align_banded(next(columns), np.array([len(pattern)]), *columns)
+    assert edits == least_edits([pattern], text) == least_edits([pattern], text[start:end])
+
+
+@pytest.mark.parametrize("gram, sorted_hits, part_characters", [(3, 60, 10**6), (5, 10**6, 150)])
+def test_the_leaks_are_those_of_a_full_alignment(
+    spark, monkeypatch, gram, sorted_hits, part_characters
+):
+    monkeypatch.setattr(gram_filter, "SORTED_HITS", sorted_hits)
+    monkeypatch.setattr(gram_filter, "ALIGNED_WINDOWS", 500)
+    monkeypatch.setattr(passages, "PASSAGE_WINDOWS", 25)
+    draw, rule = random.Random(gram), MatchRule(30, 0.15, gram, exact_below=8)
+    items = [prose(100 * gram + n, draw.randint(1, 16), "abcd") for n in range(12)]
+    items += [f"{items[0]} {items[1]}", "ab " * 20 + "c", "ab"]
     texts = []
-    for number in range(30):
-        item = damaged(draw.choice(items), draw.randint(0, 9), draw)
-        text = prose(number, draw.randint(0, 5), "abcd") + item + prose(-number, number % 3, "abcd")
+    for number in range(150):
+        item = draw.choice(items)
+        excerpt = damaged(item[draw.randrange(max(1, len(item) - 29)) :], draw.randint(0, 9), draw)
+        text = prose(number, number % 5, "abcd") + excerpt + prose(-number, number % 3, "abcd")
         cut = draw.choice([0, draw.randrange(len(text) + 1)])
-        texts += [text[:cut], text[cut:]]
-
-    expected = {}
-    for item_id, item in enumerate(items):
-        size = min(len(item), rule.window)
-        starts = {*range(0, len(item) - size, rule.stride), len(item) - size}
-        for doc_id, text in enumerate(texts):
-            edits = min(least_edits(item[start : start + size], plain(text)) for start in starts)
-            if size >= rule.min_length and edits <= rule.edit_budget(np.array(size)):
-                expected[doc_id, item_id] = edits
-
-    found, index = {}, GramIndex(pa.array(range(len(items))), items, rule)
-    for batch in index.search([pa.record_batch({"doc_id": range(len(texts)), "text": texts})]):
-        for row in batch.to_pylist():
-            key = row["doc_id"], row["item_id"]
-            found[key] = min(found.get(key, row["edits"]), row["edits"])
-    assert expected and found == expected
+        texts += [plain(text[:cut]), plain(text[cut:])]
+
+    def strength(item_id, edits):
+        return len(windows_of(items[item_id], rule)[0]) - edits
+
+    found = defaultdict(list)
+    for doc_id, *leak in leaks_in(spark, texts, items, rule, part_characters):
+        found[doc_id].append(leak)
+    assert 50 < len(found) < 250
+    for doc_id, text in enumerate(texts):
+        best = max((strength(*match) for match in plain_matches(text, items, rule).items()), default=0)
+        assert best == max((strength(leak[0], leak[2]) for leak in found[doc_id]), default=0)
+        rest = text
+        for item_id, _, edits, start, end in found[doc_id]:
+            assert plain_matches(text[start:end], items, rule)[item_id] <= edits
+            rest = rest[:start] + "#" * (end - start) + rest[end:]
+        for part in re.findall(r"[^#]{30,}", rest) if found[doc_id] else ():
+            assert all(len(items[id]) < 30 for id in plain_matches(part[2:-2], items, rule))
+
+
+def test_every_excerpt_is_found_with_the_whole_budget_of_edits_and_none_beyond(spark):
+    item, draw, texts = prose(1, 70), random.Random(2), []
+    for edits in (0, 2, 4, 8, 9):
+        for start in range(300):
+            excerpt = list(item[start : start + 80])
+            for place in draw.sample(range(80), edits):
+                excerpt[place] = "z"
+            texts.append(f"{'z' * 20}{''.join(excerpt)}{'z' * 20}")
+    assert {leak[0] for leak in leaks_in(spark, texts, [item])} == set(range(1200))
+
+
+def test_short_items_match_exactly_and_as_whole_words(spark):
+    items = ["Who wrote Middlemarch?", "长江流经哪些省份？", "Cat", "猫", "?!"]
+    texts = ["So, who wrote 'Middlemarch'", "请问长江流经哪些省份呢", "cat", "一只猫和 a CAT."]
+    texts += ["Who wrote Middlemerch?", "who wrote middlemarches", "concatenate cats", "?!"]
+    assert leaks_in(spark, texts, items) == [
+        (0, 0, 1, 0, 4, 26),
+        (1, 1, 1, 0, 2, 10),
+        (2, 2, 1, 0, 0, 3),
+        (3, 2, 1, 0, 7, 10),
+        (3, 3, 1, 0, 2, 3),
+    ]
+
+
+def test_passages_hold_each_distinct_window_once(spark, monkeypatch):
+    monkeypatch.setattr(passages, "PASSAGE_WINDOWS", 50)
+    items = [f"{TEMPLATE} {prose(n, 4)}" for n in range(5)] + ["0 " * 199 + "0", "no", "no"]
+    holders, rule = defaultdict(set), MatchRule()
+    for id, item in enumerate(items):
+        for window in windows_of(item, rule):
+            holders[window].add(id)
+    found = [
+        (window, row.item_id, row.n_items)
+        for row in distinct_passages(benchmark_of(spark, list(enumerate(items))), rule).collect()
+        for window in windows_of(row.text if len(row.text) > 4 else "no", rule)
+    ]
+    assert sorted(found) == sorted((window, min(ids), len(ids)) for window, ids in holders.items())
+
+
+def test_a_template_of_thousands_of_items_is_one_leak(spark):
+    items = [f"{TEMPLATE} {number} {prose(number, 5)}" for number in range(5000)]
+    texts = [*(f"{TEMPLATE} {prose(-n, 9, 'yz')}" for n in range(1000)), items[4321]]
+    started = time.monotonic()
+    leaks = leaks_in(spark, texts, items)
+    assert time.monotonic() - started < 90
+    assert leaks[:1000] == [(id, 0, 5000, 0, 0, len(TEMPLATE)) for id in range(1000)]
+    assert leaks[1000] == (1000, 0, 5000, 0, 0, len(TEMPLATE))
+    assert leaks[-1][:4] == (1000, 4321, 1, 0) and leaks[-1][5] == len(items[4321])
+
+
+def test_a_megabyte_that_repeats_a_repetitive_item_is_one_leak(spark):
+    started = time.monotonic()
+    ((*_, edits, start, end),) = leaks_in(spark, ["0 " * 500_000], ["0 " * 200])
+    assert time.monotonic() - started < 90
+    assert edits == start == 0 and end > 999_990
 
 
 def test_the_sample_is_flagged_where_it_quotes_an_item(spark, sample_dir):
-    items = [plain(item["text"]) for item in read_rows(sample_dir, "benchmark")]
+    items = {item["item_id"]: plain(item["text"]) for item in read_rows(sample_dir, "benchmark")}
     texts = {doc["doc_id"]: plain(doc["text"]) for doc in read_rows(sample_dir, "documents")}
-    counts = {id: sum(item in text for item in items) for id, text in texts.items()}
-    report = rows_of(jobs.report_benchmark_leaks(spark, sample_dir).drop("leaks"))
-    assert any(counts.values())
-    assert report == sorted((id, count > 0, count) for id, count in counts.items())
+    report = jobs.report_benchmark_leaks(spark, sample_dir).collect()
+    assert sorted(row.doc_id for row in report) == sorted(texts)
+    assert any(row.contaminated for row in report)
+    for row in report:
+        quoted = {id for id, item in items.items() if item in texts[row.doc_id]}
+        assert {leak.item_id for leak in row.leaks} == quoted and row.contaminated == bool(quoted)
+
 
+def test_many_parts_cost_one_scan_and_no_shuffle(spark, sample_dir):
+    benchmark, docs = read_corpus(spark, sample_dir, "benchmark"), read_corpus(spark, sample_dir)
+    whole, parted = BenchmarkIndex.build(benchmark), BenchmarkIndex.build(benchmark, MatchRule(), 2000)
+    assert len(whole.parts) == 1 and len(parted.parts) > 3
+    assert rows_of(parted.find(docs)) == rows_of(whole.find(docs))
+    plan = plan_of(parted.drop(docs))
+    assert plan.count("FileScan") == plan.count("search(") == 1 and "Exchange" not in plan
 
-@pytest.mark.parametrize("part_characters", [10**6, 200])
-def test_reformatted_edited_and_partial_passages_among_odd_rows(spark, part_characters):
+
+def test_reformatted_edited_and_partial_passages_among_odd_rows(spark):
     item, other, filler = prose(1, 40), prose(2, 8), prose(3, 100_000, "qrstuvw")
-    items = [(1, item), (1, item), (None, other), (3, None), (4, ""), (5, "too short")]
+    items = [(1, item), (1, item), (None, other), (3, None), (4, "")]
     typos = "".join("x" if n % 20 == 10 else letter for n, letter in enumerate(item))
     shouted = item.upper().replace(" ", " |\n")
-    texts = [None, "", "too short", item[:60], f"😀 {shouted}!", typos, item[51:131], other]
-    rows = [*enumerate(texts), (7, other), (8, f"{filler} {item}"), (None, item)]
+    texts = [None, "", "short", item[:60], f"😀 {shouted}!", typos, item[51:131], other]
+    docs = documents(spark, [*enumerate(texts), (7, ""), (8, f"{filler} {item}"), (None, item)])
+
+    index = BenchmarkIndex.build(benchmark_of(spark, items))
+    leaks = rows_of(index.find(docs))
+    assert [leak[:3] for leak in leaks] == [(4, 1, 1), (5, 1, 1), (6, 1, 1), (7, None, 1), (8, 1, 1)]
+    assert leaks[0][3:] == (0, 2, 2 + len(shouted)) and leaks[1][3] == 4
+    assert leaks[4][3:] == (0, len(filler) + 1, len(filler) + 1 + len(item))
+    assert index.drop(docs).dtypes == docs.dtypes
+    assert rows_of(index.drop(docs), "doc_id") == [(0,), (1,), (2,), (3,), (7,)]
+
 
-    benchmark = with_clashing_columns(small_table(spark, items, ITEMS))
-    leaks = rows_of(find_leaks(documents(spark, rows), benchmark, MatchRule(), part_characters))
-    assert [leak[:2] for leak in leaks] == [(4, 1), (5, 1), (6, 1), (7, None), (8, 1)]
-    assert leaks[0][2:] == (0, 2, 2 + len(shouted)) and leaks[1][2] == 4
-    assert leaks[4][2:] == (0, len(filler) + 1, len(filler) + 1 + len(item))
+def test_of_equally_close_items_the_most_shared_and_then_the_least_id_is_named(spark):
+    first, second = (f"{prose(n, 5)} {{}} {prose(n + 1, 5)}" for n in (1, 3))
+    items = [*map(first.format, "xy"), *map(second.format, "xyy")]
+    leaks = leaks_in(spark, [first.format("z"), second.format("z")], items)
+    assert [leak[:4] for leak in leaks] == [(0, 0, 1, 1), (1, 3, 2, 1)]
 
 
 def test_no_documents_or_no_items(spark):
-    rows = [(1, prose(1, 40))]
-    assert find_leaks(documents(spark, []), small_table(spark, rows, ITEMS)).isEmpty()
-    assert find_leaks(documents(spark, rows), small_table(spark, [], ITEMS)).isEmpty()
+    assert leaks_in(spark, [], [TEMPLATE]) == leaks_in(spark, [TEMPLATE], []) == []
