@@ -11,8 +11,8 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.cli import build_parser, main
-from hopweave.llm.corpus import read_corpus, without
-from hopweave.llm.decontamination import find_leaks
+from hopweave.llm.corpus import read_corpus
+from hopweave.llm.decontamination import BenchmarkIndex
 from hopweave.llm.jobs import rotating_weights, store_and_verify, toxicity_chain
 from hopweave.llm.mixing import apply_mix, plan_mix
 from hopweave.llm.simhash import drop_near_duplicates
@@ -30,8 +30,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark passage, with all rows of their ``doc_id``."""
-    return without(docs, find_leaks(docs, read_corpus(spark, sf_dir, "benchmark")))
+    """Drop the rows that hold a benchmark passage, each judged by its own text."""
+    return BenchmarkIndex.build(read_corpus(spark, sf_dir, "benchmark")).drop(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
