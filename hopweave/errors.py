@@ -21,5 +21,9 @@ class ModelError(HopweaveError):
     """A model is absent, damaged, or does not fit the inputs."""
 
 
+class ConvergenceError(HopweaveError):
+    """An iteration did not reach its solution."""
+
+
 class ResumeError(HopweaveError):
     """A saved run cannot be continued with the given settings or data."""

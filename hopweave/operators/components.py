@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hopweave.functions.hashing import fast_uniform
 from hopweave.operators.edges import ENDS, low_to_high
 from hopweave.operators.graph import Graph, describe_ends
-from hopweave.operators.skew import compacted, lookup_join
+from hopweave.operators.skew import compacted, find_hot_keys, lookup_join
 from hopweave.storage import Location, Scratch, materialize
 
 
@@ -25,7 +25,8 @@ def connected_pieces(graph: Graph) -> DataFrame:
     with Scratch(graph.links.sparkSession) as scratch:
         roots = _find_roots(graph, scratch)
     pieces = roots.groupBy(piece).agg(F.min("id").alias("least"), F.count("*").alias("size"))
-    linked = lookup_join(roots, pieces, piece)
+    (hot,) = find_hot_keys(roots, piece, size=roots.count())
+    linked = lookup_join(roots, pieces, piece, hot=hot)
     return graph.vertices.join(linked, key, "left").select(
         *key,
         F.coalesce(linked["least"], "id").alias("graph_id"),
@@ -41,6 +42,7 @@ def _find_roots(graph: Graph, scratch: Location) -> DataFrame:
     """
     keys, passes = graph.keys, []
     while (edge_count := graph.links.count()) or not passes:
+        graph.find_hubs(edge_count)
         parents = materialize(compacted(_choose_parents(graph, seed=len(passes)), edge_count))
         passes.append((parents, edge_count))
         remaining = compacted(_merge_ends(graph.with_vertices(parents)), edge_count)
@@ -49,7 +51,8 @@ def _find_roots(graph: Graph, scratch: Location) -> DataFrame:
     roots, _ = passes.pop()
     for parents, edge_count in reversed(passes):
         above = roots.select(*keys, F.col("parent").alias("root"), F.col("id").alias("parent"))
-        followed = lookup_join(parents, above, [*keys, "parent"], "left")
+        (hot,) = find_hot_keys(parents, [*keys, "parent"], size=edge_count)
+        followed = lookup_join(parents, above, hot.columns, "left", hot)
         roots = followed.select(*keys, "id", F.coalesce("root", "parent").alias("parent"))
         roots = materialize(compacted(roots, edge_count))
     return roots

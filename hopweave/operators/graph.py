@@ -111,10 +111,15 @@ class Graph:
     def hubs(self, name: str) -> HotKeys:
         """The hot values of one of ``HOT_KEYS``. Graphs with the same links share one search."""
         if not self.known_hubs:
-            keys = ([*self._keys_of(self.links), *columns] for columns in HOT_KEYS.values())
-            self.known_hubs.update(zip(HOT_KEYS, find_hot_keys(self.links, *keys), strict=True))
+            self.find_hubs()
         return self.known_hubs[name]
 
+    def find_hubs(self, link_count: int | None = None) -> None:
+        """Search the links for their hot values now, the more closely if they are known to be few."""
+        keys = ([*self._keys_of(self.links), *columns] for columns in HOT_KEYS.values())
+        hot = find_hot_keys(self.links, *keys, size=link_count)
+        self.known_hubs.update(zip(HOT_KEYS, hot, strict=True))
+
     def _bare_links(self) -> DataFrame:
         return complete_links(self.links).select(*self._keys_of(self.links), *ENDS)
 

@@ -19,6 +19,9 @@ from hopweave.storage import materialize
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 
+# A table of known size gives a sample of at least this many rows.
+SAMPLE_ROWS = 100_000
+
 # A hot key is cut into about this many slices for each partition that its rows would fill.
 SLICES_PER_PARTITION = 16
 
@@ -47,16 +50,18 @@ class HotKeys:
         return F.expr(f"CASE {cases} ELSE 1 END") if cases else F.lit(1)
 
 
-def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
+def find_hot_keys(rows: DataFrame, *keys: Sequence[str], size: int | None = None) -> list[HotKeys]:
     """Find the hot values of each of the given keys, in one pass over a sample of the rows.
 
     A value is hot if it would fill half a shuffle partition, so there are at most twice as many as
     there are partitions. The sample only decides how rows are spread, never what a join returns.
+    If the rough ``size`` of the table is given, a small one is sampled more densely, or whole.
     """
+    fraction = min(1.0, max(SAMPLE_FRACTION, SAMPLE_ROWS / size)) if size else SAMPLE_FRACTION
     partitions = shuffle_partitions(rows.sparkSession)
     hashes = rows.select(F.array(*(F.xxhash64(*key) for key in keys)).alias("hashes"))
     heaviest = (
-        hashes.sample(fraction=SAMPLE_FRACTION, seed=1)
+        hashes.sample(fraction=fraction, seed=1)
         .select(F.posexplode("hashes").alias("key", "hash"))
         .rollup("key", "hash")
         .count()
@@ -110,6 +115,20 @@ def lookup_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def weighted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
+    """Join ``rows`` to a stored ``lookup`` that has one narrow row per key, and knows its load.
+
+    The keys of greatest ``weight`` are broadcast, as many as may be, so their rows stay where they
+    are. Only the rows of any further keys are shuffled, and none of those can be hot.
+    """
+    on = list(on)
+    if _are_few(lookup):
+        return rows.join(F.broadcast(lookup), on)
+    heavy = F.broadcast(materialize(lookup.orderBy(F.desc(weight), *on).limit(MAX_BROADCAST_KEYS)))
+    light = rows.join(heavy, on, "left_anti").join(never_broadcast(lookup), on)
+    return rows.join(heavy, on).unionByName(light)
+
+
 def use_all_cores(files: DataFrame) -> DataFrame:
     """Deal rows out if their scan alone would leave cores idle, ahead of costly parsing."""
     cores = files.sparkSession.sparkContext.defaultParallelism
