@@ -1,16 +1,16 @@
 """Exact top-k search by inner product with a vector-approximation file.
 
-The method is that of Weber, Schek and Blott (VLDB 1998). Every component is quantised to a cell.
-A scan of the cells bounds each score from both sides. Exact vectors are then read in the order of
-their best possible score, which is the lower bound of the distance ``-score``, until no unread
-vector can displace the kth result.
+The method is that of Weber, Schek and Blott (VLDB 1998). Every component is quantised to a cell of
+one byte. A scan of the cells bounds each score from both sides, which leaves a few candidates per
+query. Their exact vectors are read in the order of their best possible score, the lower bound of
+the distance ``-score``, until no unread one can displace the kth result.
 
-The file is cut into shards and the queries into blocks. A task searches one shard for one block, so
-neither side is ever held whole.
+For the scan the file is cut into shards and the queries into blocks, so neither is ever held whole.
+Only cells go to those tasks. An exact vector goes just to the queries that still need it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,57 +21,51 @@ from pyspark.sql import functions as F
 
 from hopweave.errors import ConfigurationError
 from hopweave.functions.arrow import to_matrix
+from hopweave.llm.arrays import run_starts
+from hopweave.llm.embeddings import padded, width_of
+from hopweave.operators.skew import first_per_group, lookup_join, narrow_to, never_broadcast
 from hopweave.storage import materialize
 
 # The vectors of a page share their cell boundaries, which are quantiles of that page.
 PAGE_VECTORS = 4096
-CELLS = 64
+CELLS = 256
 
 # About the most components in a shard, and in a block of queries.
 TASK_COMPONENTS = 2**21
 
-# Queries whose bounds are computed at once.
-SCAN_QUERIES = 64
+# Pairs of a query and a vector whose bounds are computed at once.
+SCANNED_PAIRS = 2**20
 
-# Exact vectors in the first read from a page. Each further read takes twice as many, because no
-# bound can tell copies apart, and a page may be full of them.
-FIRST_READ = 16
+# Each read of exact vectors takes this many times more per query than the one before.
+READ_GROWTH = 8
 
-PAGE_SCHEMA = "ids binary, marks binary, cells binary, vectors binary"
+LONG_RANGE = -(2**63), 2**63 - 1
 
-
-def fixed_point(rows: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
-    """``id`` and an integer ``vector`` of ``floor(scale * x)``, for the rows that can be searched.
-
-    Left out are rows without a key, null vectors, vectors with a null or non-finite component, and
-    vectors so long that their product with themselves does not fit into 63 bits.
-    """
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    rows = rows.select(F.col(key).cast("bigint").alias("id"), scaled.alias("vector"))
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    usable = rows.where(F.isnotnull("id") & (square < 0.99 * 2**63))
-    return usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
+PAGE_SCHEMA = "entries binary, marks binary, cells binary"
 
 
 @dataclass(frozen=True)
 class ApproximationFile:
-    """Integer vectors beside their quantised cells, in stored ``pages``."""
+    """Stored ``vectors`` of integers, and ``pages`` with the cells of each distinct one.
+
+    No bound can tell copies of a vector apart. So they share an ``entry``, named by their least id.
+    """
 
+    vectors: DataFrame
     pages: DataFrame
     width: int
-    size: int
 
     @classmethod
     def build(cls, vectors: DataFrame, page_vectors: int = PAGE_VECTORS) -> "ApproximationFile":
-        """Index every row of ``id`` and ``vector``, as ``fixed_point`` gives them.
+        """Index every row of ``id`` and ``vector``, as ``embeddings.fixed_point`` gives them.
 
         Short vectors are padded with zeros. Of vectors that share an id, the greatest counts.
         """
-        size, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-        width = width or 1
-        paginate = partial(_paginate, page_vectors=page_vectors)
-        pages = _regular(vectors, width).mapInArrow(paginate, PAGE_SCHEMA)
-        return cls(materialize(pages), width, size)
+        width = width_of(vectors)
+        vectors = materialize(_regular(vectors, width))
+        entries = vectors.groupBy("vector").agg(F.min("id").alias("entry"))
+        pages = entries.mapInArrow(partial(_paginate, page_vectors=page_vectors), PAGE_SCHEMA)
+        return cls(vectors, materialize(pages), width)
 
     def search(
         self, queries: DataFrame, k: int, task_components: int = TASK_COMPONENTS
@@ -80,111 +74,136 @@ class ApproximationFile:
 
         ``queries`` has the form of the indexed rows. A query never finds the vector with its own
         id. Ties go to the smaller id, and a query gets fewer rows only if there are fewer vectors.
+        A score that is among the results but does not fit a long fails the job.
         """
         if k < 1:
             raise ConfigurationError("k must be at least 1")
-        per_task = max(1, task_components // self.width)
+        # One of the best k + 1 may be the query itself.
+        queries, count = materialize(_regular(queries, self.width)), k + 1
+        best = self._read_in_order(self.scan(queries, count, task_components), queries, count)
+
+        found = lookup_join(best, self._first_copies(count), ["entry"]).where("id != query_id")
+        ranked = first_per_group(found, ["query_id"], [F.desc("score"), "id"], k)
+        problem = F.format_string("the score of %d and %d does not fit a long", "query_id", "id")
+        score = F.coalesce(F.col("score").try_cast("bigint"), F.raise_error(problem))
+        return ranked.select("query_id", F.col("place").alias("rank"), "id", score.alias("score"))
+
+    def scan(self, queries: DataFrame, count: int, task_components: int) -> DataFrame:
+        """For each ``query_id``, the entries that may be among its best ``count``.
+
+        Each ``entry`` comes with the ``most`` that it can score, going by its cells.
+        """
         cores = queries.sparkSession.sparkContext.defaultParallelism
-        shards = max(1, math.ceil(self.size / per_task))
-        blocks = max(math.ceil(cores / shards), math.ceil(queries.count() / per_task))
+        (components,) = self.pages.agg(F.sum(F.length("cells"))).first()
+        shards = math.ceil((components or 1) / task_components)
+        blocks = math.ceil(max(cores / shards, queries.count() * self.width / task_components))
 
-        pages = self.pages.withColumns({"shard": _one_of(shards, "ids"), "block": _all_of(blocks)})
-        asked = _regular(queries, self.width).withColumns(
-            {"shard": _all_of(shards), "block": _one_of(blocks, "id")}
+        pages = self.pages.withColumns(
+            {"shard": _one_of(shards, "entries"), "block": _all_of(blocks)}
         )
+        asked = queries.withColumns({"shard": _all_of(shards), "block": _one_of(blocks, "id")})
         asked, pages = (
             side.repartition(2 * shards * blocks, "shard", "block").groupBy("shard", "block")
             for side in (asked, pages)
         )
-        found = asked.cogroup(pages).applyInArrow(
-            lambda block, shard: _search_shard(block, shard, k),
-            "query_id bigint, id bigint, score bigint",
+        return asked.cogroup(pages).applyInArrow(
+            lambda block, shard: _scan_shard(block, shard, count),
+            "query_id bigint, entry bigint, most double",
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-        return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+
+    def _read_in_order(self, candidates: DataFrame, queries: DataFrame, count: int) -> DataFrame:
+        """Each query's best ``count`` entries, with their exact ``score``."""
+        unread = materialize(candidates)
+        wanted = unread.select(F.col("entry").alias("id")).distinct()
+        exact = narrow_to(self.vectors, wanted).join(wanted, "id", "left_semi")
+        exact = never_broadcast(materialize(exact).toDF("entry", "vector"))
+        queries = never_broadcast(queries.toDF("query_id", "query"))
+
+        best, batch_size = None, count
+        while best is None or not unread.isEmpty():
+            batch = first_per_group(unread, ["query_id"], [F.desc("most"), "entry"], batch_size)
+            batch = materialize(batch.select("query_id", "entry"))
+            pairs = lookup_join(batch, exact, ["entry"]).join(queries, "query_id")
+            read = pairs.mapInArrow(_score_pairs, "query_id bigint, entry bigint, score decimal(20)")
+            read = read if best is None else read.union(best.drop("place"))
+            best = materialize(first_per_group(read, ["query_id"], [F.desc("score"), "entry"], count))
+
+            bars = best.where(F.col("place") == count).selectExpr(
+                "query_id", "double(score) AS bar", "entry AS bar_entry"
+            )
+            rivals = lookup_join(unread.join(batch, batch.columns, "left_anti"), bars, ["query_id"])
+            rivals = rivals.where("most > bar OR most = bar AND entry < bar_entry")
+            unread, batch_size = materialize(rivals.select(unread.columns)), batch_size * READ_GROWTH
+        return best.drop("place")
+
+    def _first_copies(self, count: int) -> DataFrame:
+        """The ``count`` least ids of each ``entry``. Further copies would lose every tie."""
+        digests = self.vectors.select("id", F.unhex(F.sha2(F.to_json("vector"), 256)).alias("key"))
+        firsts = first_per_group(digests, ["key"], ["id"], count)
+        return firsts.select(F.min("id").over(Window.partitionBy("key")).alias("entry"), "id")
 
 
 @dataclass(frozen=True)
 class Page:
-    """Some vectors. Component ``j`` in cell ``c`` lies between ``marks[c, j]`` and the next.
-
-    A page travels to every block of queries, so its ``vectors`` have the narrowest type that fits.
-    """
+    """Some vectors' cells. Component ``j`` in cell ``c`` lies between ``marks[c, j]`` and the next."""
 
-    ids: np.ndarray
+    entries: np.ndarray
     marks: np.ndarray
     cells: np.ndarray
-    vectors: np.ndarray
 
     @classmethod
-    def quantise(cls, ids: np.ndarray, vectors: np.ndarray) -> "Page":
+    def quantise(cls, entries: np.ndarray, vectors: np.ndarray) -> "Page":
         marks = np.quantile(vectors, np.linspace(0, 1, CELLS + 1), axis=0, method="nearest")
         cells = [np.searchsorted(inner, x, "right") for inner, x in zip(marks[1:-1].T, vectors.T)]
-        signed_type = np.min_scalar_type(min(vectors.min(), -vectors.max() - 1))
-        return cls(ids, marks, np.column_stack(cells).astype(np.uint8), vectors.astype(signed_type))
+        signed_type = np.min_scalar_type(min(vectors.min(), ~vectors.max()))
+        return cls(entries, marks.astype(signed_type), np.column_stack(cells).astype(np.uint8))
 
     @classmethod
     def from_row(cls, row: dict[str, bytes]) -> "Page":
-        ids = np.frombuffer(row["ids"], np.int64)
-        component_bytes = len(row["vectors"]) // len(row["cells"])
-        return cls(
-            ids,
-            np.frombuffer(row["marks"], np.int64).reshape(CELLS + 1, -1),
-            np.frombuffer(row["cells"], np.uint8).reshape(len(ids), -1),
-            np.frombuffer(row["vectors"], f"i{component_bytes}").reshape(len(ids), -1),
-        )
+        entries = np.frombuffer(row["entries"], np.int64)
+        cells = np.frombuffer(row["cells"], np.uint8).reshape(len(entries), -1)
+        mark_bytes = len(row["marks"]) // (CELLS + 1) // cells.shape[1]
+        marks = np.frombuffer(row["marks"], f"i{mark_bytes}").reshape(CELLS + 1, -1)
+        return cls(entries, marks, cells)
 
     def to_row(self) -> dict[str, bytes]:
         return {name: values.tobytes() for name, values in vars(self).items()}
 
-    def score_bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query the least and the most that each vector can score, going by its cells."""
+    def boxes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The centre and the radius of each component's cell."""
         low, high = (
-            np.take_along_axis(marks, self.cells.astype(np.intp), axis=0).astype(np.float64).T
+            np.take_along_axis(marks, self.cells.astype(np.intp), axis=0).astype(np.float64)
             for marks in (self.marks[:-1], self.marks[1:])
         )
-        centre = (low + high) / 2
-        # The cells are widened by more than the rounding error of the products.
-        radius = (high - low) / 2 + (np.abs(low) + np.abs(high)) * len(low) * 2.0**-50
-        for start in range(0, len(queries), SCAN_QUERIES):
-            some = queries[start : start + SCAN_QUERIES].astype(np.float64)
-            middle, slack = some @ centre, np.abs(some) @ radius
-            yield from zip(middle - slack, middle + slack)
-
-
-class Ranking:
-    """The best ``k`` results of one query so far, and how many exact vectors that took."""
-
-    def __init__(self, query_id: int, query: np.ndarray, k: int):
-        self.query_id, self.query, self.k = query_id, query, k
-        self.ids = self.scores = np.zeros(0, np.int64)
-        self.vectors_read = 0
-
-    def visit(self, page: Page, least: np.ndarray, most: np.ndarray) -> None:
-        """Take in a page, given the bounds of its scores."""
-        bar = self._kth_score()
-        if bar == -np.inf and len(least) > self.k:
-            # One of the k + 1 safest vectors may be the query itself.
-            bar = np.partition(least, -self.k - 1)[-self.k - 1]
-        unread = np.flatnonzero(most >= bar)
-        unread = unread[page.ids[unread] != self.query_id]
-        unread, count = unread[np.argsort(-most[unread])], FIRST_READ
-        while len(unread) and most[unread[0]] >= self._kth_score():
-            rows, unread, count = unread[:count], unread[count:], 2 * count
-            ids = np.concatenate([self.ids, page.ids[rows]])
-            scores = np.concatenate([self.scores, page.vectors[rows] @ self.query])
-            best = np.lexsort((ids, -scores))[: self.k]
-            self.ids, self.scores = ids[best], scores[best]
-            self.vectors_read += len(rows)
-
-    def _kth_score(self) -> float:
-        return float(self.scores[-1]) if len(self.scores) == self.k else -np.inf
+        # The cells are widened by more than the rounding error of a product with them.
+        rounding = (np.abs(low) + np.abs(high)) * low.shape[1] * 2.0**-50
+        return (low + high) / 2, (high - low) / 2 + rounding
+
+
+def candidates_in(
+    pages: Sequence[Page], queries: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The query's number, the entry and its highest score, unless ``count`` others surely beat it."""
+    entries = np.concatenate([page.entries for page in pages])
+    centres, radii = (np.vstack(parts).T for parts in zip(*map(Page.boxes, pages)))
+    count, step = min(count, len(entries)), max(1, SCANNED_PAIRS // len(entries))
+    for start in range(0, len(queries), step):
+        some = queries[start : start + step].astype(np.float64)
+        middle, slack = some @ centres, np.abs(some) @ radii
+        least, most = np.ceil(middle - slack), np.floor(middle + slack)
+        bars = np.partition(least, -count, axis=1)[:, -count]
+        query, column = np.nonzero(most >= bars[:, None])
+
+        # Of those that can at best tie with the bar, only ids up to that of its holder stay.
+        entry, least, most = entries[column], least[query, column], most[query, column]
+        holders = entry[np.lexsort([entry, -least, query])[run_starts(query) + count - 1]]
+        stays = (most > bars[query]) | (entry <= holders[query])
+        yield start + query[stays], entry[stays], most[stays]
 
 
 def _regular(vectors: DataFrame, width: int) -> DataFrame:
     """One vector per id, of exactly ``width`` components. Those beyond it would meet only zeros."""
-    padded = F.concat(F.max("vector"), F.array_repeat(F.lit(0).cast("bigint"), width))
-    return vectors.groupBy("id").agg(F.slice(padded, 1, width).alias("vector"))
+    return vectors.groupBy("id").agg(F.max("vector").alias("vector")).select("id", padded(width))
 
 
 def _one_of(count: int, column: str) -> Column:
@@ -199,24 +218,27 @@ def _paginate(batches: Iterator[pa.RecordBatch], page_vectors: int) -> Iterator[
     for batch in batches:
         for start in range(0, batch.num_rows, page_vectors):
             rows = batch.slice(start, page_vectors)
-            page = Page.quantise(rows["id"].to_numpy(), to_matrix(rows["vector"]))
+            page = Page.quantise(rows["entry"].to_numpy(), to_matrix(rows["vector"]))
             yield pa.RecordBatch.from_pylist([page.to_row()])
 
 
-def _search_shard(queries: pa.Table, pages: pa.Table, k: int) -> pa.Table:
-    """The best ``k`` of one shard for each query of one block."""
-    if not queries.num_rows:
-        return pa.table(dict.fromkeys(("query_id", "id", "score"), np.zeros(0, np.int64)))
-    query_ids, vectors = queries["id"].to_numpy(), to_matrix(queries["vector"])
-    rankings = [Ranking(query_id, vector, k) for query_id, vector in zip(query_ids, vectors)]
-    for row in pages.to_batches(max_chunksize=1):
-        for page in map(Page.from_row, row.to_pylist()):
-            for ranking, bounds in zip(rankings, page.score_bounds(vectors), strict=True):
-                ranking.visit(page, *bounds)
-    return pa.table(
-        {
-            "query_id": np.repeat(query_ids, [len(ranking.ids) for ranking in rankings]),
-            "id": np.concatenate([ranking.ids for ranking in rankings]),
-            "score": np.concatenate([ranking.scores for ranking in rankings]),
-        }
-    )
+def _scan_shard(queries: pa.Table, pages: pa.Table, count: int) -> pa.Table:
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if queries.num_rows and pages.num_rows:
+        shard = [Page.from_row(row) for row in pages.to_pylist()]
+        found = candidates_in(shard, to_matrix(queries["vector"]), count)
+    query, entry, most = map(np.concatenate, zip(*found))
+    return pa.table({"query_id": queries["id"].take(query), "entry": entry, "most": most})
+
+
+def _score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Exact inner products. One that does not fit a long is given as one step beyond its range."""
+    for batch in batches:
+        queries, vectors = to_matrix(batch["query"]), to_matrix(batch["vector"])
+        if np.abs(queries * vectors.astype(np.float64)).sum(axis=1).max() < 2**62:
+            scores = pa.array((queries * vectors).sum(axis=1)).cast(pa.decimal128(20))
+        else:
+            unbounded = (queries.astype(object) * vectors.astype(object)).sum(axis=1)
+            bounded = np.clip(unbounded, LONG_RANGE[0] - 1, LONG_RANGE[1] + 1)
+            scores = pa.array(bounded.tolist(), pa.decimal128(20))
+        yield batch.select(["query_id", "entry"]).append_column("score", scores)
