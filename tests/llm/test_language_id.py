@@ -3,9 +3,10 @@
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from hopweave.llm import jobs
-from hopweave.llm.language_id import fit_language_model, presence
+from hopweave.llm.language_id import BUCKET_BITS, LanguageModel, fit_language_model, presence
 from tests.llm.support import documents, prose, read_rows
 from tests.support.compare import rows_of
 
@@ -35,6 +36,27 @@ def test_odd_rows(spark):
     assert [row[2] for row in predicted[:3]] == [0, 0, 0]
 
 
+def test_copies_and_rows_without_a_letter_leave_the_model_as_it_is(spark):
+    rows = [
+        (n, prose(n, 20, letters), lang) for lang, letters in ALPHABETS.items() for n in range(30)
+    ]
+    docs = documents(spark, rows).select("doc_id", "text", "lang")
+    copies = spark.range(200_000).select("id", F.lit(rows[0][1]), F.lit("aa"))
+    numbers = spark.range(50_000).selectExpr("id", "string(id)", "if(id % 2 = 0, 'bb', 'digits')")
+    plain, crowded = (
+        fit_language_model(each, landmarks=12, examples_per_language=20)
+        for each in (docs, docs.union(copies).union(numbers))
+    )
+    assert crowded.languages == plain.languages == tuple(ALPHABETS)
+    np.testing.assert_allclose(crowded.weights, plain.weights, atol=1e-6)
+    assert rows_of(crowded.predict(docs), "doc_id", "language") == rows_of(docs, "doc_id", "lang")
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    model = LanguageModel(("aa", "bb"), 4, np.ones((2**BUCKET_BITS, 2), np.float32))
+    assert rows_of(model.predict(documents(spark, [(1, "text")]))) == [(1, "aa", 0.5)]
+
+
 def test_with_every_example_as_a_landmark_it_is_exact_kernel_ridge_regression(spark):
     examples = [
         (n, prose(n, 6, letters), lang) for lang, letters in ALPHABETS.items() for n in range(5)
