@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from hopweave.errors import ConfigurationError
-from hopweave.llm.corpus import attach, valid_text
+from hopweave.llm.corpus import valid_text
 from hopweave.llm.term_counts import count_terms
-from hopweave.operators.skew import first_per_group
+from hopweave.operators.skew import first_per_group, weighted_join
 from hopweave.storage import materialize
 
 GROUP = ["lang", "source"]
@@ -61,8 +61,10 @@ class SourceProfiles:
         grid = materialize(grid)
         own_slice = F.pmod(F.xxhash64("term"), "slices")
         every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-        cells = attach(self.cells, grid, ["lang"]).withColumn("slice", own_slice)
-        members = attach(self.groups, grid, ["lang"]).withColumn("slice", every_slice)
+        cells, members = (
+            weighted_join(rows, grid, ["lang"], "slices").withColumn("slice", slices)
+            for rows, slices in ((self.cells, own_slice), (self.groups, every_slice))
+        )
 
         sums = (
             _by_tile(cells, "term", "share")
@@ -120,7 +122,7 @@ def profile_sources(docs: DataFrame, min_documents: int = 30, smoothing: int = 5
 
     return SourceProfiles(
         totals.select(*GROUP, "vocabulary", share("0", "total").alias("base_share")),
-        attach(kept, totals, GROUP).select(
+        weighted_join(kept, totals, GROUP, "total").select(
             *GROUP,
             "term",
             share("count", "total").alias("share"),

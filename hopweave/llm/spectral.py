@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from hopweave.errors import ModelError
+from hopweave.errors import ConvergenceError
 
 EPSILON = np.finfo(np.float64).eps
 
@@ -76,7 +76,7 @@ def _split(block: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray,
                 return below, above
         # The trace is zero, so there are eigenvalues on both sides of any shift in this range.
         shift = random.uniform(-norm, norm) / size
-    raise ModelError(f"none of {MAX_SHIFTS} shifts splits the spectrum")
+    raise ConvergenceError(f"none of {MAX_SHIFTS} shifts splits the spectrum")
 
 
 def _symmetric(matrix: np.ndarray) -> np.ndarray:

@@ -9,8 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hopweave.llm import corpus, divergence, jobs, jobs_sql, term_counts
+from hopweave.llm import divergence, jobs, jobs_sql, term_counts
 from hopweave.llm.divergence import profile_sources
+from hopweave.operators import skew
 from hopweave.session import small_table
 from tests.llm.support import documents, plan_of, prose
 from tests.support.compare import assert_rows, assert_tables, run_sql
@@ -93,11 +94,11 @@ def test_the_report_matches_sql_without_pairing_rows(spark, sample_dir):
     assert not re.search("Cartesian|NestedLoop|SortMergeJoin", plan_of(report))
 
 
-@pytest.mark.parametrize("slice_terms, block_sources, broadcast", [(1024, 256, 100), (3, 2, 0)])
+@pytest.mark.parametrize("slice_terms, block_sources, broadcast", [(1024, 256, 100), (3, 2, 2)])
 def test_any_tiling_with_ties_and_odd_rows(
     spark, monkeypatch, slice_terms, block_sources, broadcast
 ):
-    monkeypatch.setattr(corpus, "MAX_BROADCAST_KEYS", broadcast)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast)
     rows = [(n, prose(n, 12, "abÉ"), "en", "pqrst"[n % 5]) for n in range(40)]
     # In UTF-16 the emoji would sort before the other two sources.
     rows += [(7, "Tie tied 😀 ～", "en", source) for source in ("😀", "～", "é")]
