@@ -1,12 +1,12 @@
 """The tables of a corpus, and the rules for odd rows that all operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.errors import MissingInputError
-from hopweave.operators.skew import MAX_BROADCAST_KEYS, broadcast_if_few, lookup_join
+from hopweave.operators.skew import broadcast_if_few
 from hopweave.sources.tables import table_location
 from hopweave.storage import Location, materialize
 
@@ -48,28 +48,16 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return docs
     chosen = F.max_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*")))).alias("row")
-    merged = _join_ids(docs, repeated, "left_semi").groupBy("doc_id").agg(chosen)
-    return _join_ids(docs, repeated, "left_anti").union(merged.select("row.*"))
+    merged = join_ids(docs, repeated, "left_semi").groupBy("doc_id").agg(chosen)
+    return join_ids(docs, repeated, "left_anti").union(merged.select("row.*"))
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows that have a ``doc_id`` and are not ``rejected``, with their columns unchanged."""
-    ids = materialize(rejected.select("doc_id").distinct())
-    return _join_ids(docs.where(F.isnotnull("doc_id")), ids, "left_anti")
-
-
-def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or an anti join with a stored table of ids, which leaves the columns in order."""
     listed = broadcast_if_few(ids).alias("listed")
     return docs.alias("docs").join(listed, F.col("docs.doc_id") == F.col("listed.doc_id"), how)
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Join a stored table with one row per key: by broadcast if it is small, else with salting."""
-    if lookup.count() <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(lookup), list(on))
-    return lookup_join(rows, lookup, on)
-
-
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once per row even if ``use`` reads it in a loop."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

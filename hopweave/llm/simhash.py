@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from hopweave.errors import ConfigurationError
 from hopweave.llm.characters import text_blocks
-from hopweave.llm.corpus import one_per_id, texts_of, without
+from hopweave.llm.corpus import one_per_id, texts_of
+from hopweave.llm.deletions import without
 from hopweave.llm.trie_join import BITS, spanning_links
 from hopweave.operators.components import connected_pieces
 from hopweave.operators.graph import Graph
@@ -66,7 +67,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of near duplicates: that with the smallest ``doc_id``."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return without(one_per_id(docs), groups.where("doc_id != component_id"))
+    return one_per_id(without(docs, groups.where("doc_id != component_id")))
 
 
 def _fingerprint_rows(
