@@ -4,9 +4,10 @@ A store is a folder of these files:
 
 - ``shard-N.bin``: nothing but little-endian ids, of 16 bits if the vocabulary allows, else of 32.
   In the order of ``N`` the shards hold all documents by ascending ``doc_id``.
-- ``index-N.npz``: for the documents whose id hashes to ``N``, a minimal perfect hash of their keys,
-  and per slot the key's fingerprint and the shard, offset and length of its ids.
+- ``index-N.npz``: for the documents whose id hashes to ``N``, a minimal perfect hash of their keys.
+- ``slots-N.bin``: per slot of that hash a key's fingerprint, and the place and length of its ids.
 - ``manifest.json``, written last: the type of the ids, and the size of each shard and index part.
+  A file to which it gives no size is left from an earlier store, and is no part of this one.
 
 Tasks write and seek in these files themselves. A file gets its name only when it is complete,
 and its content does not depend on the attempt, so a lost or repeated task does no harm.
@@ -69,14 +70,16 @@ class TokenStore:
         tokenizer_file: str,
         end_id: int,
         shard_text_bytes: int = SHARD_TEXT_BYTES,
+        replace: bool = False,
     ) -> "TokenStore":
         """Encode the ``text`` of each row, follow it with ``end_id``, and store and index it.
 
         A document's key is its ``doc_id`` and a ``copy`` number. Rows that share an id, as after
         mixing, are all stored, ordered by text and numbered from 0. An empty text is just the end
-        id. ``tokenizer_file`` is read by the application alone. A finished store is never replaced.
+        id. ``tokenizer_file`` is read by the application alone. A finished store is written over
+        only with ``replace``, and the folder then holds none until the new one is finished.
         """
-        if (folder / MANIFEST).read_json() is not None:
+        if (folder / MANIFEST).read_json() is not None and not replace:
             raise ConfigurationError(f"{folder.path} already holds a token store")
         if not 0 <= end_id < 2**32:
             raise ConfigurationError("the end id must fit into 32 bits without a sign")
@@ -89,6 +92,7 @@ class TokenStore:
         shards = max(cores, math.ceil((size or 0) / shard_text_bytes))
         parts = max(cores, math.ceil(rows / INDEX_PART_KEYS))
 
+        (folder / MANIFEST).write_json(None)
         ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
         writer = _ShardWriter(files, definition, id_type, end_id)
         entries = materialize(ordered.mapInArrow(writer.write, ENTRY_SCHEMA))
@@ -114,7 +118,7 @@ class TokenStore:
         return cls(DirectFolder.of(folder), manifest["id_type"], *sizes)
 
     def get(self, doc_id: int, copy: int = 0) -> np.ndarray | None:
-        """One document's ids, or None. Reads one index part and one range, and needs no Spark."""
+        """One document's ids, or None. Reads a hash, a slot and the ids, and needs no Spark."""
         hashed = PART_SEED
         for value in (doc_id, copy):
             hashed = xxhash.xxh64_intdigest(int(value).to_bytes(8, "little", signed=True), hashed)
@@ -153,8 +157,12 @@ class TokenStore:
         slots, is_known = np.zeros(len(keys), SLOT), np.zeros(len(keys), bool)
         if self.part_keys[part]:
             with self.files.open(_index_name(part)) as file:
-                arrays = dict(np.load(pa.BufferReader(file.read())))
-            slots = arrays.pop("slots")[PerfectHash(**arrays).slots(keys)]
+                function = PerfectHash(**np.load(pa.BufferReader(file.read())))
+            numbers = np.maximum(function.slots(keys), 0)
+            first, count = numbers.min(), np.ptp(numbers) + 1
+            with self.files.open(_slots_name(part)) as file:
+                stretch = file.read_at(count * SLOT.itemsize, first * SLOT.itemsize)
+            slots = np.frombuffer(stretch, SLOT)[numbers - first]
             is_known = slots["fingerprint"] == fingerprint(keys)
         places = (slots[name][is_known].astype(np.int64) for name in PLACE)
         return pa.table([*keys[is_known].T, *places], names=[*KEY, *PLACE])
@@ -223,7 +231,9 @@ def _write_index(entries: pa.Table, files: DirectFolder) -> pa.Table:
     for name in PLACE:
         slots[name][numbers] = entries[name].to_numpy()
     with files.create(_index_name(part)) as file:
-        np.savez(file, slots=slots, **vars(function))
+        np.savez(file, **vars(function))
+    with files.create(_slots_name(part)) as file:
+        file.write(slots.tobytes())
     return pa.table({"part": [part], "n": [len(keys)]})
 
 
@@ -247,3 +257,7 @@ def _shard_name(shard: int) -> str:
 
 def _index_name(part: int) -> str:
     return f"index-{part:07d}.npz"
+
+
+def _slots_name(part: int) -> str:
+    return f"slots-{part:07d}.bin"

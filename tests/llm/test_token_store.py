@@ -122,6 +122,14 @@ def test_an_empty_store_is_a_finished_one(spark, output, tokenizer_file):
         TokenStore.write(docs, output, tokenizer_file, 2)
 
 
+def test_a_smaller_store_replaces_a_larger_one(spark, output, tokenizer_file, plain_ids):
+    TokenStore.write(documents(spark, [(id, "old") for id in range(50)]), output, tokenizer_file, 2)
+    docs = documents(spark, [(7, "a new text")])
+    store = TokenStore.write(docs, output, tokenizer_file, 2, replace=True)
+    assert store.get(7).tolist() == [*plain_ids("a new text"), 2]
+    assert [id for id in range(50) if store.get(id) is not None] == [7]
+
+
 def test_what_a_lost_attempt_left_does_no_harm(spark, tmp_path, mounted, tokenizer_file, plain_ids):
     # Made-up remains of a write that stopped before its manifest.
     for name in "_attempt-1", "shard-0000000.bin", *(f"index-000000{n}.npz" for n in range(4)):
