@@ -1,5 +1,6 @@
 """The operators applied to the whole tables of a data folder, each giving one report."""
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,8 @@ URL_RULES = (
     ("com", "/de/", "block"),
 )
 
+log = logging.getLogger(__name__)
+
 
 def search_embeddings(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Find the ``k`` highest inner products of every 50th embedding among all the others.
@@ -104,7 +107,8 @@ def mix_sources(
 ) -> DataFrame:
     """Plan a mix of ``total_share`` times the corpus, in which sources weigh 1, 2 and 3 in turn."""
     docs = read_corpus(spark, data_dir)
-    return plan_mix(docs, rotating_weights(docs), total_share, max_copies).select(
+    mix = plan_mix(docs, rotating_weights(docs), total_share, max_copies)
+    return mix.report().select(
         "doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies"
     )
 
@@ -218,12 +222,17 @@ def rotating_weights(docs: DataFrame) -> DataFrame:
 def store_and_verify(
     docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write a token store, ``tokens``, and give each row's place and checksum as read from it."""
+    """Write a token store, and give each row's place and checksum as read from it.
+
+    The store is ``tokens`` in the output folder, where it replaces that of an earlier run.
+    """
     tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if tokenizer_dir is None:
         raise ConfigurationError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_NAME}")
     folder = output_folder(docs.sparkSession, output_dir) / "tokens"
-    store = TokenStore.write(docs, folder, os.path.join(tokenizer_dir, TOKENIZER_NAME), END_ID)
+    tokenizer_file = os.path.join(tokenizer_dir, TOKENIZER_NAME)
+    store = TokenStore.write(docs, folder, tokenizer_file, END_ID, replace=True)
+    log.info("the token store is %s", folder.path)
     return store.fetch(keys_of(docs)).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "copy"
     )

@@ -11,13 +11,14 @@ histogram of sizes, which is small even for a source that holds most of the corp
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from hopweave.errors import ConfigurationError
+from hopweave.errors import ConfigurationError, ConvergenceError
 from hopweave.llm.corpus import one_per_id
-from hopweave.operators.skew import broadcast_if_few, compacted, lookup_join, with_position
+from hopweave.operators.skew import broadcast_if_few, compacted, weighted_join, with_position
 from hopweave.storage import Scratch, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -29,13 +30,54 @@ MAX_ITERATIONS = 100
 CELL = ["source_key", "size"]
 
 
+@dataclass(frozen=True)
+class Mix:
+    """How often each document of a table is taken.
+
+    Attributes:
+        sized: The ``doc_id``, ``source``, ``size`` and random ``lot`` of each document.
+        cells: For each source and size the ``rate``, and the ``last_lot`` that is rounded up.
+        seed: What the lots were drawn with.
+    """
+
+    sized: DataFrame
+    cells: DataFrame
+    seed: int
+
+    def report(self) -> DataFrame:
+        """A row per document, with its ``doc_id``, ``source`` and ``size`` in words.
+
+        It also has the ``source_size`` and ``target`` of the source, the document's ``rate``, its
+        ``copies``, which is the rate rounded down or up, and the words ``taken``.
+        """
+        return self._with_copies(self.sized).select(
+            *("doc_id", "source", "size", "source_size", "target", "rate", "copies"),
+            (F.col("copies") * F.col("size")).alias("taken"),
+        )
+
+    def apply(self, docs: DataFrame) -> DataFrame:
+        """Each of the planned documents as often as it is taken, its columns unchanged.
+
+        A row's copies follow from its own source, size and id. So the cells go to the texts, and
+        no list of ids, which would grow with the corpus, is joined to them.
+        """
+        rows = one_per_id(docs).select(F.struct("*").alias("row"), *_cell_and_lot(self.seed))
+        repeats = F.explode(F.array_repeat(F.lit(0), "copies"))
+        return self._with_copies(rows).select("row", repeats).select("row.*")
+
+    def _with_copies(self, rows: DataFrame) -> DataFrame:
+        copies = F.floor("rate") + F.when(F.col("lot") <= F.col("last_lot"), 1).otherwise(0)
+        rated = weighted_join(rows, self.cells, CELL, "words")
+        return rated.withColumn("copies", copies.cast("int"))
+
+
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame,
     total_share: float = 1.0,
     max_copies: int = 3,
     seed: int = 42,
-) -> DataFrame:
+) -> Mix:
     """Decide how often each document is taken, so that sources supply words by their ``weights``.
 
     ``weights`` has a ``weight`` per ``source``. Null is a source like any other, and a source
@@ -43,17 +85,14 @@ def plan_mix(
     of the words of the corpus. None supplies over ``max_copies`` times its own; the excess is
     reshared by weight.
 
-    Returns per document its ``doc_id``, ``source``, ``size`` in words, the ``source_size`` and
-    ``target`` of its source, its ``rate``, its ``copies``, which is the rate rounded down or up,
-    and the words ``taken``. A document without words gets no copy. Among documents of equal source
-    and size, a hash of ``seed`` and id picks those that are rounded up. Rows that share a
-    ``doc_id`` count once, see ``one_per_id``.
+    A document without words gets no copy. Among documents of equal source and size, a hash of
+    ``seed`` and id picks those that are rounded up. Rows that share a ``doc_id`` count once, see
+    ``one_per_id``. Rates that miss a target are never used: the job raises ``ConvergenceError``.
     """
     if total_share < 0 or max_copies < 1:
         raise ConfigurationError("the share must not be negative, and max_copies at least 1")
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
     sized = one_per_id(docs.select("doc_id", "text", "source"))
-    sized = materialize(sized.select("doc_id", "source", source_key(), size))
+    sized = materialize(sized.select("doc_id", "source", *_cell_and_lot(seed)))
     count = sized.count()
     histogram = materialize(compacted(sized.groupBy(CELL).agg(F.count("*").alias("docs")), count))
 
@@ -62,25 +101,10 @@ def plan_mix(
     rated = histogram.join(broadcast_if_few(sources), "source_key")
     cells = _round_rates(rated.withColumn("rate", F.round(_rate(max_copies), 9)))
 
-    drawn = sized.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id"))
-    ranked = materialize(compacted(with_position(drawn, CELL, "lot", crowded=True), count))
-    copies = F.floor("rate") + (F.col("position") < F.col("rounded_up")).cast("int")
-    return lookup_join(ranked, cells, CELL).select(
-        *("doc_id", "source", "size", "source_size", "target", "rate"),
-        copies.cast("int").alias("copies"),
-        (copies * F.col("size")).alias("taken"),
-    )
-
-
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each document as many times as the plan has ``copies`` of it, its columns unchanged."""
-    chosen = materialize(plan.select(F.explode(F.array_repeat("doc_id", "copies")).alias("doc_id")))
-    joined = (
-        one_per_id(docs)
-        .alias("docs")
-        .join(broadcast_if_few(chosen).alias("chosen"), F.expr("docs.doc_id = chosen.doc_id"))
-    )
-    return joined.select("docs.*")
+    ranked = with_position(sized.select(*CELL, "lot"), CELL, "lot", crowded=True)
+    ranked = ranked.selectExpr(*CELL, "position + 1 AS rounded_up", "lot AS last_lot")
+    cells = cells.join(ranked, [*CELL, "rounded_up"], "left").drop("rounded_up")
+    return Mix(sized, materialize(compacted(cells, count)), seed)
 
 
 def source_key() -> Column:
@@ -88,6 +112,11 @@ def source_key() -> Column:
     return F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("source_key")
 
 
+def _cell_and_lot(seed: int) -> list[Column]:
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+    return [source_key(), size.alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("lot")]
+
+
 def _share_out(
     histogram: DataFrame, weights: DataFrame, total_share: float, max_copies: int
 ) -> DataFrame:
@@ -144,9 +173,9 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> D
             stepped = compacted(stepped, cell_count)
             stepped = stepped.observe(progress, F.count_if(~F.col("solved")).alias("unsolved"))
             state = (scratch / f"tilts-{iteration}").write_table(stepped).drop("solved")
-            if not progress.get.get("unsolved"):
-                break
-        return materialize(state)
+            if not (unsolved := progress.get.get("unsolved")):
+                return materialize(state)
+    raise ConvergenceError(f"{unsolved} sources miss their targets after {MAX_ITERATIONS} steps")
 
 
 def _newton_step(histogram: DataFrame, state: DataFrame, max_copies: int) -> DataFrame:
@@ -203,4 +232,5 @@ def _round_rates(cells: DataFrame) -> DataFrame:
     for moves in (best_fitting, moves_for(left_by_shorter, F.ceil), moves_for(left_by_shorter)):
         cells = cells.withColumn("gap", F.round("target") - supplied)
         cells = cells.withColumn("rounded_up", up + F.signum(gap) * moves)
-    return cells.select(*CELL, "source_size", "target", "rate", "rounded_up")
+    words = (docs * size).alias("words")
+    return cells.select(*CELL, words, "source_size", "target", "rate", up.cast("bigint"))

@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from hopweave.llm import jobs
-from hopweave.llm.mixing import apply_mix, plan_mix
+from hopweave.errors import ConvergenceError
+from hopweave.llm import jobs, mixing
+from hopweave.llm.mixing import plan_mix
+from hopweave.operators import skew
 from hopweave.session import small_table
 from hopweave.storage import materialize
 from tests.llm.support import documents, read_rows
@@ -58,7 +60,7 @@ def test_the_sample_mix(spark, sample_dir):
         assert sum(row.taken for row in rows) == pytest.approx(rows[0].target, rel=0.01)
 
 
-def test_caps_copies_and_odd_rows(spark, setting):
+def test_caps_copies_and_odd_rows(spark, setting, monkeypatch):
     texts = {id: ("one and the same", "hot") for id in range(600)}
     texts |= {1000 + n: ("w\u00a0w\x0b" * n, None) for n in range(40)}
     texts |= {2000: ("w " * 3000, "long"), 2001: ("w", "long"), 2002: ("a b", "tiny")}
@@ -69,17 +71,27 @@ def test_caps_copies_and_odd_rows(spark, setting):
     unusable = [("absent", 9.0), ("unlisted", None), ("unlisted", math.nan), ("hot", -1.0)]
     table = small_table(spark, [*weights.items(), *unusable], WEIGHTS)
 
-    plan = materialize(plan_mix(docs, table))
+    mix = plan_mix(docs, table)
+    plan = materialize(mix.report())
     assert_balanced(plan.collect(), texts, weights | {"unlisted": 0.0})
-    mixed = apply_mix(docs, plan)
+    mixed = mix.apply(docs)
     assert mixed.dtypes == docs.dtypes
     assert Counter(row.doc_id for row in mixed.collect()) == Counter(
         dict(rows_of(plan, "doc_id", "copies"))
     )
 
     setting("spark.sql.shuffle.partitions", 3)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 10)
     again = plan_mix(docs.repartition(5), table)
-    assert rows_of(again, "doc_id", "copies") == rows_of(plan, "doc_id", "copies")
+    assert rows_of(again.report(), "doc_id", "copies") == rows_of(plan, "doc_id", "copies")
+    assert rows_of(again.apply(docs)) == rows_of(mixed)
+
+
+def test_rates_that_miss_their_targets_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_ITERATIONS", 1)
+    docs = documents(spark, [(n, "w " * n, None, "ab"[n % 2]) for n in range(20)])
+    with pytest.raises(ConvergenceError, match="2 sources miss"):
+        plan_mix(docs, jobs.rotating_weights(docs))
 
 
 def test_weights_rotate_by_code_point_with_null_last(spark):
@@ -90,4 +102,4 @@ def test_weights_rotate_by_code_point_with_null_last(spark):
 
 def test_no_documents(spark):
     docs = documents(spark, [])
-    assert apply_mix(docs, plan_mix(docs, jobs.rotating_weights(docs))).isEmpty()
+    assert plan_mix(docs, jobs.rotating_weights(docs)).apply(docs).isEmpty()

@@ -1,13 +1,20 @@
 """Every stage's decisions reach the token store, and clean documents survive the filters."""
 
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
-from hopweave.llm.corpus import SCHEMAS
-from hopweave.session import small_table
-from tests.llm.support import documents, prose
+from hopweave import cli
+from hopweave.llm import deletions
+from hopweave.llm.corpus import read_corpus
+from hopweave.llm.deletions import without
+from hopweave.operators import skew
+from hopweave.storage import Location
+from tests.llm.support import corpus_folder, documents, plan_of, prose
+from tests.support.compare import rows_of
 
 ITEM = prose(-1, 30, "qrstuv")
 CLEAN = {id: prose(id, 20 + id % 7) for id in range(1, 61)} | {61: None, 62: prose(62, 20_000)}
@@ -17,6 +24,16 @@ TOXIC = {id: f"{prose(id, 20)} zurvy zurvy" for id in range(100, 120)}
 COPIES = {200: CLEAN[1].upper(), 201: "", 202: f"{CLEAN[62]} again"}
 LEAKED = {300: f"{prose(300, 10)} {ITEM}"}
 
+READER = """
+import sys, zlib
+from hopweave.llm.token_store import TokenStore
+from hopweave.session import build_session
+from hopweave.storage import Location
+
+store = TokenStore.open(Location(build_session(), sys.argv[1]))
+print(*(zlib.crc32(store.get(int(id)).tobytes()) for id in sys.argv[2:]))
+"""
+
 
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
@@ -27,15 +44,26 @@ def data_dir(spark, tmp_path_factory):
         "labels": [(id, 1, int(id in TOXIC)) for id in CLEAN | TOXIC if id % 4],
         "benchmark": [(1, ITEM)],
     }
-    folder = tmp_path_factory.mktemp("corpus")
-    for name, rows in tables.items():
-        small_table(spark, rows, SCHEMAS[name]).write.parquet(str(folder / f"{name}.parquet"))
-    return str(folder)
+    return corpus_folder(spark, tmp_path_factory.mktemp("corpus"), **tables)
+
+
+@pytest.fixture(scope="module")
+def output(spark, tmp_path_factory):
+    return Location(spark, str(tmp_path_factory.mktemp("prepared")))
+
+
+@pytest.fixture(scope="module")
+def report(spark, data_dir, output):
+    return run_command(spark, data_dir, output)
+
 
+def run_command(spark, data_dir, output):
+    parser = cli.build_parser({"run": corpus_pipeline.run})
+    result = cli.run(spark, parser.parse_args(["run", data_dir, output.path]))
+    return result.orderBy("doc_id", "copy").collect()
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, output):
-    report = corpus_pipeline.run(spark, data_dir, output.path).orderBy("doc_id", "copy").collect()
 
+def test_each_stage_acts_on_what_the_one_before_kept(spark, output, report):
     def ids_after(stage):
         kept = spark.read.parquet((output / stage).path)
         assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars"]
@@ -50,9 +78,59 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, output):
     assert [row.start for row in report[1:]] == [row.start + row.n_tokens for row in report[:-1]]
 
 
+def test_a_rerun_without_broadcasts_agrees_and_another_process_reads_its_store(
+    spark, data_dir, output, report, monkeypatch, setting, pytestconfig
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert run_command(spark, data_dir, output) == report
+
+    command = [sys.executable, "-c", READER, (output / "tokens").path]
+    ids = [str(row.doc_id) for row in report]
+    printed = subprocess.check_output([*command, *ids], cwd=pytestconfig.rootpath, text=True)
+    assert printed.split() == [str(row.ids_crc32) for row in report]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table_with_further_columns(spark, data_dir, name, stage):
     docs = documents(spark, [])
     result = stage(spark, docs, data_dir)
     assert result.isEmpty()
     assert result.dtypes == docs.dtypes or name == "token_ids"
+
+
+@pytest.mark.parametrize(
+    "name, ids",
+    [
+        ("toxicity", [1, 1, 2, 3, 4, 6]),
+        ("near_dedup", [1, 2, 5, 6]),
+        ("decontamination", [1, 1, 2, 3, 4, 5]),
+        ("mixing", [1, 4, 5, 6]),
+        ("token_ids", [1, 1, 2, 3, 4, 5, 6]),
+    ],
+)
+def test_a_stage_takes_odd_rows_with_clashing_columns(spark, data_dir, tmp_path, name, ids):
+    texts = [CLEAN[1], None, "", COPIES[200], TOXIC[100], LEAKED[300]]
+    docs = documents(spark, [*enumerate(texts, 1), (1, CLEAN[1]), (None, "no id")])
+    stored = Location(spark, str(tmp_path / "docs"))
+    docs.write.parquet(stored.path)
+    result = dict(corpus_pipeline.STAGES)[name](spark, stored.read_table(docs.schema), data_dir)
+    assert rows_of(result, "doc_id") == [(id,) for id in ids]
+    assert name == "token_ids" or set(result.collect()) <= set(docs.collect())
+    assert name == "token_ids" or result.dtypes == docs.dtypes
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
+def test_no_stage_before_the_last_shuffles_a_text(spark, sample_dir, name, stage):
+    plan = plan_of(stage(spark, read_corpus(spark, sample_dir), sample_dir))
+    assert plan.count("FileScan") == 1 and "- Exchange" not in plan
+
+
+def test_ids_are_dropped_from_many_stretches_of_many_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deletions, "STRETCH_ROWS", 7)
+    rows = spark.range(0, 200, 1, 3).selectExpr("int(id % 150) AS doc_id", "id AS _metadata")
+    docs = Location(spark, str(tmp_path / "docs")).write_table(rows)
+    rejected = spark.range(-9, 100, 3).toDF("doc_id")
+    expected = [row for row in rows_of(docs) if row[0] % 3 or row[0] > 99]
+    assert rows_of(without(docs, rejected)) == rows_of(without(rows, rejected)) == expected
+    assert "Join" not in plan_of(without(docs, rejected))
