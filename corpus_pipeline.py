@@ -3,7 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder, from
 which it reads side tables. All but the last return rows of the documents with their columns
 unchanged. Rows without a ``doc_id`` go, a null text counts as an empty one, and an empty table
-stays empty.
+stays empty. The first four decide while they scan, so the texts are shuffled only once, into the
+order of the token store.
 """
 
 import sys
@@ -14,7 +15,7 @@ from hopweave.cli import build_parser, main
 from hopweave.llm.corpus import read_corpus
 from hopweave.llm.decontamination import BenchmarkIndex
 from hopweave.llm.jobs import rotating_weights, store_and_verify, toxicity_chain
-from hopweave.llm.mixing import apply_mix, plan_mix
+from hopweave.llm.mixing import plan_mix
 from hopweave.llm.simhash import drop_near_duplicates
 from hopweave.storage import output_folder
 
@@ -39,12 +40,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The copies of a document keep its ``doc_id``. A document without words gets none.
     """
-    return apply_mix(docs, plan_mix(docs, rotating_weights(docs)))
+    return plan_mix(docs, rotating_weights(docs)).apply(docs)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every row as token ids, copies included, and report each as it reads back."""
-    return store_and_verify(docs)
+    return store_and_verify(docs, output_dir)
 
 
 STAGES = [
@@ -60,11 +63,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the documents of a data folder, and return the report of the last.
 
     Each stage's result is stored as Parquet under its name, and read again for the next stage.
+    The token store is ``tokens`` in the same output folder. A rerun replaces them all.
     """
     output, docs = output_folder(spark, output_dir), read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
+    *filters, (last_name, last_stage) = STAGES
+    for name, stage in filters:
         docs = (output / name).write_table(stage(spark, docs, sf_dir))
-    return docs
+    return (output / last_name).write_table(last_stage(spark, docs, sf_dir, output_dir))
 
 
 if __name__ == "__main__":
