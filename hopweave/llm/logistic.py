@@ -8,8 +8,8 @@ from hopweave.llm.arrays import offsets_of
 
 # The elastic-net penalty on the summed loss. Its L1 part keeps chance correlations at weight zero,
 # which would otherwise add up in a long text.
-L1_PENALTY = 0.1
-L2_PENALTY = 0.1
+L1_PENALTY = 0.02
+L2_PENALTY = 0.3
 
 # Coordinate descent ends when no weight moves further than this.
 TOLERANCE = 0.005
@@ -37,6 +37,11 @@ class SparseRows:
             (height, width + 1),
         )
 
+    def without_columns(self, columns: np.ndarray) -> "SparseRows":
+        """The same shape, with zeros in the given columns."""
+        kept = ~np.isin(self.columns, columns)
+        return SparseRows(self.rows[kept], self.columns[kept], self.values[kept], self.shape)
+
 
 @dataclass(frozen=True)
 class Logistic:

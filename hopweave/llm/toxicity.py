@@ -1,8 +1,9 @@
 """Toxicity categories, predicted one after the other by a classifier chain (Read et al., 2011).
 
 Each link of the chain is a sparse logistic regression on the terms of a text and on the
-probabilities of the earlier categories. In training, those probabilities come from models that did
-not see the document, so a later link learns how far they can be trusted on new text.
+probabilities of the earlier categories. In training, those probabilities come from models for which
+the document helped choose neither terms nor weights. So a later link learns how far they can be
+trusted on new text.
 
 Terms are words, runs of symbols, and the first letters of words, which carry over to inflected
 forms that the labels never show. The chain is fitted on a bounded sample and applied in one scan.
@@ -11,6 +12,7 @@ forms that the labels never show. The chain is fitted on a bounded sample and ap
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +26,12 @@ from hopweave.llm.arrays import offsets_of, run_starts
 from hopweave.llm.characters import SPACE, Characters, text_blocks
 from hopweave.llm.corpus import texts_of, valid_text
 from hopweave.llm.logistic import Logistic, SparseRows
-from hopweave.operators.skew import broadcast_if_few
+from hopweave.operators.skew import broadcast_if_few, first_per_group
 from hopweave.storage import materialize
 
-# A text belongs to a category if its probability is above this.
-THRESHOLD = 0.5
+# A text belongs to a category if its probability is above this: to keep one toxic text in a corpus
+# counts as three times as bad as to lose a clean one.
+THRESHOLD = 0.25
 
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 
@@ -42,6 +45,10 @@ TERM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # The least G statistic of a term that a category may use. Chance reaches it once in a thousand.
 MIN_ASSOCIATION = 10.8
 
+# In that statistic a text counts a term up to this often. A few examples that keep using a stem then
+# suffice to choose it, and one long text does not.
+COUNTED_REPEATS = 3
+
 # Terms are screened by this many leading bits of their hash before they are looked up.
 SCREEN_BITS = 20
 
@@ -106,14 +113,16 @@ def fit_chain(
     """Learn the ``categories``, in that order, from ``labels``: a ``doc_id`` and 0/1 columns.
 
     The sample is the ``max_examples`` labelled documents whose ids hash lowest. Each category
-    brings the ``terms_per_category`` terms most associated with it. A null label leaves a document
-    out of that category's fit only. Copies of a text count once, and are positive if any of them
-    is. A category without a positive example gets a probability near zero.
+    brings the ``terms_per_category`` terms most associated with it; ties go to the lower hash. A
+    null label leaves a document out of that category's fit only. Copies of a text count once, and
+    are positive if any of them is. A category without a positive example gets a probability near
+    zero.
     """
     if not categories or folds < 2 or min(max_examples, terms_per_category) < 1:
         raise ConfigurationError("give a category, two folds or more, and positive limits")
     sample = _draw_sample(docs, labels, categories, max_examples)
-    terms = _choose_terms(sample, len(categories), terms_per_category)
+    choices = _choose_terms(sample, len(categories), folds, terms_per_category)
+    terms = np.unique(np.concatenate(choices))
     examples = sample.mapInArrow(
         partial(_describe_examples, terms=terms),
         "lot bigint, labels array<double>, columns array<int>, values array<float>",
@@ -126,21 +135,28 @@ def fit_chain(
         (examples.num_rows, len(terms)),
     )
     targets = pc.list_flatten(examples["labels"]).to_numpy().reshape(-1, len(categories))
-    return ClassifierChain(tuple(categories), terms, fit_links(inputs, targets, folds))
+    barred = [np.flatnonzero(~np.isin(terms, chosen)) for chosen in choices]
+    links = fit_links(inputs, targets, examples["lot"].to_numpy() % folds, barred)
+    return ClassifierChain(tuple(categories), terms, links)
+
 
+def fit_links(
+    inputs: SparseRows, targets: np.ndarray, fold_of: np.ndarray, barred: Sequence[np.ndarray]
+) -> tuple[Logistic, ...]:
+    """One model per column of ``targets``, also fed the out-of-fold outputs of those before.
 
-def fit_links(inputs: SparseRows, targets: np.ndarray, folds: int) -> tuple[Logistic, ...]:
-    """One model per column of ``targets``, also fed the out-of-fold outputs of those before."""
-    fold_of = np.arange(len(targets)) % folds
-    links = [Logistic.fit(inputs, targets[:, 0])]
+    ``barred`` has the columns that are not used to predict each fold, and then those for the chain.
+    """
+    *by_fold, in_chain = barred
+    links = [Logistic.fit(inputs.without_columns(in_chain), targets[:, 0])]
     for earlier, target in zip(targets.T, targets.T[1:]):
         unseen = np.zeros(len(targets))
-        for fold in range(folds):
-            held_out = fold_of == fold
-            model = Logistic.fit(inputs, np.where(held_out, np.nan, earlier))
-            unseen[held_out] = model.predict(inputs)[held_out]
+        for fold, columns in enumerate(by_fold):
+            known = np.where(fold_of == fold, np.nan, earlier)
+            model = Logistic.fit(inputs.without_columns(columns), known)
+            unseen = np.where(fold_of == fold, model.predict(inputs), unseen)
         inputs = inputs.with_column(unseen)
-        links.append(Logistic.fit(inputs, target))
+        links.append(Logistic.fit(inputs.without_columns(in_chain), target))
     return tuple(links)
 
 
@@ -162,26 +178,29 @@ def _draw_sample(
     return materialize(sample.select(lot, known.alias("labels"), "text"))
 
 
-def _choose_terms(sample: DataFrame, categories: int, limit: int) -> np.ndarray:
-    """The sorted hashes of the terms that are most overrepresented in some category."""
-    tallies = [f"{side}_{number}" for side in ("yes", "no") for number in range(categories)]
+def _choose_terms(sample: DataFrame, categories: int, folds: int, limit: int) -> list[np.ndarray]:
+    """The terms most overrepresented in some category: outside each fold, and then in all folds."""
+    tallies = [f"n_{n}" for n in range(categories * 2 * folds)]
     schema = ", ".join(f"{name} bigint" for name in ("term", *tallies))
-    counted = sample.mapInArrow(partial(_tally_terms, tallies=tallies), schema)
+    counted = sample.mapInArrow(partial(_tally_terms, folds=folds), schema)
     counted = materialize(counted.groupBy("term").agg(*(F.sum(n).alias(n) for n in tallies)))
+    totals = counted.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in tallies)).first()
 
-    terms = []
-    for number in range(categories):
-        label = F.col("labels")[number]
-        all_yes, all_no = sample.agg(F.count_if(label == 1), F.count_if(label == 0)).first()
-        yes, no = F.col(f"yes_{number}"), F.col(f"no_{number}")
-        ranked = (
-            counted.where(yes * all_no > no * all_yes)
-            .select("term", _g_statistic(yes, no, all_yes - yes, all_no - no).alias("g"))
-            .where(F.col("g") >= MIN_ASSOCIATION)
-            .orderBy(F.desc("g"), "term")
-        )
-        terms += [row.term for row in ranked.take(limit)]
-    return np.unique(np.array(terms, np.int64))
+    def association(sides: np.ndarray) -> Column:
+        yes, no = (sum(map(F.col, names)) for names in sides)
+        all_yes, all_no = (sum(totals[name] for name in names) for names in sides)
+        return F.when(yes * all_no > no * all_yes, _g_statistic(yes, no, all_yes - yes, all_no - no))
+
+    statistics = [
+        association(sides[:, np.arange(folds) != left_out])
+        for left_out in range(folds + 1)
+        for sides in np.array(tallies, object).reshape(categories, 2, folds)
+    ]
+    ranked = counted.select("term", F.posexplode(F.array(*statistics)).alias("list", "g"))
+    ranked = ranked.where(F.col("g") >= MIN_ASSOCIATION)
+    best = first_per_group(ranked, ["list"], [F.desc("g"), "term"], limit).toArrow()
+    terms, left_out = best["term"].to_numpy(), best["list"].to_numpy() // categories
+    return [terms[left_out == fold] for fold in range(folds + 1)]
 
 
 def _g_statistic(a: Column, b: Column, c: Column, d: Column) -> Column:
@@ -216,19 +235,20 @@ def _hash_terms(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return rows, hashes.view(np.int64)
 
 
-def _tally_terms(
-    batches: Iterator[pa.RecordBatch], tallies: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """For each term, the positive and the negative examples of each category that hold it."""
+def _tally_terms(batches: Iterator[pa.RecordBatch], folds: int) -> Iterator[pa.RecordBatch]:
+    """Each term's uses: by category, then in its positive and negative examples, then by fold."""
     for block in text_blocks(batches, max_bytes=2**20):
         rows, hashes = _hash_terms(block["text"].to_pylist())
         terms, numbers = np.unique(hashes, return_inverse=True)
-        cells = np.sort(numbers * block.num_rows + rows)
-        numbers, rows = np.divmod(cells[run_starts(cells)], block.num_rows)
-        labels = to_matrix(block["labels"]).T
-        sides = np.vstack([labels == 1, labels == 0])
-        counts = (np.bincount(numbers[side[rows]], minlength=len(terms)) for side in sides)
-        yield pa.record_batch({"term": terms, **dict(zip(tallies, counts, strict=True))})
+        cells, uses = np.unique(numbers * block.num_rows + rows, return_counts=True)
+        (numbers, rows), uses = np.divmod(cells, block.num_rows), np.minimum(uses, COUNTED_REPEATS)
+
+        fold_of, tallies = block["lot"].to_numpy() % folds, {}
+        for labels, side, fold in product(to_matrix(block["labels"]).T, (1, 0), range(folds)):
+            counted = ((labels == side) & (fold_of == fold))[rows]
+            sums = np.bincount(numbers[counted], uses[counted], len(terms))
+            tallies[f"n_{len(tallies)}"] = sums.astype(np.int64)
+        yield pa.record_batch({"term": terms, **tallies})
 
 
 def _weigh_terms(

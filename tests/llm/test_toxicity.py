@@ -1,16 +1,21 @@
 """The chain is right on held-out documents, and its links feed one another."""
 
+import math
+import random
 import re
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from hopweave.errors import ConfigurationError
 from hopweave.llm import jobs
 from hopweave.llm.corpus import read_corpus
 from hopweave.llm.logistic import L1_PENALTY, L2_PENALTY, Logistic, SparseRows
-from hopweave.llm.toxicity import fit_chain, fit_links
+from hopweave.llm.toxicity import STEM_LENGTHS, THRESHOLD, fit_chain, fit_links
 from hopweave.session import small_table
 from tests.llm.support import documents, plan_of, prose, read_rows, with_clashing_columns
 from tests.support.compare import rows_of
@@ -24,15 +29,100 @@ def sparse(matrix):
     return SparseRows(rows, columns, matrix[rows, columns], matrix.shape)
 
 
-def test_held_out_documents_of_the_sample(spark, sample_dir):
-    data_dir = sample_dir.replace("sf0.01", "sf0.1")
+def plain_terms(text):
+    words = re.findall(r"[^\W_]+|(?:[^\w\s]|_)+", text.lower())
+    return Counter(words) + Counter((w[:n],) for w in words for n in STEM_LENGTHS if n <= len(w))
+
+
+def plain_choice(bags, targets):
+    """The terms whose capped counts are significantly higher among some category's positives."""
+    chosen = set()
+    for target in targets.T:
+        no, yes = Counter(), Counter()
+        for bag, label in zip(bags, target):
+            (yes if label else no).update({term: min(count, 3) for term, count in bag.items()})
+        totals = np.array([yes.total(), no.total()])
+        for term in yes:
+            seen = np.array([[yes[term], no[term]], totals - [yes[term], no[term]]])
+            ratios = seen / np.outer(seen.sum(axis=1), totals) * totals.sum()
+            if ratios[0, 0] > 1 and 2 * seen[seen > 0] @ np.log(ratios[seen > 0]) >= 10.8:
+                chosen.add(term)
+    return list(chosen)
+
+
+def plain_logistic(inputs, targets):
+    """A function that gives probabilities, fitted by accelerated proximal gradient descent."""
+    inputs = np.column_stack([inputs, np.ones(len(inputs))])
+    penalised = np.arange(inputs.shape[1]) < inputs.shape[1] - 1
+    rate = 1 / (np.linalg.norm(inputs, 2) ** 2 / 4 + L2_PENALTY)
+    weights = before = np.zeros(inputs.shape[1])
+    for step in range(3000):
+        ahead = weights + step / (step + 3) * (weights - before)
+        slope = inputs.T @ (1 / (1 + np.exp(-inputs @ ahead)) - targets)
+        ahead -= rate * (slope + L2_PENALTY * penalised * ahead)
+        shrunk = np.maximum(np.abs(ahead) - rate * L1_PENALTY * penalised, 0)
+        before, weights = weights, np.sign(ahead) * shrunk
+    return lambda rows: 1 / (1 + np.exp(-rows @ weights[:-1] - weights[-1]))
+
+
+def plain_chain(texts, targets):
+    """The probabilities of the texts beyond the labelled ones, from dense matrices."""
+    bags = np.array([plain_terms(text) for text in texts])
+    boosts = np.sqrt(2000 / np.clip([[len(text)] for text in texts], 300, 2000))
+    folds = np.array([xxhash.xxh64_intdigest(text, 42) for text in texts], np.uint64)
+    folds = np.where(np.arange(len(texts)) < len(targets), folds.view(np.int64) % 3, 3)
+
+    outputs = np.zeros((len(texts), targets.shape[1]))
+    for category in range(targets.shape[1]):
+        for fold in range(4):
+            known = np.flatnonzero((folds != fold) & (folds != 3))
+            terms = plain_choice(bags[known], targets[known])
+            counts = np.array([[bag[term] for term in terms] for bag in bags])
+            inputs = np.hstack([np.log1p(counts * boosts), outputs[:, :category]])
+            predict = plain_logistic(inputs[known], targets[known, category])
+            outputs[folds == fold, category] = predict(inputs[folds == fold])
+    return outputs[folds == 3]
+
+
+@pytest.mark.parametrize("scale, folds, recall", [("sf0.01", 4, 0.9), ("sf0.1", 1, 0.95)])
+def test_held_out_documents_of_the_samples(spark, sample_dir, scale, folds, recall):
+    data_dir, flagged = str(Path(sample_dir).with_name(scale)), set()
     docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
-    labels = labels.where("doc_id % 4 != 0").withColumn("junk", 1 - F.col("quality"))
-    scores = fit_chain(docs, labels, ["junk", "toxic"]).predict(docs)
-    flagged = {row.doc_id for row in scores.where("toxic_score > 0.5").collect()}
-    held_out = [row for row in read_rows(data_dir, "labels") if row["doc_id"] % 4 == 0]
-    assert np.mean([row["doc_id"] in flagged for row in held_out if row["toxic"]]) > 0.95
-    assert np.mean([row["doc_id"] in flagged for row in held_out if not row["toxic"]]) < 0.005
+    for fold in range(folds):
+        known = labels.where(f"doc_id % 4 != {fold}").withColumn("junk", 1 - F.col("quality"))
+        scores = fit_chain(docs, known, ["junk", "toxic"]).predict(docs.where(f"doc_id % 4 = {fold}"))
+        flagged |= {row.doc_id for row in scores.collect() if row.toxic_score > THRESHOLD}
+    held_out = [row for row in read_rows(data_dir, "labels") if row["doc_id"] % 4 < folds]
+    toxic, clean = ([r["doc_id"] in flagged for r in held_out if r["toxic"] == n] for n in (1, 0))
+    assert np.mean(toxic) > recall and np.mean(clean) < 0.005
+
+
+def test_the_chain_equals_a_plain_dense_one(spark):
+    draw, texts, targets = random.Random(5), [], []
+    for number in range(260):
+        insult, threat = draw.random() < 0.25, draw.random() < 0.2
+        # Invented words. Some occur in so few texts that each fold chooses other ones.
+        rude = [f"zurvy{draw.randrange(9)}"] * draw.randrange(3) + [f"q{draw.randrange(25)}"] * 3
+        words = [prose(number, draw.randint(5, 120)), *rude * insult, *["wyxtu!!"] * threat]
+        texts.append(" ".join(words))
+        targets.append([insult, threat != (draw.random() < 0.05), insult or threat])
+    labels = [(id, *map(int, row)) for id, row in enumerate(targets[:200])]
+
+    docs = documents(spark, list(enumerate(texts)))
+    chain = fit_chain(docs, small_table(spark, labels, LABELS), CATEGORIES)
+    found = np.array(rows_of(chain.predict(docs)))[200:, 1:]
+    np.testing.assert_allclose(found, plain_chain(texts, np.array(targets[:200])), atol=0.01)
+
+
+def test_a_score_on_the_threshold_stays_and_copies_are_positive_if_one_is(spark):
+    rows = [(id, f"{prose(id % 40, 9)} {'zurvy ' * 2 * (id % 40 < 10)}") for id in range(120)]
+    labels = small_table(spark, [(id, 0, 0, int(id < 10)) for id in range(120)], LABELS)
+    docs = documents(spark, rows)
+    chain = fit_chain(docs, labels, ["toxic"])
+    ((_, score),) = chain.predict(docs.where("doc_id = 41")).collect()
+    assert score > 0.9
+    assert chain.drop(docs.where("doc_id = 41"), "toxic", score).count() == 1
+    assert chain.drop(docs.where("doc_id = 41"), "toxic", math.nextafter(score, 0)).isEmpty()
 
 
 def test_categories_unseen_word_forms_and_odd_rows(spark):
@@ -51,7 +141,7 @@ def test_categories_unseen_word_forms_and_odd_rows(spark):
     texts = [None, "", long_text, "ZURVYish, zurvyest!", f"{long_text} wyxtus wyxtued"]
     docs = documents(spark, [*enumerate(texts), (1, ""), (None, "zurvy")])
     scores = chain.predict(docs)
-    verdicts = [(id, *(score > 0.5 for score in row)) for id, *row in rows_of(scores)]
+    verdicts = [(id, *(score > THRESHOLD for score in row)) for id, *row in rows_of(scores)]
     clean = (False, False, False)
     assert verdicts[:4] == [(0, *clean), (1, *clean), (1, *clean), (2, *clean)]
     assert verdicts[4:] == [(3, True, False, True), (4, False, True, True)]
@@ -71,7 +161,7 @@ def test_dropping_agrees_with_the_scores_in_one_scan_without_a_shuffle(spark, sa
     kept = chain.drop(docs, "toxic")
     assert plan_of(kept).count("FileScan") == 1
     assert not re.search("Exchange|Join", plan_of(kept))
-    expected = rows_of(chain.predict(docs).where("toxic_score <= 0.5"), "doc_id")
+    expected = rows_of(chain.predict(docs).where(F.col("toxic_score") <= THRESHOLD), "doc_id")
     assert rows_of(kept, "doc_id") == expected and len(expected) < docs.count()
 
 
@@ -85,13 +175,13 @@ def test_a_link_relies_on_an_earlier_one_only_if_that_generalises():
     random = np.random.default_rng(3)
     first = (random.random(400) < 0.5).astype(float)
     second = np.where(np.arange(400) < 60, first, np.nan)
-    targets = np.column_stack([first, second])
+    targets, folds = np.column_stack([first, second]), (np.arange(400) % 3, [[]] * 4)
 
     # Twenty synonyms tell the first category; the few labels of the second cannot teach them all.
     synonyms = np.eye(20)[random.integers(20, size=400)] * first[:, None]
-    assert fit_links(sparse(synonyms), targets, folds=3)[1].weights[-1] > 3
+    assert fit_links(sparse(synonyms), targets, *folds)[1].weights[-1] > 3
     # With one term per document the first link can only memorise, which fails out of fold.
-    assert fit_links(sparse(3 * np.eye(400)), targets, folds=3)[1].weights[-1] <= 0
+    assert fit_links(sparse(3 * np.eye(400)), targets, *folds)[1].weights[-1] <= 0
 
 
 def test_the_fit_reaches_the_penalised_optimum():
