@@ -56,7 +56,8 @@ def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data in each document, as ``kind:start:end`` joined by commas.
 
     The counts and ``base_sha256`` cover the matches of the fixed formats, which do not depend on
-    the rest of the corpus. ``spans`` also has the inferred ones, as ``likely_<kind>``.
+    the rest of the corpus. ``spans`` also has the inferred ones, secrets among them, as
+    ``likely_<kind>``. ``has_personal_data`` tells whether there is any span.
     """
     docs = read_corpus(spark, data_dir)
     inferred = F.col("inferred")
@@ -75,6 +76,8 @@ def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.count_if(kind == name).alias(f"n_{name}") for name in FORMATS),
         F.sha2(listing(F.when(~inferred, span)), 256).alias("base_sha256"),
         listing(span).alias("spans"),
+        F.count_if(inferred).alias("n_inferred"),
+        (F.count("kind") > 0).alias("has_personal_data"),
     )
 
 

@@ -1,10 +1,11 @@
 """Personal data, found by fixed formats and then by the contexts in which those formats occur.
 
-Matches of the formats are the seeds. Every mention of an identifier yields lexical patterns, such
-as ``call me <number>``, and patterns and identifiers form a bipartite graph. As in Snowball
-(Agichtein and Gravano, 2000), a pattern is trusted if the identifiers that it touches are known to
-be of one kind. The unknown identifiers of trusted patterns become known, and vouch for further
-patterns in the next iteration. All of it is done with built-in expressions, joins and aggregates.
+The seeds are the matches of the formats, and the secrets that are beyond doubt. Every mention of an
+identifier yields lexical patterns, such as ``call me <number>``, and patterns and identifiers form
+a bipartite graph. As in Snowball (Agichtein and Gravano, 2000), a pattern is trusted if the
+identifiers that it touches are known to be of one kind, and few of them fail that kind's check. The
+unknown identifiers of trusted patterns become known, and vouch for further patterns in the next
+iteration. All of it is done with built-in expressions, joins and aggregates.
 """
 
 from collections.abc import Callable
@@ -32,7 +33,8 @@ def _digits(value: Column) -> Column:
 
 
 def _is_ip(value: Column) -> Column:
-    return F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255)
+    parts = F.split(value, "[^0-9]+")
+    return (F.size(parts) == 4) & F.forall(parts, lambda part: part.try_cast("int") <= 255)
 
 
 def _is_card(value: Column) -> Column:
@@ -71,14 +73,32 @@ CANDIDATE = "|".join(
     ]
 )
 
+# What a candidate must pass to be of a kind, however it is written. Other kinds take any.
+KIND_CHECKS = {
+    "email": lambda value: value.rlike(f"@|{SPELLED_AT}"),
+    "ip": _is_ip,
+    "card": _is_card,
+    "phone": lambda value: F.length(_digits(value)).between(6, 15),
+}
+
+# A candidate is a secret beyond doubt if it has the published prefix of an access key, or if it is
+# long, mixes letters with digits, and is assigned in quotes to a name that says so.
+KEY_PREFIX = r"\A(AKIA|AIza|gh[opsu]_|glpat-|sk_live_|xox[abp]-)[\w-]{16}"
+LONG_AND_MIXED = r"\A(?=.*[A-Za-z])(?=.*[0-9])[\w+.-]{20}"
+QUOTED_ASSIGNMENT = r"""(?i)((api|access|private).?key|password|secret|token)["']? *[:=] *["']\z"""
+
 # Patterns use the words within this many characters of an identifier.
 CONTEXT_CHARACTERS = 48
 
-# How much an unknown identifier counts against a pattern, where one of another kind counts 1. It
-# counts less against a pattern that fixes the identifier's exact shape than one that does not.
+# How much an unknown identifier counts against a pattern: less if that fixes its exact shape. One
+# of another kind counts 1, and so does one that fails the check of the pattern's kind.
 LOOSE_DOUBT = 0.25
 STRICT_DOUBT = 0.02
 
+# Trusted patterns must match a value at least this often per mention of it. Otherwise one stray
+# mention of a common date or version would mark all the others.
+MIN_MATCHES_PER_MENTION = 0.2
+
 
 @dataclass(frozen=True)
 class Findings:
@@ -103,8 +123,9 @@ def find_personal_data(
     """Find identifiers in the ``text`` of documents.
 
     Each format takes its leftmost non-overlapping matches and drops those that fail its check.
-    Matches of different formats may overlap; an inferred span overlaps none of them. ``seeds`` may
-    list further known identifiers as ``kind`` and ``value``, also of kinds that have no format.
+    Matches of different formats may overlap. An inferred span overlaps none of them, and passes the
+    check of its kind. Secrets have no format, so they are always inferred. ``seeds`` may list
+    further known identifiers as ``kind`` and ``value``, also of kinds of their own.
 
     A pattern's support counts distinct identifiers, so copies of a document add none. Ties between
     kinds go to the one that sorts last. Rows that share a ``doc_id`` count once, see
@@ -115,7 +136,8 @@ def find_personal_data(
     mentions = materialize(_mentions(texts_of(one_per_id(docs.select("doc_id", "text")))))
     matched, unmatched = mentions.where("kind IS NOT NULL"), mentions.where("kind IS NULL")
 
-    known = matched.select("value", "kind")
+    secrets = unmatched.where(_is_plain_secret()).select("value", F.lit("secret"))
+    known = matched.select("value", "kind").union(secrets)
     if seeds is not None:
         known = known.union(seeds.select("value", "kind").dropna())
     known = known.groupBy("value").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("confidence"))
@@ -136,31 +158,44 @@ def find_personal_data(
 
 
 class _PatternGraph:
-    """The distinct pairs of a ``pattern`` and an identifier's ``value``."""
+    """The distinct pairs of a ``pattern`` and a ``value``, with the kinds ``ruled_out`` for that."""
 
     def __init__(self, mentions: DataFrame):
-        edges = mentions.select("value", F.inline(_patterns())).where(F.isnotnull("pattern"))
-        self.edges = materialize(edges.distinct())
+        failed = (F.when(check(F.col("value")), None).otherwise(k) for k, check in KIND_CHECKS.items())
+        mentions = mentions.withColumn("ruled_out", F.array_compact(F.array(*failed)))
+        edges = mentions.select("value", "ruled_out", F.inline(_patterns()))
+        self.edges = materialize(edges.where(F.isnotnull("pattern")).groupBy(edges.columns).count())
+        self.values = mentions.groupBy("value").agg(F.count("*").alias("mentions"))
         self.hot_values, self.hot_patterns = find_hot_keys(self.edges, ["value"], ["pattern"])
 
     def score_patterns(self, known: DataFrame) -> DataFrame:
         """Each pattern's likeliest ``kind``, with that kind's smoothed share of the evidence."""
         labelled = lookup_join(self.edges, known, ["value"], "left", self.hot_values)
+
+        def evidence_on(kind: str) -> Column:
+            is_open = F.isnull("kind") & ~F.array_contains("ruled_out", kind)
+            return F.sum(F.when(is_open, F.col("doubt")).otherwise(1.0)).alias(f"on_{kind}")
+
         by_kind = labelled.groupBy("pattern", "kind").agg(
-            F.sum("confidence").alias("support"),
-            F.sum(F.when(F.isnull("kind"), F.col("doubt")).otherwise(1.0)).alias("evidence"),
+            _steady(F.sum("confidence")).alias("support"), *map(evidence_on, [*KIND_CHECKS, "other"])
         )
+        likeliest, evidence = F.max(F.struct("support", "kind"))["kind"], F.sum("on_other")
+        for kind in KIND_CHECKS:
+            evidence = F.when(likeliest == kind, F.sum(f"on_{kind}")).otherwise(evidence)
         return by_kind.groupBy("pattern").agg(
-            F.max(F.struct("support", "kind"))["kind"].alias("kind"),
-            _steady(F.max("support") / (F.sum("evidence") + 1)).alias("confidence"),
+            likeliest.alias("kind"), _steady(F.max("support") / (evidence + 1)).alias("confidence")
         )
 
     def score_values(self, patterns: DataFrame) -> DataFrame:
         """Each value's likeliest ``kind``, with the chance that not all of its patterns err."""
         vouched = lookup_join(self.edges, patterns, ["pattern"], hot=self.hot_patterns)
+        vouched = vouched.where(~F.array_contains("ruled_out", F.col("kind")))
         by_kind = vouched.groupBy("value", "kind").agg(
-            _steady(1 - F.product(1 - F.col("confidence"))).alias("confidence")
+            _steady(1 - F.product(1 - F.col("confidence"))).alias("confidence"),
+            F.sum("count").alias("matches"),
         )
+        is_typical = F.col("matches") / F.col("mentions") >= MIN_MATCHES_PER_MENTION
+        by_kind = by_kind.join(self.values, "value").where(is_typical)
         return by_kind.groupBy("value").agg(
             F.max(F.struct("confidence", "kind"))["kind"].alias("kind"),
             F.max("confidence").alias("confidence"),
@@ -172,6 +207,11 @@ def _steady(confidence: Column) -> Column:
     return F.round(confidence, 9)
 
 
+def _is_plain_secret() -> Column:
+    value, before = F.col("value"), F.col("before")
+    return value.rlike(KEY_PREFIX) | (before.rlike(QUOTED_ASSIGNMENT) & value.rlike(LONG_AND_MIXED))
+
+
 def _mentions(texts: DataFrame) -> DataFrame:
     """The valid matches with their ``kind``, and without one the candidates clear of them."""
     searches = [(F.lit(kind), form.pattern) for kind, form in FORMATS.items()]
@@ -240,7 +280,9 @@ def _patterns() -> Column:
     )
     shape = F.regexp_replace(F.regexp_replace(value, r"\p{L}+", "a"), "[0-9]", "9")
     shape = F.concat(F.lit("<"), shape, F.lit(">"))
+    assigned = F.when(F.col("before").rlike(r"""\p{L}["']? *[:=] *["']?\z"""), "=")
     return F.array(
+        pattern(LOOSE_DOUBT, word("before", -1), assigned, family),
         pattern(LOOSE_DOUBT, word("before", -2), word("before", -1), family),
         pattern(LOOSE_DOUBT, word("before", -1), family, word("after", 1)),
         pattern(STRICT_DOUBT, word("before", -1), shape),

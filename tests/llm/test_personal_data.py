@@ -1,15 +1,21 @@
 """Formats match as their plain expressions do, and contexts lead on to unseen identifiers.
 
-Every address, number and name here is made up for the tests.
+Every address, number, name and secret here is made up for the tests.
 """
 
 import hashlib
+import math
+import random
 import re
+from collections import Counter, defaultdict
+from string import ascii_letters, digits
+
+import regex
 
 from hopweave.llm import jobs
-from hopweave.llm.personal_data import find_personal_data
+from hopweave.llm.personal_data import CANDIDATE, find_personal_data
 from hopweave.session import small_table
-from tests.llm.support import documents, plan_of, read_rows
+from tests.llm.support import corpus_folder, documents, plan_of, prose, read_rows
 from tests.support.compare import rows_of
 
 PLAIN_FORMATS = {
@@ -40,6 +46,127 @@ def plain_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def could_be(kind, value):
+    numbers = re.split("[^0-9]+", value)
+    if kind == "ip":
+        return len(numbers) == 4 and all(part and int(part) <= 255 for part in numbers)
+    checks = {"email": "@" in value or "[at]" in value, "phone": 6 <= len("".join(numbers)) <= 15}
+    return is_valid(kind, value) if kind == "card" else checks.get(kind, True)
+
+
+def plain_mentions(text):
+    """The kind, match and context of each valid match, and of each candidate clear of those."""
+    taken = {place for _, start, end in plain_spans(text) for place in range(start, end)}
+    for kind, pattern in [*PLAIN_FORMATS.items(), (None, CANDIDATE)]:
+        found = list(regex.finditer(pattern, text))
+        edges = [0, *(edge for match in found for edge in match.span()), len(text)]
+        gaps = [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
+        for match, before, after in zip(found, gaps, gaps[1:]):
+            if is_valid(kind, match[0]) if kind else taken.isdisjoint(range(*match.span())):
+                yield kind, match, before[-48:], after[:48]
+
+
+def plain_patterns(value, before, after):
+    """Each pattern, headed by what an unknown identifier counts against it."""
+    *_, second, last = None, None, *re.findall("[a-z]+", before.lower())
+    following, *_ = *re.findall("[a-z]+", after.lower()), None
+    family = "address" if could_be("email", value) else ("code", bool(re.search("[A-Za-z]", value)))
+    shape = re.sub("[0-9]", "9", re.sub("[A-Za-z]+", "a", value))
+    assigned = re.search(r"""[A-Za-z]["']? *[:=] *["']?$""", before) and "="
+    loose = [(last, assigned, family), (second, last, family), (last, family, following)]
+    patterns = [*((0.25, *each) for each in loose), (0.02, last, shape), (0.02, shape, following)]
+    return filter(all, patterns)
+
+
+def plain_bootstrap(texts):
+    """The inferred spans, from loops over dictionaries."""
+    known, members, candidates = {}, defaultdict(Counter), []
+    for doc_id, text in enumerate(texts):
+        for kind, match, *context in plain_mentions(text):
+            for pattern in plain_patterns(match[0], *context):
+                members[pattern][match[0]] += 1
+            if kind:
+                known[match[0]] = 1, kind
+            else:
+                candidates.append((doc_id, match))
+                is_assigned = context[0].endswith(('api_key = "', '"token": "'))
+                if re.fullmatch(r"\w{20,}" if is_assigned else r"ghp_\w{16,}", match[0]):
+                    known[match[0]] = 1, "secret"
+
+    mentions = Counter(match[0] for _, match in candidates)
+    for _ in range(3):
+        errors, matches = defaultdict(list), Counter()
+        for (doubt, *_), values in members.items():
+            support = Counter({"": 0})
+            for confidence, kind in map(known.get, values.keys() & known.keys()):
+                support[kind] += confidence
+            best, kind = max((round(total, 9), kind) for kind, total in support.items())
+            unknown = [value for value in values if value not in known and could_be(kind, value)]
+            confidence = round(best / (len(values) - (1 - doubt) * len(unknown) + 1), 9)
+            for value in unknown if confidence >= 0.7 else ():
+                errors[value, kind].append(1 - confidence)
+                matches[value, kind] += values[value]
+        for (value, kind), each in errors.items():
+            if 5 * matches[value, kind] >= mentions[value]:
+                known[value] = max(known.get(value, ()), (1 - math.prod(each), kind))
+    return {(id, known[m[0]][1], *m.span()) for id, m in candidates if m[0] in known}
+
+
+class MadeUpCorpus:
+    """Texts with identifiers that the formats know, ones that they do not, and decoys."""
+
+    CONTEXTS = {
+        "phone": ["call me on {} tonight", "Mobile: {}", "our hotline {} is open"],
+        "email": ["write to {} please", "Contact: {}", "replies reach {} soon"],
+        "card": ["charged to card {} today", "Visa: {}"],
+        "secret": ['api_key = "{}"', '"token": "{}"', "Authorization Bearer {}"],
+        None: ["order number {} shipped", "Fixed in commit {}", "Version: {}", "born on {} in"],
+    }
+
+    def __init__(self, size):
+        self.draw, self.texts, self.unseen = random.Random(7), [], set()
+        self.secrets = [f"ghp_{self.some(ascii_letters, 35)}7" for _ in range(size // 20)]
+        for doc_id in range(size):
+            text = prose(doc_id, 12)
+            for kind in self.draw.choices(list(self.CONTEXTS), k=3):
+                is_unseen = kind and self.draw.random() < 0.25
+                value = self.unusual(kind) if is_unseen else self.usual(kind)
+                # Now and then a value stands in a context that is not its own.
+                owner = kind if self.draw.random() < 0.95 else self.draw.choice(list(self.CONTEXTS))
+                text += f". {self.draw.choice(self.CONTEXTS[owner]).format(value)}"
+                if is_unseen:
+                    self.unseen.add((doc_id, kind, start := text.rindex(value), start + len(value)))
+                text += f"; {prose(self.draw.random(), 12)}"
+            self.texts.append(text)
+
+    def some(self, alphabet, count):
+        return "".join(self.draw.choices(alphabet, k=count))
+
+    def card(self, separator, passes=True):
+        while is_valid("card", number := self.some(digits, 16)) != passes:
+            pass
+        return separator.join(re.findall("....", number))
+
+    def usual(self, kind):
+        decoys = [self.card(" ", False), self.card(".", False), self.some("abcdef" + digits, 40)]
+        decoys += [f"19{self.some(digits, 2)}-03-1{self.some(digits, 1)}", "v12.4.1"]
+        return {
+            "phone": f"+1 555 {self.some(digits, 3)} {self.some(digits, 4)}",
+            "email": f"{self.some(ascii_letters, 7)}@example.com",
+            "card": self.card(" "),
+            "secret": self.draw.choice(self.secrets),
+            None: self.draw.choice(decoys),
+        }[kind]
+
+    def unusual(self, kind):
+        return {
+            "phone": f"(0{self.some(digits, 2)}) 555-{self.some(digits, 4)}",
+            "email": f"{self.some(ascii_letters, 7)} [at] example.org",
+            "card": self.card("."),
+            "secret": f"{self.some(ascii_letters, 9)}{self.some(digits, 3)}",
+        }[kind]
+
+
 def inferred_values(findings, texts):
     spans = findings.spans.where("inferred").collect()
     return {(row.kind, texts[row.doc_id][row.start : row.end]) for row in spans}
@@ -55,9 +182,48 @@ def test_the_report_matches_the_plain_expressions(spark, sample_dir):
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row[1:5] == tuple(sum(s[0] == kind for s in spans) for kind in PLAIN_FORMATS)
         assert [s for s in row.spans.split(",") if s and "likely" not in s] == listed
+        secrets = re.finditer(r'(?i)token = "([0-9a-f]{40})"', doc["text"])
+        secrets = ["likely_secret:{}:{}".format(*secret.span(1)) for secret in secrets]
+        assert re.findall("likely[^,]*", row.spans) == secrets and row.n_inferred == len(secrets)
+        assert row.has_personal_data == bool(listed or secrets)
     assert not report
 
 
+def test_unseen_identifiers_are_told_from_decoys_as_plain_loops_tell_them(spark, tmp_path):
+    corpus = MadeUpCorpus(1500)
+    rows = [(id, text, None, None, None) for id, text in enumerate(corpus.texts)]
+    report = jobs.report_personal_data(spark, corpus_folder(spark, tmp_path, documents=rows))
+    found = {
+        (row.doc_id, kind, int(start), int(end))
+        for row in report.collect()
+        for kind, start, end in re.findall(r"likely_(\w+):(\d+):(\d+)", row.spans)
+    }
+    assert found == plain_bootstrap(corpus.texts)
+
+    found = {span for span in found if corpus.texts[span[0]][slice(*span[2:])] not in corpus.secrets}
+    for kind in "phone", "email", "card", "secret":
+        said, true = ({span for span in spans if span[1] == kind} for spans in (found, corpus.unseen))
+        assert len(said & true) >= 0.9 * max(len(said), len(true)) > 100
+
+
+def test_a_failed_check_counts_against_a_pattern_and_is_never_overruled(spark):
+    corpus = MadeUpCorpus(0)
+    dotted, failing = corpus.card("."), [corpus.card(".", passes=False) for _ in range(10)]
+    for decoys, expected in (failing[:1], {("card", dotted)}), (failing, set()):
+        values = [*(corpus.card("") for _ in range(20)), dotted, *decoys]
+        texts = [f"paid with {value}" for value in values]
+        findings = find_personal_data(documents(spark, list(enumerate(texts))), iterations=1)
+        assert inferred_values(findings, texts) == expected
+
+
+def test_a_tie_between_kinds_goes_to_the_one_that_sorts_last(spark):
+    texts = [f"see record RX{n}000" for n in range(7)]
+    seeds = [("ab"[n % 2], f"RX{n}000") for n in range(6)] + [("a", "RX1000")]
+    seeds = small_table(spark, seeds, "kind string, value string")
+    findings = find_personal_data(documents(spark, list(enumerate(texts))), seeds, 1, 0.4)
+    assert {("b", "RX1000"), ("b", "RX6000")} <= inferred_values(findings, texts)
+
+
 def test_formats_on_odd_texts(spark):
     texts = [
         None,
