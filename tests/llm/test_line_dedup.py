@@ -1,7 +1,10 @@
 """The first occurrence of a passage stays, and later ones go."""
 
+import random
 import re
 
+import pytest
+
 from hopweave.llm import jobs, jobs_sql
 from hopweave.llm.line_dedup import remove_repeated_windows
 from tests.llm.support import documents, plan_of
@@ -16,6 +19,22 @@ def test_the_report_matches_sql(spark, sample_dir):
     assert_tables(result.toArrow(), expected)
 
 
+@pytest.mark.parametrize("size", [2, 3])
+def test_random_lines_match_a_plain_loop(spark, size):
+    draw, seen, rows, expected = random.Random(size), set(), [], []
+    for id in range(150):
+        lines, covered = draw.choices(["", " ", *"abcdefé"], k=draw.randint(1, 15)), set()
+        for start in range(len(lines) - size + 1):
+            window = "\n".join(lines[start : start + size])
+            if window in seen and window.strip():
+                covered.update(range(start, start + size))
+            seen.add(window)
+        rows.append((id, "\n".join(lines)))
+        expected.append((id, "\n".join(line for n, line in enumerate(lines) if n not in covered)))
+    result = remove_repeated_windows(documents(spark, draw.sample(rows, len(rows))), size)
+    assert rows_of(result, "doc_id", "text") == expected
+
+
 def test_windows_merge_and_odd_rows_stay(spark):
     # Each character stands for a line.
     cases = [

@@ -1,5 +1,6 @@
 """The cascade is exact over its universe, and the longest fitting rule wins."""
 
+import random
 import re
 
 import pytest
@@ -61,6 +62,26 @@ def test_odd_urls_and_rules(spark):
     assert_rows(result, [(id, *case[1:]) for id, case in rows])
 
 
+def test_many_nested_rules_match_a_plain_loop(spark):
+    draw = random.Random(1)
+
+    def place():
+        host = ".".join(draw.choices(["a", "ba", "c"], k=draw.randint(1, 4)))
+        return host, "".join(draw.choices(["/x", "/y", "/xy"], k=draw.randint(0, 3)))
+
+    rules = [(*place(), draw.choice(["allow", "block"])) for _ in range(60)]
+    places, expected = [place() for _ in range(2000)], []
+    for id, (host, path) in enumerate(places):
+        fitting = [
+            (len(domain + prefix), verdict == "block", domain + prefix, verdict)
+            for domain, prefix, verdict in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        expected.append((id, host, path, *max(fitting, default=(None, "allow"))[-2:]))
+    pages = [(id, f"https://{host.upper()}{path}?q=/x") for id, (host, path) in enumerate(places)]
+    assert_rows(judge(spark, pages, rules), expected)
+
+
 def test_no_pages_or_no_rules(spark):
     assert judge(spark, [], jobs.URL_RULES).isEmpty()
     assert_rows(judge(spark, [(1, "http://a.org/")], []), [(1, "a.org", "/", None, "allow")])
