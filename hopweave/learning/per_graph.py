@@ -35,12 +35,12 @@ GRAPHS_PER_PAGE = 10_000
 
 
 class Step(NamedTuple):
-    """One graph's update, with its loss and accuracy just before."""
+    """One graph's update, with its loss and accuracy just before, if it has vertices."""
 
     graph_id: int
     vertex_count: int
-    loss: float
-    accuracy: float
+    loss: float | None
+    accuracy: float | None
 
 
 class Collection(ExitStack):

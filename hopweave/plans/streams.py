@@ -98,9 +98,10 @@ def stream_online_training(
 
     By default a graph is complete when it is ``announced`` in the table ``completed_graphs``.
     Without that table, a job that keeps running waits until the graph is ``quiet`` for a
-    micro-batch, and one that only catches up takes all graphs that are ``present``. Writes the log
-    of ``steps``, a new version in ``models`` per micro-batch, and a ``quarantine`` of invalid nodes
-    and of rows that came after their graph's step.
+    micro-batch, and one that only catches up takes all graphs that are ``present``. A late notice
+    takes its proper place in the order of the steps. Writes the ``history`` of the steps, a version
+    in ``models`` per micro-batch that trains, and a ``quarantine`` of invalid nodes and of rows
+    that came after their graph's step.
     """
     data = Dataset(spark, data_dir)
     runner = StreamRunner(output_folder(spark, output_dir), interval)

@@ -1,15 +1,20 @@
 """Online training: one step on each graph of a collection, as soon as that graph is complete.
 
+Graphs take their steps in the order in which they were completed, however late that becomes known.
+The weights after every step are logged. When a notice belongs before steps that are already taken,
+training goes back to the weights at that point and takes the later steps again.
+
 A step reads all that has been delivered of its graph by then, and notes from which files. A row of
-the graph in any other file came too late, and goes to the quarantine.
+the graph in any other file came too late for that step, and goes to the quarantine.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from enum import StrEnum
 from itertools import batched
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hopweave.dataset import Dataset
@@ -27,14 +32,23 @@ from hopweave.streaming.runner import BatchLog, StreamRunner
 
 FILE = ["graph_id", "source", "file"]
 FILES = "graph_id bigint, source string, file string"
-STEPS = "step bigint, graph_id bigint, vertex_count bigint, loss double, accuracy double"
+REPORTED = ["graph_id", "step", "vertex_count", "loss", "accuracy"]
+STEPS = (
+    "graph_id bigint, vertex_count bigint, loss double, accuracy double, "
+    "step int, completed_at bigint, taken_in bigint, weights binary"
+)
 LOGS = {
     "steps": STEPS,
     "arrivals": FILES,
     "trained_files": FILES,
     "quarantine": f"{FILES}, entry string, reason string",
 }
-GRAPHS_PER_LOAD = 1000
+
+# The order of the steps. The time is in microseconds, or without notices in micro-batches.
+TURN = ["completed_at", "graph_id"]
+
+# The graphs that are packed together, and whose weights the application holds at a time.
+GRAPHS_PER_LOAD = 256
 
 
 class Completion(StrEnum):
@@ -51,12 +65,12 @@ class Completion(StrEnum):
 
 @dataclass(frozen=True)
 class OnlineTraining:
-    """Follows the collection of a data folder, keeping the tables of ``LOGS`` and ``models``.
+    """Follows the collection of a data folder, keeping ``history``, ``models`` and the ``LOGS``.
 
     A graph's loss and accuracy are taken before its step, so they tell how the model does on a
-    graph that it has not seen. Graphs that complete in the same micro-batch go by the time of their
-    first notice, and then by id. Each micro-batch continues the model that its predecessor saved
-    and reads only the logs of earlier ones, which is what makes a replay harmless.
+    graph that it has not seen. Graphs go by the time of their earliest notice, and then by id. One
+    without vertices has a step that changes nothing. Each model is saved with the ``history`` that
+    led to it. A micro-batch reads only the logs of earlier ones, which makes its replay harmless.
     """
 
     data: Dataset
@@ -66,19 +80,23 @@ class OnlineTraining:
     runner: StreamRunner
 
     def run(self) -> DataFrame:
-        """Run the stream, and return the log of the steps."""
+        """Run the stream, and return the step of each complete graph."""
         events = self._describe(*map(self.data.stream, COLLECTION_TABLES))
         if self.completion == Completion.ANNOUNCED:
             notices = self.data.stream("completed_graphs")
             events = events.unionByName(notices, allowMissingColumns=True)
-        self.runner.run(events.where("graph_id IS NOT NULL"), self._handle)
-        return self._log("steps").read()
+        elif self.completion == Completion.QUIET:
+            # Without a tick, no micro-batch would follow the last rows to find their graph quiet.
+            ticks = self.data.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+            events = events.unionByName(ticks.select("value"), allowMissingColumns=True)
+        self.runner.run(events, self._handle)
+        return self._history().select(REPORTED)
 
     def _handle(self, events: DataFrame, number: int) -> None:
-        events = materialize(events)
+        events = materialize(events.where("graph_id IS NOT NULL"))
         rows = events.where("file IS NOT NULL")
         arrived = self._log("arrivals").append(number, rows.select(FILE).distinct())
-        self._train(self._newly_complete(events, arrived, number), number)
+        self._train(self._completions(events, arrived, number), number)
 
         trained = self._trained_files(arrived, before=number + 1)
         late = arrived.join(trained.select("graph_id").distinct(), "graph_id", "left_semi")
@@ -88,52 +106,84 @@ class OnlineTraining:
         )
         self._log("quarantine").append(number, judged.where("reason IS NOT NULL"))
 
-    def _newly_complete(self, events: DataFrame, arrived: DataFrame, number: int) -> Iterator[int]:
-        """The ids of the graphs whose step is due in this micro-batch, in order."""
+    def _completions(self, events: DataFrame, arrived: DataFrame, number: int) -> DataFrame:
+        """The ``TURN`` that this micro-batch claims for each graph that it shows to be complete."""
         if self.completion == Completion.ANNOUNCED:
-            complete = events.where("file IS NULL")
-        else:
-            if self.completion == Completion.QUIET:
-                earlier = self._log("arrivals").read(range(number - 1, number))
-                arrived = earlier.select("graph_id").subtract(arrived.select("graph_id"))
-            complete = arrived.withColumn("completed_at", F.lit(0))
-        complete = materialize(complete.groupBy("graph_id").agg(F.min("completed_at").alias("at")))
-        due = complete.join(self._trained_files(complete, before=number), "graph_id", "left_anti")
-        return (row.graph_id for row in due.orderBy("at", "graph_id").toLocalIterator())
-
-    def _train(self, graph_ids: Iterator[int], number: int) -> None:
-        """Step on the graphs a load at a time, then write the micro-batch's logs and its model."""
+            time = F.coalesce(F.unix_micros("completed_at"), F.lit(2**63 - 1))
+            return events.where("file IS NULL").select(time, "graph_id").toDF(*TURN)
+        if self.completion == Completion.QUIET:
+            earlier = self._log("arrivals").read(range(number - 1, number))
+            arrived = earlier.select("graph_id").subtract(arrived.select("graph_id"))
+        return arrived.select(F.lit(number), "graph_id").toDF(*TURN)
+
+    def _train(self, completions: DataFrame, number: int) -> None:
+        """Take the steps from the first new turn on, then save the model and the history."""
+        history = materialize(self._history(range(number)))
+        claims = history.select(TURN).union(completions).groupBy("graph_id")
+        turns = materialize(claims.agg(F.min("completed_at").alias("completed_at")).select(TURN))
+        first_new = turns.join(history, TURN, "left_anti").orderBy(TURN).first()
+        if first_new is None:
+            return
+
+        is_due = F.expr("(completed_at, graph_id) >= ({}L, {}L)".format(*first_new))
+        last_kept = history.where(~is_due).orderBy(F.desc("step")).first()
+        due = turns.where(is_due).orderBy(TURN).toLocalIterator()
+        model = self._take_steps(due, self._model_after(last_kept), number)
+
+        version = _version(self.runner.folder, number)
+        history = (version / "history").write_table(self._history().select(REPORTED))
+        save_model(model, version)
+        (self.runner.folder / "history").write_table(history)
+
+    def _take_steps(self, turns: Iterable[Row], model: Model, number: int) -> Model:
+        """Step on the graphs a load at a time, and write the micro-batch's logs."""
         spark = self.data.spark
-        model = load_model(_version(self.runner.folder, number - 1)) if number else self.start
-        step_count = model.settings["steps"] if number else 0
         with Scratch(spark) as scratch:
             steps, files = BatchLog(scratch / "steps", STEPS), BatchLog(scratch / "files", FILES)
-            for load, some in enumerate(batched(graph_ids, GRAPHS_PER_LOAD)):
-                wanted = F.col("graph_id").isin(*some)
+            for load, some in enumerate(batched(turns, GRAPHS_PER_LOAD)):
+                times, graph_ids = zip(*some)
+                wanted = F.col("graph_id").isin(*graph_ids)
                 tables = [table.where(wanted) for table in self.data.collection_tables()]
                 files.append(load, self._describe(*tables).select(FILE).distinct())
-                model, taken = self._step_on(self.data.collection_of(*tables), some, model)
-                rows = [(position, *step) for position, step in enumerate(taken, step_count)]
+
+                taken, rows = self._step_on(self.data.collection_of(*tables), graph_ids, model), []
+                for time, (weights, step) in zip(times, taken, strict=True):
+                    rows.append((*step, model.settings["steps"], time, number, weights.tobytes()))
+                    model = self._model(weights, model.settings["steps"] + 1)
                 steps.append(load, small_table(spark, rows, STEPS).coalesce(1))
-                step_count += len(taken)
             self._log("steps").append(number, steps.read())
             self._log("trained_files").append(number, files.read())
-
-        rate = self.trainer.learning_rate
-        settings = {"trainer": "online", "learning_rate": rate, "steps": step_count}
-        save_model(replace(model, settings=settings), _version(self.runner.folder, number))
+        return model
 
     def _step_on(
         self, graphs: Graph, order: Sequence[int], model: Model
-    ) -> tuple[Model, list[Step]]:
-        """One step on each of the graphs that has a vertex, in the given order."""
-        weights, taken = model.weights, []
+    ) -> Iterator[tuple[np.ndarray, Step]]:
+        """One step on each of the graphs, in the given order, with the weights after it."""
+        weights = model.weights
         with self.trainer.arrange(graphs, model) as collection:
             sizes = dict(collection.sizes())
-            for graph_id in filter(sizes.get, order):
-                weights, step = self.trainer.step(collection, graph_id, sizes[graph_id], weights)
-                taken.append(step)
-        return replace(model, weights=weights), taken
+            for graph_id in order:
+                step = Step(graph_id, 0, None, None)
+                if size := sizes.get(graph_id):
+                    weights, step = self.trainer.step(collection, graph_id, size, weights)
+                yield weights, step
+
+    def _history(self, numbers: range | None = None) -> DataFrame:
+        """Each step as it was last taken, in all micro-batches or the given ones."""
+        taken = self._log("steps").read(numbers).drop("weights")
+        last = taken.groupBy("step").agg(F.max_by(F.struct("*"), "taken_in").alias("last"))
+        return last.select("last.*")
+
+    def _model_after(self, step: Row | None) -> Model:
+        if step is None:
+            return self._model(self.start.weights, 0)
+        logged = self._log("steps").read(range(step.taken_in, step.taken_in + 1))
+        weights = np.frombuffer(logged.where(F.col("step") == step.step).first().weights)
+        return self._model(weights.reshape(self.start.weights.shape), step.step + 1)
+
+    def _model(self, weights: np.ndarray, steps: int) -> Model:
+        settings = {"trainer": "online", "learning_rate": self.trainer.learning_rate}
+        return replace(self.start, weights=weights, settings=settings | {"steps": steps})
 
     def _describe(self, nodes: DataFrame, edges: DataFrame) -> DataFrame:
         """For each node and edge: where it lies, its ``entry`` as text, and any ``problem``."""
