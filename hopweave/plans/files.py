@@ -153,7 +153,12 @@ def import_delivery(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def export_delivery(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, shard_nodes: int = 20_000
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    shard_nodes: int = 20_000,
+    shard_links: int = 500_000,
 ) -> DataFrame:
     """Export the large graph as node-link, class-map, id-map and matrix files, without loss.
 
@@ -164,7 +169,7 @@ def export_delivery(
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir)
     nodes, features, labels = map(data.table, ["graph_nodes", "node_features", "node_labels"])
     graph = sift_for_export(data.graph_of(nodes), features, labels, output / "left_out")
-    write_delivery(graph, output / "delivery", shard_nodes)
+    write_delivery(graph, output / "delivery", shard_nodes, shard_links)
     return read_back(Delivery(output / "delivery"), data.widths)
 
 

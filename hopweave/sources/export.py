@@ -56,14 +56,15 @@ def sift_for_export(
     return Graph(_with_vectors(graph.vertices, *vectors), links.accepted, graph.widths)
 
 
-def write_delivery(graph: Graph, folder: Location, shard_nodes: int) -> None:
+def write_delivery(graph: Graph, folder: Location, shard_nodes: int, shard_links: int) -> None:
     """Write the four files of each shard, and a table of the shards, in place of earlier ones.
 
-    Nodes are dealt to shards by a hash of their id, and links follow their source.
+    Nodes are dealt to shards by a hash of their id, and links follow their source. There are enough
+    shards for each to get about ``shard_nodes`` and ``shard_links`` at most.
     """
     spark, width = folder.spark, graph.widths.features
-    shard_count = math.ceil(graph.vertices.count() / shard_nodes)
-    shard_count = max(shard_count, spark.sparkContext.defaultParallelism)
+    filled = max(graph.vertices.count() / shard_nodes, graph.links.count() / shard_links)
+    shard_count = max(math.ceil(filled), spark.sparkContext.defaultParallelism)
     nodes = graph.vertices.select(
         F.pmod(F.xxhash64("id"), F.lit(shard_count)).alias("shard_id"),
         "id",
