@@ -23,6 +23,12 @@ class Cells:
         self.scores = inputs @ weights
         self.labels = None if labels is None else labels.astype(bool, copy=False)
 
+    def moved_by(self, change: np.ndarray) -> "Cells":
+        """The same cells, with ``change`` added to their scores."""
+        moved = Cells.__new__(Cells)
+        moved.inputs, moved.scores, moved.labels = self.inputs, self.scores + change, self.labels
+        return moved
+
     @cached_property
     def probabilities(self) -> np.ndarray:
         """The sigmoid of the scores; exactly 0 or 1 where doubles can hold nothing closer."""

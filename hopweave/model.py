@@ -43,6 +43,10 @@ class Layout(StrEnum):
         """Position of the input that is 1 for every vertex."""
         return widths.features if self is Layout.TWO_BIAS else 2 * widths.features
 
+    def mean_index(self, widths: Widths) -> int:
+        """Position of the first input of the neighbor mean."""
+        return widths.features + 1 if self is Layout.TWO_BIAS else widths.features
+
 
 @dataclass(frozen=True, eq=False)
 class Model:

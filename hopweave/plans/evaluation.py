@@ -11,7 +11,9 @@ from hopweave.model import Layout, Model
 from hopweave.operators import metrics
 from hopweave.operators.batching import Batching, assign_batches
 from hopweave.operators.graph import Graph
+from hopweave.operators.importance import blanked_losses
 from hopweave.operators.neighbors import inputs_for, layer_inputs
+from hopweave.operators.ranking import ranking_quality
 from hopweave.operators.scoring import vertex_metrics
 from hopweave.operators.thresholds import tune_thresholds
 from hopweave.session import small_table
@@ -78,6 +80,29 @@ def label_confusion(
     return metrics.label_confusion(inputs_for(classifier, data.graph(split)), classifier.weights)
 
 
+def label_ranking_quality(
+    spark: SparkSession, data_dir: str, *, model: str = "current"
+) -> DataFrame:
+    """Measure per split and label how well a model ranks, whatever the threshold.
+
+    Gives the area under the ROC curve and the average precision, both exact.
+    """
+    data = Dataset(spark, data_dir)
+    classifier = data.model(model)
+    return ranking_quality(inputs_for(classifier, data.split_graphs()), classifier.weights)
+
+
+def feature_importance(
+    spark: SparkSession, data_dir: str, *, model: str = "current", split: str = "val"
+) -> DataFrame:
+    """Show which features a model relies on, in a vertex itself and through its neighbors.
+
+    The more the loss rises above ``base_loss`` with a feature blanked out, the more it matters.
+    """
+    data = Dataset(spark, data_dir)
+    return blanked_losses(data.graph(split), data.model(model))
+
+
 def tune_label_thresholds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: str = "current"
 ) -> DataFrame:

@@ -43,6 +43,40 @@ SELECT k, count(*) FILTER (p > 0.5 AND y = 1) AS tp, count(*) FILTER (p > 0.5 AN
        2 * tp / nullif(2 * tp + fp + fn, 0) AS f1, avg(loss) AS loss
 FROM cells GROUP BY k"""
 
+RANKING_QUALITY = f"""
+WITH {shared.ALL_SPLITS},{_CURRENT_CELLS},
+ranked AS (
+    SELECT part, k, y, avg(y) OVER (label ORDER BY score DESC) AS precision,
+           (rank() OVER (label ORDER BY score) + count(*) OVER (label ORDER BY score)) / 2 AS mid_rank
+    FROM (SELECT *, round(z, 9) AS score FROM cells)
+    WINDOW label AS (PARTITION BY part, k))
+SELECT part AS split, k, sum(y)::BIGINT AS positive_count, sum(1 - y)::BIGINT AS negative_count,
+       (avg(mid_rank) FILTER (y = 1) - (positive_count + 1) / 2) / nullif(negative_count, 0)
+           AS roc_auc,
+       avg(precision) FILTER (y = 1) AS average_precision
+FROM ranked GROUP BY part, k"""
+
+BLANKED_LOSSES = f"""
+WITH {shared.VALIDATION_GRAPH},{shared.neighbor_means()},
+feature_means AS (
+    SELECT j::INTEGER AS j, avg(features[j + 1]) AS feature_mean
+    FROM vertices, range(50) positions(j) GROUP BY ALL),
+inputs AS (
+    SELECT {{'j': j, 'own': own, 'around': around}} AS part, id,
+           list_transform(features || [1::DOUBLE] || {shared.BIASED_MEAN}, lambda x, i:
+               if(own AND i = j + 1 OR around AND in_degree > 0 AND i = j + 52, feature_mean, x)) AS h
+    FROM means, feature_means, (VALUES (false), (true)) o(own), (VALUES (false), (true)) a(around)),
+{shared.scores("'current'")},
+losses AS (
+    SELECT s.part.j, s.part.own, s.part.around, -ln(if(labels[k + 1] = 1, p, 1 - p) + 1e-8) AS loss
+    FROM scores s JOIN vertices USING (id))
+SELECT j, feature_mean,
+       favg(loss) FILTER (NOT own AND NOT around) AS base_loss,
+       favg(loss) FILTER (own AND NOT around) AS loss_without_own,
+       favg(loss) FILTER (NOT own AND around) AS loss_without_neighbors,
+       favg(loss) FILTER (own AND around) AS loss_without_both
+FROM losses JOIN feature_means USING (j) GROUP BY ALL"""
+
 WORST_VERTICES = f"""
 WITH {shared.ALL_SPLITS},{_CURRENT_CELLS}
 SELECT part AS split,

@@ -73,6 +73,8 @@ SQL_BY_JOB = {
     evaluation.graph_metrics: evaluation_sql.GRAPH_METRICS,
     evaluation.compare_stored_models: evaluation_sql.MODEL_RANKING,
     evaluation.label_confusion: evaluation_sql.LABEL_CONFUSION,
+    evaluation.label_ranking_quality: evaluation_sql.RANKING_QUALITY,
+    evaluation.feature_importance: evaluation_sql.BLANKED_LOSSES,
     evaluation.worst_scored_vertices: evaluation_sql.WORST_VERTICES,
     profiles.link_profile: profiles_sql.LINK_PROFILE,
     profiles.cross_split_links: profiles_sql.LINKS_BETWEEN_CLASSES,
