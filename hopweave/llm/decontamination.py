@@ -113,7 +113,7 @@ class BenchmarkIndex:
         return docs.where(F.isnotnull("doc_id")).select("doc_id", F.inline(self.leaks()))
 
     def drop(self, docs: DataFrame) -> DataFrame:
-        """The rows that have a ``doc_id`` and no leak in their own text, their columns unchanged."""
+        """The rows that have a ``doc_id`` and no leak in their own text, columns unchanged."""
         return docs.where(F.isnotnull("doc_id")).where(F.size(self.leaks()) == 0)
 
     def _load(self, part: str) -> list[GramIndex]:

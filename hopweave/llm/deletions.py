@@ -46,7 +46,8 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
         for stretches, doc_ids in ((a.to_numpy(), b.to_numpy()) for a, b in batches):
             starts = run_starts(stretches)
             for name, some in zip(stretches[starts], np.split(doc_ids, starts[1:])):
-                yield pa.array(read(name).searchsorted(some) < read(name).searchsorted(some, "right"))
+                listed = read(name)
+                yield pa.array(listed.searchsorted(some) < listed.searchsorted(some, "right"))
 
     return docs.where(~is_listed(stretch, doc_id))
 

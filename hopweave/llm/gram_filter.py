@@ -98,8 +98,9 @@ class GramIndex:
             middle = (first + beyond) // 2
             bounds = self.postings[begins] & ~PLACE_MASK | self.starts[middle]
             cuts = np.searchsorted(self.postings, bounds)
-            yield from self._pieces(np.stack([spots, begins, cuts])[:, begins < cuts], first, middle)
-            yield from self._pieces(np.stack([spots, cuts, ends])[:, cuts < ends], middle, beyond)
+            lower, upper = np.stack([spots, begins, cuts]), np.stack([spots, cuts, ends])
+            yield from self._pieces(lower[:, begins < cuts], first, middle)
+            yield from self._pieces(upper[:, cuts < ends], middle, beyond)
 
     def _dense_regions(
         self, texts: Characters, spots: np.ndarray, begins: np.ndarray, ends: np.ndarray

@@ -187,10 +187,8 @@ def whiten_embeddings(spark: SparkSession, data_dir: str, *, components: int = 1
     vectors = vectors.withColumn("vector", shifted)
     whitening = fit_whitening(vectors, components)
 
-    n = F.lit(whitening.count).cast("bigint")
-    gaps = F.zip_with(
-        "vector", F.lit(whitening.sums), lambda x, total: F.try_subtract(F.try_multiply(n, x), total)
-    )
+    n, sums = F.lit(whitening.count).cast("bigint"), F.lit(whitening.sums)
+    gaps = F.zip_with("vector", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
     deviation = F.aggregate(
         gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
     )

@@ -5,7 +5,7 @@ words, as in a list of keywords. Length with stop words makes it content. Short
 undecided, and in the second pass inherit the label of their nearest decided neighbors.
 
 A comment or a cookie notice is prose like any other, so the markup is heard too: what it marks as
-furniture, or places outside the article, is boilerplate. Pages are read where they lie, in one scan.
+furniture, or places outside the article, is boilerplate. Pages are read in one scan.
 """
 
 from collections.abc import Iterator, Sequence

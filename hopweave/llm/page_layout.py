@@ -20,13 +20,13 @@ FURNITURE_WORDS = frozenset(
 # A name that starts with one of these describes a page or a topic, as in "has-sidebar".
 QUALIFIERS = frozenset("category has no tag with without".split())
 
-ARTICLE_NAME = re.compile(r"content|main|(article|entry|main|post|story)([-_]?(body|content|text))?")
+ARTICLE_NAME = re.compile(r"content|(article|entry|main|post|story)([-_]?(body|content|text))?")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The elements that are or lie in ``furniture``, and the marked ``article`` with all ``inside``.
+    """The elements in ``furniture``, the marked ``article``, and the elements ``inside`` that.
 
     Where no article is marked, the whole page is inside.
     """

@@ -101,7 +101,7 @@ def _cut_windows(batches: Iterator[pa.RecordBatch], rule: MatchRule) -> Iterator
 
 
 def _windows_of(item: str, rule: MatchRule) -> Iterator[tuple[bytes, int, str, int]]:
-    """Each window with a digest of the piece that it is cut from, its place there and its budget."""
+    """Each window with a digest of the piece that holds it, its place there and its budget."""
     if not item:
         return
     budget = rule.edit_budget(len(item))

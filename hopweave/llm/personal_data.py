@@ -158,10 +158,11 @@ def find_personal_data(
 
 
 class _PatternGraph:
-    """The distinct pairs of a ``pattern`` and a ``value``, with the kinds ``ruled_out`` for that."""
+    """The distinct pairs of a ``pattern`` and a ``value``, with the kinds ``ruled_out``."""
 
     def __init__(self, mentions: DataFrame):
-        failed = (F.when(check(F.col("value")), None).otherwise(k) for k, check in KIND_CHECKS.items())
+        value = F.col("value")
+        failed = (F.when(check(value), None).otherwise(kind) for kind, check in KIND_CHECKS.items())
         mentions = mentions.withColumn("ruled_out", F.array_compact(F.array(*failed)))
         edges = mentions.select("value", "ruled_out", F.inline(_patterns()))
         self.edges = materialize(edges.where(F.isnotnull("pattern")).groupBy(edges.columns).count())
@@ -177,7 +178,8 @@ class _PatternGraph:
             return F.sum(F.when(is_open, F.col("doubt")).otherwise(1.0)).alias(f"on_{kind}")
 
         by_kind = labelled.groupBy("pattern", "kind").agg(
-            _steady(F.sum("confidence")).alias("support"), *map(evidence_on, [*KIND_CHECKS, "other"])
+            _steady(F.sum("confidence")).alias("support"),
+            *map(evidence_on, [*KIND_CHECKS, "other"]),
         )
         likeliest, evidence = F.max(F.struct("support", "kind"))["kind"], F.sum("on_other")
         for kind in KIND_CHECKS:

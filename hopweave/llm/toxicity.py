@@ -45,8 +45,8 @@ TERM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # The least G statistic of a term that a category may use. Chance reaches it once in a thousand.
 MIN_ASSOCIATION = 10.8
 
-# In that statistic a text counts a term up to this often. A few examples that keep using a stem then
-# suffice to choose it, and one long text does not.
+# In that statistic a text counts a term up to this often. A few examples that keep using a stem
+# then suffice to choose it, and one long text does not.
 COUNTED_REPEATS = 3
 
 # Terms are screened by this many leading bits of their hash before they are looked up.
@@ -189,7 +189,8 @@ def _choose_terms(sample: DataFrame, categories: int, folds: int, limit: int) ->
     def association(sides: np.ndarray) -> Column:
         yes, no = (sum(map(F.col, names)) for names in sides)
         all_yes, all_no = (sum(totals[name] for name in names) for names in sides)
-        return F.when(yes * all_no > no * all_yes, _g_statistic(yes, no, all_yes - yes, all_no - no))
+        statistic = _g_statistic(yes, no, all_yes - yes, all_no - no)
+        return F.when(yes * all_no > no * all_yes, statistic)
 
     statistics = [
         association(sides[:, np.arange(folds) != left_out])

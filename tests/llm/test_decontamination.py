@@ -55,7 +55,7 @@ def least_edits(windows, text):
 def plain_matches(text, items, rule):
     """The fewest edits of each item that a normalised text matches."""
     edits = [least_edits(windows_of(item, rule), f" {text} ") for item in items]
-    return {id: edits[id] for id, item in enumerate(items) if edits[id] <= rule.edit_budget(len(item))}
+    return {id: cost for id, cost in enumerate(edits) if cost <= rule.edit_budget(len(items[id]))}
 
 
 def damaged(text, edits, draw):
@@ -100,7 +100,8 @@ def test_the_leaks_are_those_of_a_full_alignment(
         found[doc_id].append(leak)
     assert 50 < len(found) < 250
     for doc_id, text in enumerate(texts):
-        best = max((strength(*match) for match in plain_matches(text, items, rule).items()), default=0)
+        matches = plain_matches(text, items, rule).items()
+        best = max((strength(*match) for match in matches), default=0)
         assert best == max((strength(leak[0], leak[2]) for leak in found[doc_id]), default=0)
         rest = text
         for item_id, _, edits, start, end in found[doc_id]:
@@ -180,7 +181,7 @@ def test_the_sample_is_flagged_where_it_quotes_an_item(spark, sample_dir):
 
 def test_many_parts_cost_one_scan_and_no_shuffle(spark, sample_dir):
     benchmark, docs = read_corpus(spark, sample_dir, "benchmark"), read_corpus(spark, sample_dir)
-    whole, parted = BenchmarkIndex.build(benchmark), BenchmarkIndex.build(benchmark, MatchRule(), 2000)
+    whole, parted = (BenchmarkIndex.build(benchmark, MatchRule(), size) for size in (10**6, 2000))
     assert len(whole.parts) == 1 and len(parted.parts) > 3
     assert rows_of(parted.find(docs)) == rows_of(whole.find(docs))
     plan = plan_of(parted.drop(docs))
@@ -197,7 +198,8 @@ def test_reformatted_edited_and_partial_passages_among_odd_rows(spark):
 
     index = BenchmarkIndex.build(benchmark_of(spark, items))
     leaks = rows_of(index.find(docs))
-    assert [leak[:3] for leak in leaks] == [(4, 1, 1), (5, 1, 1), (6, 1, 1), (7, None, 1), (8, 1, 1)]
+    assert [leak[:2] for leak in leaks] == [(4, 1), (5, 1), (6, 1), (7, None), (8, 1)]
+    assert {leak[2] for leak in leaks} == {1}
     assert leaks[0][3:] == (0, 2, 2 + len(shouted)) and leaks[1][3] == 4
     assert leaks[4][3:] == (0, len(filler) + 1, len(filler) + 1 + len(item))
     assert index.drop(docs).dtypes == docs.dtypes

@@ -107,7 +107,7 @@ def test_a_wrapper_of_the_whole_page_is_no_furniture(wrapper):
         ("a&amp;b &lt;p&gt; &#x1F600;&#233;&eacute &amp;lt; &am", ["a&b <p> 😀éé &lt; &am"]),
         (f"&#{'0' * 5000}65;&#{'9' * 5000};&#xD800;", ["A��"]),
         (" a \n\t b&nbsp;c<br>d<br> <br/>e<hr>f", ["a b c d", "e", "f"]),
-        ("<P>un<b>br</B>oken<p><i>open<p>still</i> one</span></div>", ["unbroken", "open", "still one"]),
+        ("<P>o<b>n</B>e<p><i>open<p>still</i> one</span></div>", ["one", "open", "still one"]),
         ('<script>"</p><p>x"</script >a<!-- <p>b --><!-->c<![CDATA[d]]><?e?>', ["ac"]),
         ("1 < 2 <p title='a>b'>3 > 2<p class=\"cut", ["1 < 2", "3 > 2"]),
         ("a<span hidden>b<span>c</span>d</span><svg/>e<p style='DISPLAY: none'>f", ["ae"]),
@@ -127,7 +127,9 @@ def test_any_tag_soup_gives_some_of_its_blocks_in_order(page):
     assert all(text == " ".join(text.split()) and text in blocks for text in content_of(page))
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<a href=x>", "</b>", "<a ", "<!--", "<", "&", "<p a='"])
+@pytest.mark.parametrize(
+    "piece", ["<div>x", "<a href=x>", "</b>", "<a ", "<!--", "<", "&", "<p a='"]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     assert content_of(f"<p>{FIRST}</p>{MENU}{piece * 50_000}")[0] == FIRST

@@ -200,9 +200,9 @@ def test_unseen_identifiers_are_told_from_decoys_as_plain_loops_tell_them(spark,
     }
     assert found == plain_bootstrap(corpus.texts)
 
-    found = {span for span in found if corpus.texts[span[0]][slice(*span[2:])] not in corpus.secrets}
+    found -= {span for span in found if corpus.texts[span[0]][slice(*span[2:])] in corpus.secrets}
     for kind in "phone", "email", "card", "secret":
-        said, true = ({span for span in spans if span[1] == kind} for spans in (found, corpus.unseen))
+        said, true = ({span for span in each if span[1] == kind} for each in (found, corpus.unseen))
         assert len(said & true) >= 0.9 * max(len(said), len(true)) > 100
 
 

@@ -90,7 +90,8 @@ def test_held_out_documents_of_the_samples(spark, sample_dir, scale, folds, reca
     docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
     for fold in range(folds):
         known = labels.where(f"doc_id % 4 != {fold}").withColumn("junk", 1 - F.col("quality"))
-        scores = fit_chain(docs, known, ["junk", "toxic"]).predict(docs.where(f"doc_id % 4 = {fold}"))
+        chain = fit_chain(docs, known, ["junk", "toxic"])
+        scores = chain.predict(docs.where(f"doc_id % 4 = {fold}"))
         flagged |= {row.doc_id for row in scores.collect() if row.toxic_score > THRESHOLD}
     held_out = [row for row in read_rows(data_dir, "labels") if row["doc_id"] % 4 < folds]
     toxic, clean = ([r["doc_id"] in flagged for r in held_out if r["toxic"] == n] for n in (1, 0))
