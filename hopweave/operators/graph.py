@@ -115,7 +115,7 @@ class Graph:
         return self.known_hubs[name]
 
     def find_hubs(self, link_count: int | None = None) -> None:
-        """Search the links for their hot values now, the more closely if they are known to be few."""
+        """Search the links for their hot values now, more closely if they are known to be few."""
         keys = ([*self._keys_of(self.links), *columns] for columns in HOT_KEYS.values())
         hot = find_hot_keys(self.links, *keys, size=link_count)
         self.known_hubs.update(zip(HOT_KEYS, hot, strict=True))

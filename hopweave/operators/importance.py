@@ -62,5 +62,6 @@ def _loss_sums(
         for j, mean in enumerate(means):
             own = np.outer(mean - inputs[:, j], weights[j])
             around = np.outer((mean - inputs[:, shift + j]) * has_neighbors, weights[shift + j])
-            sums[j, 1:] = [cells.moved_by(move).loss().sum() for move in (own, around, own + around)]
+            changes = own, around, own + around
+            sums[j, 1:] = [cells.moved_by(change).loss().sum() for change in changes]
         yield {"losses": sums / weights.shape[1]}

@@ -45,7 +45,8 @@ def ranking_quality(
         tally, "split string, k int, bin bigint, score double, positives bigint, negatives bigint"
     )
 
-    bins = tallies.groupBy(BIN).agg(F.count("*").alias("rows"), *(F.sum(c).alias(c) for c in CLASSES))
+    totals = (F.sum(c).alias(c) for c in CLASSES)
+    bins = tallies.groupBy(BIN).agg(F.count("*").alias("rows"), *totals)
     downwards = Window.partitionBy("split", "k").orderBy(F.desc("bin"))
     above = ((F.sum(c).over(downwards) - F.col(c)).alias(f"{c}_above") for c in CLASSES)
     bins = materialize(bins.select(*BIN, "rows", *above))

@@ -47,7 +47,8 @@ RANKING_QUALITY = f"""
 WITH {shared.ALL_SPLITS},{_CURRENT_CELLS},
 ranked AS (
     SELECT part, k, y, avg(y) OVER (label ORDER BY score DESC) AS precision,
-           (rank() OVER (label ORDER BY score) + count(*) OVER (label ORDER BY score)) / 2 AS mid_rank
+           (rank() OVER (label ORDER BY score) + count(*) OVER (label ORDER BY score)) / 2
+               AS mid_rank
     FROM (SELECT *, round(z, 9) AS score FROM cells)
     WINDOW label AS (PARTITION BY part, k))
 SELECT part AS split, k, sum(y)::BIGINT AS positive_count, sum(1 - y)::BIGINT AS negative_count,
@@ -64,7 +65,8 @@ feature_means AS (
 inputs AS (
     SELECT {{'j': j, 'own': own, 'around': around}} AS part, id,
            list_transform(features || [1::DOUBLE] || {shared.BIASED_MEAN}, lambda x, i:
-               if(own AND i = j + 1 OR around AND in_degree > 0 AND i = j + 52, feature_mean, x)) AS h
+               if(own AND i = j + 1 OR around AND in_degree > 0 AND i = j + 52, feature_mean, x))
+               AS h
     FROM means, feature_means, (VALUES (false), (true)) o(own), (VALUES (false), (true)) a(around)),
 {shared.scores("'current'")},
 losses AS (
