@@ -21,6 +21,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 RAW_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 UNSEEN_TAGS = frozenset("audio button canvas object select svg template video".split())
 
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 # The open elements that a start tag closes. Any tag that begins a block closes a paragraph.
 IMPLIED_ENDS = {
     "li": ("p", "li"),

@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hopweave.errors import ConfigurationError
-from hopweave.llm.html_blocks import Block, split_blocks
+from hopweave.llm.html_blocks import HEADING_TAGS, Block, split_blocks
 from hopweave.llm.page_layout import Layout
 
 # Frequent function words of English, German, French and Spanish, one language after the other.
@@ -36,7 +36,6 @@ STOP_WORDS = frozenset(
 )
 
 PUNCTUATION = ".,;:!?¡¿()[]\"'«»„“”‘’"
-SUBHEADINGS = frozenset(("h2", "h3", "h4", "h5", "h6"))
 
 # A block's label is True for content, False for boilerplate and None while undecided.
 Label = bool | None
@@ -137,7 +136,7 @@ def _inherit(blocks: Sequence[Block], labels: Sequence[Label], layout: Layout) -
         elif layout.article is None:
             yield False
         else:
-            is_subheading = blocks[number].element.tag in SUBHEADINGS
+            is_subheading = blocks[number].element.tag in HEADING_TAGS - {"h1"}
             yield right.label or not (is_subheading and labels[number + 1] is False)
 
 
@@ -155,7 +154,7 @@ def _nearest_decided(
         if last is None:
             yield edge
         else:
-            is_alike = element.tag in (last.tag, "h1") or element.tag in SUBHEADINGS
+            is_alike = element.tag == last.tag or element.tag in HEADING_TAGS
             is_sibling = layout.article is None and element.parent is last.parent and is_alike
             yield _Neighbor(shared_depth, is_sibling and last_label, last_label)
         if label is not None and not layout.rules_out(block):

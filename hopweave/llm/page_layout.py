@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from hopweave.llm.html_blocks import Block, Element
+from hopweave.llm.html_blocks import HEADING_TAGS, Block, Element
 
 # The tags, and the words in a class, id or role, of what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -23,12 +23,16 @@ QUALIFIERS = frozenset("category has no tag with without".split())
 ARTICLE_NAME = re.compile(r"content|(article|entry|main|post|story)([-_]?(body|content|text))?")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+# How plainly an element claims to be the article: by its tag, or else by its name.
+ARTICLE_MARKS = {"article": 3, "main": 2}
+
 
 @dataclass(frozen=True)
 class Layout:
     """The elements in ``furniture``, the marked ``article``, and the elements ``inside`` that.
 
-    Where no article is marked, the whole page is inside.
+    Where no article is marked, the smallest element that holds both the title and most of the other
+    text stands for it. Without a title the whole page is inside.
     """
 
     furniture: set[Element]
@@ -38,12 +42,16 @@ class Layout:
     @classmethod
     def of(cls, blocks: Sequence[Block], elements: Sequence[Element]) -> "Layout":
         """Of several articles, the one with the title wins, then the plainest mark, then size."""
-        furniture = _find_furniture(blocks, elements)
+        root, furniture = elements[0], _find_furniture(blocks, elements)
         sizes, titled = _measure([b for b in blocks if b.element not in furniture], elements)
         marked = {each: mark for each in elements if sizes[each] and (mark := _article_mark(each))}
         article = max(marked, key=lambda e: (e in titled, marked[e], sizes[e]), default=None)
-        inside = {article or elements[0]}
-        inside.update(element for element in elements if element.parent in inside)
+
+        large = (each for each in titled if 2 * sizes[each] > sizes[root])
+        inside = {article or max(large, key=lambda each: each.depth, default=root)}
+        for element in elements:
+            if element.parent in inside:
+                inside.add(element)
         return cls(furniture, article, inside)
 
     def rules_out(self, block: Block) -> bool:
@@ -52,42 +60,51 @@ class Layout:
 
 def _find_furniture(blocks: Sequence[Block], elements: Sequence[Element]) -> set[Element]:
     sizes, titled = _measure(blocks, elements)
-    around_main = {element for element in elements if element.tag == "main"}
-    around_main.update(each.parent for each in reversed(elements) if each in around_main)
-
-    furniture, in_article = set(), set()
+    around_main = _with_ancestors({each for each in elements if each.tag == "main"}, elements)
+    furniture, outer_marks = set(), {elements[0]: 0}
     for element in elements[1:]:
-        signs = _furniture_signs(element)
-        if element.parent in in_article:
+        signs, outer_mark = _furniture_signs(element), outer_marks[element.parent]
+        outer_marks[element] = max(outer_mark, _article_mark(element))
+        # An article's header has its title, and an article within an article is a comment on it.
+        if outer_mark:
             signs.discard("header")
+        if element.tag == "article" and outer_mark == ARTICLE_MARKS["article"]:
+            signs.add("comment")
         # Some sites wrap everything in a form, or name the wrapper after its sidebar.
         holds_most = element in titled and 2 * sizes[element] > sizes[elements[0]]
         is_wrapper = element in around_main or (holds_most and "header" not in signs)
         if element.parent in furniture or (signs and not is_wrapper):
             furniture.add(element)
-        if element.parent in in_article or element.tag in ("article", "main"):
-            in_article.add(element)
     return furniture
 
 
 def _measure(
     blocks: Sequence[Block], elements: Sequence[Element]
 ) -> tuple[Counter[Element], set[Element]]:
-    """The text outside links that each element holds, and the elements that hold a title."""
-    sizes, titled = Counter(), set()
+    """The text outside links and titles that each element holds, and those that hold a title."""
+    sizes, titles = Counter(), set()
     for block in blocks:
-        sizes[block.element] += round(len(block.text) * (1 - block.link_density))
         if block.element.tag == "h1":
-            titled.add(block.element)
+            titles.add(block.element)
+        else:
+            sizes[block.element] += round(len(block.text) * (1 - block.link_density))
     for element in reversed(elements[1:]):
         sizes[element.parent] += sizes[element]
-        if element in titled:
-            titled.add(element.parent)
-    return sizes, titled
+    return sizes, _with_ancestors(titles, elements)
+
+
+def _with_ancestors(some: set[Element], elements: Sequence[Element]) -> set[Element]:
+    for element in reversed(elements[1:]):
+        if element in some:
+            some.add(element.parent)
+    return some
 
 
 def _names(element: Element) -> list[str]:
-    keys = "class", "id", "role", "itemprop"
+    if not element.attributes:
+        return []
+    # The id of a heading repeats its words, as in "related-work".
+    keys = ("class",) if element.tag in HEADING_TAGS else ("class", "id", "role", "itemprop")
     return [name for key in keys for name in element.attributes.get(key, "").split()]
 
 
@@ -101,6 +118,5 @@ def _furniture_signs(element: Element) -> set[str]:
 
 
 def _article_mark(element: Element) -> int:
-    """How plainly an element claims to be the article: 0 if not at all."""
     is_named = any(ARTICLE_NAME.fullmatch(name.lower()) for name in _names(element))
-    return {"article": 3, "main": 2}.get(element.tag, int(is_named))
+    return ARTICLE_MARKS.get(element.tag, int(is_named))

@@ -48,7 +48,7 @@ def test_the_block_rules_alone_find_the_sample_articles(sample_dir):
     found = right = wanted = 0
     for page in read_rows(sample_dir, "pages"):
         unmarked = re.sub(r'(?<=[</])(article|nav|footer|div class="ad")(?=>)', "div", page["html"])
-        blocks, truth = content_of(unmarked), article_of(page["html"])
+        blocks, truth = content_of(unmarked.replace("h1>", "h2>")), article_of(page["html"])
         found, wanted = found + len(blocks), wanted + len(truth)
         right += sum(block in truth for block in blocks)
     assert right / found > 0.97 and right / wanted > 0.95
@@ -59,7 +59,8 @@ def test_furniture_goes_even_where_it_is_prose():
         <div id="cookieBanner"><p>{REMARK}</div><header><h1>Site</h1>{MENU}</header>
         <main><article class="post tag-social"><header><h1>Flood</h1></header>
           <p>{FIRST}<div class="ad-slot">{REMARK}</div><p>Yes.<aside>{REMARK}</aside>
-          <h2>Figures</h2><pre>{KEYWORDS}</pre><ul><li>One<li>Two</ul><p>{SECOND}<p>Yes.
+          <h2 id="ad-figures">Figures</h2><pre>{KEYWORDS}</pre><ul><li>One<li>Two</ul>
+          <p>{SECOND}<p>Yes.<article><p>{REMARK}</article>
           <h3>Read on</h3>{MENU}<footer>Filed under weather</footer></article>
           <section id="comments"><article><p>{REMARK * 9}</article></section>
           <form><p>{REMARK}</p><textarea>Your <b>name</textarea></form><div>{REMARK}</div></main>
@@ -79,6 +80,7 @@ def test_furniture_goes_even_where_it_is_prose():
         (f"<p>{FIRST}<p><a href=x>{SECOND}</a> more", [FIRST]),
         (f"<p><a href=x>See</a> <a name=y>{FIRST}</a>", [f"See {FIRST}"]),
         (f"{MENU}<div>Short</div>", []),
+        (f"<div><h1>Flood</h1><p>{FIRST}<p>{SECOND}</div><p>{REMARK}", ["Flood", FIRST, SECOND]),
     ],
 )
 def test_blocks_are_judged_by_their_text_and_short_ones_by_their_neighbors(page, expected):
