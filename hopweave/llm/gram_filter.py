@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from hopweave.llm.alignment import align_banded
-from hopweave.llm.arrays import expand_ranges, offsets_of
+from hopweave.llm.arrays import expand_ranges, offsets_of, run_starts
 from hopweave.llm.characters import Characters, gram_buckets
 from hopweave.llm.passages import MatchRule
 
@@ -119,6 +119,8 @@ class GramIndex:
         places = self.postings[expand_ranges(begins, ends - begins)] & PLACE_MASK
         keys = (np.repeat(shifted, ends - begins) - places) // self.step << PLACE_BITS | places
         keys = np.sort(np.concatenate([keys, keys - (1 << PLACE_BITS)]))
+        # The bound is on a window's q-grams, so each counts once however often a band meets it.
+        keys = keys[run_starts(keys)]
         ahead = np.arange(-1, len(keys) - 1) + self.needed[keys & PLACE_MASK]
         stretch = keys.take(ahead, mode="clip") - keys
         dense = np.flatnonzero((stretch < self.reach) & (ahead < len(keys)))
