@@ -25,7 +25,7 @@ from hopweave.llm.vector_search import ApproximationFile
 from hopweave.llm.whitening import fit_whitening
 from hopweave.operators.skew import has_crowded_group, with_position
 from hopweave.session import small_table
-from hopweave.storage import output_folder
+from hopweave.storage import Location, output_folder
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 2
@@ -89,7 +89,8 @@ def write_token_ids(
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Store the documents as token ids, and report each as it reads back through the index."""
-    return store_and_verify(read_corpus(spark, data_dir), output_dir, tokenizer_dir)
+    output = output_folder(spark, output_dir)
+    return store_and_verify(read_corpus(spark, data_dir), output, tokenizer_dir)
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,17 +222,16 @@ def rotating_weights(docs: DataFrame) -> DataFrame:
 
 
 def store_and_verify(
-    docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
+    docs: DataFrame, output: Location, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write a token store, and give each row's place and checksum as read from it.
 
-    The store is ``tokens`` in the output folder, where it replaces that of an earlier run.
+    The store is ``tokens`` in the ``output`` folder, where it replaces that of an earlier run.
     """
     tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if tokenizer_dir is None:
         raise ConfigurationError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_NAME}")
-    folder = output_folder(docs.sparkSession, output_dir) / "tokens"
-    tokenizer_file = os.path.join(tokenizer_dir, TOKENIZER_NAME)
+    folder, tokenizer_file = output / "tokens", os.path.join(tokenizer_dir, TOKENIZER_NAME)
     store = TokenStore.write(docs, folder, tokenizer_file, END_ID, replace=True)
     log.info("the token store is %s", folder.path)
     return store.fetch(keys_of(docs)).select(

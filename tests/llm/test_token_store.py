@@ -139,9 +139,9 @@ def test_what_a_lost_attempt_left_does_no_harm(spark, tmp_path, mounted, tokeniz
     assert all(store.get(id) is None for id in range(2, 40))
 
 
-def test_workers_that_die_in_mid_shard_change_no_id(spark, tmp_path, monkeypatch):
+def test_workers_that_die_in_mid_shard_change_no_id(spark, output, monkeypatch):
     docs = documents(spark, [(id, prose(id, 50)) for id in range(200)])
-    expected = rows_of(jobs.store_and_verify(docs, str(tmp_path / "calm")))
+    expected = rows_of(jobs.store_and_verify(docs, output / "calm"))
     encode = Encoder.encode
 
     def die_at_second_block(encoder, texts):
@@ -151,5 +151,5 @@ def test_workers_that_die_in_mid_shard_change_no_id(spark, tmp_path, monkeypatch
 
     monkeypatch.setattr(Encoder, "encode", die_at_second_block)
     monkeypatch.setattr(token_store, "ENCODED_BYTES", 2000)
-    assert rows_of(jobs.store_and_verify(docs, str(tmp_path / "disturbed"))) == expected
-    assert list((tmp_path / "disturbed" / "tokens").glob("_attempt-*"))
+    assert rows_of(jobs.store_and_verify(docs, output / "disturbed")) == expected
+    assert list(Path(output.path, "disturbed", "tokens").glob("_attempt-*"))
