@@ -17,7 +17,7 @@ from hopweave.llm.decontamination import BenchmarkIndex
 from hopweave.llm.jobs import rotating_weights, store_and_verify, toxicity_chain
 from hopweave.llm.mixing import plan_mix
 from hopweave.llm.simhash import drop_near_duplicates
-from hopweave.storage import output_folder
+from hopweave.storage import Location, output_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,10 +44,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(
-    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: Location | None = None
 ) -> DataFrame:
     """Store every row as token ids, copies included, and report each as it reads back."""
-    return store_and_verify(docs, output_dir)
+    return store_and_verify(docs, output or output_folder(spark, None))
 
 
 STAGES = [
@@ -69,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     *filters, (last_name, last_stage) = STAGES
     for name, stage in filters:
         docs = (output / name).write_table(stage(spark, docs, sf_dir))
-    return (output / last_name).write_table(last_stage(spark, docs, sf_dir, output_dir))
+    return (output / last_name).write_table(last_stage(spark, docs, sf_dir, output))
 
 
 if __name__ == "__main__":
