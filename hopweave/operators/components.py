@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hopweave.functions.hashing import fast_uniform
 from hopweave.operators.edges import ENDS, low_to_high
 from hopweave.operators.graph import Graph, describe_ends
-from hopweave.operators.skew import compacted, find_hot_keys, lookup_join
+from hopweave.operators.skew import compacted, find_hot_keys, lookup_join, never_broadcast
 from hopweave.storage import Location, Scratch, materialize
 
 
@@ -26,7 +26,8 @@ def connected_pieces(graph: Graph) -> DataFrame:
         roots = _find_roots(graph, scratch)
     pieces = roots.groupBy(piece).agg(F.min("id").alias("least"), F.count("*").alias("size"))
     (hot,) = find_hot_keys(roots, piece, size=roots.count())
-    linked = lookup_join(roots, pieces, piece, hot=hot)
+    # A broadcast of the roots would undo the salting, and gather a large piece in one task.
+    linked = lookup_join(roots, never_broadcast(pieces), piece, hot=hot)
     return graph.vertices.join(linked, key, "left").select(
         *key,
         F.coalesce(linked["least"], "id").alias("graph_id"),
