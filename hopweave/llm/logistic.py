@@ -1,5 +1,6 @@
 """Sparse logistic regression, for models that are fitted on a bounded sample."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,21 +58,23 @@ class Logistic:
         if not (positives and negatives):
             return cls(np.zeros(inputs.shape[1]), CERTAIN_LOGIT if positives else -CERTAIN_LOGIT)
 
-        columns = _by_column(inputs.with_column(np.ones(len(targets))), ~np.isnan(targets))
+        columns = _by_column(inputs.with_column(np.ones(len(targets))), targets)
         weights = np.append(np.zeros(inputs.shape[1]), np.log(positives / negatives))
         logits = np.full(len(targets), weights[-1])
+        # Stems of one word are nearly the same column, on which a fixed order would zigzag.
+        random = np.random.default_rng(0)
         for _ in range(MAX_SWEEPS):
             before = weights.copy()
-            for number, (rows, values) in enumerate(columns):
-                chances = _sigmoid(logits[rows])
-                slope = values @ (chances - targets[rows])
+            for number in random.permutation(len(columns)).tolist():
+                rows, values, squares, offset = columns[number]
+                # A probability is (1 + signs) / 2, and its slope in the logit (1 - signs**2) / 4.
+                signs = np.tanh(logits[rows] / 2)
+                slope, curvature = offset + values @ signs / 2, squares @ (1 - signs * signs) / 4
                 penalised = number < inputs.shape[1]
-                if penalised and not weights[number] and abs(slope) <= L1_PENALTY:
-                    continue
-                curvature = values**2 @ (chances * (1 - chances))
-                step = _newton_step(weights[number], slope, curvature, penalised)
-                weights[number] += step
-                logits[rows] += step * values
+                step = _newton_step(*map(float, (weights[number], slope, curvature)), penalised)
+                if step:
+                    weights[number] += step
+                    logits[rows] += step * values
             if np.abs(weights - before).max() < TOLERANCE:
                 break
         return cls(weights[:-1], float(weights[-1]))
@@ -82,18 +85,20 @@ class Logistic:
         return _sigmoid(np.bincount(inputs.rows, products, inputs.shape[0]) + self.bias)
 
 
-def _by_column(inputs: SparseRows, kept_rows: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    cells = np.flatnonzero(kept_rows[inputs.rows])
+def _by_column(inputs: SparseRows, targets: np.ndarray) -> list[tuple]:
+    """Each column's rows with a target, its values, their squares, and its slope at logits of 0."""
+    cells = np.flatnonzero(~np.isnan(targets)[inputs.rows])
     cells = cells[np.argsort(inputs.columns[cells], kind="stable")]
     offsets = offsets_of(np.bincount(inputs.columns[cells], minlength=inputs.shape[1]))
-    rows, values = inputs.rows[cells], inputs.values[cells]
-    return list(zip(np.split(rows, offsets[1:-1]), np.split(values, offsets[1:-1])))
+    rows, values = inputs.rows[cells], inputs.values[cells].astype(np.float64)
+    columns = zip(np.split(rows, offsets[1:-1]), np.split(values, offsets[1:-1]))
+    return [(rows, values, values**2, values @ (0.5 - targets[rows])) for rows, values in columns]
 
 
 def _newton_step(weight: float, slope: float, curvature: float, penalised: bool) -> float:
     """The move to the minimum of the local quadratic model, trusted for a distance of 1."""
     pull = curvature * weight - slope
-    shrunk = np.sign(pull) * max(abs(pull) - L1_PENALTY * penalised, 0.0)
+    shrunk = math.copysign(max(abs(pull) - L1_PENALTY * penalised, 0.0), pull)
     return min(max(shrunk / (curvature + L2_PENALTY * penalised + 1e-12) - weight, -1.0), 1.0)
 
 

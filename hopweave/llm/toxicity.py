@@ -186,19 +186,23 @@ def _choose_terms(sample: DataFrame, categories: int, folds: int, limit: int) ->
     counted = materialize(counted.groupBy("term").agg(*(F.sum(n).alias(n) for n in tallies)))
     totals = counted.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in tallies)).first()
 
-    def association(sides: np.ndarray) -> Column:
-        yes, no = (sum(map(F.col, names)) for names in sides)
+    def table(sides: np.ndarray) -> Column:
+        yes, no = (" + ".join(names) for names in sides)
         all_yes, all_no = (sum(totals[name] for name in names) for names in sides)
-        statistic = _g_statistic(yes, no, all_yes - yes, all_no - no)
-        return F.when(yes * all_no > no * all_yes, statistic)
+        return F.expr(f"({yes} AS yes, {no} AS no, {all_yes}L AS all_yes, {all_no}L AS all_no)")
 
-    statistics = [
-        association(sides[:, np.arange(folds) != left_out])
+    tables = [
+        table(sides[:, np.arange(folds) != left_out])
         for left_out in range(folds + 1)
         for sides in np.array(tallies, object).reshape(categories, 2, folds)
     ]
-    ranked = counted.select("term", F.posexplode(F.array(*statistics)).alias("list", "g"))
-    ranked = ranked.where(F.col("g") >= MIN_ASSOCIATION)
+    yes, no, all_yes, all_no = (F.col("table")[name] for name in ("yes", "no", "all_yes", "all_no"))
+    ranked = (
+        counted.select("term", F.posexplode(F.array(*tables)).alias("list", "table"))
+        .where(yes * all_no > no * all_yes)
+        .select("list", "term", _g_statistic(yes, no, all_yes - yes, all_no - no).alias("g"))
+        .where(F.col("g") >= MIN_ASSOCIATION)
+    )
     best = first_per_group(ranked, ["list"], [F.desc("g"), "term"], limit).toArrow()
     terms, left_out = best["term"].to_numpy(), best["list"].to_numpy() // categories
     return [terms[left_out == fold] for fold in range(folds + 1)]
