@@ -23,7 +23,13 @@ from hopweave.errors import ConfigurationError
 from hopweave.functions.arrow import to_matrix
 from hopweave.llm.arrays import run_starts
 from hopweave.llm.embeddings import padded, width_of
-from hopweave.operators.skew import first_per_group, lookup_join, narrow_to, never_broadcast
+from hopweave.operators.skew import (
+    broadcast_if_few,
+    first_per_group,
+    lookup_join,
+    narrow_to,
+    never_broadcast,
+)
 from hopweave.storage import materialize
 
 # The vectors of a page share their cell boundaries, which are quantiles of that page.
@@ -41,7 +47,9 @@ READ_GROWTH = 8
 
 LONG_RANGE = -(2**63), 2**63 - 1
 
+PAIR = ["query_id", "entry"]
 PAGE_SCHEMA = "entries binary, marks binary, cells binary"
+SCORE_SCHEMA = "query_id bigint, entry bigint, score decimal(20)"
 
 
 @dataclass(frozen=True)
@@ -91,7 +99,7 @@ class ApproximationFile:
     def scan(self, queries: DataFrame, count: int, task_components: int) -> DataFrame:
         """For each ``query_id``, the entries that may be among its best ``count``.
 
-        Each ``entry`` comes with the ``most`` that it can score, going by its cells.
+        Each ``entry`` comes with the ``least`` and the ``most`` that its cells let it score.
         """
         cores = queries.sparkSession.sparkContext.defaultParallelism
         (components,) = self.pages.agg(F.sum(F.length("cells"))).first()
@@ -108,32 +116,28 @@ class ApproximationFile:
         )
         return asked.cogroup(pages).applyInArrow(
             lambda block, shard: _scan_shard(block, shard, count),
-            "query_id bigint, entry bigint, most double",
+            "query_id bigint, entry bigint, least double, most double",
         )
 
     def _read_in_order(self, candidates: DataFrame, queries: DataFrame, count: int) -> DataFrame:
         """Each query's best ``count`` entries, with their exact ``score``."""
-        unread = materialize(candidates)
-        wanted = unread.select(F.col("entry").alias("id")).distinct()
-        exact = narrow_to(self.vectors, wanted).join(wanted, "id", "left_semi")
-        exact = never_broadcast(materialize(exact).toDF("entry", "vector"))
+        candidates = materialize(candidates)
+        unread = _rivals(candidates, _best(candidates, "least", count), "least", count)
+        wanted = materialize(unread.select("entry").distinct())
+        exact = self.vectors.toDF("entry", "vector")
+        exact = materialize(exact.join(broadcast_if_few(wanted), "entry", "left_semi"))
         queries = never_broadcast(queries.toDF("query_id", "query"))
 
         best, batch_size = None, count
         while best is None or not unread.isEmpty():
-            batch = first_per_group(unread, ["query_id"], [F.desc("most"), "entry"], batch_size)
-            batch = materialize(batch.select("query_id", "entry"))
-            pairs = lookup_join(batch, exact, ["entry"]).join(queries, "query_id")
-            read = pairs.mapInArrow(_score_pairs, "query_id bigint, entry bigint, score decimal(20)")
+            batch = materialize(_best(unread, "most", batch_size).select(PAIR))
+            needed = never_broadcast(narrow_to(exact, batch.select("entry")))
+            pairs = lookup_join(batch, needed, ["entry"]).join(queries, "query_id")
+            read = pairs.mapInArrow(_score_pairs, SCORE_SCHEMA)
             read = read if best is None else read.union(best.drop("place"))
-            best = materialize(first_per_group(read, ["query_id"], [F.desc("score"), "entry"], count))
-
-            bars = best.where(F.col("place") == count).selectExpr(
-                "query_id", "double(score) AS bar", "entry AS bar_entry"
-            )
-            rivals = lookup_join(unread.join(batch, batch.columns, "left_anti"), bars, ["query_id"])
-            rivals = rivals.where("most > bar OR most = bar AND entry < bar_entry")
-            unread, batch_size = materialize(rivals.select(unread.columns)), batch_size * READ_GROWTH
+            best = materialize(_best(read, "score", count))
+            unread = _rivals(unread.join(batch, PAIR, "left_anti"), best, "score", count)
+            batch_size *= READ_GROWTH
         return best.drop("place")
 
     def _first_copies(self, count: int) -> DataFrame:
@@ -145,7 +149,7 @@ class ApproximationFile:
 
 @dataclass(frozen=True)
 class Page:
-    """Some vectors' cells. Component ``j`` in cell ``c`` lies between ``marks[c, j]`` and the next."""
+    """Some vectors' cells. Cell ``c`` of dimension ``j`` runs from ``marks[c, j]`` to the next."""
 
     entries: np.ndarray
     marks: np.ndarray
@@ -175,6 +179,8 @@ class Page:
             np.take_along_axis(marks, self.cells.astype(np.intp), axis=0).astype(np.float64)
             for marks in (self.marks[:-1], self.marks[1:])
         )
+        # Only the last cell includes its upper mark.
+        high -= self.cells < CELLS - 1
         # The cells are widened by more than the rounding error of a product with them.
         rounding = (np.abs(low) + np.abs(high)) * low.shape[1] * 2.0**-50
         return (low + high) / 2, (high - low) / 2 + rounding
@@ -182,8 +188,8 @@ class Page:
 
 def candidates_in(
     pages: Sequence[Page], queries: np.ndarray, count: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The query's number, the entry and its highest score, unless ``count`` others surely beat it."""
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The query's number, the entry and its two bounds, unless ``count`` others surely beat it."""
     entries = np.concatenate([page.entries for page in pages])
     centres, radii = (np.vstack(parts).T for parts in zip(*map(Page.boxes, pages)))
     count, step = min(count, len(entries)), max(1, SCANNED_PAIRS // len(entries))
@@ -198,12 +204,27 @@ def candidates_in(
         entry, least, most = entries[column], least[query, column], most[query, column]
         holders = entry[np.lexsort([entry, -least, query])[run_starts(query) + count - 1]]
         stays = (most > bars[query]) | (entry <= holders[query])
-        yield start + query[stays], entry[stays], most[stays]
+        yield start + query[stays], entry[stays], least[stays], most[stays]
+
+
+def _best(pairs: DataFrame, score: str, count: int) -> DataFrame:
+    return first_per_group(pairs, ["query_id"], [F.desc(score), "entry"], count)
+
+
+def _rivals(candidates: DataFrame, best: DataFrame, score: str, count: int) -> DataFrame:
+    """The candidates that may do as well as the last of a query's ``count`` best."""
+    last = best.where(F.col("place") == count)
+    bars = last.selectExpr("query_id", f"double({score}) AS bar", "entry AS holder")
+    compared = lookup_join(candidates, bars, ["query_id"], "left")
+    rivals = compared.where("bar IS NULL OR most > bar OR most = bar AND entry <= holder")
+    return materialize(rivals.select(*PAIR, "most"))
 
 
 def _regular(vectors: DataFrame, width: int) -> DataFrame:
     """One vector per id, of exactly ``width`` components. Those beyond it would meet only zeros."""
-    return vectors.groupBy("id").agg(F.max("vector").alias("vector")).select("id", padded(width))
+    if not vectors.groupBy("id").count().where("count > 1").isEmpty():
+        vectors = vectors.groupBy("id").agg(F.max("vector").alias("vector"))
+    return vectors.select("id", padded(width))
 
 
 def _one_of(count: int, column: str) -> Column:
@@ -223,12 +244,12 @@ def _paginate(batches: Iterator[pa.RecordBatch], page_vectors: int) -> Iterator[
 
 
 def _scan_shard(queries: pa.Table, pages: pa.Table, count: int) -> pa.Table:
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0))]
     if queries.num_rows and pages.num_rows:
         shard = [Page.from_row(row) for row in pages.to_pylist()]
         found = candidates_in(shard, to_matrix(queries["vector"]), count)
-    query, entry, most = map(np.concatenate, zip(*found))
-    return pa.table({"query_id": queries["id"].take(query), "entry": entry, "most": most})
+    query, *columns = map(np.concatenate, zip(*found))
+    return pa.table([queries["id"].take(query), *columns], [*PAIR, "least", "most"])
 
 
 def _score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
