@@ -1,14 +1,14 @@
 """Tables of ``id`` and ``vector``, and the rules for odd vectors that their operators share."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.functions.vectors import all_finite
+
 
 def usable_vectors(rows: DataFrame, key: str = "id", vector: str = "vector") -> DataFrame:
     """``id`` and ``vector`` of the rows that have both, with no null or non-finite component."""
-    usable = rows.where(F.isnotnull(key) & _is_finite(vector))
+    usable = rows.where(F.isnotnull(key) & all_finite(F.col(vector)))
     return usable.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("vector"))
 
 
@@ -25,7 +25,7 @@ def fixed_point(rows: DataFrame, key: str, vector: str, scale: int) -> DataFrame
         return F.when(fits, F.floor(scaled)).otherwise(F.raise_error(problem))
 
     # Spark may compute the column for a later filter before it has dropped the unusable rows.
-    integers = F.when(_is_finite("vector"), F.transform("vector", quantise))
+    integers = F.when(all_finite(F.col("vector")), F.transform("vector", quantise))
     return usable_vectors(rows, key, vector).withColumn("vector", integers)
 
 
@@ -37,7 +37,3 @@ def width_of(vectors: DataFrame) -> int:
 def padded(width: int) -> Column:
     """The ``vector`` with exactly ``width`` components: cut short, or filled up with zeros."""
     return F.slice(F.concat("vector", F.array_repeat(F.lit(0), width)), 1, width).alias("vector")
-
-
-def _is_finite(vector: str) -> Column:
-    return F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)

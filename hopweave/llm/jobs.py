@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.errors import ConfigurationError
+from hopweave.functions.parsing import computed_once
 from hopweave.llm.corpus import read_corpus
 from hopweave.llm.decontamination import BenchmarkIndex
 from hopweave.llm.divergence import profile_sources
@@ -185,7 +186,7 @@ def whiten_embeddings(spark: SparkSession, data_dir: str, *, components: int = 1
     """
     vectors = fixed_point(read_corpus(spark, data_dir, "embeddings"), "vec_id", "embedding", 64)
     shifted = F.transform(padded(width_of(vectors)), lambda x: x + 1_000_000)
-    vectors = vectors.withColumn("vector", shifted)
+    vectors = vectors.withColumn("vector", computed_once(shifted))
     whitening = fit_whitening(vectors, components)
 
     n, sums = F.lit(whitening.count).cast("bigint"), F.lit(whitening.sums)
