@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from hopweave.errors import ConfigurationError
 from hopweave.llm.characters import Characters, gram_buckets, text_blocks
 from hopweave.llm.corpus import texts_of
-from hopweave.operators.skew import first_per_group
 from hopweave.storage import materialize
 
 UNDETERMINED = "und"
@@ -89,23 +88,22 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
-    Each language contributes its ``examples_per_language`` distinct texts of lowest hash, the first
-    of them as its equal share of the ``landmarks``. So reruns agree, and neither copies nor rows
-    without a letter have any effect on the model.
+    Each language contributes its distinct texts of lowest hash, about ``examples_per_language`` at
+    most, and the first of them as its equal share of the ``landmarks``. So reruns agree, and
+    neither copies nor rows without a letter have any effect on the model.
     """
     if min(landmarks, max_gram, examples_per_language) < 1 or ridge <= 0:
         raise ConfigurationError("landmarks, n-gram length, ridge and examples must be positive")
     labelled = texts_of(examples, "lang").where(F.isnotnull("lang"))
-    labelled = labelled.where(F.col("text").rlike(LETTER)).withColumn("lot", F.xxhash64("text"))
-    lots = labelled.select("lang", "lot").distinct()
-    lowest = first_per_group(lots, ["lang"], ["lot"], examples_per_language)
-    last_lots = dict(lowest.groupBy("lang").max("lot").take(MAX_LANDMARKS + 1))
-    if max(landmarks, len(last_lots)) > MAX_LANDMARKS:
+    lot = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
+    labelled = labelled.where(F.col("text").rlike(LETTER)).withColumn("lot", lot)
+    counts = dict(labelled.groupBy("lang").agg(F.count_distinct("lot")).take(MAX_LANDMARKS + 1))
+    if max(landmarks, len(counts)) > MAX_LANDMARKS:
         raise ConfigurationError(f"at most {MAX_LANDMARKS} landmarks and languages are supported")
 
-    sample = _draw_sample(labelled, last_lots, max_gram)
+    sample = _draw_sample(labelled, counts, examples_per_language, max_gram)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    quota = max(1, landmarks // max(1, len(last_lots)))
+    quota = max(1, landmarks // max(1, len(counts)))
     chosen = sample.withColumn("rank", rank).where(F.col("rank") <= quota).toArrow()
     if not chosen.num_rows:
         return LanguageModel((), max_gram, np.zeros((2**BUCKET_BITS, 1), np.float32))
@@ -136,8 +134,10 @@ def presence(texts: Sequence[str], max_gram: int) -> tuple[np.ndarray, np.ndarra
     return grams, present[:, :-1]
 
 
-def _draw_sample(labelled: DataFrame, last_lots: dict[str, int], max_gram: int) -> DataFrame:
-    """The ``lang``, ``lot`` and the buckets of the ``grams`` of distinct texts up to a last lot."""
+def _draw_sample(
+    labelled: DataFrame, counts: dict[str, int], per_language: int, max_gram: int
+) -> DataFrame:
+    """The ``lang``, ``lot`` and the buckets of the ``grams`` of the distinct texts of low lot."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, max_rows=BLOCK_TEXTS):
@@ -145,13 +145,13 @@ def _draw_sample(labelled: DataFrame, last_lots: dict[str, int], max_gram: int)
             lists = pa.array([grams[row] for row in present], pa.list_(pa.int32()))
             yield block.select(["lang", "lot"]).append_column("grams", lists)
 
-    last_lot = F.map_from_arrays(
-        F.lit(list(last_lots)).cast("array<string>"),
-        F.lit(list(last_lots.values())).cast("array<bigint>"),
+    rates = F.map_from_arrays(
+        F.lit(list(counts)).cast("array<string>"),
+        F.lit([per_language / count for count in counts.values()]).cast("array<double>"),
     )
-    drawn = labelled.where(F.col("lot") <= last_lot[F.col("lang")])
+    drawn = labelled.where(F.col("lot") < rates[F.col("lang")])
     distinct = drawn.select("lang", "lot", "text").distinct()
-    return materialize(distinct.mapInArrow(describe, "lang string, lot bigint, grams array<int>"))
+    return materialize(distinct.mapInArrow(describe, "lang string, lot double, grams array<int>"))
 
 
 class _Landmarks:
