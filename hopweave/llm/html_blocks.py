@@ -7,7 +7,7 @@ an error here, and a page takes time in proportion to its length.
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 # Elements that begin a block, that have no content, whose content is not markup, and whose content
@@ -47,6 +47,9 @@ HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden")
 # Eight digits are already beyond Unicode, and Python refuses to read a number of thousands.
 LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
+# A test of a tag's name and attributes.
+TagTest = Callable[[str, dict[str, str]], bool]
+
 
 @dataclass(eq=False)
 class Element:
@@ -75,9 +78,12 @@ class Block:
     shared_depth: int
 
 
-def split_blocks(page: str) -> tuple[list[Block], list[Element]]:
-    """The blocks of a page, and its elements that begin blocks, both in page order."""
-    cutter = _Cutter()
+def split_blocks(page: str, is_insert: TagTest) -> tuple[list[Block], list[Element]]:
+    """The blocks of a page, and its elements that begin blocks, both in page order.
+
+    Any other element that ``is_insert`` loses its text, and the block around it stays in one piece.
+    """
+    cutter = _Cutter(is_insert)
     for text, tag, attributes in _tokens(page):
         cutter.add_text(text)
         if attributes is None:
@@ -120,7 +126,8 @@ class _Open:
 class _Cutter:
     """Follows the open elements of a page, and gathers its text into blocks."""
 
-    def __init__(self) -> None:
+    def __init__(self, is_insert: TagTest) -> None:
+        self.is_insert = is_insert
         self.elements, self.blocks = [Element("", {}, None, 0)], []
         self.stack, self.open_tags = [_Open("", self.elements[0], False, False)], Counter()
         self.pieces, self.linked, self.after_break, self.shared_depth = [], 0, False, 0
@@ -144,8 +151,10 @@ class _Cutter:
             self.cut()
             while (last := self.stack[-1].element.tag) in IMPLIED_ENDS.get(tag, ("p",)):
                 self.close(last)
-        elif tag == "a":
-            self.close(tag)
+        else:
+            is_hidden = is_hidden or self.is_insert(tag, attributes)
+            if tag == "a":
+                self.close(tag)
 
         outer = self.stack[-1]
         element = outer.element

@@ -5,7 +5,8 @@ words, as in a list of keywords. Length with stop words makes it content. Short
 undecided, and in the second pass inherit the label of their nearest decided neighbors.
 
 A comment or a cookie notice is prose like any other, so the markup is heard too: what it marks as
-furniture, or places outside the article, is boilerplate. Pages are read in one scan.
+furniture, places outside the article, or appends under a heading such as "3 comments", is
+boilerplate. Pages are read in one scan.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hopweave.errors import ConfigurationError
 from hopweave.llm.html_blocks import HEADING_TAGS, Block, split_blocks
-from hopweave.llm.page_layout import Layout
+from hopweave.llm.page_layout import Layout, is_insert
 
 # Frequent function words of English, German, French and Spanish, one language after the other.
 STOP_WORDS = frozenset(
@@ -82,7 +83,7 @@ def content_of(
     page: str, rules: BlockRules = BlockRules(), stop_words: frozenset[str] = STOP_WORDS
 ) -> list[str]:
     """The texts of one page's content blocks."""
-    blocks, elements = split_blocks(page)
+    blocks, elements = split_blocks(page, is_insert)
     layout = Layout.of(blocks, elements)
     labels = _inherit(blocks, _judge_alone(blocks, layout, rules, stop_words), layout)
     return [block.text for block, label in zip(blocks, labels, strict=True) if label]

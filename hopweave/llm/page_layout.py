@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from hopweave.llm.html_blocks import HEADING_TAGS, Block, Element
 
@@ -20,6 +20,27 @@ FURNITURE_WORDS = frozenset(
 # A name that starts with one of these describes a page or a topic, as in "has-sidebar".
 QUALIFIERS = frozenset("category has no tag with without".split())
 
+# The inline tags that can hold an advert, and the words that name one. The other furniture words
+# mean something else within a line, such as a comment in highlighted code.
+INSERT_TAGS = frozenset("a em ins small span strong".split())
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsored".split())
+
+# The whole label of an advert, and the whole heading of what a site appends to an article, in
+# English, German, French and Spanish.
+ADVERT_LABEL = re.compile(
+    r"\W*+(advertisements?|sponsored( content)?|anzeige|werbung|publicité|publicidad)\W*+",
+    re.IGNORECASE,
+)
+APPENDIX_HEADING = re.compile(
+    r"(\d++ (replies|responses)|leave a (comment|reply)|related (articles|posts|stories)"
+    r"|ähnliche artikel|articles similaires|artículos relacionados"
+    r"|(\d++ |reader |user |leser)?(comments?|kommentare?|commentaires?|comentarios?))[\W\d]*+",
+    re.IGNORECASE,
+)
+
+# Such a heading ends an article only after a block of this length. Before that it is a byline.
+PARAGRAPH_LENGTH = 120
+
 ARTICLE_NAME = re.compile(r"content|(article|entry|main|post|story)([-_]?(body|content|text))?")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -32,12 +53,14 @@ class Layout:
     """The elements in ``furniture``, the marked ``article``, and the elements ``inside`` that.
 
     Where no article is marked, the smallest element that holds both the title and most of the other
-    text stands for it. Without a title the whole page is inside.
+    text stands for it. Without a title the whole page is inside. The ``appendix`` has the blocks
+    that only a heading such as "3 comments" sets apart.
     """
 
     furniture: set[Element]
     article: Element | None
     inside: set[Element]
+    appendix: frozenset[Block] = frozenset()
 
     @classmethod
     def of(cls, blocks: Sequence[Block], elements: Sequence[Element]) -> "Layout":
@@ -52,10 +75,43 @@ class Layout:
         for element in elements:
             if element.parent in inside:
                 inside.add(element)
-        return cls(furniture, article, inside)
+        layout = cls(furniture, article, inside)
+        remaining = [block for block in blocks if not layout.rules_out(block)]
+        return replace(layout, appendix=_find_appendix(remaining))
 
     def rules_out(self, block: Block) -> bool:
-        return block.element in self.furniture or block.element not in self.inside
+        if block.element in self.furniture or block.element not in self.inside:
+            return True
+        return block in self.appendix or bool(ADVERT_LABEL.fullmatch(block.text))
+
+
+def is_insert(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element that begins no block is an advert, or custom furniture.
+
+    The last word of a custom tag says what it is, as in ``cookie-banner``. A header may hold the
+    title, and is left to the block rules.
+    """
+    if "-" in tag:
+        kind = tag.rpartition("-")[2]
+        return kind in FURNITURE_WORDS and kind != "header"
+    return tag in INSERT_TAGS and not ADVERT_WORDS.isdisjoint(
+        _words_of(attributes.get("class", "").split())
+    )
+
+
+def _find_appendix(blocks: Sequence[Block]) -> frozenset[Block]:
+    """The blocks from an ``APPENDIX_HEADING`` on, unless a heading of its rank resumes the text."""
+    opening = (n for n, block in enumerate(blocks) if len(block.text) >= PARAGRAPH_LENGTH)
+    start, resumed_by = len(blocks), "h7"
+    for number in reversed(range(next(opening, start), start)):
+        block, tag = blocks[number], blocks[number].element.tag
+        if tag not in HEADING_TAGS or block.link_density == 1:
+            continue
+        if tag == "h1" or not APPENDIX_HEADING.fullmatch(block.text):
+            resumed_by = min(resumed_by, tag)
+        elif tag < resumed_by:
+            start = number
+    return frozenset(blocks[start:])
 
 
 def _find_furniture(blocks: Sequence[Block], elements: Sequence[Element]) -> set[Element]:
@@ -109,12 +165,16 @@ def _names(element: Element) -> list[str]:
 
 
 def _furniture_signs(element: Element) -> set[str]:
-    signs = {element.tag} & FURNITURE_TAGS
-    for name in _names(element):
+    return ({element.tag} & FURNITURE_TAGS) | (_words_of(_names(element)) & FURNITURE_WORDS)
+
+
+def _words_of(names: Sequence[str]) -> set[str]:
+    found = set()
+    for name in names:
         words = [word.lower() for word in NAME_WORD.findall(name)]
         if QUALIFIERS.isdisjoint(words[:1]):
-            signs |= FURNITURE_WORDS.intersection(words)
-    return signs
+            found.update(words)
+    return found
 
 
 def _article_mark(element: Element) -> int:

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from hopweave.llm import jobs
 from hopweave.llm.html_blocks import split_blocks
 from hopweave.llm.main_text import BlockRules, content_of, main_text
+from hopweave.llm.page_layout import is_insert
 from hopweave.session import small_table
 from tests.llm.support import corpus_folder, plan_of, read_rows, with_clashing_columns
 from tests.support.compare import assert_rows, rows_of
@@ -33,7 +34,7 @@ def article_of(page):
 
 
 def texts_of(page):
-    return [block.text for block in split_blocks(page)[0]]
+    return [block.text for block in split_blocks(page, is_insert)[0]]
 
 
 def test_every_sample_page_gives_exactly_its_article_in_one_scan(spark, sample_dir):
@@ -87,6 +88,40 @@ def test_blocks_are_judged_by_their_text_and_short_ones_by_their_neighbors(page,
     assert content_of(page) == expected
 
 
+@pytest.mark.parametrize("wrapper", ["<article>", "<div>"])
+@pytest.mark.parametrize(
+    "heading", ["Comments", "3 Responses", "Reader comments (12)", "Kommentare:", "Comentarios"]
+)
+def test_comments_that_only_a_heading_sets_apart_go(wrapper, heading):
+    comments = f"<h2>{heading}</h2><h4>A reader</h4><p>{REMARK}<h3>Leave a reply</h3><p>{REMARK}"
+    page = f"{wrapper}<h1>Flood</h1><p>{FIRST}<p>End.{comments}"
+    assert content_of(page) == ["Flood", FIRST, "End."]
+
+
+@pytest.mark.parametrize(
+    "blocks",
+    [
+        [("h4", "3 comments"), ("p", FIRST)],
+        [("p", FIRST), ("h2", "Comments"), ("p", REMARK), ("h2", "Strings"), ("p", SECOND)],
+        [("p", FIRST), ("h2", "Comments of the mayor"), ("p", REMARK)],
+        [("p", FIRST), ("h2", "Responses"), ("p", REMARK)],
+    ],
+)
+def test_sections_of_the_article_itself_stay(blocks):
+    page = "<article>" + "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks)
+    assert content_of(page) == [text for _, text in blocks]
+
+
+def test_inline_adverts_their_labels_and_custom_furniture_go():
+    page = f"""<cookie-banner><p>{REMARK}</cookie-banner><app-header-layout><article>
+        <p>{FIRST} <span class="inline-ad">Buy <span>boots</span> now</span> {SECOND}
+        <div>- Advertisement -</div><amp-ad><p>{REMARK}</amp-ad>
+        <pre>depth = 2 <span class="comment"># metres</span></pre>
+        <p>Since <relative-time>Monday</relative-time>.</p>
+        <user-comments><p>{REMARK}</user-comments>"""
+    assert content_of(page) == [f"{FIRST} {SECOND}", "depth = 2 # metres", "Since Monday."]
+
+
 def test_other_languages_and_other_rules():
     chinese = "夜里河水上涨了。" * 20
     assert content_of(f"{MENU}<div><p>{chinese}<p>完</div><div>版权</div>") == [chinese, "完"]
