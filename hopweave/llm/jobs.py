@@ -181,8 +181,9 @@ def whiten_embeddings(spark: SparkSession, data_dir: str, *, components: int = 1
     """Give each embedding's first whitened ``components``, a row each, with figures to audit them.
 
     An entry ``c`` is taken as the integer ``x = floor(64 * c) + 1000000``. With ``S`` the sums of
-    the ``n`` distinct vectors, ``deviation`` is the exact sum of ``(n * x - S) ** 2``, or null
-    where that does not fit a long.
+    the ``n`` distinct vectors, ``deviation`` is the exact sum of ``(n * x - S) ** 2``. That grows
+    with the square of ``n``, so ``wide_deviation`` has it in 38 digits. Each is null where the sum
+    does not fit it.
     """
     vectors = fixed_point(read_corpus(spark, data_dir, "embeddings"), "vec_id", "embedding", 64)
     shifted = F.transform(padded(width_of(vectors)), lambda x: x + 1_000_000)
@@ -190,19 +191,29 @@ def whiten_embeddings(spark: SparkSession, data_dir: str, *, components: int = 1
     whitening = fit_whitening(vectors, components)
 
     n, sums = F.lit(whitening.count).cast("bigint"), F.lit(whitening.sums)
-    gaps = F.zip_with("vector", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
-    deviation = F.aggregate(
-        gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
-    )
-    rows = whitening.apply(vectors).select("id", deviation.alias("deviation"), "whitened")
-    return rows.select("id", "deviation", F.posexplode("whitened")).select(
+
+    def deviation_as(kind: str) -> Column:
+        def gap_of(x: Column, total: Column) -> Column:
+            return F.try_subtract(F.try_multiply(n, x.cast(kind)), total)
+
+        return F.aggregate(
+            F.zip_with("vector", sums, gap_of),
+            F.lit(0).cast(kind),
+            lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)),
+        )
+
+    # Decimal arithmetic is slow, so only the rows that overflow a long take it.
+    wide = F.coalesce(deviation_as("bigint"), deviation_as("decimal(38)"))
+    rows = whitening.apply(vectors).select("id", wide.alias("wide_deviation"), "whitened")
+    return rows.select("id", "wide_deviation", F.posexplode("whitened")).select(
         F.col("id").alias("vec_id"),
         (F.col("pos") + 1).alias("component"),
         n.alias("n"),
-        "deviation",
+        F.col("wide_deviation").try_cast("bigint").alias("deviation"),
         F.col("col").alias("whitened"),
         F.lit(whitening.explained)[F.col("pos")].alias("explained"),
         F.lit(whitening.identity_error).alias("identity_error"),
+        "wide_deviation",
     )
 
 

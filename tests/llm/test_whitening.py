@@ -53,8 +53,8 @@ def plain_report(rows, components):
         axis = axis * np.sign(axis[np.abs(axis).argmax()])
         for id, vector in integers:
             gaps = n * np.array(vector) - sums
-            whitened = gaps / n @ axis / math.sqrt(value)
-            yield id, number, n, int(gaps @ gaps), whitened, value / values.sum(), 0.0
+            whitened, deviation = gaps / n @ axis / math.sqrt(value), int(gaps @ gaps)
+            yield id, number, n, deviation, whitened, value / values.sum(), 0.0, deviation
 
 
 def vectors_of(spark, rows):
@@ -105,6 +105,13 @@ def test_a_deviation_beyond_a_long_is_null(spark, tmp_path):
     assert rows_of(report, "vec_id", "deviation", "whitened") == [(1, None, -1.0), (2, None, 1.0)]
 
 
+@pytest.mark.parametrize("far", [1, 10**9 + 1, 2**56 + 2**10])
+def test_the_wide_deviation_is_exact_beyond_a_long(spark, tmp_path, far):
+    data_dir = corpus_folder(spark, tmp_path, embeddings=[(1, [0.0]), (2, [far / 64])])
+    report = jobs.whiten_embeddings(spark, data_dir)
+    assert rows_of(report, "vec_id", "wide_deviation") == [(1, far**2), (2, far**2)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [0.5, 1.0]), (2, [0.5, 1.0])]])
 def test_without_two_distinct_vectors_there_is_no_component(spark, tmp_path, rows):
     assert jobs.whiten_embeddings(spark, corpus_folder(spark, tmp_path, embeddings=rows)).isEmpty()
