@@ -88,7 +88,7 @@ class Graph:
         Repeats are merged in the partitioning of the join, so the links are shuffled once. Only the
         copies of a link that would crowd a task are merged before. Targets are not yet checked.
         """
-        links = self._bare_links()
+        links, lookup = self._bare_links(), never_broadcast(lookup)
         if self.multigraph or self.distinct_links:
             return self.attach(links, "src", lookup)
         if self.hubs("link").hashes_by_slices:
@@ -100,7 +100,7 @@ class Graph:
     def edges(self) -> DataFrame:
         """The induced edges, as ``keys``, ``src`` and ``dst``. No edge leaves its graph."""
         ids = self.vertices.select(self.vertex_key)
-        induced = self.attach(self.from_sources(ids), "dst", ids, "left_semi")
+        induced = self.attach(self.from_sources(ids), "dst", never_broadcast(ids), "left_semi")
         return induced.select(*self.keys, *ENDS)
 
     def attach(self, rows: DataFrame, end: str, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -173,4 +173,5 @@ def with_degrees(vertices: DataFrame, edges: DataFrame, keys: Sequence[str] = ()
         F.count_if(F.col("_end") == ENDS.index("dst")).alias("in_degree"),
         F.count_if(F.col("_end") == ENDS.index("src")).alias("out_degree"),
     )
-    return vertices.join(degrees, [*keys, "id"], "left").fillna(0, ["in_degree", "out_degree"])
+    joined = vertices.join(never_broadcast(degrees), [*keys, "id"], "left")
+    return joined.fillna(0, ["in_degree", "out_degree"])

@@ -20,7 +20,7 @@ from hopweave.storage import materialize
 
 def gather(graph: Graph) -> DataFrame:
     """``in_degree`` and ``nbr_sum`` of every ``id`` that a vertex links to, vertex or not."""
-    senders = never_broadcast(graph.vertices.select(*graph.vertex_key, "features"))
+    senders = graph.vertices.select(*graph.vertex_key, "features")
     messages = graph.from_sources(senders)
     return messages.groupBy(*graph.keys, F.col("dst").alias("id")).agg(
         F.count("*").alias("in_degree"),

@@ -146,10 +146,10 @@ def compacted(rows: DataFrame, most_rows: int) -> DataFrame:
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark a join side that carries vectors.
+    """Mark a join side that carries vectors, or has a row for every vertex.
 
-    Vectors compress so well that Spark, going by file size, would take a table for small enough to
-    broadcast when it is fifty times larger in memory.
+    Vectors and ids compress so well that Spark, going by file size, would take a table for small
+    enough to broadcast when it is fifty times larger in memory. The mark covers both sides.
     """
     return rows.hint("merge")
 

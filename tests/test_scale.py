@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hopweave.operators import skew
 from hopweave.operators.batching import Batching, assign_batches, count_batches
 from hopweave.operators.graph import Graph
-from hopweave.plans import evaluation, graphs, neighborhoods, profiles, scores
+from hopweave.plans import evaluation, files, graphs, neighborhoods, profiles, scores
 from hopweave.session import small_table
 from tests.support.brute_force import batches_of
 from tests.support.compare import rows_of
@@ -130,3 +130,15 @@ def test_copies_of_one_link_are_merged_before_the_shuffle(spark, shuffled_joins,
     edges = Graph(spark.range(5000), links).edges()
     assert "Union" in plan_of(edges)
     assert rows_of(edges) == rows_of(links.dropna().distinct())
+
+
+@pytest.mark.parametrize("multigraph", [False, True])
+def test_inducing_edges_broadcasts_neither_ids_nor_links(spark, plan_of, multigraph):
+    links = spark.range(100).selectExpr("id AS src", "id + 1 AS dst")
+    edges = Graph(spark.range(50), links, multigraph=multigraph).stored().edges()
+    assert "Broadcast" not in plan_of(edges)
+    assert rows_of(edges) == [(id, id + 1) for id in range(49)]
+
+
+def test_prepared_graphs_get_their_degrees_without_a_broadcast(spark, odd_dir, plan_of):
+    assert "Broadcast" not in plan_of(files.prepare_split_graphs(spark, odd_dir))
