@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from hopweave.model import Widths
 from hopweave.operators.edges import ENDS, both_ways, complete_links, low_to_high
-from hopweave.operators.skew import HotKeys, find_hot_keys, lookup_join, narrow_to, never_broadcast
+from hopweave.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    lookup_join,
+    narrow_to,
+    never_broadcast,
+    tasks_to_widen,
+)
 from hopweave.storage import materialize
 
 # What can crowd a task: the links of one source, those of one target, and the copies of one link.
@@ -82,25 +89,26 @@ class Graph:
         sources = narrow_to(self.vertices, links.select(F.col("src").alias("id")))
         return replace(self.with_vertices(sources), links=links)
 
-    def from_sources(self, lookup: DataFrame) -> DataFrame:
+    def from_sources(self, lookup: DataFrame, tasks: int | None = None) -> DataFrame:
         """The links joined to a table of vertices at ``src``, without repeats where those merge.
 
         Repeats are merged in the partitioning of the join, so the links are shuffled once. Only the
         copies of a link that would crowd a task are merged before. Targets are not yet checked.
+        ``tasks`` is as in ``lookup_join``.
         """
         links, lookup = self._bare_links(), never_broadcast(lookup)
-        if self.multigraph or self.distinct_links:
-            return self.attach(links, "src", lookup)
-        if self.hubs("link").hashes_by_slices:
+        merge = not (self.multigraph or self.distinct_links)
+        if merge and self.hubs("link").hashes_by_slices:
             is_hot = self.hubs("link").slices() > 1
             links = links.where(~is_hot).union(links.where(is_hot).distinct())
         on, sources = [*self._keys_of(links), "src"], lookup.withColumnRenamed("id", "src")
-        return lookup_join(links, sources, on, hot=self.hubs("src"), distinct=True)
+        return lookup_join(links, sources, on, hot=self.hubs("src"), distinct=merge, tasks=tasks)
 
     def edges(self) -> DataFrame:
         """The induced edges, as ``keys``, ``src`` and ``dst``. No edge leaves its graph."""
         ids = self.vertices.select(self.vertex_key)
-        induced = self.attach(self.from_sources(ids), "dst", never_broadcast(ids), "left_semi")
+        leaving = self.from_sources(ids, tasks_to_widen(self.links))
+        induced = self.attach(leaving, "dst", never_broadcast(ids), "left_semi")
         return induced.select(*self.keys, *ENDS)
 
     def attach(self, rows: DataFrame, end: str, lookup: DataFrame, how: str = "inner") -> DataFrame:

@@ -2,6 +2,7 @@
 
 Each edge picks up its source's vector in a join, and the vectors are summed per target. The sum is
 partial on the sending side, so a hub receives one row per task rather than one per neighbor.
+A sending task holds a sum for every target that it meets, so it gets a bounded number of links.
 Targets are never checked edge by edge: the join back to the vertices drops the foreign ones.
 """
 
@@ -14,14 +15,14 @@ from hopweave.errors import ConfigurationError
 from hopweave.functions.vectors import divided, vector_sum, with_bias, zeros
 from hopweave.model import Layout, Model
 from hopweave.operators.graph import Graph
-from hopweave.operators.skew import never_broadcast
+from hopweave.operators.skew import never_broadcast, tasks_to_widen
 from hopweave.storage import materialize
 
 
 def gather(graph: Graph) -> DataFrame:
     """``in_degree`` and ``nbr_sum`` of every ``id`` that a vertex links to, vertex or not."""
     senders = graph.vertices.select(*graph.vertex_key, "features")
-    messages = graph.from_sources(senders)
+    messages = graph.from_sources(senders, tasks_to_widen(graph.links))
     return messages.groupBy(*graph.keys, F.col("dst").alias("id")).agg(
         F.count("*").alias("in_degree"),
         vector_sum("features", graph.widths.features).alias("nbr_sum"),

@@ -32,6 +32,9 @@ MAX_BROADCAST_KEYS = 250_000
 # Narrow rows, such as pairs of ids, that are worth a task of their own.
 TASK_ROWS = 250_000
 
+# Narrow rows that one task may widen, each by a vector or to an entry of a hash table.
+WIDENED_TASK_ROWS = 400_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -88,31 +91,48 @@ def lookup_join(
     how: str = "inner",
     hot: HotKeys | None = None,
     distinct: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` table that has only a few rows per key.
 
     The rows of a hot key are dealt over several slices, and its lookup rows are copied to each.
     ``how`` is an inner join or any kind of left join. Pass ``hot`` when the hot keys are known, or
     are cheaper to find from a table that ``rows`` derives from. With ``distinct``, equal rows are
-    merged after the join's own shuffle; no single row may then have a crowd of copies.
+    merged after the join's own shuffle; no single row may then have a crowd of copies. With
+    ``tasks``, the join runs in at least that many, however small its input looks to Spark.
     """
+
+    def join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+        if tasks:
+            rows, lookup = rows.repartition(tasks, *keys), lookup.repartition(tasks, *keys)
+        elif distinct:
+            rows = rows.repartition(*keys)
+        return (rows.distinct() if distinct else rows).join(lookup, keys, how)
+
     if hot is None:
         (hot,) = find_hot_keys(rows, on)
     if not hot.hashes_by_slices:
-        rows = rows.repartition(*on).distinct() if distinct else rows
-        return rows.join(lookup, list(on), how)
+        return join(rows, lookup, list(on))
 
     slices = hot.slices()
     # The partition id spreads even identical rows, and a retried task arrives at the same salt.
     origin = [] if distinct else [F.spark_partition_id()]
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, *origin), slices))
-    if distinct:
-        salted = salted.repartition(*on, "_salt").distinct()
     same_types = {name: F.col(name).try_cast(rows.schema[name].dataType) for name in hot.columns}
     copies = lookup.withColumns(same_types).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
     )
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return join(salted, copies, [*on, "_salt"]).drop("_salt")
+
+
+def tasks_to_widen(rows: DataFrame) -> int | None:
+    """How many tasks it takes to widen these narrow rows; None if a single one could do it.
+
+    Spark sizes a task by the compressed bytes that it reads, not by what it makes of them. It would
+    hand a task millions of pairs of ids, which grow to gigabytes.
+    """
+    tasks = math.ceil(rows.count() / WIDENED_TASK_ROWS)
+    return max(tasks, rows.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
 
 
 def weighted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str) -> DataFrame:

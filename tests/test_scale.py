@@ -142,3 +142,15 @@ def test_inducing_edges_broadcasts_neither_ids_nor_links(spark, plan_of, multigr
 
 def test_prepared_graphs_get_their_degrees_without_a_broadcast(spark, odd_dir, plan_of):
     assert "Broadcast" not in plan_of(files.prepare_split_graphs(spark, odd_dir))
+
+
+@pytest.mark.parametrize("distinct", [False, True])
+@pytest.mark.parametrize("key", ["key", "payload % 5000 + 1"])
+def test_a_lookup_join_keeps_the_tasks_that_it_is_given(spark, skewed, key, distinct):
+    rows = skewed.selectExpr(f"{key} AS key", "payload").where("key != 1")
+    lookup = skew.never_broadcast(spark.range(5000).selectExpr("id AS key", "id AS value"))
+    joined = skew.lookup_join(rows, lookup, ["key"], distinct=distinct, tasks=9)
+    plain = (rows.distinct() if distinct else rows).join(lookup, "key")
+    digest = F.count("*"), F.sum(F.hash(*plain.columns))
+    assert joined.rdd.getNumPartitions() == 9
+    assert joined.agg(*digest).first() == plain.agg(*digest).first()
