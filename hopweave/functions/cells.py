@@ -32,8 +32,11 @@ class Cells:
     @cached_property
     def probabilities(self) -> np.ndarray:
         """The sigmoid of the scores; exactly 0 or 1 where doubles can hold nothing closer."""
+        values = np.negative(self.scores, dtype=float)
         with np.errstate(over="ignore"):
-            return 1.0 / (1.0 + np.exp(-self.scores))
+            np.exp(values, out=values)
+        values += 1.0
+        return np.divide(1.0, values, out=values)
 
     @cached_property
     def predicted(self) -> np.ndarray:

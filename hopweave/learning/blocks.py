@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hopweave.functions.arrow import BLOCK_ROWS, to_matrix
 from hopweave.functions.cells import Cells
 from hopweave.operators.totals import FAN_IN, Totals, sum_over_tasks
+from hopweave.session import session_setting
 from hopweave.storage import Scratch
 
 PACKED = "part bigint, inputs binary, labels binary, shares binary"
@@ -25,6 +26,9 @@ PACKED = "part bigint, inputs binary, labels binary, shares binary"
 # Blocks are large values: a dictionary cannot help, and a reader holds a whole row group of them.
 FILE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": 16 * 2**20}
 
+# Spark caches rows by the ten thousand, which would put all of a task's blocks in a single buffer.
+BLOCKS_PER_CACHED_BATCH = 4
+
 
 class Block(NamedTuple):
     """Vertices of one ``part``, such as a graph, and the ``shares`` that they have in averages."""
@@ -47,7 +51,9 @@ class Blocks:
     @contextmanager
     def cached(self) -> Iterator["Blocks"]:
         """Keep the stored rows on the executors. One that is lost costs only a re-read."""
-        self.packed.persist()
+        batch_size = "spark.sql.inMemoryColumnarStorage.batchSize"
+        with session_setting(self.packed.sparkSession, batch_size, BLOCKS_PER_CACHED_BATCH):
+            self.packed.persist()
         try:
             yield self
         finally:

@@ -3,7 +3,7 @@
 import math
 import time
 from collections.abc import Iterator, Sequence
-from contextlib import closing
+from contextlib import closing, contextmanager
 from functools import partial
 from itertools import islice
 from typing import NamedTuple
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hopweave.errors import EmptyGraphError
 from hopweave.learning.blocks import (
     Block,
+    Blocks,
     evaluate,
     measure_quality,
     pack,
@@ -145,8 +146,19 @@ def _after_epochs(
     rates: np.ndarray,
     trainer: SynchronousTrainer,
 ) -> list[Trial]:
-    with closing(_descend(graphs, inputs, starts, rates, trainer.batching)) as descent:
-        return next(islice(descent, trainer.epochs - 1, None))
+    """Train several models synchronously. Only their final weights are validated."""
+    with _training_set(graphs, inputs, trainer.batching) as (blocks, batch_count):
+        training, validation = (
+            Blocks(blocks.packed.where(F.col("part") == each)) for each in (TRAIN, VALIDATION)
+        )
+        candidates = np.stack(starts)
+        for _ in range(trainer.epochs):
+            are_equal = (candidates == candidates[0]).all()
+            distinct = candidates[:1] if are_equal else candidates
+            totals = training.total(partial(gradients_or_quality, candidates=distinct))
+            candidates = candidates - rates * totals["gradients"] / batch_count
+        quality = evaluate(validation, candidates)
+    return [Trial(each, *pair) for each, pair in zip(candidates, quality)]
 
 
 def _descend(
@@ -160,16 +172,25 @@ def _descend(
 
     One pass both validates the latest update and finds the gradient for the next.
     """
-    batch_count = count_batches(graphs.vertices.where("split = 'train'"), batching)
-    if batch_count == 0:
-        raise EmptyGraphError("there is no training vertex with valid features and labels")
-    part = F.when(F.col("split") == "train", TRAIN).otherwise(VALIDATION)
-    with temporary_blocks(pack(inputs, part)) as blocks:
+    with _training_set(graphs, inputs, batching) as (blocks, batch_count):
         candidates = np.stack(starts)
         totals = blocks.total(partial(gradients_or_quality, candidates=candidates))
-        if not pooled_quality(totals):
-            raise EmptyGraphError("there is no validation vertex with valid features and labels")
         while True:
             candidates = candidates - rates * totals["gradients"] / batch_count
             totals = blocks.total(partial(gradients_or_quality, candidates=candidates))
             yield [Trial(each, *pair) for each, pair in zip(candidates, pooled_quality(totals))]
+
+
+@contextmanager
+def _training_set(
+    graphs: Graph, inputs: DataFrame, batching: Batching
+) -> Iterator[tuple[Blocks, int]]:
+    """The blocks of both splits, neither of which may be empty, and the number of batches."""
+    batch_count = count_batches(graphs.vertices.where("split = 'train'"), batching)
+    if batch_count == 0:
+        raise EmptyGraphError("there is no training vertex with valid features and labels")
+    part = F.when(F.col("split") == "train", TRAIN).otherwise(VALIDATION)
+    if graphs.vertices.where(part == VALIDATION).isEmpty():
+        raise EmptyGraphError("there is no validation vertex with valid features and labels")
+    with temporary_blocks(pack(inputs, part)) as blocks:
+        yield blocks, batch_count
