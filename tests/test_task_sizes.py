@@ -11,6 +11,7 @@ TASKS = 6
 
 SUMMING_JOBS = [
     "evaluate_splits",
+    "layer_inputs",
 ]
 
 
