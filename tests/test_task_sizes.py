@@ -12,6 +12,7 @@ TASKS = 6
 SUMMING_JOBS = [
     "evaluate_splits",
     "layer_inputs",
+    "neighbor_mean",
 ]
 
 
