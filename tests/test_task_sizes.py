@@ -13,6 +13,7 @@ SUMMING_JOBS = [
     "evaluate_splits",
     "layer_inputs",
     "neighbor_mean",
+    "score_nodes",
 ]
 
 
