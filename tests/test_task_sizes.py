@@ -14,6 +14,7 @@ SUMMING_JOBS = [
     "layer_inputs",
     "neighbor_mean",
     "score_nodes",
+    "worst_scored_vertices",
 ]
 
 
