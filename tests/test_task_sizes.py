@@ -15,6 +15,7 @@ SUMMING_JOBS = [
     "neighbor_mean",
     "score_nodes",
     "worst_scored_vertices",
+    "neighbor_sum",
 ]
 
 
