@@ -16,6 +16,7 @@ SUMMING_JOBS = [
     "score_nodes",
     "worst_scored_vertices",
     "neighbor_sum",
+    "stream_score_updates",
 ]
 
 
