@@ -17,6 +17,7 @@ SUMMING_JOBS = [
     "worst_scored_vertices",
     "neighbor_sum",
     "stream_score_updates",
+    "learn_node_classifier",
 ]
 
 
