@@ -18,6 +18,7 @@ SUMMING_JOBS = [
     "neighbor_sum",
     "stream_score_updates",
     "learn_node_classifier",
+    "train_until_validation_stalls",
 ]
 
 
