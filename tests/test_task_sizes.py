@@ -19,6 +19,7 @@ SUMMING_JOBS = [
     "stream_score_updates",
     "learn_node_classifier",
     "train_until_validation_stalls",
+    "attach_batches",
 ]
 
 
