@@ -20,6 +20,7 @@ SUMMING_JOBS = [
     "learn_node_classifier",
     "train_until_validation_stalls",
     "attach_batches",
+    "batch_gradients",
 ]
 
 
