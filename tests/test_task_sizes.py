@@ -21,6 +21,7 @@ SUMMING_JOBS = [
     "train_until_validation_stalls",
     "attach_batches",
     "batch_gradients",
+    "batch_metrics",
 ]
 
 
