@@ -22,6 +22,7 @@ SUMMING_JOBS = [
     "attach_batches",
     "batch_gradients",
     "batch_metrics",
+    "cell_error",
 ]
 
 
