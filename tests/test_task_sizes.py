@@ -23,6 +23,7 @@ SUMMING_JOBS = [
     "batch_gradients",
     "batch_metrics",
     "cell_error",
+    "cell_loss",
 ]
 
 
