@@ -24,6 +24,7 @@ SUMMING_JOBS = [
     "batch_metrics",
     "cell_error",
     "cell_loss",
+    "linear_scores",
 ]
 
 
