@@ -25,6 +25,7 @@ SUMMING_JOBS = [
     "cell_error",
     "cell_loss",
     "linear_scores",
+    "mean_gradient",
 ]
 
 
