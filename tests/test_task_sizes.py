@@ -26,6 +26,7 @@ SUMMING_JOBS = [
     "cell_loss",
     "linear_scores",
     "mean_gradient",
+    "resume_synchronous_training",
 ]
 
 
