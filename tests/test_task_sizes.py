@@ -27,6 +27,7 @@ SUMMING_JOBS = [
     "linear_scores",
     "mean_gradient",
     "resume_synchronous_training",
+    "stack_batches",
 ]
 
 
