@@ -28,6 +28,7 @@ SUMMING_JOBS = [
     "mean_gradient",
     "resume_synchronous_training",
     "stack_batches",
+    "train_and_score_held_out",
 ]
 
 
