@@ -63,7 +63,9 @@ class Dataset:
 
     def graph_of(self, vertices: DataFrame, keys: tuple[str, ...] = ()) -> Graph:
         """The large graph's links between the given vertices."""
-        return Graph(vertices, self.links(), self.widths, keys, known_hubs=read_hubs(self.folder))
+        links, hubs = self.links(), read_hubs(self.folder)
+        nodes = self.table("node_features") if has_table(self.folder, "node_features") else None
+        return Graph(vertices, links, self.widths, keys, known_hubs=hubs, nodes=nodes)
 
     def graph(self, split: str) -> Graph:
         """The graph of one split: ``train``, ``val``, ``test``, or a SQL condition on the nodes."""
@@ -90,7 +92,7 @@ class Dataset:
     def collection_of(self, nodes: DataFrame, edges: DataFrame) -> Graph:
         """The graphs that some rows of the collection's tables make up."""
         vertices = valid_labels(valid_features(nodes, self.widths), self.widths)
-        return Graph(vertices, edges, self.widths, keys=("graph_id",), multigraph=True)
+        return Graph(vertices, edges, self.widths, keys=("graph_id",), multigraph=True, nodes=nodes)
 
     def model(self, name: str, layout: Layout = Layout.TWO_BIAS) -> Model:
         """A model of the weight table, which must fit ``layout``, or the one saved at a path."""

@@ -14,6 +14,7 @@ from hopweave.operators.skew import (
     lookup_join,
     narrow_to,
     never_broadcast,
+    tasks_for_vectors,
     tasks_to_widen,
 )
 from hopweave.storage import materialize
@@ -37,6 +38,7 @@ class Graph:
         distinct_links: Whether the links are known to have no repeats, which saves merging them.
         stored_vertices: Whether the vertices are cheap to read again, and need no checkpoint.
         known_hubs: The hot values of the links by the names of ``HOT_KEYS``, once they are known.
+        nodes: The table that the vertices were chosen from, if that is cheaper to count.
     """
 
     vertices: DataFrame
@@ -47,11 +49,16 @@ class Graph:
     distinct_links: bool = False
     stored_vertices: bool = False
     known_hubs: dict[str, HotKeys] = field(default_factory=dict, repr=False)
+    nodes: DataFrame | None = None
 
     @property
     def vertex_key(self) -> list[str]:
         return [*self.keys, "id"]
 
+    def vertex_tasks(self) -> int | None:
+        """How many tasks share the vertices' vectors; None if a plain shuffle has enough."""
+        return tasks_for_vectors(self.vertices if self.nodes is None else self.nodes)
+
     def with_vertices(self, vertices: DataFrame) -> "Graph":
         return replace(self, vertices=vertices, stored_vertices=False)
 

@@ -4,6 +4,7 @@ Each edge picks up its source's vector in a join, and the vectors are summed per
 partial on the sending side, so a hub receives one row per task rather than one per neighbor.
 A sending task holds a sum for every target that it meets, so it gets a bounded number of links.
 Targets are never checked edge by edge: the join back to the vertices drops the foreign ones.
+That join sorts vectors on both sides, so its tasks grow in number with the vertices.
 """
 
 from functools import reduce
@@ -15,7 +16,7 @@ from hopweave.errors import ConfigurationError
 from hopweave.functions.vectors import divided, vector_sum, with_bias, zeros
 from hopweave.model import Layout, Model
 from hopweave.operators.graph import Graph
-from hopweave.operators.skew import never_broadcast, tasks_to_widen
+from hopweave.operators.skew import never_broadcast, tasks_to_widen, vector_join
 from hopweave.storage import materialize
 
 
@@ -47,7 +48,7 @@ def neighbor_mean(graph: Graph, targets: DataFrame | None = None) -> DataFrame:
 
 
 def _means_at(targets: DataFrame, graph: Graph) -> DataFrame:
-    joined = targets.join(never_broadcast(gather(graph)), graph.vertex_key, "left")
+    joined = vector_join(targets, gather(graph), graph.vertex_key, graph.vertex_tasks(), "left")
     return sum_to_mean(joined, graph.widths.features)
 
 

@@ -35,6 +35,9 @@ TASK_ROWS = 250_000
 # Narrow rows that one task may widen, each by a vector or to an entry of a hash table.
 WIDENED_TASK_ROWS = 400_000
 
+# Rows with vectors that one task may sort, for a join or a grouping.
+VECTOR_TASK_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -135,6 +138,27 @@ def tasks_to_widen(rows: DataFrame) -> int | None:
     return max(tasks, rows.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
 
 
+def tasks_for_vectors(rows: DataFrame) -> int | None:
+    """How many tasks it takes to sort a vector per row; None if a plain shuffle has enough.
+
+    Spark merges small shuffle partitions, but adds none when all of them are too large.
+    """
+    tasks = math.ceil(rows.count() / VECTOR_TASK_ROWS)
+    return tasks if tasks > shuffle_partitions(rows.sparkSession) else None
+
+
+def spread(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Deal rows out by key to that many ``tasks``, if given, in place of the next shuffle."""
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def vector_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], tasks: int | None, how: str = "inner"
+) -> DataFrame:
+    """Join tables that carry vectors and have no hot key, in that many ``tasks`` if given."""
+    return spread(left, on, tasks).join(never_broadcast(spread(right, on, tasks)), list(on), how)
+
+
 def weighted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
     """Join ``rows`` to a stored ``lookup`` that has one narrow row per key, and knows its load.
 

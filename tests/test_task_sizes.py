@@ -3,8 +3,9 @@
 import pytest
 
 from hopweave.cli import JOBS
-from hopweave.operators import skew
+from hopweave.operators import neighbors, skew
 from hopweave.operators.graph import Graph
+from tests.support.compare import assert_rows, rows_of
 
 # More than the session has cores or shuffle partitions.
 TASKS = 6
@@ -45,3 +46,38 @@ def test_links_get_their_vectors_in_tasks_of_bounded_size(spark, odd_dir, odd, m
     monkeypatch.setattr(Graph, "from_sources", counting_tasks)
     JOBS[name](spark, odd_dir)
     assert task_counts and min(task_counts) >= TASKS
+
+
+AVERAGING_JOBS = [
+    "layer_inputs",
+]
+
+
+@pytest.fixture
+def few_vectors_per_task(odd, monkeypatch):
+    """A function after whose call the odd tables have vectors for ``TASKS`` tasks."""
+    rows = min(len(odd["graph_nodes"]), len(odd["node_features"])) // TASKS
+    return lambda: monkeypatch.setattr(skew, "VECTOR_TASK_ROWS", rows)
+
+
+def record_averaging_tasks(monkeypatch, module) -> list[int]:
+    """A list that gets the number of tasks each time that the module turns sums into means."""
+    sum_to_mean, task_counts = module.sum_to_mean, []
+
+    def counting_tasks(rows, width):
+        task_counts.append(rows.rdd.getNumPartitions())
+        return sum_to_mean(rows, width)
+
+    monkeypatch.setattr(module, "sum_to_mean", counting_tasks)
+    return task_counts
+
+
+@pytest.mark.parametrize("name", AVERAGING_JOBS)
+def test_vertices_get_their_sums_in_tasks_of_bounded_size(
+    spark, odd_dir, few_vectors_per_task, monkeypatch, name
+):
+    expected = rows_of(JOBS[name](spark, odd_dir))
+    few_vectors_per_task()
+    task_counts = record_averaging_tasks(monkeypatch, neighbors)
+    assert_rows(JOBS[name](spark, odd_dir), expected)
+    assert task_counts and min(task_counts) >= TASKS
