@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hopweave.functions.vectors import feature_problem, label_problem
 from hopweave.model import Widths
 from hopweave.operators.graph import Graph
-from hopweave.operators.skew import never_broadcast
+from hopweave.operators.skew import tasks_for_vectors, vector_join
 
 FLAGS = ("test", "val")
 
@@ -69,8 +69,9 @@ def labels_as_doubles(rows: DataFrame) -> DataFrame:
 
 def assemble(nodes: DataFrame, *vectors: DataFrame) -> DataFrame:
     """The nodes that have a row in every one of the vector tables, together with those vectors."""
+    tasks = tasks_for_vectors(nodes)
     for table in vectors:
-        nodes = nodes.join(never_broadcast(table), "id")
+        nodes = vector_join(nodes, table, ["id"], tasks)
     return nodes
 
 

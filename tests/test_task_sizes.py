@@ -50,6 +50,7 @@ def test_links_get_their_vectors_in_tasks_of_bounded_size(spark, odd_dir, odd, m
 
 AVERAGING_JOBS = [
     "layer_inputs",
+    "neighbor_mean",
 ]
 
 
@@ -81,3 +82,17 @@ def test_vertices_get_their_sums_in_tasks_of_bounded_size(
     task_counts = record_averaging_tasks(monkeypatch, neighbors)
     assert_rows(JOBS[name](spark, odd_dir), expected)
     assert task_counts and min(task_counts) >= TASKS
+
+
+SORTING_JOBS = [
+    "assemble_vertices",
+]
+
+
+@pytest.mark.parametrize("name", SORTING_JOBS)
+def test_vectors_are_sorted_in_tasks_of_bounded_size(spark, odd_dir, few_vectors_per_task, name):
+    expected = rows_of(JOBS[name](spark, odd_dir))
+    few_vectors_per_task()
+    result = JOBS[name](spark, odd_dir)
+    assert result.rdd.getNumPartitions() >= TASKS
+    assert_rows(result, expected)
