@@ -51,6 +51,7 @@ def test_links_get_their_vectors_in_tasks_of_bounded_size(spark, odd_dir, odd, m
 AVERAGING_JOBS = [
     "layer_inputs",
     "neighbor_mean",
+    "score_nodes",
 ]
 
 
