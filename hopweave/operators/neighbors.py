@@ -16,7 +16,7 @@ from hopweave.errors import ConfigurationError
 from hopweave.functions.vectors import divided, vector_sum, with_bias, zeros
 from hopweave.model import Layout, Model
 from hopweave.operators.graph import Graph
-from hopweave.operators.skew import never_broadcast, tasks_to_widen, vector_join
+from hopweave.operators.skew import tasks_to_widen, vector_join
 from hopweave.storage import materialize
 
 
@@ -33,7 +33,7 @@ def gather(graph: Graph) -> DataFrame:
 def neighbor_sum(graph: Graph) -> DataFrame:
     """``in_degree`` and ``nbr_sum`` of every vertex that has an incoming edge."""
     ids = graph.vertices.select(graph.vertex_key)
-    return gather(graph).join(never_broadcast(ids), graph.vertex_key)
+    return vector_join(gather(graph), ids, graph.vertex_key, graph.vertex_tasks())
 
 
 def neighbor_mean(graph: Graph, targets: DataFrame | None = None) -> DataFrame:

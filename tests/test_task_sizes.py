@@ -88,6 +88,7 @@ def test_vertices_get_their_sums_in_tasks_of_bounded_size(
 
 SORTING_JOBS = [
     "assemble_vertices",
+    "neighbor_sum",
 ]
 
 
