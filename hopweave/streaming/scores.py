@@ -8,7 +8,7 @@ from hopweave.model import Model
 from hopweave.operators.graph import Graph
 from hopweave.operators.neighbors import as_seen_by, gather, sum_to_mean, with_input
 from hopweave.operators.scoring import probabilities
-from hopweave.operators.skew import lookup_join, narrow_to, never_broadcast
+from hopweave.operators.skew import lookup_join, narrow_to, never_broadcast, tasks_for_vectors
 from hopweave.sources.checked import QUARANTINE
 from hopweave.sources.feature_store import check_updates
 from hopweave.storage import Location
@@ -40,7 +40,8 @@ def follow_updates(
         checked = check_updates(batch, graph.widths.features)
         quarantine.append(number, checked.rejected)
         sums = narrow_to(neighbor_sums(), batch.select("id"))
-        joined = lookup_join(checked.accepted, never_broadcast(sums), ["id"], "left")
+        tasks = tasks_for_vectors(batch.select("id").union(sums.select("id")))
+        joined = lookup_join(checked.accepted, never_broadcast(sums), ["id"], "left", tasks=tasks)
         inputs = with_input(sum_to_mean(joined, graph.widths.features), model.layout)
         scores.append(number, probabilities(inputs.select("update_id", "id", "h"), model.weights))
 

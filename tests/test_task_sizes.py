@@ -5,6 +5,7 @@ import pytest
 from hopweave.cli import JOBS
 from hopweave.operators import neighbors, skew
 from hopweave.operators.graph import Graph
+from hopweave.streaming import scores
 from tests.support.compare import assert_rows, rows_of
 
 # More than the session has cores or shuffle partitions.
@@ -99,3 +100,14 @@ def test_vectors_are_sorted_in_tasks_of_bounded_size(spark, odd_dir, few_vectors
     result = JOBS[name](spark, odd_dir)
     assert result.rdd.getNumPartitions() >= TASKS
     assert_rows(result, expected)
+
+
+def test_updates_get_their_sums_in_tasks_of_bounded_size(
+    spark, odd_dir, few_vectors_per_task, monkeypatch
+):
+    expected = rows_of(JOBS["stream_score_updates"](spark, odd_dir))
+    few_vectors_per_task()
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    task_counts = record_averaging_tasks(monkeypatch, scores)
+    assert_rows(JOBS["stream_score_updates"](spark, odd_dir), expected)
+    assert task_counts and min(task_counts) >= TASKS
