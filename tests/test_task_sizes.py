@@ -56,6 +56,7 @@ AVERAGING_JOBS = [
     "worst_scored_vertices",
     "learn_node_classifier",
     "train_until_validation_stalls",
+    "attach_batches",
 ]
 
 
