@@ -15,6 +15,7 @@ from hopweave.functions.arrow import in_blocks, to_column, to_matrix
 from hopweave.functions.cells import Cells
 from hopweave.functions.hashing import DEFAULT_SEED, portable_uniform
 from hopweave.model import Layout, Model, Widths
+from hopweave.operators.skew import spread
 
 
 def infer_widths(features: DataFrame, labels: DataFrame) -> Widths | None:
@@ -64,15 +65,19 @@ def weight_matrix(cells: DataFrame, shape: tuple[int, int]) -> np.ndarray:
     return weights
 
 
-def batch_gradients(batched: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Per ``batch_id`` and ``i``: the ``gradient`` of each label, summed over the batch."""
+def batch_gradients(batched: DataFrame, weights: np.ndarray, tasks: int | None = None) -> DataFrame:
+    """Per ``batch_id`` and ``i``: the ``gradient`` of each label, summed over the batch.
+
+    With ``tasks``, the batches are dealt out to that many.
+    """
 
     def one_batch(key: tuple[pa.Scalar, ...], batch: pa.Table) -> pa.Table:
         cells = Cells(to_matrix(batch["h"]), weights, to_matrix(batch["labels"]))
         rows = matrix_rows(cells.gradient(), "gradient")
         return rows.add_column(0, "batch_id", pa.repeat(key[0], len(rows)))
 
-    by_batch = batched.select("batch_id", "h", "labels").groupBy("batch_id")
+    members = batched.select("batch_id", "h", "labels")
+    by_batch = spread(members, ["batch_id"], tasks).groupBy("batch_id")
     return by_batch.applyInArrow(one_batch, "batch_id bigint, i int, gradient array<double>")
 
 

@@ -40,7 +40,7 @@ def batch_gradients(
     classifier, graph = data.model(model), data.graph("train").stored()
     assignment = assign_batches(graph.vertices.select("id"), batches)
     batched = attach_batches(inputs_for(classifier, graph), assignment)
-    return gradients.batch_gradients(batched, classifier.weights)
+    return gradients.batch_gradients(batched, classifier.weights, graph.vertex_tasks())
 
 
 def mean_gradient(

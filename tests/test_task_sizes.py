@@ -57,6 +57,7 @@ AVERAGING_JOBS = [
     "learn_node_classifier",
     "train_until_validation_stalls",
     "attach_batches",
+    "batch_gradients",
 ]
 
 
@@ -93,6 +94,7 @@ def test_vertices_get_their_sums_in_tasks_of_bounded_size(
 SORTING_JOBS = [
     "assemble_vertices",
     "neighbor_sum",
+    "batch_gradients",
 ]
 
 
