@@ -58,6 +58,7 @@ AVERAGING_JOBS = [
     "train_until_validation_stalls",
     "attach_batches",
     "batch_gradients",
+    "batch_metrics",
 ]
 
 
