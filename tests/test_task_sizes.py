@@ -59,6 +59,7 @@ AVERAGING_JOBS = [
     "attach_batches",
     "batch_gradients",
     "batch_metrics",
+    "cell_error",
 ]
 
 
