@@ -60,6 +60,7 @@ AVERAGING_JOBS = [
     "batch_gradients",
     "batch_metrics",
     "cell_error",
+    "cell_loss",
 ]
 
 
