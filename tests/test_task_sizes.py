@@ -61,6 +61,7 @@ AVERAGING_JOBS = [
     "batch_metrics",
     "cell_error",
     "cell_loss",
+    "linear_scores",
 ]
 
 
