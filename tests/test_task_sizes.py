@@ -62,6 +62,7 @@ AVERAGING_JOBS = [
     "cell_error",
     "cell_loss",
     "linear_scores",
+    "mean_gradient",
 ]
 
 
