@@ -86,13 +86,15 @@ def attach_batches(inputs: DataFrame, assignment: DataFrame) -> DataFrame:
     return skew.never_broadcast(inputs).join(assignment, "id")
 
 
-def stack_batches(batched: DataFrame) -> DataFrame:
+def stack_batches(batched: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per batch, with ``ids``, ``inputs`` and ``labels`` aligned by ascending id.
 
-    The collected lists are no longer than the batch size.
+    The collected lists are no longer than the batch size. With ``tasks``, the batches are dealt out
+    to that many.
     """
     members = F.sort_array(F.collect_list(F.struct("id", "h", "labels")))
-    stacked = batched.repartition("batch_id").groupBy("batch_id").agg(members.alias("members"))
+    dealt = batched.repartition(tasks, "batch_id") if tasks else batched.repartition("batch_id")
+    stacked = dealt.groupBy("batch_id").agg(members.alias("members"))
     return stacked.select(
         "batch_id",
         F.col("members.id").alias("ids"),

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hopweave.dataset import Dataset
 from hopweave.operators import batching
 from hopweave.operators.batching import Batching
+from hopweave.operators.graph import Graph
 from hopweave.operators.neighbors import layer_inputs
 from hopweave.operators.vertices import labels_as_doubles
 from hopweave.storage import output_folder
@@ -32,7 +33,7 @@ def attach_batches(
     batches: Batching = Batching(),
 ) -> DataFrame:
     """Route each training vertex's input and labels to its batch. Writes ``training_set``."""
-    rows = labels_as_doubles(_batched_inputs(Dataset(spark, data_dir), batches))
+    rows = labels_as_doubles(_batched_inputs(Dataset(spark, data_dir).graph("train"), batches))
     return (output_folder(spark, output_dir) / "training_set").write_table(rows)
 
 
@@ -40,11 +41,12 @@ def stack_batches(
     spark: SparkSession, data_dir: str, *, batches: Batching = Batching()
 ) -> DataFrame:
     """Stack each training batch's inputs and labels into matrices with aligned rows."""
-    return batching.stack_batches(_batched_inputs(Dataset(spark, data_dir), batches))
+    graph = Dataset(spark, data_dir).graph("train")
+    return batching.stack_batches(_batched_inputs(graph, batches), graph.vertex_tasks())
 
 
-def _batched_inputs(data: Dataset, batches: Batching) -> DataFrame:
-    graph = data.graph("train").stored()
+def _batched_inputs(graph: Graph, batches: Batching) -> DataFrame:
+    graph = graph.stored()
     assignment = batching.assign_batches(graph.vertices.select("id"), batches)
     batched = batching.attach_batches(layer_inputs(graph), assignment)
     return batched.select("id", "batch_id", "h", "labels")

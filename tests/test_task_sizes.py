@@ -64,6 +64,7 @@ AVERAGING_JOBS = [
     "linear_scores",
     "mean_gradient",
     "resume_synchronous_training",
+    "stack_batches",
 ]
 
 
@@ -101,6 +102,7 @@ SORTING_JOBS = [
     "assemble_vertices",
     "neighbor_sum",
     "batch_gradients",
+    "stack_batches",
 ]
 
 
