@@ -1,10 +1,11 @@
 """Neighborhood aggregation, the model's one pass over the edges.
 
-Each edge picks up its source's vector in a join, and the vectors are summed per target. The sum is
-partial on the sending side, so a hub receives one row per task rather than one per neighbor.
-A sending task holds a sum for every target that it meets, so it gets a bounded number of links.
+Each edge picks up its source's vector in a join, and the vectors are summed per target. A task holds
+a sum for every target that it meets, so on a large graph the vectors are dealt out by target, to
+tasks that grow in number with the links and the vertices. A hub's vectors are summed on the sending
+side, so it receives one row per task rather than one per neighbor.
 Targets are never checked edge by edge: the join back to the vertices drops the foreign ones.
-That join sorts vectors on both sides, so its tasks grow in number with the vertices.
+That join runs in the tasks that made the sums.
 """
 
 from functools import reduce
@@ -16,24 +17,47 @@ from hopweave.errors import ConfigurationError
 from hopweave.functions.vectors import divided, vector_sum, with_bias, zeros
 from hopweave.model import Layout, Model
 from hopweave.operators.graph import Graph
-from hopweave.operators.skew import tasks_to_widen, vector_join
+from hopweave.operators.skew import spread, tasks_to_widen, vector_join
 from hopweave.storage import materialize
 
 
 def gather(graph: Graph) -> DataFrame:
     """``in_degree`` and ``nbr_sum`` of every ``id`` that a vertex links to, vertex or not."""
+    return _sums(graph, _summing_tasks(graph))
+
+
+def _summing_tasks(graph: Graph) -> int | None:
+    """Enough tasks for both the links and the vertices; None if plain shuffles will do."""
+    return max(filter(None, (tasks_to_widen(graph.links), graph.vertex_tasks())), default=None)
+
+
+def _sums(graph: Graph, tasks: int | None) -> DataFrame:
+    target = [*graph.keys, "dst"]
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(target).agg(
+            F.sum("in_degree").alias("in_degree"),
+            vector_sum("nbr_sum", graph.widths.features).alias("nbr_sum"),
+        )
+
     senders = graph.vertices.select(*graph.vertex_key, "features")
-    messages = graph.from_sources(senders, tasks_to_widen(graph.links))
-    return messages.groupBy(*graph.keys, F.col("dst").alias("id")).agg(
-        F.count("*").alias("in_degree"),
-        vector_sum("features", graph.widths.features).alias("nbr_sum"),
+    messages = graph.from_sources(senders, tasks).select(
+        *target, F.lit(1).alias("in_degree"), F.col("features").alias("nbr_sum")
     )
+    if tasks and graph.hubs("dst").hashes_by_slices:
+        to_hub = graph.hubs("dst").slices() > 1
+        messages = messages.where(~to_hub).unionByName(add_up(messages.where(to_hub)))
+    return add_up(spread(messages, target, tasks)).withColumnRenamed("dst", "id")
+
+
+def _with_sums(targets: DataFrame, graph: Graph, how: str = "inner") -> DataFrame:
+    tasks = _summing_tasks(graph)
+    return vector_join(targets, _sums(graph, tasks), graph.vertex_key, tasks, how)
 
 
 def neighbor_sum(graph: Graph) -> DataFrame:
     """``in_degree`` and ``nbr_sum`` of every vertex that has an incoming edge."""
-    ids = graph.vertices.select(graph.vertex_key)
-    return vector_join(gather(graph), ids, graph.vertex_key, graph.vertex_tasks())
+    return _with_sums(graph.vertices.select(graph.vertex_key), graph)
 
 
 def neighbor_mean(graph: Graph, targets: DataFrame | None = None) -> DataFrame:
@@ -48,8 +72,7 @@ def neighbor_mean(graph: Graph, targets: DataFrame | None = None) -> DataFrame:
 
 
 def _means_at(targets: DataFrame, graph: Graph) -> DataFrame:
-    joined = vector_join(targets, gather(graph), graph.vertex_key, graph.vertex_tasks(), "left")
-    return sum_to_mean(joined, graph.widths.features)
+    return sum_to_mean(_with_sums(targets, graph, "left"), graph.widths.features)
 
 
 def sum_to_mean(rows: DataFrame, width: int) -> DataFrame:

@@ -141,10 +141,13 @@ def tasks_to_widen(rows: DataFrame) -> int | None:
 def tasks_for_vectors(rows: DataFrame) -> int | None:
     """How many tasks it takes to sort a vector per row; None if a plain shuffle has enough.
 
-    Spark merges small shuffle partitions, but adds none when all of them are too large.
+    Spark adds no shuffle partitions when all of them are too large. It also merges those that look
+    small when compressed, down to one for each core, so a plain shuffle is sure of no more.
     """
     tasks = math.ceil(rows.count() / VECTOR_TASK_ROWS)
-    return tasks if tasks > shuffle_partitions(rows.sparkSession) else None
+    partitions = shuffle_partitions(rows.sparkSession)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(tasks, partitions) if tasks > min(partitions, cores) else None
 
 
 def spread(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:

@@ -1,8 +1,10 @@
 """Jobs that sum over neighbors use more tasks for more links, whatever the session's settings."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from hopweave.cli import JOBS
+from hopweave.model import Widths
 from hopweave.operators import neighbors, skew
 from hopweave.operators.graph import Graph
 from hopweave.streaming import scores
@@ -125,3 +127,53 @@ def test_updates_get_their_sums_in_tasks_of_bounded_size(
     task_counts = record_averaging_tasks(monkeypatch, scores)
     assert_rows(JOBS["stream_score_updates"](spark, odd_dir), expected)
     assert task_counts and min(task_counts) >= TASKS
+
+
+def test_tasks_that_sort_vectors_are_not_merged(spark, odd_dir, few_vectors_per_task, setting):
+    expected = rows_of(JOBS["assemble_vertices"](spark, odd_dir))
+    few_vectors_per_task()
+    setting("spark.sql.shuffle.partitions", 3 * TASKS)
+    result = JOBS["assemble_vertices"](spark, odd_dir)
+    assert result.rdd.getNumPartitions() >= TASKS
+    assert_rows(result, expected)
+
+
+@pytest.mark.parametrize("multigraph", [False, True])
+def test_a_hub_crowds_no_summing_task(spark, monkeypatch, multigraph):
+    size, spread, loads = 6000, skew.spread, []
+
+    def counting_rows(*arguments):
+        dealt = spread(*arguments)
+        loads.extend(count for _, count in dealt.groupBy(F.spark_partition_id()).count().collect())
+        return dealt
+
+    # Each vertex links to the next one, and twice to vertex 0.
+    vertices = spark.range(size).selectExpr("id", "array(double(id), 1D) AS features")
+    links = spark.range(size).selectExpr("id AS src", "explode(array(id + 1, 0, 0)) AS dst")
+    monkeypatch.setattr(skew, "WIDENED_TASK_ROWS", 3 * size // TASKS)
+    monkeypatch.setattr(neighbors, "spread", counting_rows)
+    sums = neighbors.neighbor_sum(Graph(vertices, links, Widths(2, 1), multigraph=multigraph))
+
+    degree = 2 * size if multigraph else size
+    hub = (0, degree, [degree * (size - 1) / 2, degree])
+    assert_rows(sums, [hub, *((id, 1, [id - 1, 1]) for id in range(1, size))])
+    assert len(loads) == TASKS and max(loads) < 1.5 * size / TASKS
+
+
+SCORING_AND_TRAINING_JOBS = [
+    "score_nodes",
+]
+
+
+@pytest.mark.parametrize("name", SCORING_AND_TRAINING_JOBS)
+def test_sums_are_made_in_tasks_of_bounded_size(spark, odd_dir, odd, monkeypatch, name):
+    expected, task_counts = rows_of(JOBS[name](spark, odd_dir)), []
+
+    def counting_tasks(vertices, sums, *arguments):
+        task_counts.append(sums.rdd.getNumPartitions())
+        return skew.vector_join(vertices, sums, *arguments)
+
+    monkeypatch.setattr(skew, "WIDENED_TASK_ROWS", len(odd["graph_links"]) // TASKS)
+    monkeypatch.setattr(neighbors, "vector_join", counting_tasks)
+    assert_rows(JOBS[name](spark, odd_dir), expected)
+    assert task_counts and min(task_counts) >= TASKS
