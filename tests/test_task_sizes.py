@@ -165,6 +165,7 @@ SCORING_AND_TRAINING_JOBS = [
     "worst_scored_vertices",
     "learn_node_classifier",
     "train_until_validation_stalls",
+    "attach_batches",
 ]
 
 
