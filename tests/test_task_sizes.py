@@ -166,6 +166,7 @@ SCORING_AND_TRAINING_JOBS = [
     "learn_node_classifier",
     "train_until_validation_stalls",
     "attach_batches",
+    "batch_metrics",
 ]
 
 
