@@ -167,6 +167,7 @@ SCORING_AND_TRAINING_JOBS = [
     "train_until_validation_stalls",
     "attach_batches",
     "batch_metrics",
+    "cell_error",
 ]
 
 
