@@ -168,6 +168,7 @@ SCORING_AND_TRAINING_JOBS = [
     "attach_batches",
     "batch_metrics",
     "cell_error",
+    "cell_loss",
 ]
 
 
