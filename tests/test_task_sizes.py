@@ -169,6 +169,7 @@ SCORING_AND_TRAINING_JOBS = [
     "batch_metrics",
     "cell_error",
     "cell_loss",
+    "linear_scores",
 ]
 
 
