@@ -170,6 +170,7 @@ SCORING_AND_TRAINING_JOBS = [
     "cell_error",
     "cell_loss",
     "linear_scores",
+    "mean_gradient",
 ]
 
 
