@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,11 @@ class Graph:
     def vertex_key(self) -> list[str]:
         return [*self.keys, "id"]
 
+    @cached_property
+    def link_tasks(self) -> int | None:
+        """How many tasks share the links in a join at their sources; None if one could do it."""
+        return tasks_to_widen(self.links)
+
     def vertex_tasks(self) -> int | None:
         """How many tasks share the vertices' vectors; None if a plain shuffle has enough."""
         return tasks_for_vectors(self.vertices if self.nodes is None else self.nodes)
@@ -114,7 +120,7 @@ class Graph:
     def edges(self) -> DataFrame:
         """The induced edges, as ``keys``, ``src`` and ``dst``. No edge leaves its graph."""
         ids = self.vertices.select(self.vertex_key)
-        leaving = self.from_sources(ids, tasks_to_widen(self.links))
+        leaving = self.from_sources(ids, self.link_tasks)
         induced = self.attach(leaving, "dst", never_broadcast(ids), "left_semi")
         return induced.select(*self.keys, *ENDS)
 
@@ -132,7 +138,8 @@ class Graph:
     def find_hubs(self, link_count: int | None = None) -> None:
         """Search the links for their hot values now, more closely if they are known to be few."""
         keys = ([*self._keys_of(self.links), *columns] for columns in HOT_KEYS.values())
-        hot = find_hot_keys(self.links, *keys, size=link_count)
+        tasks = self.link_tasks if link_count is None else tasks_to_widen(self.links, link_count)
+        hot = find_hot_keys(self.links, *keys, size=link_count, tasks=tasks)
         self.known_hubs.update(zip(HOT_KEYS, hot, strict=True))
 
     def _bare_links(self) -> DataFrame:

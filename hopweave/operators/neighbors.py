@@ -17,7 +17,7 @@ from hopweave.errors import ConfigurationError
 from hopweave.functions.vectors import divided, vector_sum, with_bias, zeros
 from hopweave.model import Layout, Model
 from hopweave.operators.graph import Graph
-from hopweave.operators.skew import spread, tasks_to_widen, vector_join
+from hopweave.operators.skew import spread, vector_join
 from hopweave.storage import materialize
 
 
@@ -28,7 +28,7 @@ def gather(graph: Graph) -> DataFrame:
 
 def _summing_tasks(graph: Graph) -> int | None:
     """Enough tasks for both the links and the vertices; None if plain shuffles will do."""
-    return max(filter(None, (tasks_to_widen(graph.links), graph.vertex_tasks())), default=None)
+    return max(filter(None, (graph.link_tasks, graph.vertex_tasks())), default=None)
 
 
 def _sums(graph: Graph, tasks: int | None) -> DataFrame:

@@ -56,15 +56,18 @@ class HotKeys:
         return F.expr(f"CASE {cases} ELSE 1 END") if cases else F.lit(1)
 
 
-def find_hot_keys(rows: DataFrame, *keys: Sequence[str], size: int | None = None) -> list[HotKeys]:
+def find_hot_keys(
+    rows: DataFrame, *keys: Sequence[str], size: int | None = None, tasks: int | None = None
+) -> list[HotKeys]:
     """Find the hot values of each of the given keys, in one pass over a sample of the rows.
 
     A value is hot if it would fill half a shuffle partition, so there are at most twice as many as
     there are partitions. The sample only decides how rows are spread, never what a join returns.
     If the rough ``size`` of the table is given, a small one is sampled more densely, or whole.
+    If the rows go to more ``tasks`` than the session has partitions, those take their place.
     """
     fraction = min(1.0, max(SAMPLE_FRACTION, SAMPLE_ROWS / size)) if size else SAMPLE_FRACTION
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = max(shuffle_partitions(rows.sparkSession), tasks or 1)
     hashes = rows.select(F.array(*(F.xxhash64(*key) for key in keys)).alias("hashes"))
     heaviest = (
         hashes.sample(fraction=fraction, seed=1)
@@ -128,13 +131,13 @@ def lookup_join(
     return join(salted, copies, [*on, "_salt"]).drop("_salt")
 
 
-def tasks_to_widen(rows: DataFrame) -> int | None:
+def tasks_to_widen(rows: DataFrame, size: int | None = None) -> int | None:
     """How many tasks it takes to widen these narrow rows; None if a single one could do it.
 
     Spark sizes a task by the compressed bytes that it reads, not by what it makes of them. It would
-    hand a task millions of pairs of ids, which grow to gigabytes.
+    hand a task millions of pairs of ids, which grow to gigabytes. A known ``size`` saves a count.
     """
-    tasks = math.ceil(rows.count() / WIDENED_TASK_ROWS)
+    tasks = math.ceil((rows.count() if size is None else size) / WIDENED_TASK_ROWS)
     return max(tasks, rows.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
 
 

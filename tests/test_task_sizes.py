@@ -9,6 +9,7 @@ from hopweave.operators import neighbors, skew
 from hopweave.operators.graph import Graph
 from hopweave.streaming import scores
 from tests.support.compare import assert_rows, rows_of
+from tests.support.tables import write_tables
 
 # More than the session has cores or shuffle partitions.
 TASKS = 6
@@ -188,3 +189,29 @@ def test_sums_are_made_in_tasks_of_bounded_size(spark, odd_dir, odd, monkeypatch
     monkeypatch.setattr(neighbors, "vector_join", counting_tasks)
     assert_rows(JOBS[name](spark, odd_dir), expected)
     assert task_counts and min(task_counts) >= TASKS
+
+
+BUSY_SOURCE_JOBS = [
+    "worst_scored_vertices",
+]
+
+
+@pytest.mark.parametrize("name", BUSY_SOURCE_JOBS)
+def test_a_source_that_would_fill_a_task_is_split(spark, odd, tmp_path, monkeypatch, name):
+    # Vertex 3 sends a tenth of the links: under half a shuffle partition, but more than a task.
+    links = [*odd["graph_links"], *((3, id, None) for id, *_ in odd["graph_nodes"])]
+    data_dir = write_tables(tmp_path, {**odd, "graph_links": links})
+    expected = rows_of(JOBS[name](spark, data_dir))
+    from_sources, task_counts = Graph.from_sources, []
+
+    def counting_tasks(*arguments):
+        messages = from_sources(*arguments)
+        placed = rows_of(messages.select("src", F.spark_partition_id()))
+        task_counts.append(len({task for source, task in placed if source == 3}))
+        return messages
+
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "WIDENED_TASK_ROWS", len(links) // (2 * TASKS))
+    monkeypatch.setattr(Graph, "from_sources", counting_tasks)
+    assert_rows(JOBS[name](spark, data_dir), expected)
+    assert max(task_counts) >= TASKS
