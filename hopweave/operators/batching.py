@@ -47,7 +47,8 @@ def assign_batches(vertices: DataFrame, batching: Batching = Batching()) -> Data
     groups = ["split", "bucket"] if "split" in vertices.columns else ["bucket"]
     bucketed, vertex_count = _with_buckets(materialize(vertices), batching)
     crowded = vertex_count > skew.MAX_WINDOW_ROWS and skew.has_crowded_group(bucketed, groups)
-    ranked = skew.with_position(bucketed, groups, "id", crowded)
+    tasks = skew.tasks_to_widen(bucketed, vertex_count)
+    ranked = skew.with_position(bucketed, groups, "id", crowded, tasks)
     batch_id = F.expr(f"position div {batching.batch_size} * _bucket_count + bucket")
     return ranked.select(*vertices.columns, "bucket", batch_id.alias("batch_id"))
 

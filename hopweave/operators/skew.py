@@ -224,23 +224,27 @@ def _are_few(keys: DataFrame) -> bool:
     return keys.count() <= MAX_BROADCAST_KEYS
 
 
-def with_position(rows: DataFrame, groups: Sequence[str], order: str, crowded: bool) -> DataFrame:
+def with_position(
+    rows: DataFrame, groups: Sequence[str], order: str, crowded: bool, tasks: int | None = None
+) -> DataFrame:
     """Add each row's zero-based ``position`` within its group, ordered by a unique column.
 
     Where a group may be too ``crowded`` for one task, groups are cut into ranges that are ranked
-    separately and then shifted by the number of rows in the ranges before them.
+    separately and then shifted by the number of rows in the ranges before them. With ``tasks``,
+    that many share the sorting.
     """
     if not crowded:
         window = Window.partitionBy(*groups).orderBy(order)
-        return rows.withColumn("position", F.row_number().over(window).cast("bigint") - 1)
+        position = F.row_number().over(window).cast("bigint") - 1
+        return spread(rows, groups, tasks).withColumn("position", position)
 
     pieces = [*groups, "_range"]
-    ranged = materialize(
-        rows.repartitionByRange(*groups, order).withColumn("_range", F.spark_partition_id())
-    )
+    keys = [*groups, order]
+    ranges = rows.repartitionByRange(tasks, *keys) if tasks else rows.repartitionByRange(*keys)
+    ranged = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     running = F.sum("count").over(Window.partitionBy(*groups).orderBy("_range"))
     offsets = ranged.groupBy(pieces).count().withColumn("_before", running - F.col("count"))
-    ranked = with_position(ranged, pieces, order, crowded=False).join(offsets, pieces)
+    ranked = with_position(ranged, pieces, order, crowded=False, tasks=tasks).join(offsets, pieces)
     return ranked.select(*rows.columns, (F.col("_before") + F.col("position")).alias("position"))
 
 

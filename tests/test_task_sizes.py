@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hopweave.cli import JOBS
 from hopweave.model import Widths
-from hopweave.operators import neighbors, skew
+from hopweave.operators import batching, neighbors, skew
 from hopweave.operators.graph import Graph
 from hopweave.streaming import scores
 from tests.support.compare import assert_rows, rows_of
@@ -216,3 +216,37 @@ def test_a_source_that_would_fill_a_task_is_split(spark, odd, tmp_path, monkeypa
     monkeypatch.setattr(Graph, "from_sources", counting_tasks)
     assert_rows(JOBS[name](spark, data_dir), expected)
     assert max(task_counts) >= TASKS
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_buckets_are_ranked_in_tasks_of_bounded_size(spark, monkeypatch, crowded):
+    size, buckets = 6000, 3
+    monkeypatch.setattr(skew, "WIDENED_TASK_ROWS", size // TASKS)
+    monkeypatch.setattr(skew, "MAX_WINDOW_ROWS", 100 if crowded else size)
+    assigned = batching.assign_batches(spark.range(size), batching.Batching(50, buckets))
+    assert assigned.rdd.getNumPartitions() >= TASKS
+    runs = assigned.selectExpr("id", f"batch_id div {buckets} AS run")
+    assert rows_of(runs) == [(id, id // buckets // 50) for id in range(size)]
+
+
+RANKING_JOBS = [
+    "attach_batches",
+]
+
+
+@pytest.mark.parametrize("name", RANKING_JOBS)
+def test_vertices_get_their_batches_in_tasks_of_bounded_size(spark, odd_dir, monkeypatch, name):
+    expected = rows_of(JOBS[name](spark, odd_dir))
+    with_position, task_counts = skew.with_position, []
+
+    def counting_tasks(*arguments):
+        ranked = with_position(*arguments)
+        task_counts.append(ranked.rdd.getNumPartitions())
+        return ranked
+
+    # Tasks this small are meant for the vertices. The links would take hundreds of them.
+    monkeypatch.setattr(skew, "WIDENED_TASK_ROWS", 8)
+    monkeypatch.setattr(neighbors, "_summing_tasks", lambda graph: None)
+    monkeypatch.setattr(skew, "with_position", counting_tasks)
+    assert_rows(JOBS[name](spark, odd_dir), expected)
+    assert task_counts and min(task_counts) >= TASKS
