@@ -232,6 +232,7 @@ def test_buckets_are_ranked_in_tasks_of_bounded_size(spark, monkeypatch, crowded
 
 RANKING_JOBS = [
     "attach_batches",
+    "batch_metrics",
 ]
 
 
