@@ -195,6 +195,7 @@ BUSY_SOURCE_JOBS = [
     "worst_scored_vertices",
     "learn_node_classifier",
     "train_until_validation_stalls",
+    "cell_error",
 ]
 
 
