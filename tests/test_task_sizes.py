@@ -196,6 +196,7 @@ BUSY_SOURCE_JOBS = [
     "learn_node_classifier",
     "train_until_validation_stalls",
     "cell_error",
+    "cell_loss",
 ]
 
 
