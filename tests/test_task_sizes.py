@@ -197,6 +197,7 @@ BUSY_SOURCE_JOBS = [
     "train_until_validation_stalls",
     "cell_error",
     "cell_loss",
+    "linear_scores",
 ]
 
 
