@@ -198,6 +198,7 @@ BUSY_SOURCE_JOBS = [
     "cell_error",
     "cell_loss",
     "linear_scores",
+    "mean_gradient",
 ]
 
 
