@@ -39,7 +39,8 @@ class SynchronousTrainer(Trainer):
         if graph.keys:
             raise ConfigurationError("batches go by id, so synchronous training needs one graph")
         graph = graph.stored()
-        assignment = with_batch_size(assign_batches(graph.vertices.select("id"), self.batching))
+        ids = graph.vertices.select("id")
+        assignment = with_batch_size(assign_batches(ids, self.batching), graph.vertex_tasks())
         batched = attach_batches(inputs_for(model, graph), assignment)
         training_set.write_table(pack(batched, share=1 / F.col("batch_size")), **FILE_OPTIONS)
 

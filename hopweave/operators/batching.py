@@ -76,10 +76,14 @@ def _with_buckets(vertices: DataFrame, batching: Batching) -> tuple[DataFrame, i
     return vertices.withColumns(columns), vertex_count
 
 
-def with_batch_size(assignment: DataFrame) -> DataFrame:
-    """Add the ``batch_size`` of each vertex's batch, on the partitioning that ranking left."""
-    batch = Window.partitionBy("bucket", "batch_id")
-    return assignment.withColumn("batch_size", F.count("*").over(batch))
+def with_batch_size(assignment: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Add the ``batch_size`` of each vertex's batch.
+
+    With ``tasks``, the batches are dealt out to that many, as ranking may have cut through them.
+    """
+    batch = ["bucket", "batch_id"]
+    size = F.count("*").over(Window.partitionBy(*batch))
+    return skew.spread(assignment, batch, tasks).withColumn("batch_size", size)
 
 
 def attach_batches(inputs: DataFrame, assignment: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hopweave.cli import JOBS
+from hopweave.learning import synchronous
 from hopweave.model import Widths
 from hopweave.operators import batching, neighbors, skew
 from hopweave.operators.graph import Graph
@@ -256,3 +257,26 @@ def test_vertices_get_their_batches_in_tasks_of_bounded_size(spark, odd_dir, mon
     monkeypatch.setattr(skew, "with_position", counting_tasks)
     assert_rows(JOBS[name](spark, odd_dir), expected)
     assert task_counts and min(task_counts) >= TASKS
+
+
+SYNCHRONOUS_JOBS = [
+    "resume_synchronous_training",
+]
+
+
+@pytest.mark.parametrize("name", SYNCHRONOUS_JOBS)
+def test_batches_of_a_crowded_bucket_are_counted_in_tasks_of_bounded_size(
+    spark, odd_dir, few_vectors_per_task, monkeypatch, name
+):
+    expected, task_counts = rows_of(JOBS[name](spark, odd_dir)), []
+
+    def counting_tasks(*arguments):
+        counted = batching.with_batch_size(*arguments)
+        task_counts.append(counted.rdd.getNumPartitions())
+        return counted
+
+    few_vectors_per_task()
+    monkeypatch.setattr(skew, "MAX_WINDOW_ROWS", 10)
+    monkeypatch.setattr(synchronous, "with_batch_size", counting_tasks)
+    assert_rows(JOBS[name](spark, odd_dir), expected)
+    assert task_counts and min(task_counts) >= TASKS
