label_ranking_quality: shuffle scores in sorted runs

Symptom: label_ranking_quality shuffled 919 MB for 0.07 GB of input and spilled 300 MB.
Evidence: Ranking sent a row per vertex and label, 54.7 million rows and 552 MB, to a window that took 63 task seconds and up to 504 MB in a task.
Fix: Each batch sends its rounded scores as ascending runs, a lowest score and exact integer steps, and a bin merges its runs instead of sorting rows. The ranking tasks grow in number with the vertices.
Effect: at 1 GB of input CPU 2576 -> 1368 s, shuffle 9.52 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 739 -> 148 MB; at 6 GB of input CPU 16008 -> 5893 s, shuffle 57.75 -> 38.96 GB, spill 24.06 -> 0.00 GB, read 7.82 -> 7.82 GB, longest task 60 -> 15 s, peak JVM execution memory of a task 941 -> 396 MB; with hot keys, at 1 GB of input CPU 2869 -> 1331 s, shuffle 8.93 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 772 -> 148 MB.

@@ -3,6 +3,10 @@
 Both need, for every vertex, how many of each class score at least as high. One label's vertices
 are too many for one task, so its scores are cut into bins at their quantiles. Tasks count within a
 bin, and add the totals of the bins above it.
+
+There is a score for every vertex and label, so a row for each would dwarf the graph in the shuffle.
+Scores travel in ascending runs instead. They are rounded to fixed decimals, so a run is exactly
+given by its lowest score and the whole steps, in units of the last decimal, from each to the next.
 """
 
 import math
@@ -19,12 +23,23 @@ from hopweave.functions.arrow import to_matrix
 from hopweave.functions.cells import Cells
 from hopweave.operators.metrics import RANKING_DECIMALS
 from hopweave.operators.scoring import linear_scores
-from hopweave.operators.skew import weighted_join
+from hopweave.operators.skew import spread, tasks_for_vectors, weighted_join
 from hopweave.storage import materialize
 
 BIN = ["split", "k", "bin"]
 CLASSES = ["positives", "negatives"]
 
+# Scores of one bin, each of which stands for as many ``positives`` and ``negatives``.
+RUNS = (
+    "split string, k int, bin bigint, positives bigint, negatives bigint, "
+    "lowest double, steps array<int>"
+)
+BIN_SUMS = (
+    "split string, k int, positives bigint, negatives bigint, margin double, precisions double"
+)
+UNITS_PER_SCORE = 10.0**RANKING_DECIMALS
+MAX_STEP = np.iinfo(np.int32).max
+
 # About the vertices in a bin, until there are the most bins, and those sampled to place its edges.
 BIN_VERTICES = 500_000
 MAX_BINS = 4096
@@ -41,32 +56,28 @@ def ranking_quality(
     """
     inputs = materialize(inputs.select("split", "h", "labels"))
     tally = partial(_tally_scores, weights=weights, edges=_bin_edges(inputs, weights, bin_vertices))
-    tallies = inputs.mapInArrow(
-        tally, "split string, k int, bin bigint, score double, positives bigint, negatives bigint"
-    )
+    runs = inputs.mapInArrow(tally, RUNS)
 
-    totals = (F.sum(c).alias(c) for c in CLASSES)
-    bins = tallies.groupBy(BIN).agg(F.count("*").alias("rows"), *totals)
+    length = F.array_size("steps")
+    totals = (F.sum(F.col(c) * length).alias(c) for c in CLASSES)
+    bins = runs.groupBy(BIN).agg(F.sum(length).alias("scores"), *totals)
     downwards = Window.partitionBy("split", "k").orderBy(F.desc("bin"))
     above = ((F.sum(c).over(downwards) - F.col(c)).alias(f"{c}_above") for c in CLASSES)
-    bins = materialize(bins.select(*BIN, "rows", *above))
-
-    in_bin = Window.partitionBy(BIN).orderBy(F.desc("score"))
-    ranked = tallies.withColumns({f"{c}_in_bin": F.sum(c).over(in_bin) for c in CLASSES})
-    true_hits, false_hits = (F.expr(f"double({c}_above + {c}_in_bin)") for c in CLASSES)
-    positives, negatives = map(F.col, CLASSES)
-    pairs = F.sum(positives).cast("double") * F.sum(negatives)
-    # The pairs in which the positive is at least as high, less those in which the negative is.
-    margin = F.sum(negatives * true_hits - positives * false_hits)
-    precisions = F.sum(positives * true_hits / (true_hits + false_hits))
+    bins = materialize(bins.select(*BIN, "scores", *above))
+
+    dealt = spread(runs, BIN, tasks_for_vectors(inputs))
+    pairs = F.sum("positives").cast("double") * F.sum("negatives")
     return (
-        weighted_join(ranked, bins, BIN, "rows")
+        weighted_join(dealt, bins, BIN, "scores")
+        .drop("scores")
+        .groupBy(BIN)
+        .applyInArrow(_rank_bin, BIN_SUMS)
         .groupBy("split", "k")
         .agg(
-            F.sum(positives).alias("positive_count"),
-            F.sum(negatives).alias("negative_count"),
-            F.try_divide(pairs + margin, 2 * pairs).alias("roc_auc"),
-            F.try_divide(precisions, F.sum(positives)).alias("average_precision"),
+            F.sum("positives").alias("positive_count"),
+            F.sum("negatives").alias("negative_count"),
+            F.try_divide(pairs + F.sum("margin"), 2 * pairs).alias("roc_auc"),
+            F.try_divide(F.sum("precisions"), F.sum("positives")).alias("average_precision"),
         )
     )
 
@@ -93,16 +104,64 @@ def _tally_scores(
         for split in batch["split"].unique():
             rows = batch.filter(pc.equal(batch["split"], split))
             cells = Cells(to_matrix(rows["h"]), weights, to_matrix(rows["labels"]))
-            for k, scores in enumerate(np.round(cells.scores, RANKING_DECIMALS).T):
-                scores, numbers, counts = np.unique(scores, return_inverse=True, return_counts=True)
-                positives = np.bincount(numbers[cells.labels[:, k]], minlength=len(scores))
-                yield pa.record_batch(
-                    {
-                        "split": pa.repeat(split, len(scores)),
-                        "k": np.full(len(scores), k, np.int32),
-                        "bin": np.searchsorted(edges[k], scores),
-                        "score": scores,
-                        "positives": positives,
-                        "negatives": counts - positives,
-                    }
-                )
+            for k, scores in enumerate(cells.scores.T):
+                yield _to_runs(split, k, scores, cells.labels[:, k], edges[k])
+
+
+def _to_runs(
+    split: pa.Scalar, k: int, scores: np.ndarray, labels: np.ndarray, edges: np.ndarray
+) -> pa.RecordBatch:
+    """One label's scores as ``RUNS``, whose first step is 0. Too long a step starts a new run."""
+    units = np.rint(scores * UNITS_PER_SCORE)
+    of_positives, positives = np.unique(units.compress(labels), return_counts=True)
+    of_negatives, negatives = np.unique(units.compress(~labels), return_counts=True)
+    # Negatives count below zero. Scores with equal counts end up together, and still ascend.
+    counts = np.append(-negatives, positives)
+    by_count = np.argsort(counts, kind="stable")
+    units, counts = np.append(of_negatives, of_positives)[by_count], counts[by_count]
+    bins = np.searchsorted(edges, units / UNITS_PER_SCORE)
+
+    gaps = np.diff(units)
+    goes_on = (np.diff(bins) == 0) & (np.diff(counts) == 0) & (gaps <= MAX_STEP)
+    starts = np.append(0, np.flatnonzero(~goes_on) + 1)
+    steps = np.append(0, np.where(goes_on, gaps, 0)).astype(np.int32)
+    return pa.record_batch(
+        {
+            "split": pa.repeat(split, len(starts)),
+            "k": np.full(len(starts), k, np.int32),
+            "bin": bins[starts],
+            "positives": np.maximum(counts[starts], 0),
+            "negatives": np.maximum(-counts[starts], 0),
+            "lowest": units[starts],
+            "steps": pa.ListArray.from_arrays(np.append(starts, len(steps)), steps),
+        }
+    )
+
+
+def _from_runs(runs: pa.Table) -> list[np.ndarray]:
+    """The rounded scores of one run after the other, and the positives and negatives at each."""
+    lengths = pc.list_value_length(runs["steps"]).to_numpy()
+    lowest, *classes = (np.repeat(runs[c].to_numpy(), lengths) for c in ["lowest", *CLASSES])
+    climbed = np.cumsum(pc.list_flatten(runs["steps"]).to_numpy())
+    climbed -= np.repeat(climbed[np.cumsum(lengths) - lengths], lengths)
+    return [(lowest + climbed) / UNITS_PER_SCORE, *classes]
+
+
+def _rank_bin(runs: pa.Table) -> pa.Table:
+    """Merge the runs of one bin into its row of ``BIN_SUMS``."""
+    scores, *classes = _from_runs(runs)
+    _, ranks = np.unique(scores, return_inverse=True)
+    positives, negatives = (np.bincount(ranks, counts)[::-1] for counts in classes)
+    true_hits = runs["positives_above"][0].as_py() + np.cumsum(positives)
+    false_hits = runs["negatives_above"][0].as_py() + np.cumsum(negatives)
+    return pa.table(
+        {
+            "split": runs["split"][:1],
+            "k": runs["k"][:1],
+            "positives": [int(positives.sum())],
+            "negatives": [int(negatives.sum())],
+            # Pairs in which the positive is at least as high, less those in which the negative is.
+            "margin": [np.sum(negatives * true_hits - positives * false_hits)],
+            "precisions": [np.sum(positives * true_hits / (true_hits + false_hits))],
+        }
+    )

@@ -4,11 +4,14 @@ import numpy as np
 import pytest
 
 from hopweave.model import Layout, Model, Widths
+from hopweave.operators import skew
 from hopweave.operators.graph import Graph
 from hopweave.operators.importance import blanked_losses
 from hopweave.operators.ranking import ranking_quality
 from hopweave.session import small_table
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
+
+INPUTS = "split string, h array<double>, labels array<double>"
 
 
 @pytest.mark.parametrize("bin_vertices", [7, 1000])
@@ -32,6 +35,50 @@ def test_ranking_quality_matches_all_pairs_among_many_ties(spark, bin_vertices):
     assert_rows(ranking_quality(table.repartition(3), weights, bin_vertices), expected)
 
 
+def test_scores_reach_their_bins_in_runs_and_ties_only_once(spark, monkeypatch):
+    sent = []
+
+    def recording_rows(rows, *arguments):
+        sent.extend(rows_of(rows.selectExpr("positives", "negatives", "size(steps)")))
+        return skew.weighted_join(rows, *arguments)
+
+    # Half of the vertices tie at 0.
+    inputs = spark.range(2000, numPartitions=1).selectExpr(
+        "'a' AS split", "array(greatest(id - 999, 0) / 100D) AS h", "array(id % 2) AS labels"
+    )
+    monkeypatch.setattr("hopweave.operators.ranking.weighted_join", recording_rows)
+    ranking_quality(inputs, np.ones((1, 1)))
+    assert sent == [(0, 1, 500), (0, 500, 1), (1, 0, 500), (500, 0, 1)]
+
+
+@pytest.mark.parametrize("bin_vertices", [7, 1000])
+def test_close_far_and_non_finite_scores_keep_their_order(spark, bin_vertices):
+    # Ascending groups of scores that tie once rounded. The longest step of a run is 2.147483647.
+    groups = [[-np.inf], [-1e200], [-2.147483647], [-4e-10, -0.0, 0.0, 4e-10], [6e-10, 1e-9]]
+    groups += [[2.147483649], [2.14748365], [1e10], [1e10 + 1e-5], [1e200], [np.inf], [np.nan]]
+    places, scores = zip(*[(place, x) for place, group in enumerate(groups) for x in group] * 5)
+    places, truth = np.array(places), np.random.default_rng(2).random(len(places)) < 0.5
+    wins = (np.sign(np.subtract.outer(places[truth], places[~truth])) + 1) / 2
+    precision = np.mean([truth[places >= each].mean() for each in places[truth]])
+
+    rows = [("a", [score], [float(label)]) for score, label in zip(scores, truth)]
+    inputs = small_table(spark, rows, INPUTS).repartition(2)
+    expected = [("a", 0, *wins.shape, wins.mean(), precision)]
+    assert_rows(ranking_quality(inputs, np.ones((1, 1)), bin_vertices), expected)
+    assert ranking_quality(inputs.limit(0), np.ones((1, 1)), bin_vertices).isEmpty()
+
+
+def test_more_tasks_and_bins_beyond_the_broadcast_rank_the_same(spark, setting, monkeypatch):
+    inputs = spark.range(600, numPartitions=5).selectExpr(
+        "'a' AS split", "array(sin(id % 400)) AS h", "array(int(id % 3 = 0)) AS labels"
+    )
+    expected = rows_of(ranking_quality(inputs, np.ones((1, 1))))
+    monkeypatch.setattr(skew, "VECTOR_TASK_ROWS", 100)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 2)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    assert_rows(ranking_quality(inputs, np.ones((1, 1)), bin_vertices=100), expected)
+
+
 @pytest.mark.parametrize("layout", Layout)
 def test_only_the_inputs_that_a_model_weighs_are_important(spark, layout):
     rows = [(1, [4.0, 0.0], [1.0]), (2, [0.0, 6.0], [1.0])]
